@@ -49,6 +49,11 @@ def subsets_of(columns: Sequence[str]) -> Column:
     )
 
 
+def subset_of(columns: Sequence[str], rolled_up: int) -> list[str]:
+    """The columns that a ``rolled_up`` number of :func:`subsets_of` keeps."""
+    return [name for place, name in enumerate(columns, 1) if not rolled_up >> (len(columns) - place) & 1]
+
+
 def own_group(*columns: str) -> Column:
     """A row's own values of the columns, as its one group."""
     return F.array(F.struct(*columns))

@@ -26,6 +26,20 @@ def times(amount: str, count: Column) -> Column:
     return F.when(count == 1, money(amount)).otherwise(money(F.col(amount) * count))
 
 
+def narrowed_to(claims: DataFrame, sources: Sources) -> Sources:
+    """Sources for enriching a small share of the claims, which should be stored or cached.
+
+    The lookups that grow with the business are filtered by the claims' ids while they are scanned,
+    instead of being classified and shuffled whole for the outer joins.
+    """
+    keys = {"record_services": "record_id", "patients": "patient_id", "companies": "company_id"}
+    lookups = {
+        name: sources.table(name).join(claims.select(key).distinct(), key, "left_semi")
+        for name, key in keys.items()
+    }
+    return sources.using(claims=claims, **lookups)
+
+
 def sliced_claims(sources: Sources, settings: Settings, *, unique_lookups: bool = False) -> DataFrame:
     """The eligible claims with all six slices and their amounts as the fact counts them.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
@@ -24,17 +26,19 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    table = (frame.select(*columns) if columns else frame).toArrow()
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The same rows as often, in any order. Only floating-point values get a tolerance."""
-    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(actual, expected, strict=True):
-        same = tuple(found) == tuple(wanted) or all(_equal(*values) for values in zip(found, wanted, strict=True))
-        assert same, f"{found} instead of {wanted}"
+def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+    """The listed rows, each as often, in any order."""
+    actual = frame.toArrow()
+    listed = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_tables(actual, pa.Table.from_pylist(listed, _nullable(actual.schema)))
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes
+    assert_same_tables(actual.toArrow(), expected.toArrow())
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str) -> None:
@@ -43,15 +47,33 @@ def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str) -> None:
         expected = database.sql(sql)
         types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(rows_of(frame), expected.fetchall())
+        assert_same_tables(frame.toArrow(), expected.to_arrow_table())
+
+
+def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    """The same rows as often, in any order. Only floating-point columns get a tolerance."""
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    schema = _nullable(actual.schema)
+    actual, expected = _sorted(actual.cast(schema)), _sorted(expected.cast(schema))
+    for name in schema.names:
+        differing = np.flatnonzero(~_agree(actual[name], expected[name]))[:3]
+        assert not len(differing), (
+            f"{name} differs: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        )
+
+
+def _nullable(schema: pa.Schema) -> pa.Schema:
+    return pa.schema([(field.name, field.type) for field in schema])
 
 
-def _order(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _equal(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
-    return found == wanted
+def _agree(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(found.type):
+        equal = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-7)
+    else:
+        equal = pc.equal(found, wanted).fill_null(False).to_numpy()
+    return equal | (found.is_null().to_numpy() & wanted.is_null().to_numpy())
