@@ -7,17 +7,17 @@ would give identical rows are carried as a multiplier of the amounts rather than
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.columns import MEASURES
+from claimgauge.columns import MEASURES, PAIR, SLICES
 from claimgauge.functions.measures import money
 from claimgauge.operators.eligibility import select_eligible
 from claimgauge.operators.geography import with_region
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.pricing import with_price_category, with_tier_rows
 from claimgauge.operators.services import with_laboratory
-from claimgauge.settings import Settings
+from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.tables import Sources
 
 
@@ -72,3 +72,19 @@ def unsliced_claims(sources: Sources, settings: Settings) -> DataFrame:
 
 def _multiplied(claims: DataFrame, count: Column) -> DataFrame:
     return claims.withColumns({measure: times(measure, count) for measure in MEASURES})
+
+
+def enriched_claims(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the claims behind the fact's rows, with their slices and why each counts as often as it does."""
+    return sliced_claims(Sources(spark, source_dir), settings).select(
+        "record_id",
+        "holding_id",
+        *PAIR,
+        "service_month",
+        "finalized_month",
+        *SLICES,
+        "region_source",
+        "region_rows",
+        "lab_links",
+        *MEASURES,
+    )

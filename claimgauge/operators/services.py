@@ -48,3 +48,10 @@ def lab_reclassification(spark: SparkSession, source_dir: str, settings: Setting
     sources = Sources(spark, source_dir)
     claims = with_laboratory(sources.claims, sources, settings.rules)
     return claims.select("record_id", "lab_links", "service_type_id", "service_type")
+
+
+def records_in_subtree(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, node: int | None = None
+) -> DataFrame:
+    """List the records that are linked to one branch of the service tree, by default the laboratory's."""
+    return links_under(Sources(spark, source_dir), settings.rules.laboratory_node if node is None else node)

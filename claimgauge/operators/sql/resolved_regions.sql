@@ -2,6 +2,7 @@
 -- The region rows of every combination of the claim columns that bear on the region.
 SELECT
     k.*,
+    r.group_title AS program_group,
     CASE
         WHEN r.group_title IS NOT NULL THEN 'program'
         WHEN p.clinic_id IS NOT NULL THEN 'clinic'

@@ -37,8 +37,8 @@ def corrected_plans(
 ) -> DataFrame:
     """True rolling-year plans from any number of starts, in one pass.
 
-    ``by`` may be a part of the segment's columns. The result is then the sum of the segments' plans,
-    found without listing them: a pair simply counts once in each of its segments.
+    ``by`` may be any part of the segment's columns that includes the service type. The result is then the
+    sum of the segments' plans, found without listing them: a pair simply counts once in each of its segments.
     """
     pair_in_segment = [column for column in dict.fromkeys(PAIR + SEGMENT) if column not in by]
     periods = plan_periods(starts, in_rolling_year)

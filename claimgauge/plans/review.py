@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,23 @@ from claimgauge.functions.measures import money_or_zero, or_zero, ratio
 from claimgauge.months import Months
 from claimgauge.operators.joins import join_null_safe
 from claimgauge.operators.periods import Period, period_totals, rolling_years
+from claimgauge.plans.corrected import corrected_plans
 from claimgauge.plans.method import inflation_factor, project
 from claimgauge.plans.published import plan_parts
 from claimgauge.settings import DEFAULTS, Settings
 
 DENTAL_TYPE_ID = 2
+PARTS = ("retained_pairs", "retained_loss", "base_pairs", "base_loss")
 
 
-def planning_rows(spark: SparkSession, source_dir: str, settings: Settings, months: Months) -> DataFrame:
-    """The on-time losses of the given months, with the columns that plans need, for repeated reading."""
-    columns = [*SEGMENT, *SEGMENT_LABELS, *PAIR, "service_month", "loss"]
+def planning_rows(
+    spark: SparkSession, source_dir: str, settings: Settings, starts: Sequence[date], *, outcomes: bool = False
+) -> DataFrame:
+    """The on-time losses of the plans' base years, and with ``outcomes`` of their own years, for reuse."""
+    last_year = Months.year_starting(max(starts)) if outcomes else Months.year_before(max(starts))
+    months = Months(Months.year_before(min(starts)).first, last_year.last)
     wanted = is_on_time(settings.grace_months) & months.cover("service_month")
+    columns = [*SEGMENT, *SEGMENT_LABELS, *PAIR, "service_month", "loss"]
     return reusable_loss_rows(spark, source_dir, settings, columns, wanted)
 
 
@@ -61,16 +68,30 @@ def compare_with_actuals(on_time: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def compare_with_corrected(on_time: DataFrame, settings: Settings) -> DataFrame:
+    """The planned loss and average bill of every plan month, as published and as corrected."""
+    starts, keys = settings.plan_starts, ["plan_start", "report_month"]
+    plans = {
+        "published": project(plan_parts(on_time, starts, ["loss"]), inflation_factor(settings.inflation), ["loss"]),
+        "corrected": corrected_plans(on_time, starts, settings.inflation, ["service_type_id"], ["loss"]),
+    }
+    loss, bill = F.sum("loss"), ratio(F.sum("loss"), F.sum("planned_pairs"))
+    published, corrected = (
+        plan.groupBy(*keys).agg(loss.alias(f"{name}_loss"), bill.alias(f"{name}_avg_bill"))
+        for name, plan in plans.items()
+    )
+    return published.join(corrected, keys).withColumn("bill_ratio", ratio("published_avg_bill", "corrected_avg_bill"))
+
+
 def vary_inflation(parts: DataFrame, dental_percents: Sequence[int], other_percents: Sequence[int]) -> DataFrame:
     """Project a plan's parts by region under every combination of the two rates.
 
     A plan is linear in its parts, so they are summed first and only the sums meet the assumptions.
     """
     has_base = F.col("base_pairs").isNotNull()
-    amounts = ("retained_pairs", "retained_loss", "base_pairs", "base_loss")
     assumed = (
         parts.groupBy("report_month", "horizon", "region", "service_type_id")
-        .agg(*[F.sum(F.when(has_base, F.col(name))).alias(name) for name in amounts])
+        .agg(*[F.sum(F.when(has_base, F.col(name))).alias(name) for name in PARTS])
         .withColumn("type2_percent", F.explode(F.lit(list(dental_percents))))
         .withColumn("other_percent", F.explode(F.lit(list(other_percents))))
     )
@@ -109,14 +130,33 @@ def find_gaps(on_time: DataFrame, settings: Settings) -> DataFrame:
 
 def avg_bill_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the planned rolling average bill of both plans, in total and by each slice that plans carry."""
-    first, second = (Months.year_before(start) for start in settings.plan_starts)
-    return planned_by_slice(planning_rows(spark, source_dir, settings, Months(first.first, second.last)), settings)
+    return planned_by_slice(planning_rows(spark, source_dir, settings, settings.plan_starts), settings)
 
 
 def plan_vs_actual(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each plan with the on-time actual average bill, the method it was built on."""
-    months = Months(Months.year_before(settings.january_start).first, Months.year_starting(settings.july_start).last)
-    return compare_with_actuals(planning_rows(spark, source_dir, settings, months), settings)
+    on_time = planning_rows(spark, source_dir, settings, settings.plan_starts, outcomes=True)
+    return compare_with_actuals(on_time, settings)
+
+
+def plan_components(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how each row of the published plans comes about: what it retains, its base, and the inflation."""
+    on_time = planning_rows(spark, source_dir, settings, settings.plan_starts)
+    parts = plan_parts(on_time, settings.plan_starts, ["loss"])
+    return parts.withColumn("retained_loss", money_or_zero("retained_loss")).select(
+        "plan_start",
+        "report_month",
+        "horizon",
+        *SEGMENT,
+        *SEGMENT_LABELS,
+        *PARTS,
+        inflation_factor(settings.inflation).cast("double").alias("inflation"),
+    )
+
+
+def plan_correction_impact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set each published plan beside the corrected one from the same start, to show what its flaws cost."""
+    return compare_with_corrected(planning_rows(spark, source_dir, settings, settings.plan_starts), settings)
 
 
 def plan_inflation_scenarios(
@@ -129,7 +169,7 @@ def plan_inflation_scenarios(
 ) -> DataFrame:
     """Show how the January plan's average bill in each region moves under other rates of inflation."""
     start = settings.january_start
-    on_time = planning_rows(spark, source_dir, settings, Months.year_before(start))
+    on_time = planning_rows(spark, source_dir, settings, [start])
     return vary_inflation(plan_parts(on_time, [start], ["loss"]), dental_percents, other_percents)
 
 

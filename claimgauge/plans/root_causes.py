@@ -163,7 +163,7 @@ def plan_miss_root_causes(
     Causes do not overlap. With a last row for everything else, which has no ``place``, their effects add
     up to the ``total_miss``: the actual less the planned average bill in the plan's last closed month.
     """
-    months = Months(Months.year_before(settings.january_start).first, Months.year_starting(settings.july_start).last)
-    segments = materialize(segment_outcomes(planning_rows(spark, source_dir, settings, months), settings))
+    on_time = planning_rows(spark, source_dir, settings, settings.plan_starts, outcomes=True)
+    segments = materialize(segment_outcomes(on_time, settings))
     effects = materialize(with_effects(segments))
     return summarize_causes(effects, find_causes(effects, max_causes))

@@ -17,7 +17,7 @@ kept AS (
         plan_start, k, report_month, holding_size, region, price_category, service_type_id, service_type,
         clinic_title, clinic_id,
         count(DISTINCT (patient_id, clinic_id)) FILTER (is_kept) AS pairs,
-        coalesce(sum(COLUMNS('^loss')) FILTER (is_kept), 0)::DOUBLE
+        coalesce(sum(COLUMNS('^loss')) FILTER (is_kept), 0)::DECIMAL(28, 2)
     FROM base_rows
     GROUP BY ALL
 )

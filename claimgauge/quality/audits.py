@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import age_band, age_years, region_code
+from claimgauge.functions.dates import is_on_time
+from claimgauge.functions.groups import scenarios_of
 from claimgauge.functions.measures import count_pairs, or_zero, ratio, total_or_zero
 from claimgauge.operators.eligibility import with_service_year
 from claimgauge.operators.enrichment import claim_matches, times
 from claimgauge.operators.geography import clinic_groups, program_groups
 from claimgauge.operators.lookups import sole_value
 from claimgauge.operators.patients import with_patient
+from claimgauge.operators.periods import period_totals, rolling_years
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.tables import Sources
 
@@ -32,6 +35,26 @@ def fanout_by_clinic(sources: Sources, settings: Settings) -> DataFrame:
     )
 
 
+def fanout_in_series(sources: Sources, settings: Settings) -> DataFrame:
+    """The rolling series of both methods, with money as the fact counts it and as it was billed."""
+    claims = claim_matches(sources, settings).withColumns(
+        {
+            "on_time": is_on_time(settings.grace_months),
+            "counted_loss": times("loss", F.col("matches")),
+            "billed_loss": F.col("loss"),
+        }
+    )
+    periods, methods = rolling_years(settings.report_months), scenarios_of(F.col("on_time"))
+    totals = period_totals(claims, periods, ["on_time"], measures=["counted_loss", "billed_loss"], regroup=[methods])
+    return totals.withColumns(
+        {
+            "counted_avg_bill": ratio("counted_loss", "pairs"),
+            "billed_avg_bill": ratio("billed_loss", "pairs"),
+            "bill_ratio": ratio("counted_loss", "billed_loss"),
+        }
+    )
+
+
 def region_agreement(sources: Sources, settings: Settings) -> DataFrame:
     """Claims, pairs and money per combination of the regions that the three sources give on their own."""
     programs = sole_value(program_groups(sources.regions), "program_region", "program_group")
@@ -67,6 +90,11 @@ def lookup_fanout_audit(spark: SparkSession, source_dir: str, settings: Settings
     return fanout_by_clinic(Sources(spark, source_dir), settings)
 
 
+def avg_bill_fanout_impact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show by how much ambiguous lookups overstate the headline series, month by month."""
+    return fanout_in_series(Sources(spark, source_dir), settings)
+
+
 def region_source_agreement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often programme, clinic and address disagree on the region, to judge the fallback rules.
 

@@ -14,8 +14,8 @@ from claimgauge.rules import Rules
 class Inflation:
     """The yearly price growth that plans assume, in percent. Service type 2 is dental care."""
 
-    percent: float = 4
-    percent_by_service_type: Mapping[int, float] = field(default_factory=lambda: {2: 20})
+    percent: float = 4.0
+    percent_by_service_type: Mapping[int, float] = field(default_factory=lambda: {2: 20.0})
 
 
 @dataclass(frozen=True)

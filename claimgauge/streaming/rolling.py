@@ -17,6 +17,7 @@ from claimgauge.operators.periods import period_totals, rolling_years, with_avg_
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.stored import Table
+from claimgauge.sources.tables import Sources
 from claimgauge.streaming.runner import batch_parts, start
 
 PAIR_MONTHS = Table(
@@ -64,7 +65,7 @@ def series_change(earlier: DataFrame, arrived: DataFrame, report_months: Months)
 
 def maintain_rolling_series(
     claims: DataFrame,
-    registries: DataFrame,
+    sources: Sources,
     folder: SharedPath,
     settings: Settings = DEFAULTS,
     *,
@@ -79,7 +80,8 @@ def maintain_rolling_series(
     months = settings.report_months
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = with_finalization(batch, registries).withColumn("on_time", is_on_time(settings.grace_months))
+        on_time = is_on_time(settings.grace_months)
+        dated = with_finalization(batch, sources.registries).withColumn("on_time", on_time)
         summed = dated.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
         arrived = pair_months.part(batch_id).overwrite(summed).read()
         previous = editions.part(batch_id - 1)

@@ -12,6 +12,8 @@ from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import Schema, ddl
 from claimgauge.sources.stored import StoredParts, Table
 
+FILES_PER_BATCH = 1000
+
 # State is never evicted, so it belongs on disk and not on the executors' heap.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +23,7 @@ STATE_STORE_CONF = {
 }
 
 
-def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
+def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are delivered to a folder, as a stream."""
     return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
