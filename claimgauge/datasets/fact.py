@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.columns import MEASURES
+from claimgauge.functions.bitsets import id_block, id_mask
 from claimgauge.functions.measures import MONEY, total
 from claimgauge.operators.enrichment import sliced_claims, unsliced_claims
 from claimgauge.settings import DEFAULTS, Settings
@@ -44,10 +45,14 @@ CORRECTED_FACT = replace(FACT, name="fact_without_fanout")
 
 
 def summarize_claims(claims: DataFrame) -> DataFrame:
-    """Sum sliced claims into fact rows. ``services`` counts a record once however often it occurs."""
-    return claims.groupBy(*FACT.key).agg(
-        F.count_distinct("record_id").alias("services"), *[total(name).alias(name) for name in MEASURES]
-    )
+    """Sum sliced claims into fact rows. ``services`` counts a record once however often it occurs.
+
+    A plain distinct count would shuffle one wide row per record. The records of a visit have neighbouring
+    ids, so keeping them as bits lets about half of the rows be merged before the shuffle.
+    """
+    sums = [total(name).alias(name) for name in MEASURES]
+    blocks = claims.groupBy(*FACT.key, id_block("record_id")).agg(id_mask("record_id"), *sums)
+    return blocks.groupBy(*FACT.key).agg(F.sum(F.bit_count("mask")).alias("services"), *sums)
 
 
 def monthly_fact(sources: Sources, settings: Settings) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import region_code
-from claimgauge.operators.joins import join_null_safe
+from claimgauge.operators.joins import look_up
 from claimgauge.operators.lookups import sole_value
 from claimgauge.rules import Rules
 from claimgauge.settings import DEFAULTS, Settings
@@ -57,7 +57,7 @@ def predict_regions(patients: DataFrame, words: DataFrame, keep: Sequence[str],
     telling = words.where(F.col("vote.confidence") > 0.5)
     mentions = patients.select(*keep, F.explode_outer("words").alias("word"))
     predicted = F.coalesce(F.max("vote")["region"], F.lit(default))
-    return join_null_safe(mentions, telling, ["word"], "left").groupBy(*keep).agg(predicted.alias("predicted_region"))
+    return look_up(mentions, telling, ["word"]).groupBy(*keep).agg(predicted.alias("predicted_region"))
 
 
 def address_region_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

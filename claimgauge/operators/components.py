@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgauge.operators.joins import join_null_safe
+from claimgauge.operators.joins import join_null_safe, look_up
 from claimgauge.sources.scratch import materialize
 
 
@@ -47,13 +47,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    joined = join_null_safe(edges, lowest, ["root"], "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+    return look_up(edges, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the lowest of them."""
-    joined = join_null_safe(edges, _lowest_neighbours(edges), ["node"])
+    joined = look_up(edges, _lowest_neighbours(edges), ["node"], "inner")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return _downward(joined.select(moved.alias("node"), F.col("lowest").alias("root")))
 

@@ -14,30 +14,32 @@ from claimgauge.columns import MEASURES, PAIR, SLICES
 from claimgauge.functions.measures import money
 from claimgauge.operators.eligibility import select_eligible
 from claimgauge.operators.geography import with_region
+from claimgauge.operators.joins import look_up
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.pricing import with_price_category, with_tier_rows
 from claimgauge.operators.services import with_laboratory
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.tables import Sources
 
+# The lookups that grow with the business and are outer-joined, each with the claims' id that leads to it.
+LARGE_LOOKUPS = {"record_services": "record_id", "patients": "patient_id", "companies": "company_id"}
+
 
 def times(amount: str, count: Column) -> Column:
     """An amount counted several times. The usual count of 1 skips the slow wide-decimal product."""
     return F.when(count == 1, money(amount)).otherwise(money(F.col(amount) * count))
 
 
-def narrowed_to(claims: DataFrame, sources: Sources) -> Sources:
-    """Sources for enriching a small share of the claims, which should be stored or cached.
+def narrowed_to(ids: DataFrame, sources: Sources) -> Sources:
+    """Sources for enriching a small share of the claims, given those claims' ids, stored or cached.
 
-    The lookups that grow with the business are filtered by the claims' ids while they are scanned,
-    instead of being classified and shuffled whole for the outer joins.
+    The large lookups are filtered while they are scanned, instead of being classified and shuffled whole.
     """
-    keys = {"record_services": "record_id", "patients": "patient_id", "companies": "company_id"}
     lookups = {
-        name: sources.table(name).join(claims.select(key).distinct(), key, "left_semi")
-        for name, key in keys.items()
+        name: look_up(sources.table(name), ids.select(key).distinct(), [key], "left_semi")
+        for name, key in LARGE_LOOKUPS.items()
     }
-    return sources.using(claims=claims, **lookups)
+    return sources.using(**lookups)
 
 
 def sliced_claims(sources: Sources, settings: Settings, *, unique_lookups: bool = False) -> DataFrame:
@@ -59,7 +61,7 @@ def claim_matches(sources: Sources, settings: Settings) -> DataFrame:
     """The eligible claims with ``region_rows``, ``tier_rows``, ``lab_rows`` and their product ``matches``."""
     titles = sources.regions.groupBy(F.col("title").alias("program_region")).count()
     claims = with_laboratory(select_eligible(sources, settings), sources, settings.rules)
-    claims = with_tier_rows(claims.join(titles, "program_region", "left"), sources, settings.rules)
+    claims = with_tier_rows(look_up(claims, titles, ["program_region"]), sources, settings.rules)
     counts = {"region_rows": F.coalesce("count", F.lit(1)), "lab_rows": F.greatest("lab_links", F.lit(1))}
     matches = F.col("region_rows") * F.col("tier_rows") * F.col("lab_rows")
     return claims.withColumns(counts).withColumn("matches", matches).drop("count")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import region_code
+from claimgauge.operators.joins import look_up
 from claimgauge.operators.lookups import sole_value
 from claimgauge.operators.patients import with_patient
 from claimgauge.rules import Rules
@@ -47,14 +48,10 @@ def with_region(claims: DataFrame, sources: Sources, rules: Rules, *, unique: bo
     group = F.coalesce(program, clinic)
     source = F.when(program.isNotNull(), "program").when(clinic.isNotNull(), "clinic").otherwise("address")
     region = F.when(group.isNull(), F.col("address_code")).otherwise(region_code(group, rules))
-    return (
-        claims.join(program_groups(sources.regions, unique=unique), "program_region", "left")
-        .join(clinic_groups(sources), "clinic_id", "left")
-        .withColumns(
-            {"region": region, "region_source": source, "region_rows": F.coalesce("region_rows", F.lit(1))}
-        )
-        .drop("program_group", "clinic_group")
-    )
+    claims = look_up(claims, program_groups(sources.regions, unique=unique), ["program_region"])
+    claims = look_up(claims, clinic_groups(sources), ["clinic_id"])
+    resolved = {"region": region, "region_source": source, "region_rows": F.coalesce("region_rows", F.lit(1))}
+    return claims.withColumns(resolved).drop("program_group", "clinic_group")
 
 
 def _listing(column: str) -> Column:

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that null keys match each other.
-
-    It is also the join to use between a large table and a lookup that was just aggregated by the same
-    key. A plain join would run inside the aggregate's partitions, which adaptive execution cannot
-    split; here both sides arrive through shuffles of their own, so that a hot key is shared out.
-    """
+    """Like ``left.join(right, keys, how)``, except that null keys match each other."""
     twins = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
@@ -24,6 +19,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a lookup, in a way that lets a hot key be split. A null key matches nothing.
+
+    Adaptive execution does not split a join whose partitions are shared with an aggregate by the same key,
+    before or after it. The null-safe form always has shuffles of its own, so the rows of a hot key are
+    shared out among tasks whenever the lookup turns out too large to broadcast.
+    """
+    return join_null_safe(rows, lookup.dropna(subset=list(keys)), keys, how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import first_match, price_tier
+from claimgauge.operators.joins import look_up
 from claimgauge.rules import Rules
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.tables import Sources
 
-RATING_KEY = ["clinic_id", "rated_list"]
+RATING_KEY = ("clinic_id", "rated_list")
 
 
 def _is_chain(rules: Rules) -> Column:
@@ -56,8 +57,7 @@ def with_price_category(
     if unique:
         tiers = tiers.groupBy(*RATING_KEY).agg(F.min("tier").alias("tier"))
     return (
-        _with_rating_key(claims, rules)
-        .join(tiers, RATING_KEY, "left")
+        look_up(_with_rating_key(claims, rules), tiers, RATING_KEY)
         .withColumn("price_category", F.coalesce("tier", _unrated_tier(rules), F.lit(rules.unrated_tier)))
         .drop("rated_list", "tier")
     )
@@ -67,7 +67,7 @@ def with_tier_rows(claims: DataFrame, sources: Sources, rules: Rules) -> DataFra
     """Add ``tier_rows``: how many rows :func:`with_price_category` would make of the claim."""
     tiers = _with_rating_key(price_tiers(sources, rules), rules)
     counts = tiers.groupBy(*RATING_KEY).agg(F.count("*").alias("tier_rows"))
-    counted = _with_rating_key(claims, rules).join(counts, RATING_KEY, "left")
+    counted = look_up(_with_rating_key(claims, rules), counts, RATING_KEY)
     return counted.withColumn("tier_rows", F.coalesce("tier_rows", F.lit(1))).drop("rated_list")
 
 

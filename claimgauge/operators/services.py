@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.measures import or_zero
-from claimgauge.operators.joins import join_null_safe
+from claimgauge.operators.joins import look_up
 from claimgauge.operators.lookups import sole_value
 from claimgauge.rules import Rules
 from claimgauge.settings import DEFAULTS, Settings
@@ -17,7 +17,7 @@ def links_under(sources: Sources, node: int) -> DataFrame:
     """The records linked to a service under ``node``, and in ``links`` by how many links and paths."""
     branch = sources.service_tree.where(F.array_contains("path", node))
     services = branch.groupBy("service_id").agg(F.count("*").alias("paths"))
-    linked = join_null_safe(sources.record_services, services, ["service_id"])
+    linked = look_up(sources.record_services, services, ["service_id"], "inner")
     return linked.groupBy("record_id").agg(F.sum("paths").alias("links"))
 
 
@@ -34,13 +34,13 @@ def with_laboratory(claims: DataFrame, sources: Sources, rules: Rules) -> DataFr
         "service_type": F.when(is_lab, rules.laboratory_type).otherwise(F.col("service_type")),
         "lab_links": or_zero("links"),
     }
-    return join_null_safe(claims, links, ["record_id"], "left").withColumns(relabelled).drop("links")
+    return look_up(claims, links, ["record_id"]).withColumns(relabelled).drop("links")
 
 
 def priced_services(claims: DataFrame, record_services: DataFrame) -> DataFrame:
     """The claims whose loss is the price of one ``service_id`` at a known clinic."""
     priced = claims.where(F.col("clinic_id").isNotNull() & (F.col("loss") > 0))
-    return join_null_safe(priced, sole_value(record_services, "record_id", "service_id"), ["record_id"])
+    return look_up(priced, sole_value(record_services, "record_id", "service_id"), ["record_id"], "inner")
 
 
 def lab_reclassification(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from claimgauge.functions.measures import count_pairs, or_zero, ratio, total_or_
 from claimgauge.operators.eligibility import with_service_year
 from claimgauge.operators.enrichment import claim_matches, times
 from claimgauge.operators.geography import clinic_groups, program_groups
+from claimgauge.operators.joins import look_up
 from claimgauge.operators.lookups import sole_value
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.periods import period_totals, rolling_years
@@ -62,10 +63,9 @@ def region_agreement(sources: Sources, settings: Settings) -> DataFrame:
     def code(group: str) -> Column:
         return F.when(F.col(group).isNotNull(), or_zero(region_code(F.col(group), settings.rules)))
 
+    claims = look_up(with_patient(sources.claims, sources, settings), programs, ["program_region"])
     return (
-        with_patient(sources.claims, sources, settings)
-        .join(programs, "program_region", "left")
-        .join(clinic_groups(sources), "clinic_id", "left")
+        look_up(claims, clinic_groups(sources), ["clinic_id"])
         .withColumns({"program_code": code("program_group"), "clinic_code": code("clinic_group")})
         .groupBy("program_code", "clinic_code", "address_code")
         .agg(F.count("*").alias("claim_rows"), count_pairs().alias("pairs"), total_or_zero("loss").alias("loss"))

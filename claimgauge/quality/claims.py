@@ -13,7 +13,7 @@ from claimgauge.functions.classify import first_match
 from claimgauge.functions.dates import finalized_at
 from claimgauge.functions.measures import MONEY, money, or_zero, total, total_or_zero
 from claimgauge.operators.eligibility import claim_conditions, with_service_month
-from claimgauge.operators.joins import join_null_safe
+from claimgauge.operators.joins import join_null_safe, look_up
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.schemas import AMOUNT, SOURCE_SCHEMAS
 from claimgauge.sources.scratch import materialize
@@ -100,7 +100,7 @@ def latest_versions(claims: DataFrame, registries: DataFrame) -> DataFrame:
     version = ["registry_id", *MEASURES]
     times = registries.select("registry_id", finalized_at().alias("finalized_at"))
     return (
-        claims.join(times, "registry_id", "left")
+        look_up(claims, times, ["registry_id"])
         .groupBy("record_id", "finalized_at", *version)
         .agg(F.count("*").alias("copies"), total("loss").alias("billed"))
         .groupBy("record_id")

@@ -12,7 +12,7 @@ from claimgauge.functions.measures import count_values, ratio, total, total_or_z
 from claimgauge.months import Months
 from claimgauge.operators.components import connected_components, shared_value_edges
 from claimgauge.operators.eligibility import with_service_year
-from claimgauge.operators.joins import stack
+from claimgauge.operators.joins import look_up, stack
 from claimgauge.operators.peers import with_peer_bill
 from claimgauge.operators.periods import period_totals, rolling_years, with_avg_bill
 from claimgauge.settings import DEFAULTS, Settings
@@ -71,8 +71,7 @@ def network_bills(claims: DataFrame, networks: DataFrame) -> DataFrame:
     keys = ["network_id", "service_year"]
     sizes = networks.groupBy("network_id").agg((F.count("*") + 1).alias("clinic_count"))
     return (
-        with_service_year(claims.where(F.col("clinic_id").isNotNull()))
-        .join(networks, "clinic_id", "left")
+        look_up(with_service_year(claims.where(F.col("clinic_id").isNotNull())), networks, ["clinic_id"])
         .withColumn("network_id", F.coalesce("network_id", "clinic_id"))
         .groupBy(*keys, *PAIR)
         .agg(total("loss").alias("loss"))

@@ -6,41 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.columns import PAIR
+from claimgauge.functions.bitsets import id_block, id_mask, with_ids
 from claimgauge.functions.measures import ratio, total, total_or_zero
 from claimgauge.operators.eligibility import with_service_year
-from claimgauge.operators.joins import join_null_safe
 from claimgauge.sources.tables import Sources
 
 
 def record_nodes(record_services: DataFrame, service_tree: DataFrame) -> DataFrame:
-    """The distinct ``nodes`` above each record's services. The list is no longer than the catalogue."""
-    paths = service_tree.select("service_id", F.array_compact("path").alias("path")).distinct()
-    linked = join_null_safe(record_services, paths.where(F.size("path") > 0), ["service_id"])
-    return linked.groupBy("record_id").agg(F.array_distinct(F.flatten(F.collect_set("path"))).alias("nodes"))
+    """The set of the nodes above each record's services, as a ``mask`` per ``block``."""
+    ancestors = service_tree.select("service_id", F.explode("path").alias("node_id")).dropna()
+    service_nodes = ancestors.groupBy("service_id", id_block("node_id")).agg(id_mask("node_id"))
+    linked = record_services.join(service_nodes, "service_id")
+    return linked.groupBy("record_id", "block").agg(F.bit_or("mask").alias("mask"))
 
 
 def branch_bills(claims: DataFrame, nodes: DataFrame) -> DataFrame:
     """Records, pairs and money under every node, per year.
 
-    Claims are reduced to one row per record, which counts as a service, and one per record and pair,
-    which carries the money. Services then add up, and only pairs need a distinct count under each node.
+    Claims are reduced to one row per record, which carries the money, and one per record and pair. A
+    pair's node sets are united, and whatever has the same set is added up. Only those sums are then
+    handed to each node, so a record with many pairs and many services never yields their product.
     """
-    record = ["record_id", "service_year"]
+    record, has_pair = ["record_id", "service_year"], F.col("has_pair")
     reduced = (
         with_service_year(claims)
         .groupingSets([record, [*record, *PAIR]], *record, *PAIR)
         .agg((F.grouping("patient_id") == 0).alias("has_pair"), total("loss").alias("loss"))
     )
-    has_pair = F.col("has_pair")
-    return (
-        join_null_safe(reduced, nodes, ["record_id"])
-        .withColumn("node_id", F.explode("nodes"))
-        .groupBy("node_id", "service_year")
+    by_node_set = (
+        reduced.join(nodes, "record_id")
+        .groupBy("service_year", "block", "has_pair", *PAIR, F.when(~has_pair, F.col("mask")).alias("record_mask"))
         .agg(
+            F.bit_or("mask").alias("mask"),
             F.count_if(~has_pair).alias("services"),
-            F.count_distinct(F.when(has_pair, F.struct(*PAIR))).alias("pairs"),
-            total_or_zero(F.when(has_pair, F.col("loss"))).alias("loss"),
+            total(F.when(~has_pair, F.col("loss"))).alias("loss"),
         )
+        .groupBy("service_year", "block", "mask")
+        .agg(F.sum("services").alias("services"), F.count_if(has_pair).alias("pairs"), total("loss").alias("loss"))
+    )
+    return (
+        with_ids(by_node_set, "node_id")
+        .groupBy("node_id", "service_year")
+        .agg(F.sum("services").alias("services"), F.sum("pairs").alias("pairs"), total_or_zero("loss").alias("loss"))
         .withColumn("avg_bill", ratio("loss", "pairs"))
     )
 

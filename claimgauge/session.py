@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a lookup whose partitions turn out small, instead of sorting the claims to merge with it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Small shuffles are often expanded many times over, so they should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a Python call site for every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default cache of 100 holds.

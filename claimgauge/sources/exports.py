@@ -11,7 +11,7 @@ from claimgauge.operators.eligibility import with_service_month
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import SOURCE_SCHEMAS, ddl
 from claimgauge.sources.stored import Table
-from claimgauge.streaming.runner import batch_parts, cached, start
+from claimgauge.streaming.runner import batch_parts, start
 
 # UTF-8 with a header and doubled quotes. A bare empty field is null, and a quoted one is empty text.
 EXPORT_FORMAT = {
@@ -24,14 +24,17 @@ EXPORT_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-LOADED_CLAIMS = Table(
-    "loaded_claims", {**SOURCE_SCHEMAS["claims"], "service_month": "date"}, partition_by=("service_month",)
+LOADED, REJECTED = "loaded", "rejected"
+
+# One table for both outcomes, so that each file is parsed once. Only rejected rows have a file and a line.
+EXPORTED_CLAIMS = Table(
+    "exported_claims",
+    {**SOURCE_SCHEMAS["claims"], "file": "string", "line": "string", "status": "string", "service_month": "date"},
+    partition_by=("status", "service_month"),
 )
-REJECTED_LINES = Table("rejected_claim_lines", {"file": "string", "line": "string"})
 
 
-def _export_lines(exports: SharedPath) -> DataFrame:
-    """The typed rows of new export files. ``line`` holds the text of one that does not fit the schema."""
+def _parse_new_files(exports: SharedPath) -> DataFrame:
     reader = exports.spark.readStream.schema(ddl({**SOURCE_SCHEMAS["claims"], "line": "string"})).options(
         **EXPORT_FORMAT,
         multiLine=True,
@@ -40,28 +43,32 @@ def _export_lines(exports: SharedPath) -> DataFrame:
         # Spark reads any field that equals this option as null, so it must not be the empty text.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(str(exports)).withColumn("file", F.col("_metadata.file_path"))
+    is_rejected = F.col("line").isNotNull()
+    return with_service_month(reader.csv(str(exports))).withColumns(
+        {
+            "file": F.when(is_rejected, F.col("_metadata.file_path")),
+            "status": F.when(is_rejected, REJECTED).otherwise(LOADED),
+        }
+    )
 
 
 def load_exports(export_dir: str, folder: SharedPath) -> DataFrame:
     """Load the export files that have not been loaded yet, and return all loaded claims.
 
-    Rows are stored by service month. A line with a field that cannot take its type is kept in
-    ``rejected_claim_lines``, and a file with the wrong header stops the load. The files are read as a
-    stream that ends when none is left, because its checkpoint remembers which ones are done.
+    Rows are stored by service month. A line with a field that cannot take its type is kept apart as
+    rejected, and a file with the wrong header stops the load. The files are read as a stream that ends
+    when none is left, because its checkpoint remembers which ones are done.
     """
-    loaded, rejected = batch_parts(LOADED_CLAIMS, folder), batch_parts(REJECTED_LINES, folder)
+    loads = batch_parts(EXPORTED_CLAIMS, folder)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        with cached(lines):
-            rejected.part(batch_id).overwrite(lines.where(F.col("line").isNotNull()))
-            loaded.part(batch_id).overwrite(with_service_month(lines.where(F.col("line").isNull())))
+    def store(rows: DataFrame, batch_id: int) -> None:
+        loads.part(batch_id).overwrite(rows)
 
-    writer = _export_lines(SharedPath(folder.spark, export_dir)).writeStream.foreachBatch(store)
-    start(writer, LOADED_CLAIMS.name, folder, every=None).awaitTermination()
-    return loaded.read().select(*SOURCE_SCHEMAS["claims"])
+    writer = _parse_new_files(SharedPath(folder.spark, export_dir)).writeStream.foreachBatch(store)
+    start(writer, EXPORTED_CLAIMS.name, folder, every=None).awaitTermination()
+    return loads.read().where(F.col("status") == LOADED).select(*SOURCE_SCHEMAS["claims"])
 
 
 def rejected_lines(folder: SharedPath) -> DataFrame:
-    """The lines that were set aside, each with the file it came from."""
-    return batch_parts(REJECTED_LINES, folder).read().drop("batch_id")
+    """The quarantine: the text of every line that was set aside, with the file it came from."""
+    return batch_parts(EXPORTED_CLAIMS, folder).read().where(F.col("status") == REJECTED).select("file", "line")

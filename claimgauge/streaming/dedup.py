@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,23 +16,22 @@ from claimgauge.streaming.runner import start
 
 LANDED_CLAIMS = "landed_claims"
 
-# How many tasks share the copies of one row.
-SALTS = 64
-
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Drop the rows that agree with an earlier one in every column, however long ago that came.
 
-    The state holds a 32-byte digest per row rather than the row. Streaming deduplication does not
-    combine before its shuffle, so a salted first step thins out a row that is delivered in bulk.
+    The state holds a 32-byte digest per row rather than the row. Streaming deduplication does not combine
+    before its shuffle, so each task first drops the copies that lie close together in its own input;
+    otherwise a row that is delivered in bulk would flood one task.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    return (
-        rows.withColumns({"_digest": digest, "_salt": F.spark_partition_id() % SALTS})
-        .dropDuplicates(["_digest", "_salt"])
-        .dropDuplicates(["_digest"])
-        .drop("_digest", "_salt")
-    )
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("_digest")
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    digested = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    return digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def land_claims(claims: DataFrame, folder: SharedPath, *, every: str | None = None) -> StreamingQuery:

@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgauge.functions.dates import is_on_time
 from claimgauge.operators.eligibility import finalization, with_service_month
-from claimgauge.operators.joins import stack
+from claimgauge.operators.joins import look_up, stack
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import AMOUNT
 from claimgauge.sources.stored import StoredTable, Table
-from claimgauge.streaming.runner import batch_parts, cached, start
+from claimgauge.streaming.runner import batch_parts, start
 
 UNMATCHED = "unmatched"
 CLAIM_COLUMNS = ("record_id", "registry_id", "service_month", "loss")
@@ -42,7 +42,8 @@ ROUTED_CLAIMS = Table(
 
 def assign_routes(claims: DataFrame, registries: DataFrame, grace_months: int) -> DataFrame:
     """Add each claim's ``finalized_month`` and ``route``, given the batches that are known so far."""
-    needed = registries.join(claims, "registry_id", "left_semi").withColumn("is_known", F.lit(True))
+    awaited = claims.select("registry_id").distinct()
+    needed = registries.join(awaited, "registry_id", "left_semi").withColumn("is_known", F.lit(True))
     route = (
         F.when(F.isnull("is_known"), UNMATCHED)
         .when(F.isnull("service_month"), "undated")
@@ -50,12 +51,20 @@ def assign_routes(claims: DataFrame, registries: DataFrame, grace_months: int) -
         .when(is_on_time(grace_months), "on_time")
         .otherwise("late")
     )
-    return ROUTED_CLAIMS.conform(claims.join(needed, "registry_id", "left").withColumn("route", route))
+    return ROUTED_CLAIMS.conform(look_up(claims, needed, ["registry_id"]).withColumn("route", route))
 
 
-def _pending_after(batch_id: int, folder: SharedPath) -> StoredTable:
-    """Two tables take turns, so that a repeated batch still finds what the one before it left."""
-    return replace(ROUTED_CLAIMS, name=f"pending_claims_{batch_id % 2}", partition_by=()).at(folder)
+def _is_pending() -> Column:
+    return (F.col("route") == UNMATCHED) & F.col("registry_id").isNotNull()
+
+
+def _outcome_of(batch_id: int, folder: SharedPath) -> StoredTable:
+    """All claims that a batch looked at. Two tables take turns, so a repeated batch still finds its input."""
+    return replace(ROUTED_CLAIMS, name=f"routing_outcome_{batch_id % 2}", partition_by=()).at(folder)
+
+
+def _pending_after(batch_id: int, folder: SharedPath) -> DataFrame:
+    return _outcome_of(batch_id, folder).read().where(_is_pending())
 
 
 def route_claims(
@@ -74,16 +83,14 @@ def route_claims(
             finalization(registries).select(*KNOWN_REGISTRIES.schema, F.lit(False).alias("is_claim")),
         ]
     )
-    is_pending = (F.col("route") == UNMATCHED) & F.col("registry_id").isNotNull()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         known.part(batch_id).overwrite(batch.where(~F.col("is_claim")))
         waiting = batch.where("is_claim").select(*CLAIM_COLUMNS)
         if batch_id > 0:
-            waiting = waiting.union(_pending_after(batch_id - 1, folder).read().select(*CLAIM_COLUMNS))
-        with cached(assign_routes(waiting, known.read(), settings.grace_months)) as decided:
-            _pending_after(batch_id, folder).overwrite(decided.where(is_pending))
-            routed.part(batch_id).overwrite(decided.where(~is_pending))
+            waiting = waiting.union(_pending_after(batch_id - 1, folder).select(*CLAIM_COLUMNS))
+        outcome = _outcome_of(batch_id, folder).overwrite(assign_routes(waiting, known.read(), settings.grace_months))
+        routed.part(batch_id).overwrite(outcome.read().where(~_is_pending()))
 
     return start(arrivals.writeStream.foreachBatch(apply), ROUTED_CLAIMS.name, folder, every)
 
@@ -93,4 +100,4 @@ def routed_claims(folder: SharedPath) -> DataFrame:
     routed = batch_parts(ROUTED_CLAIMS, folder)
     finished = sorted(map(int, routed.finished()))
     settled = routed.read(finished).drop("batch_id")
-    return settled.union(_pending_after(finished[-1], folder).read()) if finished else settled
+    return settled.union(_pending_after(finished[-1], folder)) if finished else settled

@@ -7,24 +7,36 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from claimgauge.crosscheck import with_dependencies
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB in which the source tables are views."""
+    """An in-memory DuckDB in which the source tables that the folder has are views."""
     database = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(source_dir) / f"{name}.parquet"
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(source_dir).glob("*.parquet"):
+        if path.stem in SOURCE_SCHEMAS:
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
+def sql_rows(sql: str, source_dir: str) -> list[tuple]:
+    with connect(source_dir) as database:
+        return database.sql(with_dependencies(sql)).fetchall()
+
+
+def sql_frame(sql: str, source_dir: str) -> pd.DataFrame:
+    with connect(source_dir) as database:
+        return database.sql(with_dependencies(sql)).df()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
