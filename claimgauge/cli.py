@@ -10,32 +10,33 @@ from datetime import date
 from types import NoneType
 from typing import Literal, get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from claimgauge.commands import follow, load_claim_exports, merge_batches
 from claimgauge.jobs import Job, all_jobs
 from claimgauge.session import build_session
 from claimgauge.settings import DEFAULTS, Inflation, Settings
-from claimgauge.sources.tables import SourceError
 
 MAINTENANCE = (merge_batches, load_claim_exports, follow)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = parser.parse_args(arguments)
+def main() -> None:
+    options = build_parser().parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimgauge").setLevel(logging.INFO)
+    with build_session(options.master) as spark:
+        run(spark, options)
+
 
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the chosen job, and write or show its result. Bad settings or sources end it with a message."""
     keywords = {parameter.name: getattr(options, parameter.name) for parameter in _keywords(options.job)}
-    if _takes_settings(options.job):
-        try:
-            keywords["settings"] = _settings(options)
-        except ValueError as error:
-            parser.error(str(error))
     try:
-        result = options.job(build_session(options.master), options.source, **keywords)
-    except SourceError as error:
+        if _takes_settings(options.job):
+            keywords["settings"] = _settings(options)
+        result = options.job(spark, options.source, **keywords)
+    except ValueError as error:
         raise SystemExit(f"claimgauge: {error}") from error
-
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +20,16 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), None))
 
 
-def address_code(lowered_address: Column, rules: Rules) -> Column:
+def address_code(lowered_address: str, rules: Rules) -> Column:
     """The first region group with a fragment in the lower-cased address; the last group if there is none."""
+
+    def has_any(fragments: Iterable[str]) -> Column:
+        patterns = ["'%{}%'".format(fragment.replace("'", "\\'")) for fragment in fragments]
+        return F.expr(f"`{lowered_address}` LIKE ANY ({', '.join(patterns)})")
+
     *searched, remainder = rules.region_groups
-    return first_match(
-        (reduce(or_, [lowered_address.like(f"%{text}%") for text in group.address_fragments]), group.code)
-        for group in searched
-    ).otherwise(remainder.code)
+    cases = [(has_any(group.address_fragments), group.code) for group in searched if group.address_fragments]
+    return first_match(cases).otherwise(remainder.code)
 
 
 def region_code(group_title: Column, rules: Rules) -> Column:

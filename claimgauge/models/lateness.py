@@ -69,5 +69,5 @@ def late_claim_model(spark: SparkSession, source_dir: str, settings: Settings =
     )
     earlier = Months(settings.history_start, shift_month(settings.january_start, -1))
     plan_year = Months.calendar_year(settings.plan_year)
-    scored = predict_lateness(claims.where(earlier.cover("service_date")), claims.where(plan_year.cover("service_date")))
+    scored = predict_lateness(*[claims.where(months.cover("service_date")) for months in (earlier, plan_year)])
     return scored.select("record_id", "clinic_id", "service_date", "is_late", "late_probability")

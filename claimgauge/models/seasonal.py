@@ -85,7 +85,7 @@ def avg_bill_learned_forecast(
     """Forecast each service type's monthly average bill for the year from ``start``, by default the July plan's.
 
     Only earlier months are learned from. The flat mean of those months and the actual bills, where there
-    are any, stand beside the forecast to judge it by.
+    are any, stand beside the forecast for comparison.
     """
     year = Months.year_starting(start or settings.july_start)
     return forecast_bills(Sources(spark, source_dir).claims, settings.history_start, year)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,6 @@ def claim_conditions(settings: Settings) -> dict[str, Column]:
     }
 
 
-def active_holdings(holdings: DataFrame) -> DataFrame:
-    """The client groups that are known to be neither a test client nor a partner's business."""
-    real = holdings.where(~F.col("exclude_from_all") & ~F.col("partnership"))
-    return real.select("holding_id", "holding_size")
-
-
 def finalization(registries: DataFrame) -> DataFrame:
     """Add the ``finalized_date`` and ``finalized_month`` in which each billing batch became final."""
     day = finalized_at().cast("date")
@@ -46,12 +43,21 @@ def with_finalization(claims: DataFrame, registries: DataFrame) -> DataFrame:
     return with_service_month(claims).join(finalization(registries), "registry_id")
 
 
+def carried_claims(claims: DataFrame, settings: Settings) -> DataFrame:
+    """The claims that satisfy all conditions on their own columns."""
+    return claims.where(reduce(and_, claim_conditions(settings).values()))
+
+
+def with_active_holding(rows: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The rows whose holding is known to be neither a test client nor a partner's, with ``holding_size``."""
+    active = holdings.where(~F.col("exclude_from_all") & ~F.col("partnership"))
+    return rows.join(active.select("holding_id", "holding_size"), "holding_id")
+
+
 def select_eligible(sources: Sources, settings: Settings) -> DataFrame:
     """The claims that count, dated and with their holding's size. Repeated rows all stay."""
-    claims = sources.claims
-    for condition in claim_conditions(settings).values():
-        claims = claims.where(condition)
-    return with_finalization(claims, sources.registries).join(active_holdings(sources.holdings), "holding_id")
+    dated = with_finalization(carried_claims(sources.claims, settings), sources.registries)
+    return with_active_holding(dated, sources.holdings)
 
 
 def eligible_claims(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

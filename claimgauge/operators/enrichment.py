@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from claimgauge.columns import MEASURES, PAIR, SLICES
 from claimgauge.functions.measures import money
-from claimgauge.operators.eligibility import select_eligible
+from claimgauge.operators.eligibility import carried_claims, select_eligible, with_active_holding, with_finalization
 from claimgauge.operators.geography import with_region
-from claimgauge.operators.joins import look_up
+from claimgauge.operators.joins import fits_broadcast, join_null_safe, look_up
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.pricing import with_price_category, with_tier_rows
 from claimgauge.operators.services import with_laboratory
@@ -24,6 +24,8 @@ from claimgauge.sources.tables import Sources
 # The lookups that grow with the business and are outer-joined, each with the claims' id that leads to it.
 LARGE_LOOKUPS = {"record_services": "record_id", "patients": "patient_id", "companies": "company_id"}
 
+INSURED = ("holding_id", "company_id", "patient_id")
+
 
 def times(amount: str, count: Column) -> Column:
     """An amount counted several times. The usual count of 1 skips the slow wide-decimal product."""
@@ -48,9 +50,7 @@ def sliced_claims(sources: Sources, settings: Settings, *, unique_lookups: bool
     With ``unique_lookups``, every ambiguous lookup is cut down to one match and each claim counts once.
     """
     rules = settings.rules
-    claims = with_laboratory(select_eligible(sources, settings), sources, rules)
-    claims = with_patient(claims, sources, settings)
-    claims = with_region(claims, sources, rules, unique=unique_lookups)
+    claims = with_region(_with_large_lookups(sources, settings), sources, rules, unique=unique_lookups)
     claims = with_price_category(claims, sources, rules, unique=unique_lookups)
     if unique_lookups:
         return claims
@@ -72,6 +72,21 @@ def unsliced_claims(sources: Sources, settings: Settings) -> DataFrame:
     return _multiplied(claim_matches(sources, settings), F.col("matches"))
 
 
+def _with_large_lookups(sources: Sources, settings: Settings) -> DataFrame:
+    """The eligible claims with what they take from their batch, services, holding, employer and patient.
+
+    Once they are too large to broadcast, holdings, companies and patients would each shuffle the claims.
+    They are then joined to the distinct combinations of their ids instead, and the claims to those.
+    """
+    if fits_broadcast(sources.companies):
+        claims = with_laboratory(select_eligible(sources, settings), sources, settings.rules)
+        return with_patient(claims, sources, settings)
+    carried = carried_claims(sources.claims, settings)
+    insured = with_active_holding(carried.select(*INSURED).distinct(), sources.holdings)
+    claims = with_laboratory(with_finalization(carried, sources.registries), sources, settings.rules)
+    return join_null_safe(claims, with_patient(insured, sources, settings), INSURED)
+
+
 def _multiplied(claims: DataFrame, count: Column) -> DataFrame:
     return claims.withColumns({measure: times(measure, count) for measure in MEASURES})
 

@@ -29,6 +29,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return join_null_safe(rows, lookup.dropna(subset=list(keys)), keys, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -19,9 +19,8 @@ def with_age(patients: DataFrame, settings: Settings) -> DataFrame:
 
 def classify_addresses(rows: DataFrame, rules: Rules, name: str) -> DataFrame:
     """Replace ``address`` by its region code under ``name``, which is null only for a null address."""
-    address = F.col("address")
-    code = F.when(address.isNotNull(), address_code(address, rules))
-    return rows.withColumn("address", F.lower(address)).withColumn(name, code).drop("address")
+    code = F.when(F.isnotnull("address"), address_code("address", rules))
+    return rows.withColumn("address", F.lower("address")).withColumn(name, code).drop("address")
 
 
 def with_patient(claims: DataFrame, sources: Sources, settings: Settings) -> DataFrame:

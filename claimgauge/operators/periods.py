@@ -156,7 +156,7 @@ def _expand(
         [{**period.labels, "_bit": bit} for bit, period in enumerate(block)]
         for block in batched(periods, BLOCK_SIZE)
     ]
-    counts = {prefix: F.bit_get(mask, "_bit") == 1 for prefix, mask in masks.items()}
+    counts = {prefix: F.bit_get(F.col(mask).cast("bigint"), "_bit") == 1 for prefix, mask in masks.items()}
     totals = []
     for prefix, counted in counts.items():
         totals.append(or_zero(F.sum(F.when(counted, F.col("pairs")))).alias(f"{prefix}pairs"))

@@ -63,8 +63,8 @@ def segment_outcomes(on_time: DataFrame, settings: Settings) -> DataFrame:
     months = {
         start: min(Months.year_starting(start).last, settings.report_months.last) for start in settings.plan_starts
     }
-    judged = first_match((F.col("plan_start") == start, month) for start, month in months.items())
-    parts = plan_parts(on_time, settings.plan_starts, ["loss"]).where(F.col("report_month") == judged)
+    last_month = first_match((F.col("plan_start") == start, month) for start, month in months.items())
+    parts = plan_parts(on_time, settings.plan_starts, ["loss"]).where(F.col("report_month") == last_month)
     planned = project(parts, inflation_factor(settings.inflation), ["loss"]).withColumnRenamed("loss", "planned_loss")
     years = [
         Period({"plan_start": start, "report_month": month}, {"actual_": Months.year_ending(month)})
@@ -137,18 +137,21 @@ def find_causes(segments: DataFrame, max_causes: int) -> list[Cause]:
 
 def summarize_causes(segments: DataFrame, causes: Sequence[Cause]) -> DataFrame:
     """The figures of each cause, and of the segments that are left over."""
-    description = first_match((cause.matches(), cause.describe()) for cause in causes).otherwise("everything else")
-    sums = {name: F.sum(name) for name in (*FIGURES, "effect")}
+    labels = {
+        "scenario": plan_scenario(F.col("plan_start")),
+        "place": _place(causes),
+        "cause": first_match((cause.matches(), cause.describe()) for cause in causes).otherwise("everything else"),
+    }
     return (
-        segments.withColumns({"scenario": plan_scenario(F.col("plan_start")), "place": _place(causes), "cause": description})
+        segments.withColumns(labels)
         .groupBy("scenario", "report_month", "place", "cause")
         .agg(
             F.count("*").alias("segments"),
-            sums["planned_pairs"].alias("planned_pairs"),
-            sums["actual_pairs"].cast("bigint").alias("actual_pairs"),
-            ratio(sums["planned_loss"], sums["planned_pairs"]).alias("planned_avg_bill"),
-            ratio(sums["actual_loss"], sums["actual_pairs"]).alias("actual_avg_bill"),
-            sums["effect"].alias("effect"),
+            F.sum("planned_pairs").alias("planned_pairs"),
+            F.sum("actual_pairs").cast("bigint").alias("actual_pairs"),
+            ratio(F.sum("planned_loss"), F.sum("planned_pairs")).alias("planned_avg_bill"),
+            ratio(F.sum("actual_loss"), F.sum("actual_pairs")).alias("actual_avg_bill"),
+            F.sum("effect").alias("effect"),
             F.max("miss").alias("total_miss"),
         )
         .withColumn("share_of_miss", ratio("effect", "total_miss"))

@@ -96,7 +96,7 @@ def avg_bill_fanout_impact(spark: SparkSession, source_dir: str, settings: Setti
 
 
 def region_source_agreement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how often programme, clinic and address disagree on the region, to judge the fallback rules.
+    """Measure how often programme, clinic and address disagree on the region, to assess the fallback rules.
 
     A source that names no group or several has a null code, and one that names an unknown group has 0.
     """

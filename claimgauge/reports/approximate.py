@@ -63,7 +63,10 @@ def estimate_rolling_bills(summaries: DataFrame, report_months: Months) -> DataF
 
 
 def estimate_price_quantiles(claims: DataFrame) -> DataFrame:
-    """Quantiles of positive losses per year and service type, for each clinic and the whole network."""
+    """Quantiles of positive losses per year and service type, for each clinic and the whole network.
+
+    Each estimate is a loss that was really billed, to the fifteen digits that the summary keeps.
+    """
     network = ["service_year", "service_type_id"]
     shares = [percent / 100 for percent in PRICE_PERCENTS]
     return (

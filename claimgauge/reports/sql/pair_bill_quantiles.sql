@@ -11,7 +11,11 @@ quantiles AS (
         sorted[(50 * pairs + 99) // 100] AS p50,
         sorted[(90 * pairs + 99) // 100] AS p90,
         sorted[(99 * pairs + 99) // 100] AS p99
-    FROM (SELECT report_month, service_type_id, count(*) AS pairs, list_sort(list(bill)) AS sorted FROM bills GROUP BY ALL)
+    FROM (
+        SELECT report_month, service_type_id, count(*) AS pairs, list_sort(list(bill)) AS sorted
+        FROM bills
+        GROUP BY ALL
+    )
 )
 SELECT
     * EXCLUDE (sorted),

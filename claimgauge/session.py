@@ -1,9 +1,10 @@
-"""A Spark session with the settings that suit these jobs, and a way to run jobs side by side in it."""
+"""A Spark session with the settings that suit these jobs, and helpers for working in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +33,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Run an action for a handful of items at once, so that their Spark jobs fill each other's gaps."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

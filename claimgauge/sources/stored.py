@@ -17,7 +17,6 @@ from claimgauge.sources.scratch import scratch_folder
 
 # Spark's readers skip names that start with an underscore.
 FINISHED = "_FINISHED"
-STAGED_ROWS = "_staged"
 STAGED_PARTITIONS = "_STAGED_PARTITIONS"
 
 IDS_PER_BLOCK = 1 << 16
@@ -113,7 +112,7 @@ class StoredTable:
             current = self._scan(self.path).where(F.col(column).cast("string").isin(touched))
             kept = join_null_safe(current, changes.select(*self.table.key), self.table.key, "left_anti")
             merged = kept.unionByName(wanted).hint("rebalance", column)
-            merged.write.parquet(str(self.path / STAGED_ROWS), mode="overwrite")
+            merged.write.parquet(str(self._staging_path()), mode="overwrite")
             (self.path / STAGED_PARTITIONS).write_text(json.dumps(touched))
             self.finish_upsert()
         return self
@@ -124,13 +123,17 @@ class StoredTable:
         if not touched:
             return
         (column,) = self.table.partition_by
-        staged = self._scan(self.path / STAGED_ROWS)
+        staged = self._scan(self._staging_path())
         self._write(staged, "dynamic")
         for emptied in set(touched) - set(self._partitions_of(staged)):
             nothing = staged.drop(column).limit(0)
             nothing.write.parquet(str(self.path / f"{column}={emptied}"), mode="overwrite")
         (self.path / STAGED_PARTITIONS).write_text("")
 
+    def _staging_path(self) -> SharedPath:
+        """Beside the table and not in it, where a reader that lists files recursively would find the copy."""
+        return SharedPath(self.path.spark, f"{self.path}.staged")
+
     def _staged_partitions(self) -> list[str]:
         return json.loads((self.path / STAGED_PARTITIONS).read_text() or "[]")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -70,9 +71,12 @@ class Sources:
             raise SourceError("; ".join(problems))
         return self
 
-    def state(self) -> dict[str, tuple[int, int, int]]:
-        """Each table's file count, size and modification time: a cheap sign that it has changed."""
-        return {name: self.path(name).summary() for name in SOURCE_SCHEMAS}
+    def state(self) -> dict[str, object]:
+        """Each table's file count, size and modification time: a cheap sign that it has changed.
+
+        Nothing is known about a given table, so its state never equals an earlier one.
+        """
+        return {name: uuid.uuid4().hex if name in self.given else self.path(name).summary() for name in SOURCE_SCHEMAS}
 
     def _problems(self, name: str) -> list[str]:
         try:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimgauge.session import configured
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import Schema, ddl
 from claimgauge.sources.stored import StoredParts, Table
@@ -33,11 +34,13 @@ def start(writer: DataStreamWriter, name: str, folder: SharedPath, every: str |
     """Start a stream with its checkpoint in the target folder.
 
     It takes a batch at the interval ``every``, such as ``"10 minutes"``. Without one, it works through
-    what has arrived so far and stops.
+    what has arrived so far and stops. A stream with state keeps for good the number of shuffle partitions
+    that the session had when it first started.
     """
     writer = writer.option("checkpointLocation", str(folder / "_checkpoints" / name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_store_defaults(folder.spark):
+    unset = {key: value for key, value in STATE_STORE_CONF.items() if folder.spark.conf.get(key, None) is None}
+    with configured(folder.spark, unset):
         return writer.start()
 
 
@@ -53,16 +56,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state store settings that the session lacks, just while a stream copies them."""
-    missing = {key: value for key, value in STATE_STORE_CONF.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

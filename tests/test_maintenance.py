@@ -76,8 +76,9 @@ def batches(spark, tmp_path, target, settings):
 def test_a_merge_lists_and_applies_the_changes_once(batches, target, settings):
     january = target / FACT.name / "service_month=2021-01-01"
     untouched = data_files(january)
+    changes = merge_late_batches(*batches, target, settings)
     assert_rows(
-        merge_late_batches(*batches, target, settings).select("service_month", "finalized_month", "change_type", "loss"),
+        changes.select("service_month", "finalized_month", "change_type", "loss"),
         [
             (month("2021-02"), None, "delete", None),
             (month("2021-02"), month("2021-06"), "insert", 100),
@@ -136,8 +137,9 @@ def test_current_versions_are_upserted_by_record(spark, tmp_path, target, settin
     second = write_sources(tmp_path / "second", claims=corrected, registries=registries)
 
     claims_latest_version(spark, first, settings)
+    current = claims_latest_version(spark, second, settings)
     assert_rows(
-        claims_latest_version(spark, second, settings).select("record_id", "loss", "copies", "versions", "surplus_loss"),
+        current.select("record_id", "loss", "copies", "versions", "surplus_loss"),
         [(1, 70, 3, 2, 170), (2, 100, 1, 1, 0), (3, 100, 1, 1, 0)],
     )
     stored = data_files(target)

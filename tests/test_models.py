@@ -194,14 +194,15 @@ def test_clusters_are_tight_and_numbered_by_price(spark, sample_dir):
 
 def test_identical_clinics_form_one_cluster(spark, tmp_path):
     claims = [claim(1, clinic_id=clinic) for clinic in (1, 2)] * 10
-    assert_rows(clinic_price_clusters(spark, write_sources(tmp_path, claims=claims)), [(1, 100, 10, 1), (2, 100, 10, 1)])
+    clusters = clinic_price_clusters(spark, write_sources(tmp_path, claims=claims))
+    assert_rows(clusters, [(1, 100, 10, 1), (2, 100, 10, 1)])
 
 
 def test_held_out_addresses_get_their_region(spark, sample_dir):
     patients = pandas_of(address_region_model(spark, sample_dir))
-    judged = patients[patients.held_out].dropna(subset="known_region")
+    scored = patients[patients.held_out].dropna(subset="known_region")
     assert set(patients.predicted_region) == {1, 2, 3, 4}
-    assert (judged.known_region == judged.predicted_region).mean() >= 0.85
+    assert (scored.known_region == scored.predicted_region).mean() >= 0.85
 
 
 def test_a_learned_town_is_found_in_any_case_and_with_latin_letters(spark, tmp_path):
@@ -218,9 +219,8 @@ def test_a_learned_town_is_found_in_any_case_and_with_latin_letters(spark, tmp_p
 
 def test_the_learned_forecast_beats_a_flat_one(spark, data_dir):
     months = pandas_of(avg_bill_learned_forecast(spark, str(data_dir / "sf0.1")))
-    learned, flat = (
-        ((months[name] - months.actual_bill).abs() * months.actual_pairs).sum() for name in ("forecast_bill", "flat_bill")
-    )
+    misses = months[["forecast_bill", "flat_bill"]].sub(months.actual_bill, axis=0).abs()
+    learned, flat = misses.mul(months.actual_pairs, axis=0).sum()
     assert learned <= 0.6 * flat
 
 
@@ -244,8 +244,8 @@ def test_forecast_levels_agree_and_their_ranges_hold_later_outcomes(spark, sampl
     assert forecast.forecast_avg_bill.between(forecast.low_avg_bill, forecast.high_avg_bill).all()
 
     clinics = forecast[forecast.slice_name == "clinic_id"].astype({"report_month": str})
-    judged = clinics.merge(sql_frame(CLINIC_OUTCOMES, sample_dir))
-    assert judged.actual.between(judged.low_avg_bill, judged.high_avg_bill).mean() == pytest.approx(0.8, abs=0.07)
+    scored = clinics.merge(sql_frame(CLINIC_OUTCOMES, sample_dir))
+    assert scored.actual.between(scored.low_avg_bill, scored.high_avg_bill).mean() == pytest.approx(0.8, abs=0.07)
 
 
 def test_a_planted_price_rise_is_named_as_the_cause_of_the_miss(spark, tmp_path):

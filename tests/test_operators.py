@@ -65,6 +65,12 @@ def test_period_totals_over_several_blocks_and_spans(visits):
     assert_rows(period_totals(visits, periods, ["kind"]), [row for row in expected if row[2] or row[4]])
 
 
+def test_a_span_may_be_empty_in_all_but_the_first_periods(visits):
+    periods = [Period({"number": number}, {"": DECADE if number < 2 else []}) for number in range(40)]
+    figures = pairs_and_loss(visits.collect(), DECADE)
+    assert_rows(period_totals(visits, periods), [(0, *figures), (1, *figures)])
+
+
 def test_regrouping_counts_a_pair_once_in_every_group(visits):
     by, collected = ["kind", "size"], visits.collect()
     expected = [

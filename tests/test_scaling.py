@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
 from claimgauge import Settings
+from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import monthly_fact, monthly_loss_fact
 from claimgauge.operators.eligibility import eligible_claims
 from claimgauge.plans.published import plan_baseline
@@ -16,13 +16,15 @@ from claimgauge.reports.clinics import clinic_case_mix_index
 from claimgauge.reports.distribution import pair_bill_quantiles, patient_cost_concentration
 from claimgauge.reports.headline import avg_bill_rolling, late_data_comparison
 from claimgauge.reports.services import approx_frequent_services, service_tree_rollup
+from claimgauge.session import configured
 from claimgauge.sources.tables import Sources
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.plans import executed_plan
 from tests.support.tables import claim, registry, write_sources
 
 # Settings under which small tables are planned as huge ones would be.
 AS_IF_HUGE = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -30,18 +32,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def configured(spark, conf):
-    before = {key: spark.conf.get(key) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def scans_of(column: str, plan: str) -> list[str]:
     return re.findall(rf"FileScan parquet \[[^\]]*\b{column}#.*", plan)
 
@@ -80,7 +70,8 @@ def test_a_plan_reads_only_its_base_years_of_the_stored_fact(spark, odd_dir, tar
     assert re.search(r"PartitionFilters: \[[^\]]*service_month#\d+ >= 2021-01-01", scan)
 
 
-def test_every_join_of_the_fact_splits_a_hot_key(spark, tmp_path):
+def test_every_join_that_the_claims_pass_splits_a_hot_key(spark, tmp_path):
+    """Holding, company and patient are one join here, which shows under its first key."""
     spread = range(2, 200)
     source = write_sources(
         tmp_path,
@@ -99,7 +90,12 @@ def test_every_join_of_the_fact_splits_a_hot_key(spark, tmp_path):
     with configured(spark, AS_IF_HUGE):
         plan = executed_plan(monthly_fact(sources.using(claims=sources.claims.repartition(8)), Settings()))
     split = set(re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", plan))
-    assert split >= {"registry_id", "holding_id", "record_id", "patient_id", "company_id", "program_region", "clinic_id"}
+    assert split >= {"registry_id", "record_id", "holding_id", "program_region", "clinic_id"}
+
+
+def test_the_fact_is_the_same_when_no_lookup_can_be_broadcast(spark, odd_dir):
+    with configured(spark, AS_IF_HUGE):
+        assert_matches_sql(monthly_fact(Sources(spark, odd_dir), Settings()), statement("monthly_loss_fact"), odd_dir)
 
 
 def test_copies_on_both_sides_of_a_link_are_multiplied_as_numbers(spark, tmp_path):
@@ -116,4 +112,5 @@ def test_a_record_with_many_pairs_and_many_services_is_rolled_up_without_their_p
         record_services=[(1, service) for service in services],
         service_tree=[(service, [-1, service]) for service in services],
     )
-    assert_rows(service_tree_rollup(spark, source), [(node, 2021, 1, 20_000, 2_000_000, 100) for node in (-1, *services)])
+    expected = [(node, 2021, 1, 20_000, 2_000_000, 100) for node in (-1, *services)]
+    assert_rows(service_tree_rollup(spark, source), expected)

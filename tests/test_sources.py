@@ -62,7 +62,7 @@ def test_bad_lines_are_set_aside_and_files_are_loaded_once(tmp_path, target):
     exports = tmp_path / "exports"
     exports.mkdir()
     # These lines are corrupted on purpose, for the test.
-    bad = [export_line(2, served="unknown"), export_line("x"), export_line(3, loss="1e40"), export_line(4, "2021-02-30")]
+    bad = [export_line(2, "unknown"), export_line("x"), export_line(3, loss="1e40"), export_line(4, "2021-02-30")]
     (exports / "first.csv").write_text("\n".join([HEADER, export_line(1), *bad, export_line(5, served="")]))
 
     assert sorted(rows_of(load_exports(str(exports), target), "record_id")) == [(1,), (5,)]
