@@ -14,3 +14,6 @@ SLICES = PLAN_SLICES + PATIENT_SLICES
 # The grain at which plans are made, and the names under which a segment is shown.
 SEGMENT = ("service_type_id", "region", "holding_size", "clinic_id", "price_category")
 SEGMENT_LABELS = ("service_type", "clinic_title")
+
+# What plans count: a pair once in each of its segments.
+PAIR_IN_SEGMENT = ("patient_id", *SEGMENT)

@@ -87,7 +87,7 @@ def reusable_loss_rows(
     spark: SparkSession, source_dir: str, settings: Settings, columns: Sequence[str], where: Column
 ) -> DataFrame:
     """A part of :func:`loss_rows` for a report that reads it several times, enriched only once."""
-    rows = loss_rows(spark, source_dir, settings).where(where).select(*dict.fromkeys(columns))
+    rows = loss_rows(spark, source_dir, settings).where(where).select(*columns)
     return rows if _has_fact(spark, settings) else materialize(rows)
 
 

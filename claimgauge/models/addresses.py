@@ -27,7 +27,7 @@ DOUBT = 1.0
 
 def address_words(address: str) -> Column:
     """The distinct words of a whole address, in lower case and with look-alike letters unified."""
-    plain = F.translate(F.regexp_replace(F.lower(address), r"\p{M}", ""), LOOK_ALIKES, PLAIN_LETTERS)
+    plain = F.translate(F.regexp_replace(F.lower(F.upper(address)), r"\p{M}", ""), LOOK_ALIKES, PLAIN_LETTERS)
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0))
 
 

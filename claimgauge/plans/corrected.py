@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgauge.columns import MEASURES, PAIR, SEGMENT
+from claimgauge.columns import MEASURES, PAIR_IN_SEGMENT, SEGMENT
 from claimgauge.datasets.fact import FACT, loss_rows, reusable_loss_rows
 from claimgauge.functions.dates import is_on_time
 from claimgauge.functions.measures import or_zero, ratio
@@ -40,9 +40,8 @@ def corrected_plans(
     ``by`` may be any part of the segment's columns that includes the service type. The result is then the
     sum of the segments' plans, found without listing them: a pair simply counts once in each of its segments.
     """
-    pair_in_segment = [column for column in dict.fromkeys(PAIR + SEGMENT) if column not in by]
-    periods = plan_periods(starts, in_rolling_year)
-    parts = period_totals(on_time, periods, by, measures=measures, pair=pair_in_segment)
+    pair = [column for column in PAIR_IN_SEGMENT if column not in by]
+    parts = period_totals(on_time, plan_periods(starts, in_rolling_year), by, measures=measures, pair=pair)
     filled = parts.withColumns({f"base_{name}": or_zero(f"base_{name}") for name in measures})
     return project(filled, inflation_factor(inflation), measures)
 
@@ -78,5 +77,5 @@ def plan_true_rolling_year(
 def plan_backtest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the corrected method from every past start month and compare each horizon with the outcome."""
     wanted = is_on_time(settings.grace_months) & settings.closed_months.cover("service_month")
-    on_time = reusable_loss_rows(spark, source_dir, settings, [*SEGMENT, *PAIR, "service_month", "loss"], wanted)
+    on_time = reusable_loss_rows(spark, source_dir, settings, [*PAIR_IN_SEGMENT, "service_month", "loss"], wanted)
     return replay_plans(on_time, settings)

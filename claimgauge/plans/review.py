@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.columns import PAIR, PLAN_SLICES, SEGMENT, SEGMENT_LABELS
+from claimgauge.columns import PAIR, PAIR_IN_SEGMENT, PLAN_SLICES, SEGMENT, SEGMENT_LABELS
 from claimgauge.datasets.fact import loss_rows, reusable_loss_rows
 from claimgauge.functions.dates import is_on_time
 from claimgauge.functions.groups import SLICE_KEYS, plan_scenario, slices_of
@@ -32,7 +32,7 @@ def planning_rows(
     last_year = Months.year_starting(max(starts)) if outcomes else Months.year_before(max(starts))
     months = Months(Months.year_before(min(starts)).first, last_year.last)
     wanted = is_on_time(settings.grace_months) & months.cover("service_month")
-    columns = [*SEGMENT, *SEGMENT_LABELS, *PAIR, "service_month", "loss"]
+    columns = [*PAIR_IN_SEGMENT, *SEGMENT_LABELS, "service_month", "loss"]
     return reusable_loss_rows(spark, source_dir, settings, columns, wanted)
 
 
@@ -55,11 +55,10 @@ def planned_by_slice(on_time: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def compare_with_actuals(on_time: DataFrame, settings: Settings) -> DataFrame:
+def compare_with_actuals(on_time: DataFrame, settings: Settings, pair: Sequence[str] = PAIR) -> DataFrame:
     """Each planned slice value beside its rolling actuals, unplanned segments included."""
-    keys = ["report_month", *SLICE_KEYS]
-    periods = rolling_years(settings.report_months)
-    actual = period_totals(on_time, periods, PLAN_SLICES, regroup=[slices_of(PLAN_SLICES)]).select(
+    keys, periods = ["report_month", *SLICE_KEYS], rolling_years(settings.report_months)
+    actual = period_totals(on_time, periods, PLAN_SLICES, pair=pair, regroup=[slices_of(PLAN_SLICES)]).select(
         *keys, F.col("pairs").alias("actual_pairs"), ratio("loss", "pairs").alias("actual_avg_bill")
     )
     planned = planned_by_slice(on_time, settings).drop("planned_loss")
@@ -139,6 +138,16 @@ def plan_vs_actual(spark: SparkSession, source_dir: str, settings: Settings = DE
     return compare_with_actuals(on_time, settings)
 
 
+def plan_vs_actual_like_for_like(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each plan with actuals that count a pair once per segment, as the plan itself does.
+
+    In :func:`plan_vs_actual`, a patient with two kinds of care at one clinic is two planned pairs but one
+    actual pair, so its totals show an overrun even when every segment comes in as planned.
+    """
+    on_time = planning_rows(spark, source_dir, settings, settings.plan_starts, outcomes=True)
+    return compare_with_actuals(on_time, settings, PAIR_IN_SEGMENT)
+
+
 def plan_components(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each row of the published plans comes about: what it retains, its base, and the inflation."""
     on_time = planning_rows(spark, source_dir, settings, settings.plan_starts)
