@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import region_code
-from claimgauge.operators.joins import look_up
+from claimgauge.operators.joins import broadcast_if_small, look_up
 from claimgauge.operators.lookups import sole_value
 from claimgauge.operators.patients import with_patient
 from claimgauge.rules import Rules
@@ -23,7 +23,7 @@ def site_regions(sources: Sources) -> DataFrame:
 def clinic_groups(sources: Sources) -> DataFrame:
     """The clinics whose sites all lie in one region group, with that ``clinic_group``."""
     groups = sole_value(site_regions(sources), "clinic_id", "group_title")
-    return groups.withColumnRenamed("group_title", "clinic_group")
+    return broadcast_if_small(groups.withColumnRenamed("group_title", "clinic_group"), sources.clinic_sites)
 
 
 def program_groups(regions: DataFrame, *, unique: bool = False) -> DataFrame:

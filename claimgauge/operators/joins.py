@@ -35,6 +35,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(lookup: DataFrame, bound: DataFrame) -> DataFrame:
+    """Have a lookup broadcast if ``bound`` could be. It may have at most a few rows for each of ``bound``'s.
+
+    Spark estimates a join at the product of its sides. It would start to shuffle all claims for a lookup
+    that is joined from small catalogues, and find out only afterwards that it need not have.
+    """
+    return F.broadcast(lookup) if fits_broadcast(bound) else lookup
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgauge.functions.classify import first_match, price_tier
-from claimgauge.operators.joins import look_up
+from claimgauge.operators.joins import broadcast_if_small, look_up
 from claimgauge.rules import Rules
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.tables import Sources
 
-RATING_KEY = ("clinic_id", "rated_list")
-
 
 def _is_chain(rules: Rules) -> Column:
     return F.col("clinic_id").isin([chain.clinic_id for chain in rules.chains])
@@ -24,9 +22,12 @@ def _unrated_tier(rules: Rules) -> Column:
     return chains.otherwise(rules.unrated_tier)
 
 
-def _with_rating_key(rows: DataFrame, rules: Rules) -> DataFrame:
+def _with_rating(claims: DataFrame, ratings: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Let one join serve both kinds of clinic: chains match on their list, the others on a constant."""
-    return rows.withColumn("rated_list", F.when(_is_chain(rules), F.col("pricelist_id")).otherwise(0))
+    rated_list = F.when(_is_chain(rules), F.col("pricelist_id")).otherwise(0)
+    keyed = ratings.withColumn("rated_list", rated_list).drop("pricelist_id")
+    lookup = broadcast_if_small(keyed, sources.pricelist_groups)
+    return look_up(claims.withColumn("rated_list", rated_list), lookup, ["clinic_id", "rated_list"]).drop("rated_list")
 
 
 def pricelist_ratings(sources: Sources, rules: Rules) -> DataFrame:
@@ -49,26 +50,19 @@ def price_tiers(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def with_price_category(
-    claims: DataFrame, sources: Sources, rules: Rules, *, unique: bool = False
-) -> DataFrame:
+def with_price_category(claims: DataFrame, sources: Sources, rules: Rules, *, unique: bool = False) -> DataFrame:
     """Add ``price_category``. A claim is repeated for each tier, unless ``unique`` picks the smallest."""
-    tiers = _with_rating_key(price_tiers(sources, rules), rules).select(*RATING_KEY, "tier")
+    tiers = price_tiers(sources, rules)
     if unique:
-        tiers = tiers.groupBy(*RATING_KEY).agg(F.min("tier").alias("tier"))
-    return (
-        look_up(_with_rating_key(claims, rules), tiers, RATING_KEY)
-        .withColumn("price_category", F.coalesce("tier", _unrated_tier(rules), F.lit(rules.unrated_tier)))
-        .drop("rated_list", "tier")
-    )
+        tiers = tiers.groupBy("clinic_id", "pricelist_id").agg(F.min("tier").alias("tier"))
+    category = F.coalesce("tier", _unrated_tier(rules), F.lit(rules.unrated_tier))
+    return _with_rating(claims, tiers, sources, rules).withColumn("price_category", category).drop("tier")
 
 
 def with_tier_rows(claims: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add ``tier_rows``: how many rows :func:`with_price_category` would make of the claim."""
-    tiers = _with_rating_key(price_tiers(sources, rules), rules)
-    counts = tiers.groupBy(*RATING_KEY).agg(F.count("*").alias("tier_rows"))
-    counted = look_up(_with_rating_key(claims, rules), counts, RATING_KEY)
-    return counted.withColumn("tier_rows", F.coalesce("tier_rows", F.lit(1))).drop("rated_list")
+    counts = price_tiers(sources, rules).groupBy("clinic_id", "pricelist_id").agg(F.count("*").alias("tier_rows"))
+    return _with_rating(claims, counts, sources, rules).withColumn("tier_rows", F.coalesce("tier_rows", F.lit(1)))
 
 
 def clinic_price_tiers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

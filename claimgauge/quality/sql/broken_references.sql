@@ -23,14 +23,22 @@ targets (link, pointer) AS (
     UNION ALL SELECT 'clinic_sites.city_id', city_id FROM cities
     UNION ALL SELECT 'cities.region_id', region_id FROM regions
     UNION ALL SELECT 'pricelist_groups.group_id', group_id FROM group_clusters
+),
+links (link) AS (
+    SELECT unnest([
+        'claims.registry_id', 'claims.patient_id', 'claims.company_id', 'claims.holding_id', 'claims.clinic_id',
+        'claims.program_region', 'record_services.record_id', 'record_services.service_id',
+        'clinic_sites.city_id', 'cities.region_id', 'pricelist_groups.group_id'
+    ])
 )
 SELECT
     link,
-    count(*) AS row_count,
-    count(*) - count(pointer) AS null_rows,
+    count(pointers.link) AS row_count,
+    count(pointers.link) - count(pointer) AS null_rows,
     count(pointer) FILTER (matches IS NULL) AS orphan_rows,
     count(DISTINCT pointer) FILTER (matches IS NULL) AS orphan_values,
     count(*) FILTER (matches > 1) AS ambiguous_rows
-FROM pointers
+FROM links
+LEFT JOIN pointers USING (link)
 LEFT JOIN (SELECT link, pointer, count(*) AS matches FROM targets GROUP BY ALL) USING (link, pointer)
 GROUP BY ALL

@@ -90,7 +90,7 @@ def maintain_rolling_series(
             both = previous.read().drop("avg_bill").unionByName(change)
             series = both.groupBy(*SERIES.key).agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
         else:
-            series = _totals(pair_months.read(), months)
+            series = _totals(pair_months.read(range(batch_id + 1)), months)
         editions.part(batch_id).overwrite(with_avg_bill(series), stamp=repr(months))
 
     return start(claims.writeStream.foreachBatch(apply), SERIES.name, folder, every)

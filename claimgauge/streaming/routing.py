@@ -41,9 +41,15 @@ ROUTED_CLAIMS = Table(
 
 
 def assign_routes(claims: DataFrame, registries: DataFrame, grace_months: int) -> DataFrame:
-    """Add each claim's ``finalized_month`` and ``route``, given the batches that are known so far."""
-    awaited = claims.select("registry_id").distinct()
-    needed = registries.join(awaited, "registry_id", "left_semi").withColumn("is_known", F.lit(True))
+    """Add each claim's ``finalized_month`` and ``route``, given the billing batches that are known so far.
+
+    A billing batch that has been delivered more than once counts with its latest finalization.
+    """
+    needed = (
+        registries.join(claims.select("registry_id").distinct(), "registry_id", "left_semi")
+        .groupBy("registry_id")
+        .agg(F.max("finalized_month").alias("finalized_month"), F.lit(True).alias("is_known"))
+    )
     route = (
         F.when(F.isnull("is_known"), UNMATCHED)
         .when(F.isnull("service_month"), "undated")
@@ -89,7 +95,8 @@ def route_claims(
         waiting = batch.where("is_claim").select(*CLAIM_COLUMNS)
         if batch_id > 0:
             waiting = waiting.union(_pending_after(batch_id - 1, folder).select(*CLAIM_COLUMNS))
-        outcome = _outcome_of(batch_id, folder).overwrite(assign_routes(waiting, known.read(), settings.grace_months))
+        decided = assign_routes(waiting, known.read(range(batch_id + 1)), settings.grace_months)
+        outcome = _outcome_of(batch_id, folder).overwrite(decided)
         routed.part(batch_id).overwrite(outcome.read().where(~_is_pending()))
 
     return start(arrivals.writeStream.foreachBatch(apply), ROUTED_CLAIMS.name, folder, every)

@@ -10,6 +10,7 @@ from claimgauge import Settings
 from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import monthly_fact, monthly_loss_fact
 from claimgauge.operators.eligibility import eligible_claims
+from claimgauge.operators.pricing import claim_price_category
 from claimgauge.plans.published import plan_baseline
 from claimgauge.reports.clients import avg_bill_by_holding
 from claimgauge.reports.clinics import clinic_case_mix_index
@@ -19,7 +20,7 @@ from claimgauge.reports.services import approx_frequent_services, service_tree_r
 from claimgauge.session import configured
 from claimgauge.sources.tables import Sources
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, planned
 from tests.support.tables import claim, registry, write_sources
 
 # Settings under which small tables are planned as huge ones would be.
@@ -59,6 +60,10 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "holding_name" not in scan
 
 
+def test_claims_are_not_shuffled_to_meet_a_small_catalogue(spark, data_dir):
+    assert "SortMergeJoin" not in planned(claim_price_category(spark, str(data_dir / "sf0.001")))
+
+
 def test_the_headline_series_needs_no_address(spark, odd_dir):
     assert scans_of("address", executed_plan(avg_bill_rolling(spark, odd_dir))) == []
 

@@ -93,7 +93,7 @@ def test_a_claim_waits_for_its_batch(inbox):
     inbox.deliver("registries", [registry(1, "2021-04-30")])
     inbox.deliver("claims", [claim(1), claim(2, registry_id=2), claim(3, registry_id=None)])
     assert_routes("on_time", "unmatched", "unmatched")
-    inbox.deliver("registries", [registry(2, "2021-05-01")])
+    inbox.deliver("registries", [registry(2, "2021-04-01"), registry(2, "2021-05-01")])
     assert_routes("on_time", "late", "unmatched")
 
 
