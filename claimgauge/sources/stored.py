@@ -63,6 +63,11 @@ class Table:
         """The table's columns of ``rows``, in its order and types."""
         return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()])
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The conformed rows, dealt out to tasks as they should be written."""
+        rows = self.conform(rows)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.rebalance else rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -87,13 +92,19 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, *, stamp: str = "") -> StoredTable:
         """Replace the table's content."""
-        rows = self.table.conform(rows)
-        if self.table.partition_by and self.table.rebalance:
-            rows = rows.hint("rebalance", *self.table.partition_by)
-        self._write(rows, "static")
+        self._write(self.table.arrange(rows), "static")
         (self.path / FINISHED).write_text(stamp)
         return self
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` have. If this is cut off, repeat it before reading them."""
+        self._write(self.table.arrange(rows), "dynamic")
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with the given values of the first partition column. No other folder is even listed."""
+        wanted = [self.path / f"{self.table.partition_by[0]}={value}" for value in values]
+        return _scan_folders(self.path, [folder for folder in wanted if folder.exists()], self.table.schema)
+
     def upsert(self, changes: DataFrame, *, deleted: Column | None = None) -> StoredTable:
         """Replace, add or (where ``deleted`` holds) remove rows by key, null matching null.
 
@@ -170,9 +181,13 @@ class StoredParts:
 
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all finished ones, with the part's value first."""
-        schema = {self.column: self.data_type, **self.table.schema}
-        folders = [str(self.part(value).path) for value in (self.finished() if values is None else values)]
-        reader = self.path.spark.read.schema(ddl(schema))
-        if folders:
-            reader = reader.option("basePath", str(self.path))
-        return reader.parquet(*folders).select(*schema)
+        folders = [self.part(value).path for value in (self.finished() if values is None else values)]
+        return _scan_folders(self.path, folders, {self.column: self.data_type, **self.table.schema})
+
+
+def _scan_folders(table: SharedPath, folders: Sequence[SharedPath], schema: Schema) -> DataFrame:
+    """Some, or none, of a table's partition folders."""
+    reader = table.spark.read.schema(ddl(schema))
+    if folders:
+        reader = reader.option("basePath", str(table))
+    return reader.parquet(*map(str, folders)).select(*schema)

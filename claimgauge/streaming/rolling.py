@@ -1,4 +1,9 @@
-"""Keeping the rolling average bill current as claims arrive, restating past months as it goes."""
+"""Keeping the rolling average bill current as claims arrive, restating past months as it goes.
+
+Exact distinct counts need every pair's history. In a state store, that would be up to 24 keys for each of a
+pair's months, one per method and report month. Here it is one narrow row in a table, which a batch scans
+for its own pairs.
+"""
 
 from __future__ import annotations
 

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from claimgauge import Settings
 from claimgauge.commands import follow
 from claimgauge.crosscheck import statement
+from claimgauge.datasets.fact import FACT
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS
 from claimgauge.sources.tables import Sources
+from claimgauge.streaming.fact import maintain_fact
 from claimgauge.streaming.finalization import EVENT_SCHEMA
+from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames
-from tests.support.faults import crashing_at
+from tests.support.faults import crashing_at, data_files
 from tests.support.odd import odd_tables
-from tests.support.tables import claim, month, registry, write_rows
+from tests.support.tables import claim, month, registry, write_rows, write_sources
 
 ODD = odd_tables(seed=2, claim_count=600)
 SCHEMAS = {**SOURCE_SCHEMAS, "registry_events": EVENT_SCHEMA}
@@ -65,6 +68,21 @@ def test_the_streamed_fact_equals_the_rebuilt_one_after_a_crash(inbox):
     assert_matches_sql(inbox.catch_up("fact"), statement("monthly_loss_fact"), inbox.source)
 
 
+def test_a_batch_leaves_other_months_of_the_fact_alone_and_counts_a_repeated_record_once(inbox, target):
+    sources = Sources(inbox.spark, write_sources(inbox.folder / "lookups"))
+
+    def catch_up():
+        claims = arriving(inbox.spark, f"{inbox.source}/claims.parquet", SCHEMAS["claims"])
+        maintain_fact(claims, sources, target).awaitTermination()
+        return data_files(target / FACT.name / "service_month=2021-01-01")
+
+    inbox.deliver("claims", [claim(1, "2021-01-05"), claim(2, patient_id=None)])
+    january = catch_up()
+    inbox.deliver("claims", [claim(2, patient_id=None)])
+    assert catch_up() == january
+    assert_rows(FACT.at(target).read().select("patient_id", "services", "loss"), [(1, 1, 100), (None, 1, 200)])
+
+
 def test_the_streamed_series_survives_a_repeated_batch_and_a_later_run_date(inbox):
     first, second, third = thirds(ODD["claims"])
     inbox.deliver_lookups()
