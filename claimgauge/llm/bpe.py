@@ -30,7 +30,8 @@ WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = 6 << 20) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole text. A null or empty text has none, and every row is kept.
 
-    A special token that is spelled out in a text gets its id; none is added.
+    A special token that is spelled out in a text gets its id; none is added. Characters that are newer than
+    Python's Unicode tables may be classed or lower-cased otherwise than by the tokenizers library.
     """
     fields = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
@@ -159,7 +160,10 @@ def _segments(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Lis
     after = content[gaps + 1]
     unsafe = [*WIDE_SPACE_LEADS, *(special.encode()[0] for special in vocabulary.special_ids)]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[gaps[(after > ord(" ")) & ~np.isin(after, unsafe)]] = is_cut[offsets] = True
+    is_cut[gaps[(after > ord(" ")) & ~np.isin(after, unsafe)]] = True
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets - 1] = False
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     encoded = segments.dictionary_encode()

@@ -121,15 +121,15 @@ def _calls(turns: DataFrame) -> DataFrame:
 
 
 def _topological(calls: Column) -> Column:
-    """Kahn's algorithm on one turn's calls: wave by wave, those that wait for no other go next, as they were written."""
+    """Kahn's algorithm on one turn's calls: wave by wave, those that wait for no other go next, as written."""
 
     def next_wave(state: Column, _: Column) -> Column:
         def release(waiting_ids: Column) -> Column:
             def waits(call: Column) -> Column:
                 return F.exists(call["depends_on"], lambda need: F.array_position(waiting_ids, need) > 0)
 
-            ready = F.filter(state["waiting"], lambda call: ~waits(call))
-            return F.struct(F.concat(state["placed"], ready).alias("placed"), F.filter(state["waiting"], waits).alias("waiting"))
+            placed = F.concat(state["placed"], F.filter(state["waiting"], lambda call: ~waits(call)))
+            return F.struct(placed.alias("placed"), F.filter(state["waiting"], waits).alias("waiting"))
 
         return F.when(F.size(state["waiting"]) == 0, state).otherwise(let(state["waiting"]["call_id"], release))
 

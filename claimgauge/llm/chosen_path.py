@@ -108,11 +108,12 @@ def _compare_leaves(leaves: DataFrame, signatures: DataFrame, least_agreement: i
     """Compare all signatures within each small node. Nodes with the same members are compared once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes in (batch["members"][block] for batch in batches for block in blocks(batch["members"], NODES_AT_ONCE)):
-            ids, low_bytes = nodes.flatten().flatten()
+        for part in (batch[block] for batch in batches for block in blocks(batch["members"], NODES_AT_ONCE)):
+            ids, low_bytes = part["members"].flatten().flatten()
             tokens = np.frombuffer(b"".join(low_bytes.to_pylist()), np.uint8).reshape(-1, SIGNATURE_LENGTH)
-            bounds = pairwise(offsets_of(nodes.value_lengths().to_numpy()))
-            roots = np.concatenate([start + _agreeing_roots(tokens[start:stop], least_agreement) for start, stop in bounds])
+            roots = np.arange(len(ids))
+            for start, stop in pairwise(offsets_of(part["members"].value_lengths().to_numpy())):
+                roots[start:stop] = start + _agreeing_roots(tokens[start:stop], least_agreement)
             yield pa.record_batch({"node": ids, "root": ids.take(roots)}).filter(roots != np.arange(len(roots)))
 
     memberships = leaves.groupBy("path").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))

@@ -67,9 +67,11 @@ def range_index(key: Column, splitters: Sequence[int]) -> Column:
     """How many of the ascending splitters are at or below the key, found by binary search."""
     bounds = long_array(splitters)
     steps = long_array([1 << bit for bit in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(bounds, below + step - 1) <= key, below + step).otherwise(below)
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) <= key, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

@@ -79,7 +79,8 @@ def _own_violations(item: Column) -> Column:
         }
         return F.array(*(F.when(fails, F.lit(f": {name}")) for name, fails in tests.items()))
 
-    absent = F.array_except(_keyword(item, "required", "array<string>"), F.map_keys(_value(item, "map<string,variant>")))
+    present = F.map_keys(_value(item, "map<string,variant>"))
+    absent = F.array_except(_keyword(item, "required", "array<string>"), present)
     required = F.transform(absent, lambda name: F.concat(F.lit("."), name, F.lit(": required")))
     endings = F.concat(let(F.to_json(item["value"]), broken), F.coalesce(required, F.array()))
     return F.transform(F.filter(endings, lambda end: end.isNotNull()), lambda end: F.concat(item["path"], end))

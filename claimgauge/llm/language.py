@@ -56,8 +56,8 @@ def fit_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                labels = batch["lang"][block].dictionary_encode()
-                rows, buckets, counts = count_ngrams(batch["text"][block], labels.indices.to_numpy(), longest_ngram, bits)
+                texts, labels = batch["text"][block], batch["lang"][block].dictionary_encode()
+                rows, buckets, counts = count_ngrams(texts, labels.indices.to_numpy(), longest_ngram, bits)
                 yield pa.record_batch({"lang": labels.dictionary.take(rows), "bucket": buckets, "count": counts})
 
     partial = labelled.mapInArrow(count, "lang string, bucket long, count long")

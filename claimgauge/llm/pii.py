@@ -158,7 +158,8 @@ def _confirmed(text: Column, kind: Kind, place: int) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(end: Column, n: Column) -> Column:
-            context = F.concat_ws(" ", F.right(gaps[n], F.lit(CONTEXT_CHARS)), F.left(gaps[n + 1], F.lit(CONTEXT_CHARS)))
+            reach = F.lit(CONTEXT_CHARS)
+            context = F.concat_ws(" ", F.right(gaps[n], reach), F.left(gaps[n + 1], reach))
             found = F.struct(
                 (end - F.length(matches[n])).alias("start"),
                 F.lit(place).alias("place"),
@@ -192,7 +193,8 @@ def _without(text: Column, spans: Column) -> Column:
     def assemble(chunks: Column, reached: Column) -> Column:
         def up_to(span: Column, n: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= reached[n], F.concat(_excerpt(chunks, reached[n], span["start"]), placeholder))
+            before = _excerpt(chunks, reached[n], span["start"])
+            return F.when(span["start"] >= reached[n], F.concat(before, placeholder))
 
         rest = F.substr(text, F.element_at(reached, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
@@ -205,4 +207,5 @@ def _without(text: Column, spans: Column) -> Column:
 def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
     """Part of a text, from its chunks: ``substring`` would walk the whole text from its start for every span."""
     first, last = ((position / CHUNK_CHARS).cast("int") for position in (start, end))
-    return F.substr(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % CHUNK_CHARS + 1, end - start)
+    covering = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(covering, start % CHUNK_CHARS + 1, end - start)

@@ -28,7 +28,8 @@ ODD_TEXTS = [
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows that reach Spark through Arrow, so that reading them starts no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -15,7 +15,8 @@ def test_running_totals_and_maxima_span_blocks(spark):
     arrays = [[(n * 7919) % 101 for n in range(length)] for length in (0, 1, 17, 18, 19, 5000)]
     rows = table(spark, [(values,) for values in arrays], "values array<int>")
     values = F.col("values")
-    for given, totals, maxima in rows.select(values, running(values, operator.add), running(values, F.greatest)).collect():
+    scanned = rows.select(values, running(values, operator.add), running(values, F.greatest))
+    for given, totals, maxima in scanned.collect():
         assert totals == list(accumulate(given))
         assert maxima == list(accumulate(given, max))
 

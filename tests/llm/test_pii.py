@@ -37,7 +37,8 @@ def plain_spans(text):
 
 
 def tangled_texts(count):
-    pieces = [*"0159.. -+@_()aé😀\n", "4111 1111 1111 1111", "1.2.3.4", "+1 234 567 8901", "a@b.c", "256", "0000", "x" * 300]
+    pieces = [*"0159.. -+@_()aé😀\n", "4111 1111 1111 1111", "1.2.3.4", "+1 234 567 8901", "a@b.c"]
+    pieces += ["256", "0000", "x" * 300]
     generator = random.Random(0)
     return ["".join(generator.choices(pieces, k=generator.randrange(60))) for _ in range(count)]
 

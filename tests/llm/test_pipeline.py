@@ -9,7 +9,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean = [" ".join(prose(seed, 60)) for seed in range(3)]
     # The address is made up for the test.
     texts = [*clean, clean[0], clean[1] + " more", "write to nobody@example.org", "12345", "", None, "long " * 90_000]
-    rows = [(n, text, "en" if n % 2 else None, "big" if n == 9 else None, len(text or "")) for n, text in enumerate(texts)]
+    rows = [(n, text, "en" if n % 2 else None, "big" if n == 9 else None, None) for n, text in enumerate(texts)]
     docs = with_clashes(table(spark, rows + rows[:1], SCHEMA), "score", "spans", "copies", "token_ids", "component_id")
     columns, results = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

@@ -42,7 +42,7 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     assert np.isfinite(together).all()
     assert (together == np.vstack([text_features(texts[n : n + 1]) for n in range(len(texts))])).all()
     first = dict(zip(FEATURES, together[0], strict=True))
-    expected = {"upper_share": 2 / 22, "distinct_word_share": 5 / 8, "top_pair_share": 2 / 7, "closed_line_share": 1 / 3}
+    expected = dict(upper_share=2 / 22, distinct_word_share=5 / 8, top_pair_share=2 / 7, closed_line_share=1 / 3)
     assert {name: first[name] for name in expected} == pytest.approx(expected)
 
 

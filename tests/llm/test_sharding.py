@@ -41,7 +41,8 @@ def test_manifest_of_the_corpus(spark, corpus, corpus_dir):
 def test_only_a_hot_group_is_parted_and_the_pieces_change_nothing(spark):
     generator = random.Random(0)
     texts = ["hot" if n % 3 == 0 else f"pair {n // 3}" for n in range(9000)]
-    rows = table(spark, [(n, generator.randrange(1, 50), text) for n, text in enumerate(texts)] + [(-1, 200, None)], SCHEMA)
+    sized = [(n, generator.randrange(1, 50), text) for n, text in enumerate(texts)]
+    rows = table(spark, [*sized, (-1, 200, None)], SCHEMA)
     placed = in_order(sharded(rows, 7))
     check_layout(placed, 7)
     shards_of = defaultdict(set)
