@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -19,26 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgauge.llm.batches import blocks, by_blocks, offsets_of, utf8_bytes
-from claimgauge.llm.expressions import text_or_empty
+from claimgauge.llm.expressions import text_or_empty, with_fields
 from claimgauge.llm.vocabulary import Vocabulary
 
+BLOCK_BYTES = 6 << 20
 GONE = -1
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = 6 << 20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole text. A null or empty text has none, and every row is kept.
 
     A special token that is spelled out in a text gets its id; none is added. Characters that are newer than
     Python's Unicode tables may be classed or lower-cased otherwise than by the tokenizers library.
     """
-    fields = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    def encode_block(texts: pa.Array) -> pa.Array:
-        return _token_lists(texts, Vocabulary(**fields.value))
-
-    return docs.withColumn("token_ids", by_blocks(encode_block, text_or_empty(text), "array<int>", block_bytes))
+    compute = _on_executors(_token_lists, docs, vocabulary)
+    return docs.withColumn("token_ids", by_blocks(compute, text_or_empty(text), "array<int>", block_bytes))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -47,17 +45,19 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that do not form UTF-8 become
     replacement characters. A vocabulary without a decoder gives its tokens as they are written, with spaces between.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pa.array(vocabulary.pieces, pa.binary()))
-    separator = vocabulary.separator
+    return docs.withColumn("decoded", by_blocks(_on_executors(_texts, docs, vocabulary), F.col(token_ids), "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task where the two would need one each."""
 
-    def decode_block(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(GONE).to_numpy()
-        known = (ids >= 0) & (ids < len(shared.value))
-        offsets = offsets_of(known)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, shared.value.take(ids[known])), separator)
-        return pa.array([content.decode(errors="replace") for content in joined.to_pylist()], pa.string())
+    def there_and_back(texts: pa.Array, shared: Vocabulary) -> pa.Array:
+        token_lists = _token_lists(texts, shared)
+        decoded = pa.concat_arrays([_texts(token_lists[block], shared) for block in blocks(token_lists)])
+        return pa.StructArray.from_arrays([token_lists, decoded], ["token_ids", "decoded"])
 
-    return docs.withColumn("decoded", by_blocks(decode_block, F.col(token_ids), "string"))
+    compute, returns = _on_executors(there_and_back, docs, vocabulary), "token_ids array<int>, decoded string"
+    return with_fields(docs, by_blocks(compute, text_or_empty(text), returns, BLOCK_BYTES))
 
 
 class PairIndex:
@@ -126,9 +126,28 @@ class PairIndex:
         return left.astype(np.int64) << 32 | right
 
 
+def _on_executors(
+    compute: Callable[[pa.Array, Vocabulary], pa.Array], docs: DataFrame, vocabulary: Vocabulary
+) -> Callable[[pa.Array], pa.Array]:
+    """Bind a function of a block to the vocabulary, which is broadcast rather than sent with every task."""
+    fields = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    return lambda values: compute(values, Vocabulary(**fields.value))
+
+
+def _texts(token_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = token_lists.flatten().fill_null(GONE).to_numpy()
+    known = (ids >= 0) & (ids < len(vocabulary.pieces))
+    offsets = offsets_of(known)[offsets_of(token_lists.value_lengths().fill_null(0).to_numpy())]
+    pieces = pa.ListArray.from_arrays(offsets, vocabulary.pieces.take(ids[known]))
+    joined = pc.binary_join(pieces, vocabulary.separator)
+    return pa.array([content.decode(errors="replace") for content in joined.to_pylist()], pa.string())
+
+
 def _token_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Texts are lists of segments, segments of words and words of tokens; each distinct one is worked on once."""
     segments, segments_of_texts = _segments(texts, vocabulary)
+    # Arrow would keep the memory of its hash table, which the words and the index cannot use.
+    pa.default_memory_pool().release_unused()
     split, word_numbers = vocabulary.splitter(), {}
     for special in vocabulary.special_ids.values():
         word_numbers[special] = len(word_numbers)

@@ -77,8 +77,7 @@ def embedding_neighbours(spark: SparkSession, source_dir: str, query_every: int
 
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and the digests of their ids and of the text that they decode to."""
-    vocabulary = production_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, source_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, source_dir, "documents"), production_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 # The format writes these bytes as the characters of the same number, and the others from U+0100 on.
@@ -40,7 +41,7 @@ class Vocabulary:
     word_pattern: str
     byte_ids: np.ndarray
     merges: np.ndarray
-    pieces: list[bytes]
+    pieces: pa.BinaryArray
     separator: bytes
 
     def splitter(self) -> Callable[[str], list[str | int]]:
@@ -93,7 +94,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
     pieces = {number: bytes(map(byte_of.get, token)) if decoders else token.encode() for token, number in ids.items()}
     pieces |= {number: token.encode() for token, number in special_ids.items()}
-    in_order = [pieces.get(number, b"") for number in range(max(pieces) + 1)]
+    in_order = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)], pa.binary())
     return Vocabulary(special_ids, forms, pattern, byte_ids, _merges(model), in_order, b"" if decoders else b" ")
 
 
