@@ -66,8 +66,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, unchanged. Of rows with one id, the smallest text stays."""
     sketches = _sketches(docs, likeness)
-    dropped = materialize(_duplicates(docs, sketches, likeness).select(F.col("node").alias("doc_id")))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = _duplicates(docs, sketches, likeness).hint("shuffle_hash")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["node"], "left_anti")
     repeated = materialize(sketches.dropna(subset="doc_id").groupBy("doc_id").count().where(F.col("count") > 1))
     if repeated.isEmpty():
         return kept
@@ -112,7 +112,8 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
 def _confirmed_links(clusters: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges (``doc_id``, ``root``) that connect exactly what the true links within each cluster connect."""
     sizes = clusters.groupBy("cluster").agg(_blocks_needed(likeness).alias("blocks"))
-    members = materialize(look_up(clusters, sizes, ["cluster"], "inner"))
+    # The members grow with the corpus, so they are not broadcast; hashing them spares a sort of all texts.
+    members = look_up(clusters, sizes, ["cluster"], "inner").hint("shuffle_hash")
     members = materialize(texts.join(members, "doc_id").dropDuplicates(["doc_id", "text"]))
     compared = _compare(members.withColumn("block", part_of("doc_id", F.col("blocks"))), ["block"], likeness)
     large = members.where(F.col("blocks") > 1)
