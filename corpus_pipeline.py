@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.llm.bpe import decode, encode
+from claimgauge.llm.bpe import round_trip
 from claimgauge.llm.expressions import word_count
 from claimgauge.llm.language import fit_language_model, keep_identified
 from claimgauge.llm.mixing import mix
@@ -50,8 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's tokens and the text that they decode to. A null or empty text has no tokens."""
-    vocabulary = production_vocabulary()
-    coded = decode(encode(docs, vocabulary), vocabulary)
+    coded = round_trip(docs, production_vocabulary())
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
