@@ -46,11 +46,12 @@ def predict_bills(cases: DataFrame, year: int) -> DataFrame:
     cells = training.groupBy(*features).agg(F.count("*").alias("pairs"), total("bill").alias("loss"))
     fit = fit_factors(materialize(cells.where(F.col("loss") > 0)), features, tolerance=1e-3)
 
-    surprise = ratio("bill", fit.bill(features))
+    training, surprise = fit.with_bill(training, features, "expected"), ratio("bill", "expected")
     clinic_factor = (F.sum(surprise) + CLINIC_CREDIBILITY) / (F.count("*") + CLINIC_CREDIBILITY)
     clinics = training.groupBy("clinic_id").agg(clinic_factor.alias("clinic_factor"))
-    predicted = fit.bill(SLICES) * _extrapolated_year_factor(fit, year) * F.coalesce("clinic_factor", F.lit(1.0))
-    scored = join_null_safe(cases.where(F.col("year") == year), clinics, ["clinic_id"], "left")
+    predicted = F.col("expected") * _extrapolated_year_factor(fit, year) * F.coalesce("clinic_factor", F.lit(1.0))
+    scored = fit.with_bill(cases.where(F.col("year") == year), SLICES, "expected")
+    scored = join_null_safe(scored, clinics, ["clinic_id"], "left")
     return scored.select(*PAIR, *SLICES, "bill", predicted.alias("predicted_bill"))
 
 

@@ -98,34 +98,46 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
 
 
 def error_ranges(forecasts: DataFrame, history: DataFrame, coverage: float) -> DataFrame:
-    """Per horizon, for clinics and for slices, the scaled log errors between which ``coverage`` lie."""
+    """Per level and horizon, the ``quantile`` of the past scaled log errors' sizes, and how many are ``independent``.
+
+    The errors' signs mostly show one past trend and are left out. Forecasts from neighbouring origins overlap, so
+    there is about one independent error per horizon's length of origins. Slices and the total have so few errors
+    that their quantiles are not allowed to shrink with the horizon.
+    """
     outcomes = history.select("report_month", *SLICE_KEYS, F.col("avg_bill").alias("actual"))
-    error = _log(ratio("actual", "avg_bill")) / _error_scale()
-    return (
+    error = F.abs(_log(ratio("actual", "avg_bill"))) / _error_scale()
+    independent = 1 + (F.count_distinct("origin") - 1) / F.col("horizon")
+    past = (
         join_null_safe(forecasts, outcomes, ["report_month", *SLICE_KEYS])
-        .groupBy("horizon", "is_clinic")
-        .agg(F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2]).alias("errors"))
+        .groupBy("level", "horizon")
+        .agg(F.percentile_approx(error, coverage).alias("quantile"), independent.alias("independent"))
     )
+    widest = F.max("quantile").over(Window.partitionBy("level").orderBy("horizon"))
+    return past.withColumn("quantile", F.when(F.col("level") == "clinic_id", F.col("quantile")).otherwise(widest))
+
+
+def _range_width() -> Column:
+    """Half a range, in logs. The risk that all series share was seen only a few times, so its part is enlarged."""
+    return F.col("quantile") * F.sqrt(_error_scale() ** 2 + 1 / (SHARED_RISK_PAIRS * F.col("independent")))
 
 
 def forecast_with_ranges(history: DataFrame, origin: date, months: Months, coverage: float) -> DataFrame:
     """The reconciled forecasts from ``origin`` for the given months. ``history`` should be stored."""
     horizons = len(Months(origin, months.last)) - 1
-    forecasts = reconcile(base_forecasts(history, horizons))
-    forecasts = materialize(forecasts.withColumn("is_clinic", F.col("slice_name") == "clinic_id"))
-    ends = [F.col("avg_bill") * F.exp(F.get("errors", end) * _error_scale()) for end in (0, 1)]
-    has_range = F.col("errors").isNotNull()
+    level = F.when(F.col("slice_name").isin(*SLICES), "slice").otherwise(F.col("slice_name"))
+    forecasts = materialize(reconcile(base_forecasts(history, horizons)).withColumn("level", level))
+    ends = [F.col("avg_bill") * F.exp(sign * _range_width()) for sign in (-1, 1)]
     return (
         forecasts.where((F.col("origin") == origin) & months.cover("report_month"))
-        .join(error_ranges(forecasts, history, coverage), ["horizon", "is_clinic"], "left")
+        .join(error_ranges(forecasts, history, coverage), ["level", "horizon"], "left")
         .select(
             "report_month",
             *SLICE_KEYS,
             F.col("pairs").alias("forecast_pairs"),
             F.col("loss").alias("forecast_loss"),
             F.col("avg_bill").alias("forecast_avg_bill"),
-            F.when(has_range, F.least("avg_bill", *ends)).alias("low_avg_bill"),
-            F.when(has_range, F.greatest("avg_bill", *ends)).alias("high_avg_bill"),
+            F.least(*ends).alias("low_avg_bill"),
+            F.greatest(*ends).alias("high_avg_bill"),
         )
     )
 
@@ -136,7 +148,7 @@ def coherent_forecast_intervals(
     """Forecast the on-time rolling average bill for the next twelve months, with ranges, at every level.
 
     The losses of every slice's values, and the losses and pairs of the clinics, add up to the total's.
-    A range held ``coverage`` of past outcomes; it is null where the history is too short to tell.
+    A range is made to hold ``coverage`` of outcomes; it is null where the history is too short to tell.
     Forecasts start from the last month whose grace period is over, since later ones still fill up.
     """
     reported = settings.report_months

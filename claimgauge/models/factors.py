@@ -1,27 +1,31 @@
 """Fitting one multiplying factor per value of a few categorical columns.
 
-This is the actuarial method of marginal totals, which is the same as a Poisson regression: the fitted
-loss of every value equals its actual loss. Each Newton step is one aggregation over the cells, and
-only the totals for pairs of values are collected. Columns that repeat each other do no harm.
+This is the actuarial method of marginal totals, which is the same as a Poisson regression: the fitted loss of
+every value equals its actual loss. Each step is one aggregation over the cells that gives one total per value,
+so a column may have any number of values. Columns that repeat each other do no harm.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import combinations_with_replacement
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimgauge.functions.classify import first_match
+from claimgauge.operators.joins import join_null_safe
+from claimgauge.sources.scratch import materialize
 
-# The equations grow with the square of the number of values. Ids are not for this method.
-MAX_VALUES = 500
+REMEMBERED_STEPS = 30
+# No step multiplies a factor by more than e to this power.
+LONGEST_STEP = 3.0
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,15 @@ class FactorFit:
     largest_error: float
     converged: bool
 
-    def bill(self, columns: Sequence[str]) -> Column:
-        """The base times a row's factors for the given columns. A value that was never seen gets 1."""
-        factors = [_lookup(column, self.factors, [each.factor for each in self.factors]) for column in columns]
-        return reduce(mul, [factor.otherwise(1.0) for factor in factors], F.lit(self.base))
+    def with_bill(self, rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+        """Add the base times each row's factors for the given columns. A value that was never seen gets 1."""
+        product = _product(columns, [each.factor for each in self.factors])
+        placed = _with_places(rows, columns, self.factors)
+        return placed.select(*rows.columns, (self.base * product).alias(name))
 
 
 def fit_factors(
-    cells: DataFrame, columns: Sequence[str], *, tolerance: float = 1e-9, max_iterations: int = 100
+    cells: DataFrame, columns: Sequence[str], *, tolerance: float = 1e-9, max_iterations: int = 300
 ) -> FactorFit:
     """Fit ``loss / pairs`` of stored cells, both positive, as a product of factors for ``columns``.
 
@@ -59,18 +64,17 @@ def fit_factors(
         return FactorFit(0.0, [], 0, 0.0, True)
     values = [Factor(row.column, row.value) for row in margins]
     pairs, loss = (np.array([row[name] for row in margins], dtype=float) for name in ("pairs", "loss"))
-    positions = F.array(*[_lookup(column, values, range(len(values))) for column in columns])
-    indexed = cells.select("pairs", positions.alias("positions"))
-
+    places = [_place(column) for column in columns]
+    placed = materialize(_with_places(cells, columns, values).select("pairs", *places))
     mean_bill = loss.sum() / pairs.sum()
-    effects = np.log(loss / pairs / mean_bill)
-    for iteration in range(1, max_iterations + 1):
-        crossed = mean_bill * _fitted_totals(indexed, len(columns), effects)
-        fitted = crossed.diagonal()
-        error = float(np.abs(fitted / loss - 1).max())
-        if error <= tolerance or iteration == max_iterations:
-            break
-        effects += _newton_step(crossed, loss - fitted)
+
+    def fitted_totals(effects: np.ndarray) -> np.ndarray:
+        fitted = placed.withColumn("fitted", F.col("pairs") * _product(columns, np.exp(effects).tolist()))
+        sums = fitted.select("fitted", F.explode(F.array(*places)).alias("place")).groupBy("place").sum("fitted")
+        return mean_bill * np.array([total for _, total in sorted(sums.collect())])
+
+    start = np.log(loss / pairs / mean_bill)
+    effects, iterations, error = _match_totals(fitted_totals, loss, start, len(columns), tolerance, max_iterations)
 
     log_base = math.log(mean_bill)
     for column in columns:
@@ -79,49 +83,67 @@ def fit_factors(
         effects[own] -= centre
         log_base += centre
     factors = [replace(value, factor=math.exp(effect)) for value, effect in zip(values, effects, strict=True)]
-    return FactorFit(math.exp(log_base), factors, iteration, error, error <= tolerance)
+    return FactorFit(math.exp(log_base), factors, iterations, error, error <= tolerance)
 
 
-def _lookup(column: str, values: Sequence[Factor], results: Sequence[float]) -> Column:
-    """The result that stands at the same place as the row's value of ``column``."""
-    text = F.col(column).cast("string")
-    own = [(each.value, result) for each, result in zip(values, results, strict=True) if each.column == column]
-    return first_match((text.eqNullSafe(value), result) for value, result in own)
+def _match_totals(
+    fitted_totals: Callable[[np.ndarray], np.ndarray],
+    loss: np.ndarray,
+    trial: np.ndarray,
+    width: int,
+    tolerance: float,
+    max_iterations: int,
+) -> tuple[np.ndarray, int, float]:
+    """Iterative scaling with Anderson acceleration. Returns the log factors, the steps taken and the largest error.
+
+    A plain step shares each value's shortfall among the ``width`` columns, and always lowers the deviance. The
+    accelerated one extrapolates from the recent steps, and is taken back if it does not.
+    """
+    recent: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
+    effects, deviance, error, iteration = trial, math.inf, math.inf, 0
+    while error > tolerance and iteration < max_iterations:
+        iteration += 1
+        fitted = fitted_totals(trial)
+        trial_deviance = (fitted.sum() / width - loss @ trial) / loss.sum()
+        if len(recent) > 1 and trial_deviance > deviance + 1e-13:
+            recent = deque([recent[-1]], REMEMBERED_STEPS)
+        else:
+            effects, deviance, error = trial, trial_deviance, float(np.abs(fitted / loss - 1).max())
+            recent.append((effects, np.log(loss / fitted) / width))
+        plain = recent[-1][1]
+        moves, changes = np.diff(recent, axis=0).transpose(1, 2, 0)
+        weights = np.sqrt(loss)
+        step = plain - (moves + changes) @ np.linalg.lstsq(changes * weights[:, None], plain * weights, rcond=1e-13)[0]
+        trial = effects + step / max(1.0, np.abs(step).max() / LONGEST_STEP)
+    return effects, iteration, error
 
 
 def _margins(cells: DataFrame, columns: Sequence[str]) -> list[Row]:
     """The pairs and the loss of every value of every column."""
     texts = cells.withColumns({column: F.col(column).cast("string") for column in columns})
-    margins = (
+    return (
         texts.unpivot(["pairs", "loss"], list(columns), "column", "value")
         .groupBy("column", "value")
         .agg(F.sum("pairs").alias("pairs"), F.sum("loss").alias("loss"))
         .orderBy("column", "value")
-        .take(MAX_VALUES + 1)
-    )
-    if len(margins) > MAX_VALUES:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_VALUES} values between them")
-    return margins
-
-
-def _fitted_totals(indexed: DataFrame, width: int, effects: np.ndarray) -> np.ndarray:
-    """For every two values, the sum of pairs times factors over the cells that have both."""
-    table = f"array({', '.join(f'{float(effect)!r}D' for effect in effects)})"
-    log_factor = " + ".join(f"{table}[positions[{place}]]" for place in range(width))
-    couples = ", ".join(
-        f"struct(positions[{one}] AS one, positions[{other}] AS other)"
-        for one, other in combinations_with_replacement(range(width), 2)
+        .collect()
     )
-    weighted = indexed.selectExpr("positions", f"pairs * exp({log_factor}) AS fitted")
-    sums = weighted.selectExpr("fitted", f"inline(array({couples}))").groupBy("one", "other").sum("fitted")
-    totals = np.zeros((len(effects), len(effects)))
-    for one, other, fitted in sums.collect():
-        totals[one, other] = totals[other, one] = fitted
-    return totals
-
-
-def _newton_step(crossed: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
-    """The least-squares step, scaled so that rare values count, and shortened so that it cannot overshoot."""
-    scale = np.sqrt(crossed.diagonal())
-    step = np.linalg.lstsq(crossed / np.outer(scale, scale), shortfall / scale, rcond=1e-12)[0] / scale
-    return step / max(1.0, np.abs(step).max())
+
+
+def _place(column: str) -> str:
+    return f"_{column}_place"
+
+
+def _with_places(rows: DataFrame, columns: Sequence[str], values: Sequence[Factor]) -> DataFrame:
+    """Join to each row the place that each of its values has in the list."""
+    for column in columns:
+        own = {each.value: place for place, each in enumerate(values) if each.column == column}
+        listed = pa.table({"_value": pa.array(own, pa.string()), _place(column): pa.array(own.values(), pa.int32())})
+        keyed = rows.withColumn("_value", F.col(column).cast("string"))
+        rows = join_null_safe(keyed, rows.sparkSession.createDataFrame(listed), ["_value"], "left").drop("_value")
+    return rows
+
+
+def _product(columns: Sequence[str], factors: list[float]) -> Column:
+    listed = F.from_json(F.lit(json.dumps(factors)), "array<double>")
+    return reduce(mul, [F.coalesce(F.get(listed, F.col(_place(column))), F.lit(1.0)) for column in columns])

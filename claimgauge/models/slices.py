@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,9 @@ RAKING_SWEEPS = 20
 
 def factor_rows(spark: SparkSession, fit: FactorFit) -> DataFrame:
     """A fit as rows of ``slice_factors``."""
-    listed = [
-        F.struct(F.lit(each.column), F.lit(each.value).cast("string"), F.lit(each.factor))
-        for each in (Factor(TOTAL, ALL, fit.base), *fit.factors)
-    ]
+    listed = pa.Table.from_pylist([vars(each) for each in (Factor(TOTAL, ALL, fit.base), *fit.factors)])
     outcome = [F.lit(fit.converged), F.lit(fit.iterations), F.lit(fit.largest_error)]
-    return spark.tvf.inline(F.array(*listed)).select("*", *outcome).toDF(*SLICE_FACTORS.schema)
+    return spark.createDataFrame(listed).select("*", *outcome).toDF(*SLICE_FACTORS.schema)
 
 
 def hold_mix(on_time: DataFrame, report_months: Months, base_month: date) -> DataFrame:
@@ -98,7 +96,7 @@ def slice_relativities(spark: SparkSession, source_dir: str, settings: Settings
     level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
     log.log(level, "slice factors %s in %d steps, largest error %.1e", outcome, fit.iterations, fit.largest_error)
     SLICE_FACTORS.at(target_folder(spark, settings)).overwrite(factor_rows(spark, fit))
-    return cells.withColumn("fitted_bill", fit.bill(SLICES))
+    return fit.with_bill(cells, SLICES, "fitted_bill")
 
 
 def mix_adjusted_avg_bill(

@@ -41,6 +41,13 @@ LOG_PRICES = """
 SELECT clinic_id, service_id || '/' || service_year AS item, ln(loss) AS y FROM service_prices
 """
 
+SLICE_OUTCOMES = """
+-- uses: avg_bill_by_slice
+SELECT report_month::TEXT AS report_month, slice_name, slice_value, rolling_avg_bill AS actual
+FROM avg_bill_by_slice
+WHERE scenario = 'on_time' AND slice_name <> 'total'
+"""
+
 CLINIC_OUTCOMES = """
 -- uses: rolling_on_time
 SELECT
@@ -56,15 +63,14 @@ def sample_dir(data_dir):
     return str(data_dir / "sf0.01")
 
 
-@pytest.fixture(scope="module")
-def other_future_dir(tmp_path_factory):
-    """The odd tables, with other amounts from July 2022 on and other outcomes for batches of that time."""
+def with_other_future(folder, since: date) -> str:
+    """The odd tables, with other amounts from a day on and other outcomes for batches of that time."""
     tables = odd_tables(seed=1)
     for row in tables["claims"]:
-        if row["service_date"] and row["service_date"] >= date(2022, 7, 1):
+        if row["service_date"] and row["service_date"] >= since:
             row["loss"] = Decimal(7)
             row["registry_id"] = 0 if row["registry_id"] in range(150) else row["registry_id"]
-    return write_sources(tmp_path_factory.mktemp("future"), **tables)
+    return write_sources(folder, **tables)
 
 
 def pandas_of(rows) -> pd.DataFrame:
@@ -73,13 +79,17 @@ def pandas_of(rows) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("job", "outcomes"),
-    [(pair_bill_model, ["bill"]), (late_claim_model, ["is_late"]), (avg_bill_learned_forecast, ["actual_bill"])],
+    ("job", "outcomes", "since"),
+    [
+        (pair_bill_model, ["bill"], month("2022-01")),
+        (late_claim_model, ["is_late"], month("2022-01")),
+        (avg_bill_learned_forecast, ["actual_bill"], month("2022-07")),
+    ],
 )
-def test_predictions_do_not_see_the_outcomes(spark, odd_dir, other_future_dir, job, outcomes):
+def test_predictions_do_not_see_the_outcomes(spark, odd_dir, tmp_path, job, outcomes, since):
     predicted = job(spark, odd_dir).drop(*outcomes)
     assert predicted.count() > 0
-    assert_same_frames(job(spark, other_future_dir).drop(*outcomes), predicted)
+    assert_same_frames(job(spark, with_other_future(tmp_path, since)).drop(*outcomes), predicted)
 
 
 @pytest.mark.parametrize(
@@ -112,6 +122,21 @@ def test_slice_factors_reproduce_every_marginal_total(spark, odd_dir, target):
     assert len(factors) == 1 + sum(cells[column].nunique(dropna=False) for column in SLICES)
 
 
+def test_factors_are_fitted_for_thousands_of_service_types(spark, tmp_path):
+    claims = [
+        claim(1, f"{year}-03-10", 10 + kind * (patient + 3) % 97, service_type_id=kind, patient_id=patient)
+        for year, kind, patient in product((2021, 2022), range(2000), range(3))
+        if (kind + patient) % 5
+    ]
+    source = write_sources(tmp_path, claims=claims, patients=[(patient, "", patient, None) for patient in range(3)])
+    cells = pandas_of(slice_relativities(spark, source)).eval("fitted = pairs * fitted_bill")
+    assert cells.service_type_id.nunique() == 2000
+    for column in ("service_type_id", "priority"):
+        margins = cells.groupby(column)[["loss", "fitted"]].sum()
+        np.testing.assert_allclose(margins.fitted, margins.loss, rtol=1e-8)
+    assert pair_bill_model(spark, source).where("predicted_bill > 0").count() == len(cells)
+
+
 def test_factors_are_recovered_despite_a_repeated_column_and_extreme_values(spark):
     rows = [
         (a, a, b, pairs, pairs * by_a * by_b)
@@ -121,7 +146,7 @@ def test_factors_are_recovered_despite_a_repeated_column_and_extreme_values(spar
     columns = ["a", "twin", "b"]
     fit = fit_factors(cells, columns)
     assert fit.converged
-    assert_rows(cells.select(fit.bill(columns) * F.col("pairs") / F.col("loss")), [(1.0,)] * 4)
+    assert_rows(fit.with_bill(cells, columns, "bill").selectExpr("bill * pairs / loss"), [(1.0,)] * 4)
     assert not fit_factors(cells, columns, max_iterations=1).converged
 
 
@@ -246,6 +271,8 @@ def test_forecast_levels_agree_and_their_ranges_hold_later_outcomes(spark, sampl
     clinics = forecast[forecast.slice_name == "clinic_id"].astype({"report_month": str})
     scored = clinics.merge(sql_frame(CLINIC_OUTCOMES, sample_dir))
     assert scored.actual.between(scored.low_avg_bill, scored.high_avg_bill).mean() == pytest.approx(0.8, abs=0.07)
+    scored = forecast.astype({"report_month": str}).merge(sql_frame(SLICE_OUTCOMES, sample_dir))
+    assert scored.actual.between(scored.low_avg_bill, scored.high_avg_bill).mean() == pytest.approx(0.8, abs=0.1)
 
 
 def test_a_planted_price_rise_is_named_as_the_cause_of_the_miss(spark, tmp_path):
