@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from claimgauge.functions.groups import SLICE_KEYS, slices_of
 from claimgauge.functions.measures import MONEY, ratio, total, total_or_zero
 from claimgauge.months import Months
 from claimgauge.operators.eligibility import with_service_month, with_service_year
+from claimgauge.operators.joins import join_null_safe
 from claimgauge.operators.rolling import with_report_months
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
@@ -22,6 +25,7 @@ SUMMARY_SLICES = ("clinic_id", "service_type_id")
 
 # An estimated quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1000
+FIRST_ROUNDED_AMOUNT = Decimal(10**13)
 PRICE_PERCENTS = (10, 50, 90, 99)
 
 SAMPLE_RESOLUTION = 1 << 32
@@ -65,26 +69,25 @@ def estimate_rolling_bills(summaries: DataFrame, report_months: Months) -> DataF
 def estimate_price_quantiles(claims: DataFrame) -> DataFrame:
     """Quantiles of positive losses per year and service type, for each clinic and the whole network.
 
-    Each estimate is a loss that was really billed, to the fifteen digits that the summary keeps.
+    Each estimate is a loss that was really billed. The summary keeps doubles, which hold fifteen digits, so an
+    estimate with more is looked up among the group's few losses of that size.
     """
     network = ["service_year", "service_type_id"]
-    shares = [percent / 100 for percent in PRICE_PERCENTS]
-    return (
-        with_service_year(claims.where(F.col("loss") > 0))
-        .groupingSets([[*network, "clinic_id"], network], *network, "clinic_id")
-        .agg(
-            F.when(F.grouping("clinic_id") == 1, "network").otherwise("clinic").alias("grain"),
-            F.count("*").alias("claim_rows"),
-            F.percentile_approx("loss", shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select(
-            *network,
-            "grain",
-            "clinic_id",
-            "claim_rows",
-            *[F.get("quantiles", index).alias(f"p{percent}") for index, percent in enumerate(PRICE_PERCENTS)],
-        )
-    )
+    group, shares = [*network, "grain", "clinic_id"], [percent / 100 for percent in PRICE_PERCENTS]
+    billed = with_service_year(claims.where(F.col("loss") > 0)).withColumn("rough", F.col("loss").cast("double"))
+
+    def at_both_grains(rows: DataFrame, by: list[str], *aggregates: Column) -> DataFrame:
+        grain = F.when(F.grouping("clinic_id") == 1, "network").otherwise("clinic").alias("grain")
+        return rows.groupingSets([[*by, "clinic_id"], by], *by, "clinic_id").agg(grain, *aggregates)
+
+    quantiles = F.percentile_approx("rough", shares, QUANTILE_ACCURACY).alias("quantiles")
+    estimates = at_both_grains(billed, network, F.count("*").alias("claim_rows"), quantiles)
+    estimates = estimates.select(*group, "claim_rows", F.posexplode("quantiles").alias("place", "rough"))
+    long_ones = billed.where(F.col("loss") >= FIRST_ROUNDED_AMOUNT)
+    long_ones = at_both_grains(long_ones, [*network, "rough"], F.min("loss").alias("loss"))
+    value = F.coalesce("loss", F.col("rough").try_cast(SOURCE_SCHEMAS["claims"]["loss"]))
+    named = [F.max(F.when(F.col("place") == n, value)).alias(f"p{percent}") for n, percent in enumerate(PRICE_PERCENTS)]
+    return join_null_safe(estimates, long_ones, [*group, "rough"], "left").groupBy(*group, "claim_rows").agg(*named)
 
 
 def sample_pairs(claims: DataFrame, rate: float, seed: int) -> DataFrame:

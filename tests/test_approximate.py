@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import math
 from bisect import bisect_left, bisect_right
 
@@ -17,7 +19,7 @@ from claimgauge.reports.approximate import (
     sample_pairs,
 )
 from claimgauge.sources.tables import Sources
-from tests.support.compare import rows_of, sql_rows
+from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.tables import claim, write_sources
 
 EXACT_ROLLING_TOTALS = """
@@ -96,3 +98,10 @@ def test_the_choice_of_a_pair_depends_on_the_seed_alone(spark, odd_dir):
 
     assert chosen(recent, 1) == chosen(claims, 1) & set(rows_of(recent, *PAIR))
     assert chosen(claims, 1) != chosen(claims, 2)
+
+
+def test_price_quantiles_keep_every_digit_of_extreme_amounts(spark, tmp_path):
+    amounts = [Decimal(text) for text in ("1234567890123456.78", "9999999999999999.99", "9999999999999.99")]
+    source = write_sources(tmp_path, claims=[claim(1, loss=amount, clinic_id=n) for n, amount in enumerate(amounts)])
+    quantiles = approx_price_quantiles(spark, source).select("clinic_id", "p10", "p99")
+    assert_rows(quantiles, [*[(n, amount, amount) for n, amount in enumerate(amounts)], (None, amounts[2], amounts[1])])
