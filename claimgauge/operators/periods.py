@@ -5,8 +5,9 @@ months would shuffle the table twelve times. Instead each pair is reduced to one
 every period in which it counts. Pairs with equal bits are then counted together, and only these few
 bit patterns are expanded into periods. Money travels in the same pass, in rows of its own.
 
-Every step is a hash aggregation that combines before it shuffles, and the only large shuffle is keyed
-by the pair, so a clinic or slice that holds most of the rows is still spread over the whole cluster.
+Every step is a hash aggregation that combines before it shuffles. There is one large shuffle, or two
+with ``regroup``. They are keyed by the pair, so a clinic or slice that holds most of the rows is still
+spread over the whole cluster.
 """
 
 from __future__ import annotations
@@ -48,11 +49,6 @@ def rolling_years(report_months: Months) -> list[Period]:
     return [Period({"report_month": month}, {"": Months.year_ending(month)}) for month in report_months]
 
 
-def single_months(report_months: Months) -> list[Period]:
-    """For each ``report_month``, itself alone."""
-    return [Period({"report_month": month}, {"": [month]}) for month in report_months]
-
-
 def period_totals(
     rows: DataFrame,
     periods: Sequence[Period],
@@ -61,6 +57,7 @@ def period_totals(
     measures: Sequence[str] = ("loss",),
     pair: Sequence[str] = PAIR,
     regroup: Sequence[Column] = (),
+    only: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Count distinct pairs and sum money for every group and period, reading ``rows`` once.
 
@@ -72,17 +69,19 @@ def period_totals(
         pair: The columns whose distinct combinations are counted; null is a value.
         regroup: For results at several grains, arrays of structs computed from the ``by`` columns.
             A row then counts in each combination of their elements, whose fields replace ``by``.
+        only: For some span prefixes, the condition under which a row counts in that span.
 
     Returns:
         One row per group and period in which any span has rows: the group, the period's labels, and per
         span ``<prefix>pairs`` and ``<prefix><measure>``. A sum is null if there is nothing to add.
     """
     masks = {prefix: f"_{prefix}mask" for prefix in periods[0].spans}
-    entry = ["_block", "_month", *[f"_{column}" for column in pair]]
+    only = only or {}
+    entry = ["_block", "_month", *[f"_{prefix}counts" for prefix in only], *[f"_{column}" for column in pair]]
     sums = [F.sum(measure).alias(measure) for measure in measures]
     merged = [*[F.bit_or(mask).alias(mask) for mask in masks.values()], *sums]
 
-    entries = _entries(rows, periods, by, measures, pair).groupBy(*by, *entry).agg(*merged)
+    entries = _entries(rows, periods, by, measures, pair, only).groupBy(*by, *entry).agg(*merged)
     if regroup:
         # With all of a pair's entries in one partition, the copies are merged without another shuffle.
         entries, by = _copy_into_groups(entries.repartition(*entry), by, regroup)
@@ -99,7 +98,12 @@ def with_avg_bill(totals: DataFrame) -> DataFrame:
 
 
 def _entries(
-    rows: DataFrame, periods: Sequence[Period], by: Sequence[str], measures: Sequence[str], pair: Sequence[str]
+    rows: DataFrame,
+    periods: Sequence[Period],
+    by: Sequence[str],
+    measures: Sequence[str],
+    pair: Sequence[str],
+    only: Mapping[str, Column],
 ) -> DataFrame:
     """Split each row into an entry for its pair and one for its month's money, both with its bits."""
     needed = [month for period in periods for span in period.spans.values() for month in span]
@@ -108,15 +112,18 @@ def _entries(
     position = month_number("service_month") - month_ordinal(months.first)
     any_bit = F.expr(" | ".join(f"_{prefix}mask" for prefix in periods[0].spans)) != 0
     is_pair = F.col("_is_pair")
+    conditions = {f"_{prefix}counts": condition for prefix, condition in only.items()}
     return (
         rows.where(months.cover("service_month"))
-        .select(*dict.fromkeys([*by, *pair, *measures]), position.alias("_month"))
+        .withColumns(conditions)
+        .select(*dict.fromkeys([*by, *pair, *measures, *conditions]), position.alias("_month"))
         .select("*", F.inline(F.get(masks_by_month, "_month")))
+        .withColumns({f"_{prefix}mask": F.expr(f"IF(_{prefix}counts, _{prefix}mask, 0)") for prefix in only})
         .where(any_bit)
         .withColumn("_is_pair", F.explode(F.lit([True, False] if measures else [True])))
         .withColumns(
             {f"_{column}": F.when(is_pair, F.col(column)) for column in pair}
-            | {column: F.when(~is_pair, F.col(column)) for column in ("_month", *measures)}
+            | {column: F.when(~is_pair, F.col(column)) for column in ("_month", *measures, *conditions)}
         )
     )
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.columns import MEASURES, PAIR, SLICES
-from claimgauge.datasets.fact import loss_rows, reusable_loss_rows
+from claimgauge.columns import MEASURES, SLICES
+from claimgauge.datasets.fact import loss_rows
 from claimgauge.functions.dates import is_on_time
-from claimgauge.functions.groups import ALL_DATA, ON_TIME, SLICE_KEYS, scenarios_of, slices_of
+from claimgauge.functions.groups import ALL_DATA, ON_TIME, SLICE_KEYS, own_group, scenarios_of, slices_of
 from claimgauge.functions.measures import money, or_zero, ratio, total
+from claimgauge.months import Months
 from claimgauge.operators.joins import join_null_safe
-from claimgauge.operators.periods import Period, period_totals, rolling_years, single_months
+from claimgauge.operators.periods import Period, period_totals, rolling_years
 from claimgauge.operators.rolling import with_report_months
 from claimgauge.settings import DEFAULTS, Settings
 
@@ -26,10 +27,19 @@ def _with_all_bills(totals: DataFrame) -> DataFrame:
 
 
 def rolling_series(losses: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs, money and average bills per method and rolling year."""
-    flagged = losses.withColumn("on_time", is_on_time(settings.grace_months))
-    periods, methods = rolling_years(settings.report_months), scenarios_of(F.col("on_time"))
-    return _with_all_bills(period_totals(flagged, periods, ["on_time"], measures=MEASURES, regroup=[methods]))
+    """Pairs, money and average bills per method and rolling year. Each method is a mask of the same pair's row."""
+    methods, figures = (ALL_DATA, ON_TIME), ("pairs", *MEASURES)
+    periods = [
+        Period({"report_month": month}, {f"{method}_": Months.year_ending(month) for method in methods})
+        for month in settings.report_months
+    ]
+    totals = period_totals(losses, periods, measures=MEASURES, only={f"{ON_TIME}_": is_on_time(settings.grace_months)})
+    by_method = [
+        F.struct(F.lit(method).alias("scenario"), *[F.col(f"{method}_{name}").alias(name) for name in figures])
+        for method in methods
+    ]
+    series = totals.select("report_month", F.inline(F.array(*by_method))).where(F.col("pairs") > 0)
+    return _with_all_bills(series.select("scenario", "report_month", *figures))
 
 
 def monthly_series(losses: DataFrame, settings: Settings) -> DataFrame:
@@ -59,25 +69,44 @@ def monthly_series(losses: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _by_slice(losses: DataFrame, periods: Sequence[Period], settings: Settings, prefix: str) -> DataFrame:
-    """Pairs, loss and average bill per method, period and slice value, under the given column prefix."""
+def _by_slice(
+    losses: DataFrame,
+    periods: Sequence[Period],
+    settings: Settings,
+    by: Sequence[str] = (),
+    only: Mapping[str, Column] | None = None,
+) -> DataFrame:
     flagged = losses.withColumn("on_time", is_on_time(settings.grace_months))
-    groups = [scenarios_of(F.col("on_time")), slices_of(SLICES)]
-    return period_totals(flagged, periods, ["on_time", *SLICES], regroup=groups).select(
-        *SERIES_KEYS,
-        F.col("pairs").alias(f"{prefix}pairs"),
-        F.col("loss").alias(f"{prefix}loss"),
-        ratio("loss", "pairs").alias(f"{prefix}avg_bill"),
-    )
+    groups = [scenarios_of(F.col("on_time")), slices_of(SLICES), *map(own_group, by)]
+    return period_totals(flagged, periods, ["on_time", *SLICES, *by], regroup=groups, only=only)
+
+
+def rolling_by_slice(losses: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """Rolling pairs, loss and average bill per method, report month and slice value, and per any ``by`` columns."""
+    totals = _by_slice(losses, rolling_years(settings.report_months), settings, by)
+    return totals.select(*SERIES_KEYS, *by, "pairs", "loss", ratio("loss", "pairs").alias("avg_bill"))
 
 
 def slice_series(losses: DataFrame, settings: Settings) -> DataFrame:
-    """The rolling and the monthly figures of every slice value; monthly pairs as in the monthly series."""
-    rolling = _by_slice(losses, rolling_years(settings.report_months), settings, "rolling_")
-    keyed = losses.where(F.col("clinic_id").isNotNull()).withColumn("patient_id", or_zero("patient_id"))
-    monthly = _by_slice(keyed, single_months(settings.report_months), settings, "monthly_")
-    both = join_null_safe(rolling, monthly, SERIES_KEYS, "left")
-    return both.withColumn("monthly_pairs", or_zero("monthly_pairs"))
+    """The rolling and the monthly figures of every slice value, in one pass.
+
+    Monthly pairs are those of the monthly series. So a row without a patient is read twice: as it is for the
+    rolling figures, and as patient 0 for the monthly ones.
+    """
+    periods = [
+        Period({"report_month": month}, {"rolling_": Months.year_ending(month), "monthly_": [month]})
+        for month in settings.report_months
+    ]
+    readings = F.when(F.isnull("patient_id"), F.lit([False, True])).otherwise(F.lit([False]))
+    rows = losses.withColumn("as_zero", F.explode(readings))
+    rows = rows.withColumn("patient_id", F.when(F.col("as_zero"), 0).otherwise(F.col("patient_id")))
+    only = {"rolling_": ~F.col("as_zero"), "monthly_": F.isnotnull("patient_id") & F.isnotnull("clinic_id")}
+    figures = [
+        column
+        for span in only
+        for column in (f"{span}pairs", f"{span}loss", ratio(f"{span}loss", f"{span}pairs").alias(f"{span}avg_bill"))
+    ]
+    return _by_slice(rows, periods, settings, only=only).select(*SERIES_KEYS, *figures)
 
 
 def compare_methods(losses: DataFrame, settings: Settings) -> DataFrame:
@@ -87,7 +116,7 @@ def compare_methods(losses: DataFrame, settings: Settings) -> DataFrame:
         return F.max(F.when(F.col("scenario") == scenario, F.col(column)))
 
     return (
-        _by_slice(losses, rolling_years(settings.report_months), settings, "")
+        rolling_by_slice(losses, settings)
         .groupBy("report_month", *SLICE_KEYS)
         .agg(
             of(ALL_DATA, "pairs").alias("all_pairs"),
@@ -117,9 +146,7 @@ def avg_bill_by_slice(spark: SparkSession, source_dir: str, settings: Settings =
     A slice's losses add up to the total's. Its pairs may add up to more, since a pair counts under
     every value that it has.
     """
-    columns = [*SLICES, *PAIR, "service_month", "finalized_month", "loss"]
-    closed = settings.closed_months.cover("service_month")
-    return slice_series(reusable_loss_rows(spark, source_dir, settings, columns, closed), settings)
+    return slice_series(loss_rows(spark, source_dir, settings), settings)
 
 
 def late_data_comparison(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

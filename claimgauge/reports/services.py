@@ -9,6 +9,7 @@ from claimgauge.columns import PAIR
 from claimgauge.functions.bitsets import id_block, id_mask, with_ids
 from claimgauge.functions.measures import ratio, total, total_or_zero
 from claimgauge.operators.eligibility import with_service_year
+from claimgauge.sources.scratch import materialize
 from claimgauge.sources.tables import Sources
 
 
@@ -56,11 +57,12 @@ def frequent_services(claims: DataFrame, record_services: DataFrame, min_share:
     """The clinic and service combinations with at least ``min_share`` of all occurrences.
 
     Both sides are counted before they are joined, so copies multiply as numbers and not as rows. There
-    are no more counters than clinics times services, so they are kept exactly and need no sketch.
+    are no more counters than clinics times services, so they are kept exactly and need no sketch. They
+    are stored, so that their total does not run the join again.
     """
     billed = claims.where(F.col("clinic_id").isNotNull()).groupBy("record_id", "clinic_id")
     linked = record_services.where(F.col("service_id").isNotNull()).groupBy("record_id", "service_id")
-    counts = (
+    counts = materialize(
         billed.agg(F.count("*").alias("claim_rows"))
         .join(linked.agg(F.count("*").alias("links")), "record_id")
         .groupBy("clinic_id", "service_id")
