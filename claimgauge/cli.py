@@ -12,12 +12,12 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from claimgauge.commands import follow, load_claim_exports, merge_batches
+from claimgauge.commands import advance, follow, load_claim_exports, merge_batches
 from claimgauge.jobs import Job, all_jobs
 from claimgauge.session import build_session
 from claimgauge.settings import DEFAULTS, Inflation, Settings
 
-MAINTENANCE = (merge_batches, load_claim_exports, follow)
+MAINTENANCE = (advance, merge_batches, load_claim_exports, follow)
 
 
 def main() -> None:

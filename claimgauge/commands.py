@@ -7,12 +7,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgauge.datasets.fact import FACT
-from claimgauge.datasets.merge import merge_late_batches
+from claimgauge.datasets.incremental import advance_datasets
+from claimgauge.datasets.merge import listed, merge_changes
 from claimgauge.settings import Settings
 from claimgauge.sources.exports import load_exports
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import target_folder
-from claimgauge.sources.tables import Sources
+from claimgauge.sources.tables import SourceError, Sources
 from claimgauge.streaming.alerts import open_alerts, watch_overruns
 from claimgauge.streaming.dedup import land_claims, landed_claims
 from claimgauge.streaming.fact import maintain_fact
@@ -23,9 +24,20 @@ from claimgauge.streaming.runner import FILES_PER_BATCH, arriving
 
 
 def merge_batches(spark: SparkSession, source_dir: str, settings: Settings, *, previous_source: str) -> DataFrame:
-    """Merge the billing batches that changed since an earlier source folder into the stored fact."""
-    previous = Sources(spark, previous_source).registries
-    return merge_late_batches(Sources(spark, source_dir).checked(), previous, target_folder(spark, settings), settings)
+    """Merge all changes since an earlier source folder, and since the stored run date, into the stored fact.
+
+    A table that the earlier folder lacks is taken to be unchanged.
+    """
+    sources, earlier = Sources(spark, source_dir).checked(), Sources(spark, previous_source)
+    tables = {name: earlier.table(name) for name in SOURCE_SCHEMAS if earlier.path(name).exists()}
+    if not tables:
+        raise SourceError(f"{previous_source} holds none of the source tables")
+    return listed(merge_changes(sources.using(**tables), sources, target_folder(spark, settings), settings))
+
+
+def advance(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    """Advance all six stored datasets to a later run date, taking in batches, logged edits and birthdays."""
+    return advance_datasets(Sources(spark, source_dir).checked(), target_folder(spark, settings), settings)
 
 
 def load_claim_exports(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:

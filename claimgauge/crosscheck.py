@@ -7,10 +7,12 @@ tables, in the most literal way, and share no logic with the Spark jobs.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+RUN_DATE, EARLIER_RUN_DATE = "DATE '2023-07-15'", "DATE '2023-06-15'"
 
 
 @cache
@@ -23,6 +25,15 @@ def statement(name: str) -> str:
     return with_dependencies(_text(name))
 
 
+def earlier_statement(name: str, tables: Iterable[str], *, earlier_ages: bool = False) -> str:
+    """The named statement over some tables, and optionally the ages, as they were a month before the run date."""
+    sql = statement(name).replace(RUN_DATE, EARLIER_RUN_DATE) if earlier_ages else statement(name)
+    for table in tables:
+        hidden = f"WITH {table} AS (FROM wound_back_{table}) FROM (\n{sql}\n)"
+        sql = f"WITH wound_back_{table} AS (\n{statement(f'earlier_{table}')}) FROM ({hidden})"
+    return sql
+
+
 def with_dependencies(sql: str) -> str:
     """Put the statements named in a ``-- uses: a, b`` line in front of ``sql`` as common tables."""
     names = dict.fromkeys(_dependencies(sql))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.columns import MEASURES
+from claimgauge.columns import MEASURES, PAIR
 from claimgauge.functions.bitsets import id_block, id_mask
 from claimgauge.functions.measures import MONEY, total
 from claimgauge.operators.enrichment import sliced_claims, unsliced_claims
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.scratch import materialize
-from claimgauge.sources.stored import StoredTable, Table, target_folder
+from claimgauge.sources.stored import HASH_BUCKET, StoredTable, Table, target_folder
 from claimgauge.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 KEY_SCHEMA = {
     "holding_id": "bigint",
     "holding_name": "string",
@@ -40,19 +45,56 @@ FACT = Table(
     {**KEY_SCHEMA, "services": "bigint", **dict.fromkeys(MEASURES, MONEY)},
     partition_by=("service_month",),
     key=tuple(KEY_SCHEMA),
+    rebalance=False,
 )
 CORRECTED_FACT = replace(FACT, name="fact_without_fanout")
+# The same table as a stream lays it out for its many small upserts. Readers need not tell the two apart.
+STREAMED_FACT = replace(FACT, bucket_by=PAIR, rebalance=True)
+
+# A month is cut into one bucket for this many shuffle partitions; a few years of months then fill them all.
+PARTITIONS_PER_BUCKET = 16
+STREAMED = "streamed"
+
+
+@dataclass(frozen=True)
+class FactStamp:
+    """What a stored fact follows from: its rules, the day of its ages, and the state of its source files."""
+
+    rules: str
+    run_date: date
+    sources: str
+
+    @classmethod
+    def of(cls, settings: Settings, sources: Sources | None) -> FactStamp:
+        """Without ``sources``, the stamp of a fact that a stream keeps current."""
+        state = json.dumps(sources.state()) if sources else STREAMED
+        return cls(repr((settings.history_start, settings.rules)), settings.run_date, state)
+
+    @classmethod
+    def read(cls, stored: StoredTable, settings: Settings) -> FactStamp:
+        """The stamp of a fact that was built by the settings' rules, on whatever run date."""
+        rules, *rest = (stored.stamp() or "").split("\n")
+        if rules != cls.of(settings, None).rules:
+            raise ValueError(f"{stored.path} holds no fact that was built with these settings")
+        run_date, sources = rest
+        return cls(rules, date.fromisoformat(run_date), sources)
+
+    def __str__(self) -> str:
+        return f"{self.rules}\n{self.run_date}\n{self.sources}"
 
 
 def summarize_claims(claims: DataFrame) -> DataFrame:
     """Sum sliced claims into fact rows. ``services`` counts a record once however often it occurs.
 
     A plain distinct count would shuffle one wide row per record. The records of a visit have neighbouring
-    ids, so keeping them as bits lets about half of the rows be merged before the shuffle.
+    ids, so keeping them as bits lets about half of the rows be merged before the shuffle. The second
+    shuffle deals the rows by month and pair, which is also how they are written.
     """
     sums = [total(name).alias(name) for name in MEASURES]
     blocks = claims.groupBy(*FACT.key, id_block("record_id")).agg(id_mask("record_id"), *sums)
-    return blocks.groupBy(*FACT.key).agg(F.sum(F.bit_count("mask")).alias("services"), *sums)
+    buckets = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET + 1
+    dealt = blocks.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), buckets)).repartition("service_month", "bucket")
+    return dealt.groupBy(*FACT.key, "bucket").agg(F.sum(F.bit_count("mask")).alias("services"), *sums).drop("bucket")
 
 
 def monthly_fact(sources: Sources, settings: Settings) -> DataFrame:
@@ -60,24 +102,45 @@ def monthly_fact(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def store_fact(sources: Sources, folder: SharedPath, settings: Settings) -> StoredTable:
-    """Build the fact from checked sources and store it, noting the settings that it was built with."""
-    return FACT.at(folder).overwrite(monthly_fact(sources.checked(), settings), stamp=settings.describe())
+    """Build the fact from checked sources and store it, noting what it follows from."""
+    stamp = FactStamp.of(settings, sources.checked())
+    return FACT.at(folder).overwrite(monthly_fact(sources, settings), stamp=str(stamp))
 
 
-def stored_fact(sources: Sources, folder: SharedPath, settings: Settings) -> DataFrame:
-    """Read the stored fact, building it first if the folder has none."""
+def current_fact(sources: Sources, folder: SharedPath, settings: Settings) -> StoredTable:
+    """The stored fact, built first if the folder has none that follows from these sources and settings."""
     stored = FACT.at(folder)
-    return (stored if stored.is_finished() else store_fact(sources, folder, settings)).read()
+    return stored if _is_current(stored, sources, settings) else store_fact(sources, folder, settings)
+
+
+def fact_to_update(folder: SharedPath) -> StoredTable:
+    """The stored fact, in the layout that its first writer gave it."""
+    is_bucketed = FACT.at(folder).path.matching(f"service_month=*/{HASH_BUCKET}=*")
+    return (STREAMED_FACT if is_bucketed else FACT).at(folder)
+
+
+def derived_stamp(fact: StoredTable, settings: Settings) -> str:
+    """The stamp of a table that is computed from the fact's present rows."""
+    return f"{settings.describe()}\n{fact.version()}"
+
+
+def store_derived(
+    table: Table, from_fact: Callable[[DataFrame], DataFrame], sources: Sources, settings: Settings
+) -> DataFrame:
+    """Compute a table from the current fact, store it in the target folder, and read it back."""
+    folder = target_folder(sources.spark, settings)
+    fact = current_fact(sources, folder, settings)
+    return table.at(folder).overwrite(from_fact(fact.read()), stamp=derived_stamp(fact, settings)).read()
 
 
 def loss_rows(spark: SparkSession, source_dir: str, settings: Settings, *, sliced: bool = True) -> DataFrame:
     """Rows with the fact's keys and money, for a report that reads them once.
 
-    This is the stored fact if the target folder has one. Otherwise it is the enriched claims: a report
-    sums them anyway, so the fact's own aggregation would be wasted. A report that uses no region,
+    This is the stored fact if the target folder has a current one. Otherwise it is the enriched claims:
+    a report sums them anyway, so the fact's own aggregation would be wasted. A report that uses no region,
     price category or patient attribute can pass ``sliced=False`` and save those lookups too.
     """
-    if _has_fact(spark, settings):
+    if _has_fact(Sources(spark, source_dir), settings):
         return FACT.at(target_folder(spark, settings)).read()
     enrich = sliced_claims if sliced else unsliced_claims
     return enrich(Sources(spark, source_dir), settings)
@@ -88,11 +151,25 @@ def reusable_loss_rows(
 ) -> DataFrame:
     """A part of :func:`loss_rows` for a report that reads it several times, enriched only once."""
     rows = loss_rows(spark, source_dir, settings).where(where).select(*columns)
-    return rows if _has_fact(spark, settings) else materialize(rows)
+    return rows if _has_fact(Sources(spark, source_dir), settings) else materialize(rows)
+
+
+def _has_fact(sources: Sources, settings: Settings) -> bool:
+    return bool(settings.target_dir) and _is_current(FACT.at(target_folder(sources.spark, settings)), sources, settings)
 
 
-def _has_fact(spark: SparkSession, settings: Settings) -> bool:
-    return bool(settings.target_dir) and FACT.at(target_folder(spark, settings)).is_finished()
+def _is_current(stored: StoredTable, sources: Sources, settings: Settings) -> bool:
+    """Whether the fact follows from these settings and source files. Without a source folder, the settings decide."""
+    if not stored.is_finished():
+        return False
+    found, wanted = stored.stamp(), FactStamp.of(settings, sources)
+    state = found.rpartition("\n")[2]
+    if state == STREAMED or not SharedPath(sources.spark, str(sources.folder)).exists():
+        wanted = replace(wanted, sources=state)
+    is_current = found == str(wanted)
+    if not is_current:
+        log.warning("%s follows from other settings or source files, and is not used", stored.path)
+    return is_current
 
 
 def monthly_loss_fact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

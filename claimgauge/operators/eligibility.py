@@ -48,10 +48,14 @@ def carried_claims(claims: DataFrame, settings: Settings) -> DataFrame:
     return claims.where(reduce(and_, claim_conditions(settings).values()))
 
 
+def active_holdings(holdings: DataFrame) -> DataFrame:
+    """The ids and sizes of the holdings that are known to be neither a test client nor a partner's."""
+    return holdings.where(~F.col("exclude_from_all") & ~F.col("partnership")).select("holding_id", "holding_size")
+
+
 def with_active_holding(rows: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The rows whose holding is known to be neither a test client nor a partner's, with ``holding_size``."""
-    active = holdings.where(~F.col("exclude_from_all") & ~F.col("partnership"))
-    return rows.join(active.select("holding_id", "holding_size"), "holding_id")
+    """The rows of active holdings, with ``holding_size``."""
+    return rows.join(active_holdings(holdings), "holding_id")
 
 
 def select_eligible(sources: Sources, settings: Settings) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.columns import MEASURES, PAIR, SLICES
+from claimgauge.columns import MEASURES, PAIR, SEGMENT_LABELS, SLICES
 from claimgauge.functions.measures import money
 from claimgauge.operators.eligibility import carried_claims, select_eligible, with_active_holding, with_finalization
 from claimgauge.operators.geography import with_region
-from claimgauge.operators.joins import fits_broadcast, join_null_safe, look_up
+from claimgauge.operators.joins import join_null_safe, look_up
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.pricing import with_price_category, with_tier_rows
 from claimgauge.operators.services import with_laboratory
@@ -35,12 +35,14 @@ def times(amount: str, count: Column) -> Column:
 def narrowed_to(ids: DataFrame, sources: Sources) -> Sources:
     """Sources for enriching a small share of the claims, given those claims' ids, stored or cached.
 
-    The large lookups are filtered while they are scanned, instead of being classified and shuffled whole.
+    The large lookups are filtered while they are scanned, instead of being classified and shuffled whole. The
+    range of each id reaches the scan, which skips the row groups of older records.
     """
-    lookups = {
-        name: look_up(sources.table(name), ids.select(key).distinct(), [key], "left_semi")
-        for name, key in LARGE_LOOKUPS.items()
-    }
+    ranges = ids.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in LARGE_LOOKUPS.values()]).first()
+    lookups = {}
+    for name, key in LARGE_LOOKUPS.items():
+        in_range = sources.table(name).where(F.col(key).between(*ranges[key]))
+        lookups[name] = look_up(in_range, ids.select(key).distinct(), [key], "left_semi")
     return sources.using(**lookups)
 
 
@@ -75,12 +77,9 @@ def unsliced_claims(sources: Sources, settings: Settings) -> DataFrame:
 def _with_large_lookups(sources: Sources, settings: Settings) -> DataFrame:
     """The eligible claims with what they take from their batch, services, holding, employer and patient.
 
-    Once they are too large to broadcast, holdings, companies and patients would each shuffle the claims.
-    They are then joined to the distinct combinations of their ids instead, and the claims to those.
+    Holdings, companies and patients grow with the business, and would each shuffle the claims. They are
+    joined to the distinct combinations of their ids instead, and the claims once to those.
     """
-    if fits_broadcast(sources.companies):
-        claims = with_laboratory(select_eligible(sources, settings), sources, settings.rules)
-        return with_patient(claims, sources, settings)
     carried = carried_claims(sources.claims, settings)
     insured = with_active_holding(carried.select(*INSURED).distinct(), sources.holdings)
     claims = with_laboratory(with_finalization(carried, sources.registries), sources, settings.rules)
@@ -92,16 +91,24 @@ def _multiplied(claims: DataFrame, count: Column) -> DataFrame:
 
 
 def enriched_claims(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the claims behind the fact's rows, with their slices and why each counts as often as it does."""
-    return sliced_claims(Sources(spark, source_dir), settings).select(
+    """List the claims behind the fact's rows, with all their keys and why each counts as often as it does.
+
+    A claim has one row per price tier, ``tier_rows`` in all. Its amounts are multiplied by ``region_rows``, and by
+    ``lab_links`` if it has any.
+    """
+    sources = Sources(spark, source_dir)
+    return with_tier_rows(sliced_claims(sources, settings), sources, settings.rules).select(
         "record_id",
         "holding_id",
+        "holding_name",
         *PAIR,
+        *SEGMENT_LABELS,
         "service_month",
         "finalized_month",
         *SLICES,
         "region_source",
         "region_rows",
+        "tier_rows",
         "lab_links",
         *MEASURES,
     )

@@ -23,6 +23,12 @@ def classify_addresses(rows: DataFrame, rules: Rules, name: str) -> DataFrame:
     return rows.withColumn("address", F.lower("address")).withColumn(name, code).drop("address")
 
 
+def patient_slices(sources: Sources, settings: Settings) -> DataFrame:
+    """All that a claim takes from its patient."""
+    patients = classify_addresses(with_age(sources.patients, settings), settings.rules, "patient_code")
+    return patients.select("patient_id", "priority", "age_band", "patient_code")
+
+
 def with_patient(claims: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """Add ``priority``, ``age_band`` and ``address_code`` to rows with a patient and a company id.
 
@@ -30,11 +36,10 @@ def with_patient(claims: DataFrame, sources: Sources, settings: Settings) -> Dat
     the join, so that a code is shuffled instead of its text.
     """
     rules = settings.rules
-    patients = classify_addresses(with_age(sources.patients, settings), rules, "patient_code")
     companies = classify_addresses(sources.companies, rules, "company_code")
     code = F.coalesce("patient_code", "company_code", F.lit(rules.region_groups[-1].code))
     return (
-        claims.join(patients.select("patient_id", "priority", "age_band", "patient_code"), "patient_id", "left")
+        claims.join(patient_slices(sources, settings), "patient_id", "left")
         .join(companies, "company_id", "left")
         .withColumn("address_code", code)
         .drop("patient_code", "company_code")

@@ -22,12 +22,14 @@ def _unrated_tier(rules: Rules) -> Column:
     return chains.otherwise(rules.unrated_tier)
 
 
+def with_rated_list(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Let one join serve both kinds of clinic: a chain's ``rated_list`` is its list, the others' a constant."""
+    return rows.withColumn("rated_list", F.when(_is_chain(rules), F.col("pricelist_id")).otherwise(0))
+
+
 def _with_rating(claims: DataFrame, ratings: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Let one join serve both kinds of clinic: chains match on their list, the others on a constant."""
-    rated_list = F.when(_is_chain(rules), F.col("pricelist_id")).otherwise(0)
-    keyed = ratings.withColumn("rated_list", rated_list).drop("pricelist_id")
-    lookup = broadcast_if_small(keyed, sources.pricelist_groups)
-    return look_up(claims.withColumn("rated_list", rated_list), lookup, ["clinic_id", "rated_list"]).drop("rated_list")
+    lookup = broadcast_if_small(with_rated_list(ratings, rules).drop("pricelist_id"), sources.pricelist_groups)
+    return look_up(with_rated_list(claims, rules), lookup, ["clinic_id", "rated_list"]).drop("rated_list")
 
 
 def pricelist_ratings(sources: Sources, rules: Rules) -> DataFrame:

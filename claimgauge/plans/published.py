@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgauge.columns import MEASURES, SEGMENT, SEGMENT_LABELS
-from claimgauge.datasets.fact import loss_rows, stored_fact
+from claimgauge.datasets.fact import loss_rows, store_derived
 from claimgauge.functions.dates import is_on_time
 from claimgauge.functions.measures import ratio
 from claimgauge.months import Months
 from claimgauge.operators.periods import Period, period_totals
 from claimgauge.plans.method import inflation_factor, later_in_calendar, plan_periods, project
 from claimgauge.settings import DEFAULTS, Settings
-from claimgauge.sources.stored import Table, target_folder
+from claimgauge.sources.stored import Table
 from claimgauge.sources.tables import Sources
 
 JANUARY_PLAN = Table(
@@ -38,6 +39,7 @@ JANUARY_PLAN = Table(
         "clinic_id": "bigint",
         **dict.fromkeys(MEASURES, "double"),
     },
+    partition_by=("report_month",),
     key=("report_month", *SEGMENT, *SEGMENT_LABELS),
 )
 JULY_PLAN = replace(JANUARY_PLAN, name="plan_july")
@@ -67,9 +69,8 @@ def published_plan(fact: DataFrame, start: date, settings: Settings) -> DataFram
 
 
 def _store_plan(sources: Sources, settings: Settings, table: Table, start: date) -> DataFrame:
-    folder = target_folder(sources.spark, settings)
-    plan = published_plan(stored_fact(sources, folder, settings), start, settings)
-    return table.at(folder).overwrite(plan).read().orderBy(*table.key)
+    from_fact = partial(published_plan, start=start, settings=settings)
+    return store_derived(table, from_fact, sources, settings).orderBy(*table.key)
 
 
 def plan_january(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

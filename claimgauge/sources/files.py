@@ -29,9 +29,17 @@ class SharedPath:
         system, pattern = (self / "*" / file_name)._resolve()
         return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
 
+    def matching(self, pattern: str) -> list[str]:
+        """What a glob pattern finds below this folder, as paths relative to it."""
+        system, wanted = (self / pattern)._resolve()
+        found = (status.getPath().toString().split("/") for status in system.globStatus(wanted) or ())
+        return sorted("/".join(names[-1 - pattern.count("/") :]) for names in found)
+
     def summary(self) -> tuple[int, int, int]:
-        """The number of files at or below the path, their bytes, and the path's modification time."""
+        """The number of files at or below the path, their bytes, and its modification time; zeros if it is missing."""
         system, path = self._resolve()
+        if not system.exists(path):
+            return 0, 0, 0
         content = system.getContentSummary(path)
         return content.getFileCount(), content.getLength(), system.getFileStatus(path).getModificationTime()
 

@@ -55,6 +55,37 @@ SOURCE_SCHEMAS: Mapping[str, Schema] = {
     "service_tree": {"service_id": "bigint", "path": "array<bigint>"},
 }
 
+_EDITED = {"edited_at": "timestamp_ntz", "action": "string"}
+
+# Tables that the fact does not need: periods of cover, and logs that hold the values which each edit replaced.
+HISTORY_SCHEMAS: Mapping[str, Schema] = {
+    "cover_periods": {
+        **dict.fromkeys(("cover_id", "patient_id", "holding_id"), "bigint"),
+        **dict.fromkeys(("accounting_type", "contract_type"), "string"),
+        **dict.fromkeys(("start_date", "end_date"), "date"),
+    },
+    "patient_edits": {
+        **dict.fromkeys(("edit_id", "patient_id"), "bigint"),
+        **_EDITED,
+        "old_address": "string",
+        "old_priority": "int",
+        "old_birth_date": "date",
+    },
+    "holding_edits": {
+        **dict.fromkeys(("edit_id", "holding_id"), "bigint"),
+        **_EDITED,
+        **dict.fromkeys(("old_exclude_from_all", "old_partnership"), "boolean"),
+        "old_holding_size": "string",
+    },
+    "tier_edits": {
+        **dict.fromkeys(("edit_id", "clinic_id", "pricelist_id"), "bigint"),
+        "group_id": "string",
+        **_EDITED,
+        **dict.fromkeys(("old_group_id", "old_cluster_title"), "string"),
+    },
+}
+ALL_SCHEMAS: Mapping[str, Schema] = {**SOURCE_SCHEMAS, **HISTORY_SCHEMAS}
+
 
 def ddl(schema: Schema) -> str:
     """A schema in the text form that Spark's readers take."""

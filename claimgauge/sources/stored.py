@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from claimgauge.sources.scratch import scratch_folder
 # Spark's readers skip names that start with an underscore.
 FINISHED = "_FINISHED"
 STAGED_PARTITIONS = "_STAGED_PARTITIONS"
+OUTDATED = "_OUTDATED"
 
 IDS_PER_BLOCK = 1 << 16
 ID_BUCKETS = 1024
+HASH_BUCKET, HASH_BUCKETS = "hash_bucket", 8
 
 
 def target_folder(spark: SparkSession, settings: Settings) -> SharedPath:
@@ -42,7 +45,9 @@ class Table:
     """What a stored table is called, what it holds, and how it is laid out.
 
     With ``rebalance``, rows are shuffled into files of a good size, and a large partition is split
-    over several tasks. Turn it off where each task holds only a few partitions anyway.
+    over several tasks. Turn it off where each task holds only a few partitions anyway. A table whose
+    earlier rows nobody reads while it is replaced may be written ``in_place``. With ``bucket_by``, each
+    partition is cut into subfolders by a hash of those columns, so that a small upsert rewrites only a part of it.
     """
 
     name: str
@@ -50,6 +55,17 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     rebalance: bool = True
+    in_place: bool = False
+    bucket_by: tuple[str, ...] = ()
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (*self.partition_by, HASH_BUCKET) if self.bucket_by else self.partition_by
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn(HASH_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), HASH_BUCKETS))
 
     def at(self, folder: SharedPath) -> StoredTable:
         """The table as a whole."""
@@ -65,8 +81,8 @@ class Table:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, dealt out to tasks as they should be written."""
-        rows = self.conform(rows)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.rebalance else rows
+        rows = self.with_bucket(self.conform(rows))
+        return rows.hint("rebalance", *self.folder_columns) if self.partition_by and self.rebalance else rows
 
 
 @dataclass(frozen=True)
@@ -75,26 +91,61 @@ class StoredTable:
 
     table: Table
     path: SharedPath
+    staging: SharedPath | None = None
 
     def is_finished(self) -> bool:
         return (self.path / FINISHED).exists()
 
     def stamp(self) -> str | None:
         """What the table's writer noted about its inputs; None if the table is not finished."""
-        return (self.path / FINISHED).read_text()
+        marker = (self.path / FINISHED).read_text()
+        return marker and marker.partition("\n")[2]
+
+    def version(self) -> str | None:
+        """A name for the table's present rows, which every write that changes them renews."""
+        marker = (self.path / FINISHED).read_text()
+        return marker and marker.partition("\n")[0]
+
+    def restamp(self, stamp: str) -> None:
+        """Note that the rows, as they are, also follow from other inputs."""
+        (self.path / FINISHED).write_text(f"{self.version()}\n{stamp}")
 
     def read(self) -> DataFrame:
         if not self.is_finished():
+            if self.path.exists() and (self._staging_path() / FINISHED).exists():
+                return self._scan(self._staging_path())
             raise FileNotFoundError(f"{self.path} is missing or was not written to the end")
         if self._staged_partitions():
             raise RuntimeError(f"{self.path} is in the middle of an upsert; let its job finish or run it again")
         return self._scan(self.path)
 
     def overwrite(self, rows: DataFrame, *, stamp: str = "") -> StoredTable:
-        """Replace the table's content."""
-        self._write(self.table.arrange(rows), "static")
-        (self.path / FINISHED).write_text(stamp)
-        return self
+        """Replace the table's content. Its earlier rows stay readable until all new ones are written."""
+        if self.table.in_place or not self.is_finished() or self._staged_partitions():
+            self._write(self.table.arrange(rows), "static")
+        elif self.table.partition_by:
+            pattern = "/".join(f"{column}=*" for column in self.table.folder_columns)
+            return self.replace_partitions(rows, self.path.matching(pattern), stamp=stamp)
+        else:
+            staged = StoredTable(replace(self.table, in_place=True), self._staging_path())
+            self._write(staged.overwrite(rows).read(), "static")
+        return self._finish(stamp)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], *, stamp: str) -> StoredTable:
+        """Let ``rows`` take the place of the named partition folders, emptying those for which they have none.
+
+        Spark writes the new files beside the table and swaps the folders when all tasks have succeeded. The
+        stamp is cleared meanwhile, so a table whose swap was cut off is never taken for current.
+        """
+        self._finish("")
+        marked = [partition for partition in partitions if (self.path / partition).exists()]
+        for partition in marked:
+            (self.path / partition / OUTDATED).write_text("")
+        self.overwrite_partitions(rows)
+        for partition in marked:
+            if (self.path / partition / OUTDATED).exists():
+                self._empty(partition)
+        return self._finish(stamp)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` have. If this is cut off, repeat it before reading them."""
@@ -105,24 +156,25 @@ class StoredTable:
         wanted = [self.path / f"{self.table.partition_by[0]}={value}" for value in values]
         return _scan_folders(self.path, [folder for folder in wanted if folder.exists()], self.table.schema)
 
-    def upsert(self, changes: DataFrame, *, deleted: Column | None = None) -> StoredTable:
+    def upsert(self, changes: DataFrame, *, deleted: Column | None = None, first_stamp: str = "") -> StoredTable:
         """Replace, add or (where ``deleted`` holds) remove rows by key, null matching null.
 
         ``changes`` has one row per key and is read several times, so it should be cached or stored.
         Only partitions with changes are rewritten. Their new content is staged in full before any of
         them is touched, so an upsert that was cut off can be finished; repeating one changes nothing.
-        The table needs one partition column, which follows from the key and is never null.
+        The table needs partition columns that follow from the key and are never null. It keeps its
+        stamp; a table that does not exist yet gets ``first_stamp``.
         """
         self.finish_upsert()
         wanted = self.table.conform(changes if deleted is None else changes.where(~deleted))
         if not self.is_finished():
-            return self.overwrite(wanted)
+            return self.overwrite(wanted, stamp=first_stamp)
         touched = self._partitions_of(changes)
         if touched:
-            (column,) = self.table.partition_by
-            current = self._scan(self.path).where(F.col(column).cast("string").isin(touched))
+            folders = [self.path / partition for partition in touched]
+            current = _scan_folders(self.path, [folder for folder in folders if folder.exists()], self.table.schema)
             kept = join_null_safe(current, changes.select(*self.table.key), self.table.key, "left_anti")
-            merged = kept.unionByName(wanted).hint("rebalance", column)
+            merged = replace(self.table, rebalance=True).arrange(kept.unionByName(wanted))
             merged.write.parquet(str(self._staging_path()), mode="overwrite")
             (self.path / STAGED_PARTITIONS).write_text(json.dumps(touched))
             self.finish_upsert()
@@ -133,31 +185,39 @@ class StoredTable:
         touched = self._staged_partitions()
         if not touched:
             return
-        (column,) = self.table.partition_by
         staged = self._scan(self._staging_path())
-        self._write(staged, "dynamic")
+        self._write(self.table.with_bucket(staged), "dynamic")
         for emptied in set(touched) - set(self._partitions_of(staged)):
-            nothing = staged.drop(column).limit(0)
-            nothing.write.parquet(str(self.path / f"{column}={emptied}"), mode="overwrite")
+            self._empty(emptied)
+        self._finish(self.stamp() or "")
         (self.path / STAGED_PARTITIONS).write_text("")
 
+    def _finish(self, stamp: str) -> StoredTable:
+        (self.path / FINISHED).write_text(f"{uuid.uuid4().hex}\n{stamp}")
+        return self
+
+    def _empty(self, partition: str) -> None:
+        nothing = _scan_folders(self.path, [], self.table.schema).drop(*self.table.partition_by)
+        nothing.write.parquet(str(self.path / partition), mode="overwrite")
+
     def _staging_path(self) -> SharedPath:
-        """Beside the table and not in it, where a reader that lists files recursively would find the copy."""
-        return SharedPath(self.path.spark, f"{self.path}.staged")
+        return self.staging or _beside(self.path)
 
     def _staged_partitions(self) -> list[str]:
         return json.loads((self.path / STAGED_PARTITIONS).read_text() or "[]")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        (column,) = self.table.partition_by
-        return sorted(value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect())
+        """The names of the folders in which the rows belong."""
+        names = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.table.folder_columns]
+        folders = self.table.with_bucket(rows).select(*self.table.folder_columns).distinct()
+        return sorted(name for (name,) in folders.select(F.concat_ws("/", *names)).collect())
 
     def _scan(self, path: SharedPath) -> DataFrame:
         return path.spark.read.schema(ddl(self.table.schema)).parquet(str(path)).select(*self.table.schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(str(self.path), mode="overwrite", partitionBy=list(self.table.partition_by))
+        writer.parquet(str(self.path), mode="overwrite", partitionBy=list(self.table.folder_columns))
 
 
 @dataclass(frozen=True)
@@ -173,7 +233,8 @@ class StoredParts:
     data_type: str
 
     def part(self, value: object) -> StoredTable:
-        return StoredTable(self.table, self.path / f"{self.column}={value}")
+        name = f"{self.column}={value}"
+        return StoredTable(self.table, self.path / name, _beside(self.path) / name)
 
     def finished(self) -> Sequence[str]:
         """The values, as text, of the parts that were written to the end."""
@@ -185,6 +246,11 @@ class StoredParts:
         return _scan_folders(self.path, folders, {self.column: self.data_type, **self.table.schema})
 
 
+def _beside(table: SharedPath) -> SharedPath:
+    """Where new rows are staged: not in the table, where a reader that lists files recursively would find them."""
+    return SharedPath(table.spark, f"{table}.staged")
+
+
 def _scan_folders(table: SharedPath, folders: Sequence[SharedPath], schema: Schema) -> DataFrame:
     """Some, or none, of a table's partition folders."""
     reader = table.spark.read.schema(ddl(schema))

@@ -1,4 +1,4 @@
-"""The twelve source tables, read with their declared schemas."""
+"""The source tables, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimgauge.session import side_by_side
 from claimgauge.sources.files import SharedPath
-from claimgauge.sources.schemas import SOURCE_SCHEMAS, ddl
+from claimgauge.sources.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS, ddl
 
 
 class SourceError(ValueError):
@@ -49,8 +49,8 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name in self.given:
-            return self.given[name].select(*SOURCE_SCHEMAS[name])
-        return self.spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(str(self.path(name)))
+            return self.given[name].select(*ALL_SCHEMAS[name])
+        return self.spark.read.schema(ddl(ALL_SCHEMAS[name])).parquet(str(self.path(name)))
 
     def path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, str(self.folder)) / f"{name}.parquet"
@@ -59,6 +59,10 @@ class Sources:
         """The same sources, with some tables replaced."""
         return replace(self, given={**self.given, **tables})
 
+    def shares(self, name: str, other: Sources) -> bool:
+        """Whether both take a table from the very same place, so that its rows cannot differ."""
+        return self.given.get(name) is other.given.get(name) and (name in self.given or self.folder == other.folder)
+
     def checked(self) -> Sources:
         """Return these sources, or raise a :class:`SourceError` that names everything wrong with them.
 

@@ -1,8 +1,8 @@
 """Keeping the rolling average bill current as claims arrive, restating past months as it goes.
 
 Exact distinct counts need every pair's history. In a state store, that would be up to 24 keys for each of a
-pair's months, one per method and report month. Here it is one narrow row in a table, which a batch scans
-for its own pairs.
+pair's months, one per method and report month. Here it is one narrow row in a compacted log, which a batch
+scans for its own pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.stored import Table
 from claimgauge.sources.tables import Sources
-from claimgauge.streaming.runner import batch_parts, start
+from claimgauge.streaming.log import BatchLog
+from claimgauge.streaming.runner import batch_parts, cached, start
 
 PAIR_MONTHS = Table(
     "pair_months",
@@ -51,6 +52,10 @@ SERIES = Table(
 )
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
+
+
 def _totals(pair_months: DataFrame, report_months: Months, *extra: tuple[str, Column]) -> DataFrame:
     """Pairs and loss per method, report month and service type, and per any ``extra`` column's groups."""
     by = ["on_time", "service_type_id", *[column for column, _ in extra]]
@@ -81,22 +86,22 @@ def maintain_rolling_series(
     Only the pairs that occur in a batch are counted again. The whole series is counted from the kept
     pair months on the first batch, and on the first after a later run date has closed another month.
     """
-    pair_months, editions = batch_parts(PAIR_MONTHS, folder), batch_parts(SERIES, folder)
+    pair_months, editions = BatchLog(PAIR_MONTHS, folder, _summed), batch_parts(SERIES, folder)
     months = settings.report_months
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         on_time = is_on_time(settings.grace_months)
         dated = with_finalization(batch, sources.registries).withColumn("on_time", on_time)
-        summed = dated.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
-        arrived = pair_months.part(batch_id).overwrite(summed).read()
         previous = editions.part(batch_id - 1)
-        if previous.stamp() == repr(months):
-            change = series_change(pair_months.read(range(batch_id)).drop("batch_id"), arrived, months)
-            both = previous.read().drop("avg_bill").unionByName(change)
-            series = both.groupBy(*SERIES.key).agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
-        else:
-            series = _totals(pair_months.read(range(batch_id + 1)), months)
-        editions.part(batch_id).overwrite(with_avg_bill(series), stamp=repr(months))
+        with cached(_summed(dated)) as arrived:
+            pair_months.append(batch_id, arrived)
+            if previous.stamp() == repr(months):
+                change = series_change(pair_months.before(batch_id), arrived, months)
+                both = previous.read().drop("avg_bill").unionByName(change)
+                series = both.groupBy(*SERIES.key).agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
+            else:
+                series = _totals(pair_months.before(batch_id + 1), months)
+            editions.part(batch_id).overwrite(with_avg_bill(series), stamp=repr(months))
 
     return start(claims.writeStream.foreachBatch(apply), SERIES.name, folder, every)
 

@@ -19,6 +19,7 @@ from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import AMOUNT
 from claimgauge.sources.stored import StoredTable, Table
+from claimgauge.streaming.log import BatchLog
 from claimgauge.streaming.runner import batch_parts, start
 
 UNMATCHED = "unmatched"
@@ -45,11 +46,8 @@ def assign_routes(claims: DataFrame, registries: DataFrame, grace_months: int) -
 
     A billing batch that has been delivered more than once counts with its latest finalization.
     """
-    needed = (
-        registries.join(claims.select("registry_id").distinct(), "registry_id", "left_semi")
-        .groupBy("registry_id")
-        .agg(F.max("finalized_month").alias("finalized_month"), F.lit(True).alias("is_known"))
-    )
+    needed = registries.join(claims.select("registry_id").distinct(), "registry_id", "left_semi")
+    needed = _latest(needed).withColumn("is_known", F.lit(True))
     route = (
         F.when(F.isnull("is_known"), UNMATCHED)
         .when(F.isnull("service_month"), "undated")
@@ -60,13 +58,17 @@ def assign_routes(claims: DataFrame, registries: DataFrame, grace_months: int) -
     return ROUTED_CLAIMS.conform(look_up(claims, needed, ["registry_id"]).withColumn("route", route))
 
 
+def _latest(registries: DataFrame) -> DataFrame:
+    return registries.groupBy("registry_id").agg(F.max("finalized_month").alias("finalized_month"))
+
+
 def _is_pending() -> Column:
     return (F.col("route") == UNMATCHED) & F.col("registry_id").isNotNull()
 
 
 def _outcome_of(batch_id: int, folder: SharedPath) -> StoredTable:
     """All claims that a batch looked at. Two tables take turns, so a repeated batch still finds its input."""
-    return replace(ROUTED_CLAIMS, name=f"routing_outcome_{batch_id % 2}", partition_by=()).at(folder)
+    return replace(ROUTED_CLAIMS, name=f"routing_outcome_{batch_id % 2}", partition_by=(), in_place=True).at(folder)
 
 
 def _pending_after(batch_id: int, folder: SharedPath) -> DataFrame:
@@ -82,7 +84,7 @@ def route_claims(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that stores each claim under its route as soon as that route is certain."""
-    known, routed = batch_parts(KNOWN_REGISTRIES, folder), batch_parts(ROUTED_CLAIMS, folder)
+    known, routed = BatchLog(KNOWN_REGISTRIES, folder, _latest), batch_parts(ROUTED_CLAIMS, folder)
     arrivals = stack(
         [
             with_service_month(claims).select(*CLAIM_COLUMNS, F.lit(True).alias("is_claim")),
@@ -91,11 +93,11 @@ def route_claims(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known.part(batch_id).overwrite(batch.where(~F.col("is_claim")))
+        known.append(batch_id, batch.where(~F.col("is_claim")))
         waiting = batch.where("is_claim").select(*CLAIM_COLUMNS)
         if batch_id > 0:
             waiting = waiting.union(_pending_after(batch_id - 1, folder).select(*CLAIM_COLUMNS))
-        decided = assign_routes(waiting, known.read(range(batch_id + 1)), settings.grace_months)
+        decided = assign_routes(waiting, known.before(batch_id + 1), settings.grace_months)
         outcome = _outcome_of(batch_id, folder).overwrite(decided)
         routed.part(batch_id).overwrite(outcome.read().where(~_is_pending()))
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from claimgauge.session import build_session
 from claimgauge.sources.files import SharedPath
-from tests.support.odd import odd_tables
+from tests.support.odd import odd_history, odd_tables
 from tests.support.tables import write_sources
 
 
@@ -31,13 +31,15 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small source tables that are dense with nulls, copies, ties and dangling ids."""
-    return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1), **odd_history(seed=1))
 
 
 @pytest.fixture

@@ -31,6 +31,47 @@ ADDRESSES = [
 AWKWARD_TEXTS = ['say "hi", ok', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf\r", '""', "", "Я", "😀", "ｚ", None]
 
 
+def odd_history(seed: int) -> dict[str, list]:
+    """Periods of cover that adjoin, overlap and run backwards, and edits with ties, nulls and unknown ids."""
+    random = Random(seed)
+    clusters = [title for tier in PRICE_TIERS for title in tier.cluster_titles]
+    times = [datetime(2020, 5, 1), datetime(2021, 3, 31, 23, 59), datetime(2021, 3, 31, 8), datetime(2022, 7, 1)]
+    times += [datetime(2023, 6, 14, 23, 59), datetime(2023, 6, 15), datetime(2023, 7, 2, 12), None]
+
+    def pick(*values):
+        return random.choice(values)
+
+    def edit():
+        return pick(*times), pick("update", "update", "update", "insert", "delete", None)
+
+    def period():
+        start = date(2019, 12, 1) + timedelta(random.randrange(30) * 50)
+        end = start + timedelta(pick(-5, 0, 48, 49, 49, 364))
+        return pick(*[start] * 9, None), pick(*[end] * 15, None, date(2099, 12, 31))
+
+    def kind():
+        return pick(*["fronting_risk"] * 6, "other", None)
+
+    def flag():
+        return pick(*[False] * 6, True, None)
+
+    def group():
+        return pick(*map(str, range(40)), None)
+
+    patients, holdings = [*PATIENTS, None], [*range(9), HUGE, None]
+    list_edits = [(pick(*CLINICS), pick(0, 1, 2, None), None, *edit(), group(), None) for _ in range(25)]
+    cluster_edits = [(None, None, group(), *edit(), None, pick(*clusters, None)) for _ in range(25)]
+    tables = {
+        "cover_periods": [(pick(*patients), pick(*holdings), kind(), kind(), *period()) for _ in range(170)],
+        "patient_edits": [
+            (pick(*patients), *edit(), pick(*ADDRESSES), pick(0, 1, None), _birth_date(random)) for _ in range(70)
+        ],
+        "holding_edits": [(pick(*holdings), *edit(), flag(), flag(), pick("small", "large", None)) for _ in range(12)],
+        "tier_edits": list_edits + cluster_edits,
+    }
+    return {name: [(number, *row) for number, row in enumerate(rows)] for name, rows in tables.items()}
+
+
 def odd_tables(seed: int, claim_count: int = 1500) -> dict[str, list]:
     random = Random(seed)
     registries = [_registry(random, registry_id) for registry_id in range(150)]

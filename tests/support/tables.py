@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from claimgauge.columns import MEASURES
-from claimgauge.sources.schemas import SOURCE_SCHEMAS, Schema
+from claimgauge.sources.schemas import ALL_SCHEMAS, Schema
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -70,8 +70,8 @@ def write_rows(path: Path, schema: Schema, rows: Sequence[Mapping | Sequence]) -
 
 
 def write_sources(folder: Path, **tables: Sequence[Mapping | Sequence]) -> str:
-    """Write all twelve tables. Those not given are empty, but for one client and one billing batch."""
+    """Write all source tables. Those not given are empty, but for one client and one billing batch."""
     tables = {"holdings": HOLDINGS, "registries": [registry(1, "2021-03-20")], **tables}
-    for name, schema in SOURCE_SCHEMAS.items():
+    for name, schema in ALL_SCHEMAS.items():
         write_rows(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)

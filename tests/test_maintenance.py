@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimgauge import Settings
+from claimgauge import Inflation, Settings
+from claimgauge.commands import advance, merge_batches
+from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import FACT, monthly_fact, store_fact
 from claimgauge.datasets.history import refresh_history_backfill
 from claimgauge.datasets.merge import merge_late_batches
 from claimgauge.datasets.refresh import full_refresh
+from claimgauge.datasets.scenarios import SCENARIO_DATASET, scenario_dataset, scenarios
 from claimgauge.quality.claims import CHECKED_CLAIMS, claims_latest_version, claims_quarantine
+from claimgauge.reports.headline import avg_bill_by_slice
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS
 from claimgauge.sources.tables import Sources
-from tests.support.compare import assert_rows, assert_same_frames, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames, rows_of
 from tests.support.faults import crashing_at, data_files
+from tests.support.odd import odd_tables
+from tests.support.plans import planned
 from tests.support.tables import claim, month, registry, write_sources
 
 
@@ -96,13 +103,73 @@ def test_a_merge_lists_and_applies_the_changes_once(batches, target, settings):
 
 def test_a_merge_that_was_cut_off_is_finished_by_the_next(batches, target, settings):
     with pytest.raises(ValueError, match="settings"):
-        merge_late_batches(*batches, target, replace(settings, run_date=date(2024, 1, 1)))
+        merge_late_batches(*batches, target, replace(settings, history_start=date(2021, 1, 1)))
     with crashing_at(STAGED_PARTITIONS, written=True):
         merge_late_batches(*batches, target, settings)
     merge_late_batches(*batches, target, settings)
     assert_same_frames(FACT.at(target).read(), monthly_fact(batches[0], settings))
 
 
+def test_no_table_of_other_settings_or_an_older_fact_is_served(spark, tmp_path, target, settings):
+    patients = [(1, "", 0, date(2005, 6, 1))]
+    first = write_sources(tmp_path / "first", claims=[claim(1), claim(2, "2022-10-10")], patients=patients)
+    scenario_dataset(spark, first, replace(settings, run_date=date(2023, 1, 15)))
+    assert_matches_sql(avg_bill_by_slice(spark, first, settings), statement("avg_bill_by_slice"), first)
+    assert_matches_sql(scenario_dataset(spark, first, settings), statement("scenario_dataset"), first)
+
+    second = write_sources(tmp_path / "second", claims=[claim(1), claim(1)], patients=patients)
+    merge_batches(spark, second, settings, previous_source=first)
+    merged = data_files(target / FACT.name)
+    assert_matches_sql(scenario_dataset(spark, second, settings), statement("scenario_dataset"), second)
+
+    dearer = scenario_dataset(spark, second, replace(settings, inflation=Inflation(percent=50)))
+    december = dearer.where(F.col("report_month") == month("2022-12"))
+    assert_rows(december.select("scenario", "loss"), [("plan_2022_01", 300)])
+    assert re.search(r"PartitionFilters: \[[^\]]*report_month#\d+ = 2022-12-01", planned(december))
+    assert data_files(target / FACT.name) == merged
+
+
+def test_a_merge_takes_in_a_change_of_any_table(spark, tmp_path, odd_dir, target, settings):
+    given, other = odd_tables(seed=1), odd_tables(seed=3)
+    earlier = write_sources(tmp_path, **{name: [*other[name][:1], *rows[1:-1]] for name, rows in given.items()})
+    store_fact(Sources(spark, earlier), target, replace(settings, run_date=date(2023, 7, 1)))
+    merge_batches(spark, odd_dir, settings, previous_source=earlier)
+    assert_matches_sql(FACT.at(target).read(), statement("monthly_loss_fact"), odd_dir)
+
+
+@pytest.mark.parametrize("crash", [None, f"rolling_on_time/{FINISHED}"])
+def test_advancing_takes_in_a_birthday_a_flag_and_a_tier(spark, tmp_path, target, settings, crash):
+    edited = (datetime(2023, 7, 1), "update")
+    claims = [
+        claim(1, "2020-01-10"),
+        claim(2, "2021-03-10", patient_id=2),
+        claim(3, "2021-04-10", holding_id=2),
+        claim(4, "2022-12-10", clinic_id=11),
+    ]
+    shared = {"claims": claims, "patients": [(2, "", 0, date(2005, 7, 1))], "pricelist_groups": [(11, 1, "g")]}
+    before = {"holdings": [(1, False, False, "small"), (2, False, False, "small")], "group_clusters": [("g", "VIP")]}
+    after = {"holdings": [(1, False, False, "small"), (2, True, False, "small")], "group_clusters": [("g", None)]}
+    logs = {
+        "holding_edits": [(1, 2, *edited, False, False, "small")],
+        "tier_edits": [(1, None, None, "g", *edited, None, "VIP")],
+    }
+    june = replace(settings, run_date=date(2023, 6, 15))
+    full_refresh(spark, write_sources(tmp_path / "june", **shared, **before), june)
+    untouched = {path for path in data_files(target) if re.search("=2020-(01|12)-01", str(path))}
+
+    source = write_sources(tmp_path / "july", **shared, **after, **logs)
+    if crash:
+        with crashing_at(crash, written=True):
+            advance(spark, source, settings)
+    advance(spark, source, settings)
+    for table in (FACT, *[scenario.table for scenario in scenarios(settings)], SCENARIO_DATASET):
+        assert_matches_sql(table.at(target).read(), statement(table.name), source)
+    advanced = data_files(target)
+    assert len(untouched) >= 3 and untouched <= advanced
+    full_refresh(spark, source, settings)
+    assert data_files(target) == advanced
+
+
 def test_the_history_adds_missing_run_dates_and_replaces_only_on_request(spark, tmp_path, target, settings):
     source = write_sources(
         tmp_path,

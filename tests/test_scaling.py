@@ -8,19 +8,20 @@ import pytest
 
 from claimgauge import Settings
 from claimgauge.crosscheck import statement
-from claimgauge.datasets.fact import monthly_fact, monthly_loss_fact
+from claimgauge.datasets.fact import monthly_fact, monthly_loss_fact, summarize_claims
 from claimgauge.operators.eligibility import eligible_claims
+from claimgauge.operators.enrichment import INSURED, enriched_claims
 from claimgauge.operators.pricing import claim_price_category
 from claimgauge.plans.published import plan_baseline
 from claimgauge.reports.clients import avg_bill_by_holding
 from claimgauge.reports.clinics import clinic_case_mix_index
 from claimgauge.reports.distribution import pair_bill_quantiles, patient_cost_concentration
-from claimgauge.reports.headline import avg_bill_rolling, late_data_comparison
+from claimgauge.reports.headline import avg_bill_by_slice, avg_bill_rolling, late_data_comparison
 from claimgauge.reports.services import approx_frequent_services, service_tree_rollup
 from claimgauge.session import configured
 from claimgauge.sources.tables import Sources
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.plans import executed_plan, planned
+from tests.support.plans import executed_plan, planned, written_plans
 from tests.support.tables import claim, registry, write_sources
 
 # Settings under which small tables are planned as huge ones would be.
@@ -41,6 +42,7 @@ def scans_of(column: str, plan: str) -> list[str]:
     "job",
     [
         avg_bill_rolling,
+        avg_bill_by_slice,
         late_data_comparison,
         avg_bill_by_holding,
         clinic_case_mix_index,
@@ -49,7 +51,25 @@ def scans_of(column: str, plan: str) -> list[str]:
     ],
 )
 def test_the_claims_are_read_once(spark, odd_dir, job):
-    assert len(scans_of("service_date", executed_plan(job(spark, odd_dir)))) == 1
+    """Jobs that need the patient's slices also scan the three ids of the insured, and nothing else with them."""
+    scans = scans_of("service_date", executed_plan(job(spark, odd_dir)))
+    columns = [set(re.findall(r"(\w+)#", scan.partition("]")[0])) for scan in scans]
+    narrow = {*INSURED, "service_date", "accounting_type", "contract_type"}
+    assert sum(read != narrow for read in columns) == 1
+    assert len(scans) <= 2
+
+
+def test_wide_shuffles_are_few(spark, odd_dir):
+    def exchanges(plan: str) -> list[str]:
+        return re.findall(r"Exchange hashpartitioning.*", plan)
+
+    with configured(spark, AS_IF_HUGE), written_plans() as plans:
+        monthly_loss_fact(spark, odd_dir)
+        frequent = planned(approx_frequent_services(spark, odd_dir))
+    fact, counts = plans
+    assert sum("service_month" in exchange for exchange in exchanges(fact)) == 2
+    assert (counts + frequent).count("Join") == 1
+    assert sum("patient_id" in exchange for exchange in exchanges(planned(avg_bill_rolling(spark, odd_dir)))) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
@@ -103,6 +123,11 @@ def test_the_fact_is_the_same_when_no_lookup_can_be_broadcast(spark, odd_dir):
         assert_matches_sql(monthly_fact(Sources(spark, odd_dir), Settings()), statement("monthly_loss_fact"), odd_dir)
 
 
+def test_the_listed_claims_add_up_to_the_fact_in_any_number_of_buckets(spark, odd_dir):
+    with configured(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert_matches_sql(summarize_claims(enriched_claims(spark, odd_dir)), statement("monthly_loss_fact"), odd_dir)
+
+
 def test_copies_on_both_sides_of_a_link_are_multiplied_as_numbers(spark, tmp_path):
     copies = 100_000
     source = write_sources(tmp_path, claims=[claim(1)] * copies, record_services=[(1, 5)] * copies)

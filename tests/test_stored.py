@@ -28,18 +28,22 @@ def test_overwriting_drops_old_partitions_and_an_empty_table_keeps_its_columns(s
     assert (rows.dtypes, rows.count(), notes.stamp()) == (list(NOTES.schema.items()), 0, "second")
 
 
-def test_a_failed_write_leaves_the_old_table_or_none(spark, target, notes):
-    failing = spark.range(3).selectExpr("id AS shelf", "'a' AS name", "raise_error('lost') AS note")
-    with pytest.raises(SparkRuntimeException):
-        notes.overwrite(failing)
-    assert notes.read().count() == 4
-
-    # Without a shuffle in between, the rows fail only after the old files are gone.
-    with pytest.raises(SparkRuntimeException):
-        replace(NOTES, rebalance=False).at(target).overwrite(failing)
-    assert notes.stamp() is None
-    with pytest.raises(FileNotFoundError):
-        notes.read()
+@pytest.mark.parametrize("table", [NOTES, replace(NOTES, rebalance=False), replace(NOTES, partition_by=())])
+def test_a_write_that_fails_halfway_leaves_the_earlier_rows_readable(spark, target, table):
+    notes = table.at(target).overwrite(spark.sql(FIRST))
+    failing = spark.range(9).selectExpr("id AS shelf", "'a' AS name", "if(id < 8, 'new', raise_error('lost')) AS note")
+    with pytest.raises(Exception, match="lost"):
+        notes.overwrite(failing.coalesce(1))
+    assert_rows(notes.read(), spark.sql(FIRST).collect())
+    assert notes.overwrite(spark.sql(FIRST).where("shelf = 1")).read().count() == 2
+
+
+def test_only_a_write_that_changes_rows_renews_the_version(spark, notes):
+    first = notes.version()
+    notes.upsert(spark.sql(CHANGES).where("false")).restamp("other")
+    assert (notes.version(), notes.stamp()) == (first, "other")
+    assert notes.upsert(spark.sql(CHANGES)).version() != first
+    assert notes.stamp() == "other"
 
 
 def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, notes):

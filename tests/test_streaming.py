@@ -10,19 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgauge import Settings
-from claimgauge.commands import follow
+from claimgauge.commands import follow, merge_batches
 from claimgauge.crosscheck import statement
-from claimgauge.datasets.fact import FACT
+from claimgauge.datasets.fact import FACT, monthly_fact
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
-from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS
+from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS, Table
 from claimgauge.sources.tables import Sources
 from claimgauge.streaming.fact import maintain_fact
 from claimgauge.streaming.finalization import EVENT_SCHEMA
+from claimgauge.streaming.log import BatchLog
 from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames
 from tests.support.faults import crashing_at, data_files
 from tests.support.odd import odd_tables
-from tests.support.tables import claim, month, registry, write_rows, write_sources
+from tests.support.tables import HOLDINGS, claim, month, registry, write_rows, write_sources
 
 ODD = odd_tables(seed=2, claim_count=600)
 SCHEMAS = {**SOURCE_SCHEMAS, "registry_events": EVENT_SCHEMA}
@@ -83,6 +84,24 @@ def test_a_batch_leaves_other_months_of_the_fact_alone_and_counts_a_repeated_rec
     assert_rows(FACT.at(target).read().select("patient_id", "services", "loss"), [(1, 1, 100), (None, 1, 200)])
 
 
+def test_a_late_claim_rewrites_part_of_its_month_and_a_merge_can_take_over(spark, inbox):
+    lookups = {"holdings": HOLDINGS, "registries": [registry(1, None)], "patients": [(1, "", 0, date(2005, 8, 1))]}
+    for table in SOURCE_SCHEMAS.keys() - {"claims"}:
+        inbox.deliver(table, lookups.get(table, []))
+    inbox.deliver("claims", [claim(patient, patient_id=patient) for patient in range(100)])
+    inbox.catch_up("fact")
+    stored = inbox.folder / "target" / FACT.name
+    before = data_files(stored)
+    inbox.deliver("claims", [claim(200)])
+    inbox.catch_up("fact")
+    assert len(before - data_files(stored)) == 1 < len(before)
+
+    later = Settings(run_date=date(2023, 9, 1), target_dir=str(stored.parent))
+    assert merge_batches(spark, inbox.source, later, previous_source=inbox.source).count() == 2
+    rebuilt = monthly_fact(Sources(spark, inbox.source), later)
+    assert_same_frames(spark.read.parquet(str(stored)).select(*FACT.schema), rebuilt)
+
+
 def test_the_streamed_series_survives_a_repeated_batch_and_a_later_run_date(inbox):
     first, second, third = thirds(ODD["claims"])
     inbox.deliver_lookups()
@@ -96,6 +115,16 @@ def test_the_streamed_series_survives_a_repeated_batch_and_a_later_run_date(inbo
     assert_matches_sql(inbox.catch_up("rolling"), statement("series_by_service_type"), inbox.source)
 
 
+def test_a_log_of_many_batches_lies_in_few_folders_and_survives_repeats(spark, target):
+    log = BatchLog(Table("seen", {"id": "bigint"}), target, lambda rows: rows)
+    for batch_id in range(16):
+        for _ in range(1 + (batch_id % 4 == 3)):
+            log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+        kept = log.before(batch_id + 1)
+        assert len({path.rpartition("/")[0] for path in kept.inputFiles()}) == (batch_id + 1).bit_count()
+        assert sorted(row.id for row in kept.collect()) == list(range(batch_id + 1))
+
+
 def test_copies_are_dropped_across_restarts_and_corrections_stay(spark, inbox):
     near_copies = [claim(1), claim(1, holding_name=""), claim(1, holding_name=None), claim(1, holding_name="holding ")]
     inbox.deliver("claims", ODD["claims"], near_copies * 3)
