@@ -14,7 +14,7 @@ from claimgauge.columns import MEASURES, PAIR, SEGMENT_LABELS, SLICES
 from claimgauge.functions.measures import money
 from claimgauge.operators.eligibility import carried_claims, select_eligible, with_active_holding, with_finalization
 from claimgauge.operators.geography import with_region
-from claimgauge.operators.joins import join_null_safe, look_up
+from claimgauge.operators.joins import broadcast_if_small, join_null_safe, look_up
 from claimgauge.operators.patients import with_patient
 from claimgauge.operators.pricing import with_price_category, with_tier_rows
 from claimgauge.operators.services import with_laboratory
@@ -81,9 +81,10 @@ def _with_large_lookups(sources: Sources, settings: Settings) -> DataFrame:
     joined to the distinct combinations of their ids instead, and the claims once to those.
     """
     carried = carried_claims(sources.claims, settings)
-    insured = with_active_holding(carried.select(*INSURED).distinct(), sources.holdings)
+    ids = carried.select(*INSURED)
+    insured = with_patient(with_active_holding(ids.distinct(), sources.holdings), sources, settings)
     claims = with_laboratory(with_finalization(carried, sources.registries), sources, settings.rules)
-    return join_null_safe(claims, with_patient(insured, sources, settings), INSURED)
+    return join_null_safe(claims, broadcast_if_small(insured, ids), INSURED)
 
 
 def _multiplied(claims: DataFrame, count: Column) -> DataFrame:
