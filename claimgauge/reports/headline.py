@@ -13,7 +13,6 @@ from claimgauge.functions.dates import is_on_time
 from claimgauge.functions.groups import ALL_DATA, ON_TIME, SLICE_KEYS, own_group, scenarios_of, slices_of
 from claimgauge.functions.measures import money, or_zero, ratio, total
 from claimgauge.months import Months
-from claimgauge.operators.joins import join_null_safe
 from claimgauge.operators.periods import Period, period_totals, rolling_years
 from claimgauge.operators.rolling import with_report_months
 from claimgauge.settings import DEFAULTS, Settings
