@@ -24,7 +24,16 @@ CUE_BONUS = 0.3
 DOUBT_PENALTY = 0.2
 # Words that announce a number or an address that is nobody's.
 DOUBTS = "version|build|serial|isbn|sku|order|invoice|tracking|example|sample|dummy"
+CARD_CUES = "card|visa|mastercard|amex|credit|debit|cvv"
 CHUNK_CHARS = 256
+# The countries whose account numbers end in a full group of four, by length. Only that tells where they stop.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -53,6 +62,12 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or fewer with one double colon that stands for the others."""
+    groups, gaps = F.size(F.split(match, ":+")), F.regexp_count(match, F.lit("::"))
+    return gaps == (groups < 8).cast("int")
+
+
 def _is_card(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits) <= 19, passes_luhn(digits)).otherwise(False))
 
@@ -61,6 +76,13 @@ def _is_iban(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod_97(account))
 
 
+def _iban_pattern() -> str:
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    fixed = [f"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}" for length, countries in FULL_GROUP_IBANS.items()]
+    bodies = "|".join([*fixed, group + r"{2,7}(?:\x20?[A-Z0-9]{1,3})?"])
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{bodies})(?!\w)"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. Its matches must hold a digit or an at sign; ``cues`` are in lower case."""
@@ -82,7 +104,7 @@ BASE_KINDS = (
         F.isnotnull,
     ),
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, "ip|host|server|client|address", _is_ip),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", 0.8, "card|visa|mastercard|amex|credit|debit|cvv", _is_card),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", 0.8, CARD_CUES, _is_card),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -93,14 +115,24 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
+    Kind("iban", _iban_pattern(), 0.8, "iban|account|bank|transfer", _is_iban),
+    # Only public addresses, which start with 2 or 3, point to anyone.
     Kind(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
-        0.8,
-        "iban|account|bank|transfer",
-        _is_iban,
+        "ipv6",
+        r"[23](?<![\w:].)[0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}+(?!:?\w)",
+        0.6,
+        "ip|ipv6|host|server|client|address",
+        _is_ipv6,
+    ),
+    # The others look like many other numbers, so they reach the minimum score only beside a cue.
+    # The first is a card number that runs on into its expiry date or code, and so fails the check as a whole.
+    Kind(
+        "embedded_card",
+        r"[2-6](?<![0-9].)[0-9]{3}(?:(?:[\x20-]?[0-9]{4}){3}|[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})(?=[\x20-][0-9])",
+        0.3,
+        CARD_CUES,
+        _is_card,
     ),
-    # The last two look like many other numbers, so they reach the minimum score only beside a cue.
     Kind(
         "ssn",
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",

@@ -76,6 +76,21 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
         assert [span.kind for span in row.spans] == cases[row.text], row.text
 
 
+def test_numbers_are_found_whatever_follows_them_and_look_alikes_stay(spark):
+    cases = {
+        "IBAN BE68 5390 0754 7034 BIC ABCDBEBB": "IBAN [IBAN] BIC ABCDBEBB",
+        "ES9121000418450200051332 EUR 20": "[IBAN] EUR 20",
+        "card 4111 1111 1111 1111 12/25": "card [EMBEDDED_CARD] 12/25",
+        "amex 3782 822463 10005 1234": "amex [EMBEDDED_CARD] 1234",
+        "from 2001:db8::8a2e:370:7334.": "from [IPV6].",
+        "[2001:0db8:0:0:0:8a2e:0370:7334]:443": "[[IPV6]]:443",
+    }
+    clean = ["BE69 5390 0754 7034 BIC", "rows 4111 1111 1111 1111 12", "card 4111 1111 1111 1112 13/25"]
+    clean += ["10/Oct/2023:13:55:36", "2001::db8::1", "2001:1:2:3:4:5:6:7:8"]
+    redacted = in_order(redact_personal_data(documents(spark, [*cases, *clean])))
+    assert [row.text for row in redacted] == [*cases.values(), *clean]
+
+
 def test_context_moves_the_score_but_keeps_base_spans(spark):
     rows = in_order(find_personal_data(documents(spark, ["version 1.2.3.4", "at 1.2.3.4", "1.2.3.4 is the server"])))
     assert [row.spans[0].score for row in rows] == [0.5, 0.7, 1.0]
