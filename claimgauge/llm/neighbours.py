@@ -83,7 +83,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, tile_rows: int =
     The score is the exact distance in double precision, and ties go to the smaller id. A query whose probes
     find too few rows is compared with all of them, so it gets fewer than ``k`` only if there are no more.
     """
-    queries = _usable(queries)
+    queries, index = _usable(queries), replace(index, rows=_contenders(index))
     found = materialize(_search(index, queries, tile_rows))
     complete = found.where(F.col("rank") == index.k).select("query_id")
     short = materialize(queries.join(complete, F.col("vec_id") == F.col("query_id"), "left_anti"))
@@ -100,6 +100,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _contenders(index: VectorIndex) -> DataFrame:
+    """The rows that can be in an answer, so that a crowd of equal vectors is not measured once per copy.
+
+    Equal vectors share their buckets and distances, and ties go to the smaller id. Only the ``k`` smallest ids
+    can therefore be returned, or the next one in place of the query's own. Each task picks them before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return materialize(index.rows.withColumn("place", place).where(F.col("place") <= index.k + 1).drop("place"))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors as rows of doubles, padded with zeros to at least ``dimensions`` columns."""
     lengths = pc.list_value_length(vectors).to_numpy()

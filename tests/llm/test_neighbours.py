@@ -57,6 +57,14 @@ def test_recall_with_unequal_lengths_and_a_crowd_of_copies(spark):
     assert [row.vec_id for row in sorted(found.where("query_id = 30").collect())] == list(range(0, 30, 3))
 
 
+def test_every_copy_of_a_vector_finds_the_smallest_other_ids(spark):
+    vectors = table(spark, [(n, [1.0, 0.0 if n % 2 else -0.0]) for n in range(200)], SCHEMA)
+    found = nearest_neighbours(build_index(vectors, k=3), vectors)
+    firsts = {query: [other for other in range(4) if other != query][:3] for query in range(200)}
+    expected = [(query, rank, other, 0.0) for query in firsts for rank, other in enumerate(firsts[query], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_queries_that_find_too_few_are_compared_with_all(spark):
     points = np.random.default_rng(2).normal(size=(200, 8)).astype(np.float32)
     vectors = table(spark, enumerate(points.tolist()), SCHEMA)
