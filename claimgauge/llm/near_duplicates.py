@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from claimgauge.llm.batches import by_blocks
 from claimgauge.llm.chosen_path import ChosenPaths, candidate_edges
 from claimgauge.llm.expressions import spare_name, text_or_empty, with_fields
+from claimgauge.llm.overlap_bounds import within_reach
 from claimgauge.llm.shingles import component_roots, link_matrix, shingle_set, signature
 from claimgauge.llm.tiles import TILE, in_tiles, part_of
 from claimgauge.operators.components import connected_components
@@ -124,27 +125,58 @@ def _confirmed_links(clusters: DataFrame, texts: DataFrame, likeness: Likeness)
 def _links_across_blocks(members: DataFrame, compared: DataFrame, likeness: Likeness) -> list[DataFrame]:
     """Finish the clusters that fill several blocks.
 
-    The member with the most links so far, the *hub*, joins every block. That connects a crowd of near copies
-    in linear time. Only the members that it does not reach are then compared with all others, in tiles.
+    A few well-linked members, the *hubs*, join every block. That connects each crowd of near copies into one
+    *part*, in linear time. The members outside the largest part are then compared with all others, in tiles.
+    Where they fill several blocks, those that cannot be linked are first ruled out by ``overlap_bounds``.
     """
-    most_linked = F.max_by("doc_id", F.struct("degree", "doc_id")).alias("doc_id")
-    hubs = materialize(members.join(compared.groupBy("cluster").agg(most_linked), ["cluster", "doc_id"]))
+    hubs = materialize(members.join(_hub_ids(members, compared), "doc_id", "left_semi"))
     sides = in_tiles(hubs.withColumn("is_hub", F.lit(True)), members, "doc_id", F.lit(1), F.col("blocks"))
-    with_hub = _compare(stack(sides), TILE, likeness)
+    with_hubs = _compare(stack(sides), TILE, likeness)
+
+    members = members.join(_parts(members, with_hubs), "doc_id")
+    grids = _grids(members, likeness)
+    tall = grids.where(F.col("rows") > 1)
+    if not tall.isEmpty():
+        reachable = within_reach(members.join(tall, "cluster", "left_semi"), likeness.shingle_words, likeness.percent)
+        members = members.join(tall, "cluster", "left_anti").unionByName(reachable)
+        grids = _grids(members, likeness)
+    if grids.isEmpty():
+        return [with_hubs]
+    members = members.join(grids, "cluster")
+    sides = in_tiles(members.where("is_outside"), members, "doc_id", F.col("rows"), F.col("columns"))
+    return [with_hubs, _compare(stack(sides), TILE, likeness)]
+
+
+def _hub_ids(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """The member with the most links in each cluster, and in each group of its first block; so they fit one block."""
+    scored = compared.join(members.select("doc_id", "blocks"), "doc_id")
+    in_first_block = scored.where((part_of("doc_id", F.col("blocks")) == 0) & (F.col("degree") > 1))
+    most_linked = F.max_by("doc_id", F.struct("degree", "doc_id")).alias("doc_id")
+    groups = scored.groupBy("cluster"), in_first_block.groupBy("root")
+    return materialize(stack(each.agg(most_linked).select("doc_id") for each in groups))
+
+
+def _parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``part`` that the links put it in, its ``part_rows``, and whether it ``is_outside``."""
+    roots = connected_components(links.select(F.col("doc_id").alias("node"), "root")).toDF("doc_id", "root")
+    parts = members.join(roots, "doc_id", "left")
+    parts = parts.select("cluster", "doc_id", F.coalesce("root", "doc_id").alias("part"))
+    sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("part_rows"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("part_rows", "part")).alias("largest"))
+    sizes = look_up(sizes, largest, ["cluster"], "inner").withColumn("is_outside", F.col("part") != F.col("largest"))
+    placed = look_up(parts.distinct(), sizes, ["cluster", "part"], "inner")
+    return materialize(placed.select("doc_id", "part", "part_rows", "is_outside"))
+
 
-    reached = with_hub.join(hubs.select(F.col("doc_id").alias("root")), "root", "left_semi")
-    others = materialize(members.join(reached, "doc_id", "left_anti"))
-    if others.isEmpty():
-        return [with_hub]
-    sizes = materialize(others.groupBy("cluster").agg(_blocks_needed(likeness).alias("other_blocks")))
-    others, members = others.join(sizes, "cluster"), members.join(sizes, "cluster")
-    sides = in_tiles(others, members, "doc_id", F.col("other_blocks"), F.col("blocks"))
-    return [with_hub, _compare(stack(sides), TILE, likeness)]
+def _grids(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each cluster with members outside its largest part, the ``rows`` and ``columns`` of its tiles."""
+    rows, columns = _blocks_needed(likeness, F.col("is_outside")), _blocks_needed(likeness)
+    return materialize(members.groupBy("cluster").agg(rows.alias("rows"), columns.alias("columns")).dropna())
 
 
-def _blocks_needed(likeness: Likeness) -> Column:
+def _blocks_needed(likeness: Likeness, counted: Column | bool = True) -> Column:
     shares = F.greatest(F.col("n_shingles") / likeness.block_shingles, F.lit(1 / likeness.block_documents))
-    return F.ceil(F.sum(F.least(shares, F.lit(1.0)).cast("decimal(12,11)"))).cast("long")
+    return F.ceil(F.sum(F.when(F.lit(counted), F.least(shares, F.lit(1.0)).cast("decimal(12,11)")))).cast("long")
 
 
 def _compare(members: DataFrame, block: Sequence[str], likeness: Likeness) -> DataFrame:

@@ -3,9 +3,11 @@ from itertools import combinations
 
 import pytest
 
+from claimgauge.llm import near_duplicates
 from claimgauge.llm.chosen_path import ChosenPaths
 from claimgauge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from claimgauge.llm.queries import duplicate_components
+from claimgauge.llm.tiles import in_tiles
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, table, with_clashes
 
 
@@ -60,6 +62,23 @@ def test_crowds_stars_and_chains_that_fill_many_blocks(spark, blocks):
     assert list(map(tuple, in_order(found))) == brute_force(texts, 5, 80)
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_them(spark, monkeypatch):
+    template, tiled = prose(0, 164), []
+    pages = [template + prose(seed, 21 + seed % 5) for seed in range(1, 121)]
+    crowds = [template + prose(seed, 25) + [f"end{n}"] for seed in (200, 201) for n in range(100)]
+    at_the_threshold = [template + prose(seed, 20) for seed in (300, 301, 302)]
+    texts = [" ".join(words) for words in [*pages, *crowds, *at_the_threshold, pages[0][:-1]]]
+
+    def note_and_tile(left, right, *grid):
+        tiled.append(right.count())
+        return in_tiles(left, right, *grid)
+
+    monkeypatch.setattr(near_duplicates, "in_tiles", note_and_tile)
+    found = near_duplicate_groups(documents(spark, texts), Likeness(block_documents=32))
+    assert list(map(tuple, in_order(found))) == brute_force(texts, 5, 80)
+    assert tiled[0] == len(texts) and sum(tiled[1:]) < 10
+
+
 def test_dropping_keeps_one_row_of_each_group_as_it_is(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     rows = [(7, text), (-3, text + " more"), (9, text), (4, other), (4, other), (None, text), (5, None), (6, None)]
