@@ -147,11 +147,16 @@ def loss_rows(spark: SparkSession, source_dir: str, settings: Settings, *, slice
 
 
 def reusable_loss_rows(
-    spark: SparkSession, source_dir: str, settings: Settings, columns: Sequence[str], where: Column
+    spark: SparkSession, source_dir: str, settings: Settings, keys: Sequence[str], where: Column
 ) -> DataFrame:
-    """A part of :func:`loss_rows` for a report that reads it several times, enriched only once."""
-    rows = loss_rows(spark, source_dir, settings).where(where).select(*columns)
-    return rows if _has_fact(Sources(spark, source_dir), settings) else materialize(rows)
+    """Some keys and the ``loss`` of a part of :func:`loss_rows`, for a report that reads them several times.
+
+    Without a stored fact, the claims are enriched only once and summed by those keys before they are kept.
+    """
+    rows = loss_rows(spark, source_dir, settings).where(where)
+    if _has_fact(Sources(spark, source_dir), settings):
+        return rows.select(*keys, "loss")
+    return materialize(rows.groupBy(*keys).agg(total("loss").alias("loss")))
 
 
 def _has_fact(sources: Sources, settings: Settings) -> bool:

@@ -77,5 +77,5 @@ def plan_true_rolling_year(
 def plan_backtest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the corrected method from every past start month and compare each horizon with the outcome."""
     wanted = is_on_time(settings.grace_months) & settings.closed_months.cover("service_month")
-    on_time = reusable_loss_rows(spark, source_dir, settings, [*PAIR_IN_SEGMENT, "service_month", "loss"], wanted)
+    on_time = reusable_loss_rows(spark, source_dir, settings, [*PAIR_IN_SEGMENT, "service_month"], wanted)
     return replay_plans(on_time, settings)

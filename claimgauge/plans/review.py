@@ -32,8 +32,8 @@ def planning_rows(
     last_year = Months.year_starting(max(starts)) if outcomes else Months.year_before(max(starts))
     months = Months(Months.year_before(min(starts)).first, last_year.last)
     wanted = is_on_time(settings.grace_months) & months.cover("service_month")
-    columns = [*PAIR_IN_SEGMENT, *SEGMENT_LABELS, "service_month", "loss"]
-    return reusable_loss_rows(spark, source_dir, settings, columns, wanted)
+    keys = [*PAIR_IN_SEGMENT, *SEGMENT_LABELS, "service_month"]
+    return reusable_loss_rows(spark, source_dir, settings, keys, wanted)
 
 
 def planned_by_slice(on_time: DataFrame, settings: Settings) -> DataFrame:
