@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.stored import StoredParts, Table
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -18,24 +21,35 @@ class BatchLog:
     Level ``k`` holds ``2 ** k`` batches, reduced by ``combine`` to one row per key. A year of ten-minute batches
     thus lies in at most 16 folders, and each row is rewritten at most as often. A batch writes only a level that
     is not in use and leaves its inputs alone, so it can be repeated.
+
+    Each level is laid out by ``bucket``, a function of the key with a fixed number of values, so that a batch can
+    skip the files and pages that hold none of its keys.
     """
 
     table: Table
     folder: SharedPath
     combine: Callable[[DataFrame], DataFrame]
+    bucket: Column
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches. It holds for the batch that is being written and for the next."""
-        return self._read([level for level in range(batch_id.bit_length()) if batch_id >> level & 1])
+    def before(self, batch_id: int, *, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all earlier batches, or only those in the buckets of the rows ``near`` and those without one.
+
+        It holds for the batch that is being written and for the next.
+        """
+        rows = self._levels().read([level for level in range(batch_id.bit_length()) if batch_id >> level & 1])
+        if near is not None:
+            buckets = near.select(self.bucket.alias(BUCKET)).dropna().distinct().collect()
+            listed = ", ".join(str(bucket) for (bucket,) in buckets) or "NULL"
+            rows = rows.where(f"{BUCKET} IN ({listed}) OR {BUCKET} IS NULL")
+        return rows.select(*self.table.schema)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch with the full levels below the first free one, into that one."""
         free = (batch_id ^ (batch_id + 1)).bit_length() - 1
-        merged = self._read(list(range(free))).unionByName(self.table.conform(rows))
-        self._levels().part(free).overwrite(self.combine(merged))
-
-    def _read(self, levels: list[int]) -> DataFrame:
-        return self._levels().read(levels).drop("level")
+        merged = self._levels().read(range(free)).select(*self.table.schema).unionByName(self.table.conform(rows))
+        placed = self.combine(merged).withColumn(BUCKET, self.bucket)
+        self._levels().part(free).overwrite(placed.repartitionByRange(BUCKET).sortWithinPartitions(BUCKET))
 
     def _levels(self) -> StoredParts:
-        return replace(self.table, in_place=True).parts_at(self.folder, "level", "int")
+        bucketed = replace(self.table, schema={**self.table.schema, BUCKET: "int"}, in_place=True)
+        return bucketed.parts_at(self.folder, "level", "int")

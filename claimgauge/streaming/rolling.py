@@ -1,8 +1,8 @@
 """Keeping the rolling average bill current as claims arrive, restating past months as it goes.
 
 Exact distinct counts need every pair's history. In a state store, that would be up to 24 keys for each of a
-pair's months, one per method and report month. Here it is one narrow row in a compacted log, which a batch
-scans for its own pairs.
+pair's months, one per method and report month. Here it is one narrow row in a compacted log, of which a batch
+reads the buckets of its own pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from claimgauge.sources.tables import Sources
 from claimgauge.streaming.log import BatchLog
 from claimgauge.streaming.runner import batch_parts, cached, start
 
+PAIR_BUCKETS = 4096
 PAIR_MONTHS = Table(
     "pair_months",
     {
@@ -86,7 +87,8 @@ def maintain_rolling_series(
     Only the pairs that occur in a batch are counted again. The whole series is counted from the kept
     pair months on the first batch, and on the first after a later run date has closed another month.
     """
-    pair_months, editions = BatchLog(PAIR_MONTHS, folder, _summed), batch_parts(SERIES, folder)
+    pair_months = BatchLog(PAIR_MONTHS, folder, _summed, F.pmod(F.xxhash64(*PAIR), PAIR_BUCKETS))
+    editions = batch_parts(SERIES, folder)
     months = settings.report_months
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +98,7 @@ def maintain_rolling_series(
         with cached(_summed(dated)) as arrived:
             pair_months.append(batch_id, arrived)
             if previous.stamp() == repr(months):
-                change = series_change(pair_months.before(batch_id), arrived, months)
+                change = series_change(pair_months.before(batch_id, near=arrived), arrived, months)
                 both = previous.read().drop("avg_bill").unionByName(change)
                 series = both.groupBy(*SERIES.key).agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
             else:

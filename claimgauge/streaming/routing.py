@@ -18,7 +18,7 @@ from claimgauge.operators.joins import look_up, stack
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import AMOUNT
-from claimgauge.sources.stored import StoredTable, Table
+from claimgauge.sources.stored import StoredTable, Table, id_bucket
 from claimgauge.streaming.log import BatchLog
 from claimgauge.streaming.runner import batch_parts, start
 
@@ -84,7 +84,8 @@ def route_claims(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that stores each claim under its route as soon as that route is certain."""
-    known, routed = BatchLog(KNOWN_REGISTRIES, folder, _latest), batch_parts(ROUTED_CLAIMS, folder)
+    known = BatchLog(KNOWN_REGISTRIES, folder, _latest, id_bucket("registry_id"))
+    routed = batch_parts(ROUTED_CLAIMS, folder)
     arrivals = stack(
         [
             with_service_month(claims).select(*CLAIM_COLUMNS, F.lit(True).alias("is_claim")),
@@ -97,7 +98,7 @@ def route_claims(
         waiting = batch.where("is_claim").select(*CLAIM_COLUMNS)
         if batch_id > 0:
             waiting = waiting.union(_pending_after(batch_id - 1, folder).select(*CLAIM_COLUMNS))
-        decided = assign_routes(waiting, known.before(batch_id + 1), settings.grace_months)
+        decided = assign_routes(waiting, known.before(batch_id + 1, near=waiting), settings.grace_months)
         outcome = _outcome_of(batch_id, folder).overwrite(decided)
         routed.part(batch_id).overwrite(outcome.read().where(~_is_pending()))
 

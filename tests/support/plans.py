@@ -34,6 +34,13 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a filtered scan takes from its files, after skipping what it can."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution has left it after computing the rows."""
     rows.collect()

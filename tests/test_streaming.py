@@ -23,6 +23,7 @@ from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames
 from tests.support.faults import crashing_at, data_files
 from tests.support.odd import odd_tables
+from tests.support.plans import rows_scanned
 from tests.support.tables import HOLDINGS, claim, month, registry, write_rows, write_sources
 
 ODD = odd_tables(seed=2, claim_count=600)
@@ -116,7 +117,7 @@ def test_the_streamed_series_survives_a_repeated_batch_and_a_later_run_date(inbo
 
 
 def test_a_log_of_many_batches_lies_in_few_folders_and_survives_repeats(spark, target):
-    log = BatchLog(Table("seen", {"id": "bigint"}), target, lambda rows: rows)
+    log = BatchLog(Table("seen", {"id": "bigint"}), target, lambda rows: rows, F.col("id") % 4)
     for batch_id in range(16):
         for _ in range(1 + (batch_id % 4 == 3)):
             log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
@@ -125,6 +126,30 @@ def test_a_log_of_many_batches_lies_in_few_folders_and_survives_repeats(spark, t
         assert sorted(row.id for row in kept.collect()) == list(range(batch_id + 1))
 
 
+def test_a_small_batch_reads_a_small_part_of_a_long_log(spark, target):
+    log = BatchLog(Table("seen", {"id": "bigint"}), target, lambda rows: rows, F.col("id") % 1000)
+    log.append(0, spark.range(1_000_000))
+    nearby = log.before(1, near=spark.range(507, 508))
+    assert rows_scanned(nearby) <= 50_000
+    assert sorted(row.id for row in nearby.collect()) == list(range(507, 1_000_000, 1000))
+    assert log.before(1, near=spark.range(0)).isEmpty()
+
+
+def test_the_folders_that_a_long_stream_reads_stay_few(inbox, monkeypatch):
+    before, folders = BatchLog.before, []
+
+    def note_folders(log, batch_id, **options):
+        rows = before(log, batch_id, **options)
+        folders.append(len({path.rpartition("/")[0] for path in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(BatchLog, "before", note_folders)
+    inbox.deliver("registries", *([registry(number, "2021-04-30")] for number in range(12)))
+    inbox.deliver("claims", *([claim(number, registry_id=11 - number)] for number in range(12)))
+    assert_rows(inbox.catch_up("routing").select("record_id", "route"), [(number, "on_time") for number in range(12)])
+    assert len(folders) == 12 and max(folders) <= 3
+
+
 def test_copies_are_dropped_across_restarts_and_corrections_stay(spark, inbox):
     near_copies = [claim(1), claim(1, holding_name=""), claim(1, holding_name=None), claim(1, holding_name="holding ")]
     inbox.deliver("claims", ODD["claims"], near_copies * 3)
