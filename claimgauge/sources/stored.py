@@ -111,12 +111,13 @@ class StoredTable:
         (self.path / FINISHED).write_text(f"{self.version()}\n{stamp}")
 
     def read(self) -> DataFrame:
+        """The table's rows. Once an upsert is staged they are its outcome, however far it has been moved into place."""
         if not self.is_finished():
             if self.path.exists() and (self._staging_path() / FINISHED).exists():
                 return self._scan(self._staging_path())
             raise FileNotFoundError(f"{self.path} is missing or was not written to the end")
-        if self._staged_partitions():
-            raise RuntimeError(f"{self.path} is in the middle of an upsert; let its job finish or run it again")
+        if touched := self._staged_partitions():
+            return self._scan_except(touched).unionByName(self._scan(self._staging_path()))
         return self._scan(self.path)
 
     def overwrite(self, rows: DataFrame, *, stamp: str = "") -> StoredTable:
@@ -215,6 +216,12 @@ class StoredTable:
     def _scan(self, path: SharedPath) -> DataFrame:
         return path.spark.read.schema(ddl(self.table.schema)).parquet(str(path)).select(*self.table.schema)
 
+    def _scan_except(self, partitions: Sequence[str]) -> DataFrame:
+        """The other partitions. The names tell the layout, which may have buckets that this reader does not know."""
+        pattern = "/".join(f"{folder.partition('=')[0]}=*" for folder in partitions[0].split("/"))
+        others = sorted(set(self.path.matching(pattern)) - set(partitions))
+        return _scan_folders(self.path, [self.path / partition for partition in others], self.table.schema)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(str(self.path), mode="overwrite", partitionBy=list(self.table.folder_columns))

@@ -7,9 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from claimgauge.sources.stored import StoredTable, Table
+from claimgauge.sources.stored import STAGED_PARTITIONS, StoredTable, Table
 from tests.support.compare import assert_rows
-from tests.support.faults import Crash, data_files
+from tests.support.faults import Crash, crashing_at, data_files
 
 NOTES = Table("notes", {"shelf": "int", "name": "string", "note": "string"}, ("shelf",), key=("shelf", "name"))
 FIRST = "VALUES (1, 'a', 'old'), (1, NULL, 'old'), (2, 'b', 'old'), (3, 'c', 'old') AS t(shelf, name, note)"
@@ -53,7 +53,7 @@ def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, no
     assert_rows(spark.read.parquet(str(notes.path)).select(*NOTES.schema), CHANGED)
 
 
-def test_an_upsert_that_loses_a_partition_halfway_is_finished_by_the_next(spark, notes, monkeypatch):
+def test_an_upsert_that_loses_a_partition_halfway_is_readable_and_finished_by_the_next(spark, notes, monkeypatch):
     def lose_partition(stored, rows, _mode):
         rows.drop("shelf").limit(0).write.parquet(str(stored.path / "shelf=1"), mode="overwrite")
         raise Crash
@@ -61,9 +61,16 @@ def test_an_upsert_that_loses_a_partition_halfway_is_finished_by_the_next(spark,
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(StoredTable, "_write", lose_partition)
         notes.upsert(spark.sql(CHANGES), deleted=F.isnull("note"))
-    with pytest.raises(RuntimeError, match="upsert"):
-        notes.read()
+    assert_rows(notes.read(), CHANGED)
     assert_rows(notes.upsert(spark.sql(CHANGES), deleted=F.isnull("note")).read(), CHANGED)
+    assert_rows(spark.read.parquet(str(notes.path)).select(*NOTES.schema), CHANGED)
+
+
+def test_a_staged_upsert_is_read_whole_without_knowing_the_buckets(spark, target):
+    bucketed = replace(NOTES, bucket_by=("name",)).at(target).overwrite(spark.sql(FIRST))
+    with crashing_at(STAGED_PARTITIONS, written=True):
+        bucketed.upsert(spark.sql(CHANGES), deleted=F.isnull("note"))
+    assert_rows(NOTES.at(target).read(), CHANGED)
 
 
 def test_only_finished_parts_are_read(spark, target):
