@@ -6,6 +6,9 @@ All but the last return the columns that they were given, extra ones included. E
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from claimgauge.llm.mixing import mix
 from claimgauge.llm.near_duplicates import drop_near_duplicates
 from claimgauge.llm.pii import redact_personal_data
 from claimgauge.llm.queries import production_rates, production_vocabulary, read_table
+from claimgauge.llm.stages import run_stages
+from claimgauge.session import build_session
 from claimgauge.sources.scratch import materialize
 
 
@@ -69,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store every stage in a target folder, resuming an earlier run, and print each one's row count and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a shared folder for the results of the stages")
+    folders = parser.parse_args(arguments)
+    for result in run_stages(build_session(), STAGES, folders.source, folders.target):
+        print(result.stage, result.rows, result.location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
