@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimgauge.months import MONTHS_IN_YEAR
+from claimgauge.operators.joins import look_up
+
 
 def cover_spells(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The longest runs of covered days of each patient and ``by`` group, from ``first_day`` through ``last_day``.
@@ -24,3 +27,27 @@ def cover_spells(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     marked = longest.withColumn("after_gap", F.datediff("start_date", reached) > 1)
     spells = marked.withColumn("spell", F.count_if("after_gap").over(in_order)).groupBy(*group, "spell")
     return spells.agg(F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day")).drop("spell")
+
+
+def tenure_phases(spells: DataFrame) -> DataFrame:
+    """Cut each spell at its first anniversary, and name each part's ``tenure``.
+
+    A patient is ``new`` in the first year of their first spell, ``returning`` in the first year of a later one, and
+    ``renewed`` from the anniversary on.
+    """
+    anniversary = F.add_months("first_day", MONTHS_IN_YEAR)
+    is_first = F.col("first_day") == F.min("first_day").over(Window.partitionBy("patient_id"))
+    opened = spells.withColumn("tenure", F.when(is_first, "new").otherwise("returning"))
+    first_year = F.struct("tenure", "first_day", F.least("last_day", F.date_sub(anniversary, 1)).alias("last_day"))
+    later_years = F.struct(F.lit("renewed").alias("tenure"), anniversary.alias("first_day"), "last_day")
+    phases = opened.select("patient_id", F.inline(F.array(first_year, later_years)))
+    return phases.where(F.col("first_day") <= F.col("last_day"))
+
+
+def with_tenure(claims: DataFrame, phases: DataFrame) -> DataFrame:
+    """Add the patient's ``tenure`` on the day of service, or ``uncovered``. The calendar bounds a patient's phases."""
+    phase_lists = F.collect_list(F.struct("tenure", "first_day", "last_day")).alias("phases")
+    covered = phases.groupBy("patient_id").agg(phase_lists)
+    current = F.filter("phases", lambda phase: F.col("service_date").between(phase["first_day"], phase["last_day"]))
+    tenure = F.coalesce(F.get(current, 0)["tenure"], F.lit("uncovered"))
+    return look_up(claims, covered, ["patient_id"]).withColumn("tenure", tenure).drop("phases")

@@ -8,26 +8,33 @@ from pyspark.sql import functions as F
 from claimgauge.columns import PATIENT_SLICES
 from claimgauge.datasets.fact import loss_rows
 from claimgauge.functions.groups import ALL, SLICE_KEYS, TOTAL, slices_of
-from claimgauge.functions.measures import or_zero, ratio
+from claimgauge.functions.measures import money_or_zero, or_zero, ratio
 from claimgauge.months import Months
-from claimgauge.operators.cover import cover_spells
-from claimgauge.operators.eligibility import claim_conditions, with_active_holding
+from claimgauge.operators.cover import cover_spells, tenure_phases, with_tenure
+from claimgauge.operators.eligibility import claim_conditions, select_eligible, with_active_holding
 from claimgauge.operators.joins import join_null_safe, look_up
 from claimgauge.operators.patients import with_age
+from claimgauge.operators.periods import Period, period_totals
 from claimgauge.operators.rolling import covered_months, with_report_months
 from claimgauge.reports.headline import SERIES_KEYS, rolling_by_slice
 from claimgauge.settings import DEFAULTS, Settings
+from claimgauge.sources.scratch import materialize
 from claimgauge.sources.tables import Sources
 
 # The slices that divide the insured themselves. Every other slice is set against all cover.
 COVER_SLICES = ("holding_size", *PATIENT_SLICES)
 
 
-def sliced_spells(sources: Sources, settings: Settings) -> DataFrame:
-    """The spells of eligible cover, once for the total and once under each of the ``COVER_SLICES``."""
+def eligible_periods(sources: Sources, settings: Settings) -> DataFrame:
+    """The periods of cover whose risk the insurer carries for a real client, with ``holding_size``."""
     conditions = claim_conditions(settings)
     carried = sources.table("cover_periods").where(conditions["accounting"] & conditions["contract"])
-    periods = with_active_holding(carried, sources.holdings)
+    return with_active_holding(carried, sources.holdings)
+
+
+def sliced_spells(sources: Sources, settings: Settings) -> DataFrame:
+    """The spells of eligible cover, once for the total and once under each of the ``COVER_SLICES``."""
+    periods = eligible_periods(sources, settings)
     by_patient = cover_spells(periods).join(with_age(sources.patients, settings), "patient_id", "left")
     by_patient = by_patient.select("first_day", "last_day", F.inline(slices_of(PATIENT_SLICES)))
     by_size = cover_spells(periods, ["holding_size"]).withColumn("slice_name", F.lit("holding_size"))
@@ -101,6 +108,29 @@ def cost_per_insured_month(spark: SparkSession, source_dir: str, settings: Setti
     )
 
 
+def cost_by_cover_tenure(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the rolling cost per insured month of new, renewed and returning patients, to price a first year.
+
+    Each eligible claim counts once, late or not, under its patient's tenure on the day of service. Claims without
+    eligible cover on that day are ``uncovered`` and have no insured months, so that the losses add up.
+    """
+    sources, months = Sources(spark, source_dir), settings.report_months
+    phases = materialize(tenure_phases(cover_spells(eligible_periods(sources, settings))))
+    sliced = phases.withColumns({"slice_name": F.lit("tenure"), "slice_value": F.col("tenure")})
+    cover = insured_months(sliced, months).where(F.col("insured_months") > 0).withColumnRenamed("slice_value", "tenure")
+    claims = with_tenure(select_eligible(sources, settings).where(covered_months(months).cover("service_date")), phases)
+    years = [Period({"report_month": month}, {"": Months.year_ending(month)}) for month in months]
+    costs = period_totals(claims, years, ["tenure"], measures=["loss"]).join(cover, ["report_month", "tenure"], "full")
+    filled = {"insured_months": or_zero("insured_months"), "pairs": or_zero("pairs"), "loss": money_or_zero("loss")}
+    return costs.withColumns(filled).select(
+        "report_month",
+        "tenure",
+        *filled,
+        ratio("loss", "pairs").alias("avg_bill"),
+        *[ratio(name, "insured_months").alias(f"{name}_per_insured_month") for name in ("loss", "pairs")],
+    )
+
+
 def claims_outside_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the claims served on a day when the patient had no cover, with the nearest covered days, for review."""
     sources = Sources(spark, source_dir)
