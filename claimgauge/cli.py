@@ -12,12 +12,12 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from claimgauge.commands import advance, follow, load_claim_exports, merge_batches
+from claimgauge.commands import advance, attach, follow, load_claim_exports, merge_batches, publish, refresh_changed
 from claimgauge.jobs import Job, all_jobs
 from claimgauge.session import build_session
 from claimgauge.settings import DEFAULTS, Inflation, Settings
 
-MAINTENANCE = (advance, merge_batches, load_claim_exports, follow)
+MAINTENANCE = (advance, refresh_changed, merge_batches, publish, attach, load_claim_exports, follow)
 
 
 def main() -> None:
@@ -32,9 +32,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and write or show its result. Bad settings or sources end it with a message."""
     keywords = {parameter.name: getattr(options, parameter.name) for parameter in _keywords(options.job)}
     try:
-        if _takes_settings(options.job):
+        if _takes(options.job, "source_dir"):
+            keywords["source_dir"] = options.source
+        if _takes(options.job, "settings"):
             keywords["settings"] = _settings(options)
-        result = options.job(spark, options.source, **keywords)
+        result = options.job(spark, **keywords)
     except ValueError as error:
         raise SystemExit(f"claimgauge: {error}") from error
     if options.output:
@@ -50,19 +52,20 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="folder of the source tables")
+        if _takes(job, "source_dir"):
+            command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        if _takes_settings(job):
+        if _takes(job, "settings"):
             _add_settings(command, needs_target=job in MAINTENANCE)
         for parameter in _keywords(job):
             _add_keyword(command, parameter, get_type_hints(job)[parameter.name])
     return parser
 
 
-def _takes_settings(job: Job) -> bool:
-    return "settings" in inspect.signature(job).parameters
+def _takes(job: Job, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
 
 
 def _keywords(job: Job) -> list[inspect.Parameter]:

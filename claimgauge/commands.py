@@ -6,14 +6,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgauge.datasets.fact import FACT
-from claimgauge.datasets.incremental import advance_datasets
-from claimgauge.datasets.merge import listed, merge_changes
+from claimgauge.datasets.catalog import NAMESPACE, attach_names, describe_names, publish_edition
+from claimgauge.datasets.fact import STREAMED_FACT
+from claimgauge.datasets.incremental import advance_datasets, refresh_changed_datasets
+from claimgauge.datasets.merge import merge_sources
 from claimgauge.settings import Settings
 from claimgauge.sources.exports import load_exports
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import target_folder
-from claimgauge.sources.tables import SourceError, Sources
+from claimgauge.sources.tables import Sources
 from claimgauge.streaming.alerts import open_alerts, watch_overruns
 from claimgauge.streaming.dedup import land_claims, landed_claims
 from claimgauge.streaming.fact import maintain_fact
@@ -23,21 +24,36 @@ from claimgauge.streaming.routing import route_claims, routed_claims
 from claimgauge.streaming.runner import FILES_PER_BATCH, arriving
 
 
-def merge_batches(spark: SparkSession, source_dir: str, settings: Settings, *, previous_source: str) -> DataFrame:
-    """Merge all changes since an earlier source folder, and since the stored run date, into the stored fact.
+def merge_batches(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    """Merge the changed source files, and the time since the stored run date, into the stored fact alone."""
+    return merge_sources(Sources(spark, source_dir), target_folder(spark, settings), settings)
 
-    A table that the earlier folder lacks is taken to be unchanged.
+
+def advance(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    """Advance all six stored datasets to a later run date, taking in changed source files and birthdays."""
+    return advance_datasets(Sources(spark, source_dir), target_folder(spark, settings), settings)
+
+
+def refresh_changed(spark: SparkSession, source_dir: str, settings: Settings, *, force: bool = False) -> DataFrame:
+    """Compare every source row with what the six datasets follow from, and bring them up to date.
+
+    This trusts no edit log, batch time or file time. ``force`` rebuilds all six whatever has changed.
     """
-    sources, earlier = Sources(spark, source_dir).checked(), Sources(spark, previous_source)
-    tables = {name: earlier.table(name) for name in SOURCE_SCHEMAS if earlier.path(name).exists()}
-    if not tables:
-        raise SourceError(f"{previous_source} holds none of the source tables")
-    return listed(merge_changes(sources.using(**tables), sources, target_folder(spark, settings), settings))
+    return refresh_changed_datasets(Sources(spark, source_dir), target_folder(spark, settings), settings, force=force)
 
 
-def advance(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
-    """Advance all six stored datasets to a later run date, taking in batches, logged edits and birthdays."""
-    return advance_datasets(Sources(spark, source_dir).checked(), target_folder(spark, settings), settings)
+def publish(spark: SparkSession, source_dir: str, settings: Settings, *, namespace: str = NAMESPACE) -> DataFrame:
+    """Store an edition of the six datasets, and switch their names in the SQL catalog to it."""
+    publish_edition(Sources(spark, source_dir), target_folder(spark, settings), namespace, settings)
+    return describe_names(spark, namespace)
+
+
+def attach(
+    spark: SparkSession, settings: Settings, *, namespace: str = NAMESPACE, publication: int | None = None
+) -> DataFrame:
+    """Give this session the names of the last publication, or of an earlier one, without building anything."""
+    attach_names(target_folder(spark, settings), namespace, publication)
+    return describe_names(spark, namespace)
 
 
 def load_claim_exports(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
@@ -53,11 +69,13 @@ def follow(
     stream: Literal["fact", "rolling", "dedup", "routing", "finalization", "alerts"],
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    leave_pending: bool = False,
 ) -> DataFrame:
     """Keep a table current from the files that arrive in the source's table folders.
 
     With an interval such as "10 minutes" the stream runs until it is stopped; without one it catches up
-    and ends. The finalization stream reads its events from ``registry_events.parquet``.
+    and ends. The finalization stream reads its events from ``registry_events.parquet``. The fact's stream ends
+    by folding its pending upserts into the table; frequent catch-ups can save that with ``leave_pending``.
     """
     sources, folder = Sources(spark, source_dir), target_folder(spark, settings)
     schemas = {**SOURCE_SCHEMAS, "registry_events": EVENT_SCHEMA}
@@ -68,7 +86,8 @@ def follow(
     match stream:
         case "fact":
             maintain_fact(feed("claims"), sources, folder, settings, every=every).awaitTermination()
-            return FACT.at(folder).read()
+            fact = STREAMED_FACT.at(folder)
+            return (fact if leave_pending else fact.fold()).read()
         case "rolling":
             maintain_rolling_series(feed("claims"), sources, folder, settings, every=every).awaitTermination()
             return current_series(folder)

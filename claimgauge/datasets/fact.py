@@ -17,6 +17,7 @@ from claimgauge.functions.measures import MONEY, total
 from claimgauge.operators.enrichment import sliced_claims, unsliced_claims
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
+from claimgauge.sources.provenance import STREAMED, Origin, Provenance, origins_of
 from claimgauge.sources.scratch import materialize
 from claimgauge.sources.stored import HASH_BUCKET, StoredTable, Table, target_folder
 from claimgauge.sources.tables import Sources
@@ -53,34 +54,53 @@ STREAMED_FACT = replace(FACT, bucket_by=PAIR, rebalance=True)
 
 # A month is cut into one bucket for this many shuffle partitions; a few years of months then fill them all.
 PARTITIONS_PER_BUCKET = 16
-STREAMED = "streamed"
 
 
 @dataclass(frozen=True)
 class FactStamp:
-    """What a stored fact follows from: its rules, the day of its ages, and the state of its source files."""
+    """What a stored fact follows from: its rules, the day of its ages, and the origin of each source table.
+
+    A table is listed only by a job that built the fact from it, or compared it with the rows that the fact was
+    built from. Nothing is assumed about one that is not listed.
+    """
 
     rules: str
     run_date: date
-    sources: str
+    origins: Provenance
+
+    @classmethod
+    def of(cls, settings: Settings, origins: Provenance) -> FactStamp:
+        return cls(repr((settings.history_start, settings.rules)), settings.run_date, origins)
 
     @classmethod
-    def of(cls, settings: Settings, sources: Sources | None) -> FactStamp:
-        """Without ``sources``, the stamp of a fact that a stream keeps current."""
-        state = json.dumps(sources.state()) if sources else STREAMED
-        return cls(repr((settings.history_start, settings.rules)), settings.run_date, state)
+    def find(cls, stored: StoredTable, settings: Settings) -> FactStamp | None:
+        """The stamp of a finished fact, if that was built by the settings' rules, on whatever run date."""
+        try:
+            rules, run_date, origins = json.loads(stored.stamp() or "")
+        except ValueError:
+            return None
+        if rules != cls.of(settings, {}).rules:
+            return None
+        return cls(rules, date.fromisoformat(run_date), {name: Origin(*fields) for name, fields in origins.items()})
 
     @classmethod
     def read(cls, stored: StoredTable, settings: Settings) -> FactStamp:
-        """The stamp of a fact that was built by the settings' rules, on whatever run date."""
-        rules, *rest = (stored.stamp() or "").split("\n")
-        if rules != cls.of(settings, None).rules:
-            raise ValueError(f"{stored.path} holds no fact that was built with these settings")
-        run_date, sources = rest
-        return cls(rules, date.fromisoformat(run_date), sources)
+        """Like :meth:`find`, for jobs that cannot do without such a fact."""
+        if stamp := cls.find(stored, settings):
+            return stamp
+        raise ValueError(f"{stored.path} holds no fact that was built with these settings")
+
+    @property
+    def is_streamed(self) -> bool:
+        return self.origins.get("claims") == STREAMED
+
+    def stale_tables(self, sources: Sources) -> list[str]:
+        """The tables whose files are not the ones that the fact is known to follow from."""
+        known = {name: origin.files for name, origin in self.origins.items()}
+        return [name for name, files in sources.state().items() if known.get(name) not in (files, STREAMED.files)]
 
     def __str__(self) -> str:
-        return f"{self.rules}\n{self.run_date}\n{self.sources}"
+        return json.dumps([self.rules, str(self.run_date), self.origins], ensure_ascii=False)
 
 
 def summarize_claims(claims: DataFrame) -> DataFrame:
@@ -103,7 +123,7 @@ def monthly_fact(sources: Sources, settings: Settings) -> DataFrame:
 
 def store_fact(sources: Sources, folder: SharedPath, settings: Settings) -> StoredTable:
     """Build the fact from checked sources and store it, noting what it follows from."""
-    stamp = FactStamp.of(settings, sources.checked())
+    stamp = FactStamp.of(settings, origins_of(sources.checked()))
     return FACT.at(folder).overwrite(monthly_fact(sources, settings), stamp=str(stamp))
 
 
@@ -164,17 +184,20 @@ def _has_fact(sources: Sources, settings: Settings) -> bool:
 
 
 def _is_current(stored: StoredTable, sources: Sources, settings: Settings) -> bool:
-    """Whether the fact follows from these settings and source files. Without a source folder, the settings decide."""
+    """Whether the fact follows from these settings and source files. Without a source folder, the settings decide.
+
+    A stream answers for the claims of its fact, but not for the lookups.
+    """
     if not stored.is_finished():
         return False
-    found, wanted = stored.stamp(), FactStamp.of(settings, sources)
-    state = found.rpartition("\n")[2]
-    if state == STREAMED or not SharedPath(sources.spark, str(sources.folder)).exists():
-        wanted = replace(wanted, sources=state)
-    is_current = found == str(wanted)
-    if not is_current:
-        log.warning("%s follows from other settings or source files, and is not used", stored.path)
-    return is_current
+    stamp = FactStamp.find(stored, settings)
+    if not stamp or stamp.run_date != settings.run_date or not stamp.origins:
+        stale = ["settings"]
+    else:
+        stale = stamp.stale_tables(sources) if sources.exist() else []
+    if stale:
+        log.warning("%s does not follow from the present %s, and is not used", stored.path, ", ".join(stale))
+    return not stale
 
 
 def monthly_loss_fact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -23,6 +23,11 @@ def shift_month(day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
+def month_before(day: date) -> date:
+    """The same day of the month before, or that month's last day if it is too short."""
+    return min(shift_month(day, -1) + timedelta(day.day - 1), day - timedelta(day.day))
+
+
 @dataclass(frozen=True)
 class Months:
     """The months from ``first`` through ``last``; none if ``last`` comes before ``first``."""
@@ -59,6 +64,10 @@ class Months:
     def last_day(self) -> date:
         return shift_month(self.last, 1) - timedelta(days=1)
 
+    def as_array(self) -> Column:
+        """The months, of which there must be some, as a constant array."""
+        return F.sequence(F.lit(self.first), F.lit(self.last), F.expr("INTERVAL 1 MONTH"))
+
     def cover(self, column: str) -> Column:
         """Whether a date column falls in these months, as a plain range that scans can prune by."""
         return F.col(column).between(F.lit(self.first), F.lit(self.last_day))

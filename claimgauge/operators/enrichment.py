@@ -33,7 +33,7 @@ def times(amount: str, count: Column) -> Column:
 
 
 def narrowed_to(ids: DataFrame, sources: Sources) -> Sources:
-    """Sources for enriching a small share of the claims, given those claims' ids, stored or cached.
+    """Sources for enriching a small share of the claims, given those claims' ids, which are read several times.
 
     The large lookups are filtered while they are scanned, instead of being classified and shuffled whole. The
     range of each id reaches the scan, which skips the row groups of older records.

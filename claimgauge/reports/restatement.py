@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimgauge.columns import PAIR, SLICES
 from claimgauge.functions.measures import money, or_zero, ratio, total_or_zero
-from claimgauge.months import shift_month
+from claimgauge.months import month_before
 from claimgauge.operators.changes import State, touched_by_changes
 from claimgauge.operators.enrichment import narrowed_to, sliced_claims
 from claimgauge.operators.joins import join_null_safe, stack
@@ -80,9 +80,7 @@ def restatement_by_cause(
     The earlier run is by default that of a month before. Each cause is measured on top of those before it, so
     the changes add up to the whole restatement.
     """
-    today = settings.run_date
-    month_ago = min(shift_month(today, -1) + timedelta(today.day - 1), today - timedelta(today.day))
-    published = replace(settings, run_date=published_on or month_ago)
+    published = replace(settings, run_date=published_on or month_before(settings.run_date))
     series = series_by_step(states_between(Sources(spark, source_dir), published, settings), published)
     by_step = Window.partitionBy(*SERIES_KEYS).orderBy("step")
     return series.select(

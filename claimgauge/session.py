@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few years of monthly folders are listed sooner by the driver than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Parquet has its own checksums; Hadoop's would double the number of files that a local run creates.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.ui.enabled": "false",
 }
 
@@ -52,5 +57,5 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
 def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Run an action for a handful of items at once, so that their Spark jobs fill each other's gaps."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [task.result() for task in running]

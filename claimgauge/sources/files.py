@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+DATA_FILES = "part-*.parquet"
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -20,6 +23,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute location, with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -43,6 +51,34 @@ class SharedPath:
         content = system.getContentSummary(path)
         return content.getFileCount(), content.getLength(), system.getFileStatus(path).getModificationTime()
 
+    def state(self) -> str:
+        """A short text that changes with the name, size or modification time of any file at or below the path.
+
+        A folder's own time says nothing about files that are overwritten in it, so Spark lists them all.
+        """
+        system, path = self._resolve()
+        if not system.exists(path):
+            return "missing"
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count} files {digest}"
+
+    def any_data_file(self) -> SharedPath | None:
+        """One of the Parquet files in this folder, if it has any."""
+        system, pattern = (self / DATA_FILES)._resolve()
+        found = system.globStatus(pattern)
+        return self / found[0].getPath().getName() if found else None
+
+    def move_data_files(self, folder: SharedPath) -> None:
+        """Move this folder's Parquet files, under their names, into another. Repeating it moves what is left."""
+        for name in self.matching(DATA_FILES):
+            (system, path), (_, destination) = (self / name)._resolve(), (folder / name)._resolve()
+            if not system.rename(path, destination):
+                raise OSError(f"{self / name} could not be moved to {folder}")
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if it does not exist."""
         system, path = self._resolve()
@@ -62,13 +98,22 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_for_session(self) -> None:
-        """Make this folder, which must be new, and have it removed when the Spark application ends."""
+    def create(self) -> None:
+        """Make this folder, unless it exists."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def create_for_session(self) -> Callable[[], object]:
+        """Make this folder, which must be new, and have it removed when the Spark application ends.
+
+        Returns a function that removes it sooner.
+        """
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(self.location)
         system.mkdirs(path)
         system.deleteOnExit(path)
+        return lambda: system.delete(path, True) and system.cancelDeleteOnExit(path)
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,20 +14,38 @@ from claimgauge.sources.files import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new, empty folder that every executor can reach. It lasts as long as the Spark application."""
+    """A new, empty folder that every executor can reach.
+
+    It lasts as long as the Spark application, or the :func:`materialize_alone` in which it is made.
+    """
     folder = SharedPath(spark, _checkpoint_root(spark)) / f"claimgauge-{uuid.uuid4().hex}"
-    folder.create_for_session()
+    remove = folder.create_for_session()
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of them, without their lineage and with their true size."""
-    spark = rows.sparkSession
-    location = str(scratch_folder(spark) / "rows")
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a function returns, and free all that it materialized on the way."""
+    folder = scratch_folder(spark)
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        return _write_and_scan(compute(), folder)
+
+
+def _write_and_scan(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    location = str(folder / "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

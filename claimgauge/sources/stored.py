@@ -6,11 +6,12 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.operators.joins import join_null_safe
+from claimgauge.operators.joins import fits_broadcast, join_null_safe
 from claimgauge.settings import Settings
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import Schema, ddl
@@ -19,7 +20,7 @@ from claimgauge.sources.scratch import scratch_folder
 # Spark's readers skip names that start with an underscore.
 FINISHED = "_FINISHED"
 STAGED_PARTITIONS = "_STAGED_PARTITIONS"
-OUTDATED = "_OUTDATED"
+PENDING = "pending"
 
 IDS_PER_BLOCK = 1 << 16
 ID_BUCKETS = 1024
@@ -45,7 +46,8 @@ class Table:
     """What a stored table is called, what it holds, and how it is laid out.
 
     With ``rebalance``, rows are shuffled into files of a good size, and a large partition is split
-    over several tasks. Turn it off where each task holds only a few partitions anyway. A table whose
+    over several tasks. Turn it off where each task holds only a few partitions anyway; a small input is still
+    shuffled, since each task then reads many partitions and would write a tiny file to all. A table whose
     earlier rows nobody reads while it is replaced may be written ``in_place``. With ``bucket_by``, each
     partition is cut into subfolders by a hash of those columns, so that a small upsert rewrites only a part of it.
     """
@@ -62,6 +64,11 @@ class Table:
     def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, HASH_BUCKET) if self.bucket_by else self.partition_by
 
+    def folder_name(self) -> Column:
+        """The folder, relative to the table, in which a row lies."""
+        names = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.folder_columns]
+        return F.concat_ws("/", *names)
+
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         if not self.bucket_by:
             return rows
@@ -82,7 +89,9 @@ class Table:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, dealt out to tasks as they should be written."""
         rows = self.with_bucket(self.conform(rows))
-        return rows.hint("rebalance", *self.folder_columns) if self.partition_by and self.rebalance else rows
+        if self.partition_by and (self.rebalance or fits_broadcast(rows)):
+            return rows.hint("rebalance", *self.folder_columns)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -103,22 +112,17 @@ class StoredTable:
 
     def version(self) -> str | None:
         """A name for the table's present rows, which every write that changes them renews."""
-        marker = (self.path / FINISHED).read_text()
-        return marker and marker.partition("\n")[0]
+        pending = self.pending_upserts()
+        return f"{self._folded_version()}+{pending}" if pending else self._folded_version()
 
     def restamp(self, stamp: str) -> None:
-        """Note that the rows, as they are, also follow from other inputs."""
-        (self.path / FINISHED).write_text(f"{self.version()}\n{stamp}")
+        """Note that the rows, as they are, follow from other inputs."""
+        (self.path / FINISHED).write_text(f"{self._folded_version()}\n{stamp}")
 
     def read(self) -> DataFrame:
-        """The table's rows. Once an upsert is staged they are its outcome, however far it has been moved into place."""
-        if not self.is_finished():
-            if self.path.exists() and (self._staging_path() / FINISHED).exists():
-                return self._scan(self._staging_path())
-            raise FileNotFoundError(f"{self.path} is missing or was not written to the end")
-        if touched := self._staged_partitions():
-            return self._scan_except(touched).unionByName(self._scan(self._staging_path()))
-        return self._scan(self.path)
+        """The table's rows, with all pending upserts applied."""
+        rows, pending = self._read_folded(), self._pending_rows()
+        return rows if pending is None else self._without(rows, pending).unionByName(pending)
 
     def overwrite(self, rows: DataFrame, *, stamp: str = "") -> StoredTable:
         """Replace the table's content. Its earlier rows stay readable until all new ones are written."""
@@ -138,47 +142,49 @@ class StoredTable:
         Spark writes the new files beside the table and swaps the folders when all tasks have succeeded. The
         stamp is cleared meanwhile, so a table whose swap was cut off is never taken for current.
         """
-        self._finish("")
-        marked = [partition for partition in partitions if (self.path / partition).exists()]
-        for partition in marked:
-            (self.path / partition / OUTDATED).write_text("")
-        self.overwrite_partitions(rows)
-        for partition in marked:
-            if (self.path / partition / OUTDATED).exists():
+        self.restamp("")
+        # Spark gives every file a new name, so a partition that still has one of these was not replaced.
+        earlier_files = {partition: (self.path / partition).any_data_file() for partition in partitions}
+        self._write(self.table.arrange(rows), "dynamic")
+        for partition, earlier_file in earlier_files.items():
+            if earlier_file and earlier_file.exists():
                 self._empty(partition)
         return self._finish(stamp)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` have. If this is cut off, repeat it before reading them."""
-        self._write(self.table.arrange(rows), "dynamic")
-
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows with the given values of the first partition column. No other folder is even listed."""
-        wanted = [self.path / f"{self.table.partition_by[0]}={value}" for value in values]
-        return _scan_folders(self.path, [folder for folder in wanted if folder.exists()], self.table.schema)
-
-    def upsert(self, changes: DataFrame, *, deleted: Column | None = None, first_stamp: str = "") -> StoredTable:
+    def upsert(self, changes: DataFrame, *, deleted: Column | None = None) -> StoredTable:
         """Replace, add or (where ``deleted`` holds) remove rows by key, null matching null.
 
         ``changes`` has one row per key and is read several times, so it should be cached or stored.
         Only partitions with changes are rewritten. Their new content is staged in full before any of
         them is touched, so an upsert that was cut off can be finished; repeating one changes nothing.
-        The table needs partition columns that follow from the key and are never null. It keeps its
-        stamp; a table that does not exist yet gets ``first_stamp``.
+        The table needs partition columns that follow from the key and are never null. It keeps its stamp.
         """
-        self.finish_upsert()
         wanted = self.table.conform(changes if deleted is None else changes.where(~deleted))
         if not self.is_finished():
-            return self.overwrite(wanted, stamp=first_stamp)
-        touched = self._partitions_of(changes)
-        if touched:
-            folders = [self.path / partition for partition in touched]
-            current = _scan_folders(self.path, [folder for folder in folders if folder.exists()], self.table.schema)
-            kept = join_null_safe(current, changes.select(*self.table.key), self.table.key, "left_anti")
-            merged = replace(self.table, rebalance=True).arrange(kept.unionByName(wanted))
-            merged.write.parquet(str(self._staging_path()), mode="overwrite")
-            (self.path / STAGED_PARTITIONS).write_text(json.dumps(touched))
-            self.finish_upsert()
+            return self.overwrite(wanted)
+        return self.fold()._rewrite(changes, wanted)
+
+    def upsert_pending(self, changes: DataFrame) -> StoredTable:
+        """Replace or add rows by key in a finished table, at a cost that is set by these rows alone.
+
+        They are written beside the table, and count for :meth:`read` at once. Other readers see them after the
+        next :meth:`fold`. Repeating the last such upsert changes no row.
+        """
+        self.finish_upsert()
+        self._pending_parts().part(self.pending_upserts()).overwrite(changes, stamp=self._folded_version())
+        return self
+
+    def pending_upserts(self) -> int:
+        """How many upserts wait for a fold. Each names the rows that it applies to, so a fold ends them all at once."""
+        version, parts = self._folded_version(), self._pending_parts()
+        return next(number for number in count() if not version or parts.part(number).stamp() != version)
+
+    def fold(self) -> StoredTable:
+        """Move all that is staged or pending into the partitions, which are then the whole table again."""
+        self.finish_upsert()
+        pending = self._pending_rows()
+        if pending is not None:
+            self._rewrite(self._pending_parts().read(range(self.pending_upserts())), pending)._finish(self.stamp())
         return self
 
     def finish_upsert(self) -> None:
@@ -193,6 +199,45 @@ class StoredTable:
         self._finish(self.stamp() or "")
         (self.path / STAGED_PARTITIONS).write_text("")
 
+    def _folded_version(self) -> str | None:
+        marker = (self.path / FINISHED).read_text()
+        return marker and marker.partition("\n")[0]
+
+    def _read_folded(self) -> DataFrame:
+        """Once an upsert is staged the rows are its outcome, however far it has been moved into place."""
+        if not self.is_finished():
+            if self.path.exists() and (self._staging_path() / FINISHED).exists():
+                return self._scan(self._staging_path())
+            raise FileNotFoundError(f"{self.path} is missing or was not written to the end")
+        if touched := self._staged_partitions():
+            return self._scan_except(touched).unionByName(self._scan(self._staging_path()))
+        return self._scan(self.path)
+
+    def _pending_parts(self) -> StoredParts:
+        flat = Table(self.table.name, self.table.schema, in_place=True)
+        return StoredParts(flat, SharedPath(self.path.spark, f"{self.path}.{PENDING}"), PENDING, "int")
+
+    def _pending_rows(self) -> DataFrame | None:
+        """The last pending row of each key."""
+        if not (pending := self.pending_upserts()):
+            return None
+        latest = [F.max_by(name, PENDING).alias(name) for name in self.table.schema if name not in self.table.key]
+        return self.table.conform(self._pending_parts().read(range(pending)).groupBy(*self.table.key).agg(*latest))
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_null_safe(rows, changes.select(*self.table.key), self.table.key, "left_anti")
+
+    def _rewrite(self, changes: DataFrame, wanted: DataFrame) -> StoredTable:
+        """Let the ``wanted`` rows take the place of those that have the keys of ``changes``."""
+        if touched := self._partitions_of(changes):
+            folders = [self.path / partition for partition in touched]
+            current = _scan_folders(self.path, [folder for folder in folders if folder.exists()], self.table.schema)
+            merged = replace(self.table, rebalance=True).arrange(self._without(current, changes).unionByName(wanted))
+            merged.write.parquet(str(self._staging_path()), mode="overwrite")
+            (self.path / STAGED_PARTITIONS).write_text(json.dumps(touched))
+            self.finish_upsert()
+        return self
+
     def _finish(self, stamp: str) -> StoredTable:
         (self.path / FINISHED).write_text(f"{uuid.uuid4().hex}\n{stamp}")
         return self
@@ -209,9 +254,8 @@ class StoredTable:
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the folders in which the rows belong."""
-        names = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.table.folder_columns]
         folders = self.table.with_bucket(rows).select(*self.table.folder_columns).distinct()
-        return sorted(name for (name,) in folders.select(F.concat_ws("/", *names)).collect())
+        return sorted(name for (name,) in folders.select(self.table.folder_name()).collect())
 
     def _scan(self, path: SharedPath) -> DataFrame:
         return path.spark.read.schema(ddl(self.table.schema)).parquet(str(path)).select(*self.table.schema)

@@ -27,12 +27,14 @@ class Sources:
     """A folder that holds each source table as a Parquet file or folder called ``<table>.parquet``.
 
     Tables are opened when they are first used. ``given`` supplies tables that come from elsewhere,
-    such as a catalog, a database or one batch of a stream.
+    such as a catalog, a database or one batch of a stream. ``pinned_files`` has the state of the files
+    behind those that :meth:`pinned` opened.
     """
 
     spark: SparkSession
     folder: str
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    pinned_files: Mapping[str, str] = field(default_factory=dict)
 
     claims = _source("claims")
     registries = _source("registries")
@@ -57,12 +59,28 @@ class Sources:
 
     def using(self, **tables: DataFrame) -> Sources:
         """The same sources, with some tables replaced."""
-        return replace(self, given={**self.given, **tables})
+        others = {name: state for name, state in self.pinned_files.items() if name not in tables}
+        return replace(self, given={**self.given, **tables}, pinned_files=others)
+
+    def pinned(self) -> Sources:
+        """The checked sources with their files listed once, so that all steps of a run see the same rows.
+
+        The state is taken first: a file that arrives in between makes the next run compare, and is never missed.
+        """
+        if self.pinned_files.keys() == SOURCE_SCHEMAS.keys():
+            return self
+        state = self.checked().state()
+        tables = dict(zip(SOURCE_SCHEMAS, side_by_side(self.spark, self.table, SOURCE_SCHEMAS), strict=True))
+        return replace(self.using(**tables), pinned_files=state)
 
     def shares(self, name: str, other: Sources) -> bool:
         """Whether both take a table from the very same place, so that its rows cannot differ."""
         return self.given.get(name) is other.given.get(name) and (name in self.given or self.folder == other.folder)
 
+    def exist(self) -> bool:
+        """Whether there is anything to read. Reports also run where only the stored tables are at hand."""
+        return bool(self.given) or SharedPath(self.spark, str(self.folder)).exists()
+
     def checked(self) -> Sources:
         """Return these sources, or raise a :class:`SourceError` that names everything wrong with them.
 
@@ -75,12 +93,16 @@ class Sources:
             raise SourceError("; ".join(problems))
         return self
 
-    def state(self) -> dict[str, object]:
-        """Each table's file count, size and modification time: a cheap sign that it has changed.
+    def state(self) -> dict[str, str]:
+        """The state of each table's files: a sign that it may have changed, for which no row is read.
 
         Nothing is known about a given table, so its state never equals an earlier one.
         """
-        return {name: uuid.uuid4().hex if name in self.given else self.path(name).summary() for name in SOURCE_SCHEMAS}
+
+        def of(name: str) -> str:
+            return self.pinned_files.get(name) or (uuid.uuid4().hex if name in self.given else self.path(name).state())
+
+        return dict(zip(SOURCE_SCHEMAS, side_by_side(self.spark, of, SOURCE_SCHEMAS), strict=True))
 
     def _problems(self, name: str) -> list[str]:
         try:

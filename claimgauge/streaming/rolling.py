@@ -1,43 +1,52 @@
 """Keeping the rolling average bill current as claims arrive, restating past months as it goes.
 
-Exact distinct counts need every pair's history. In a state store, that would be up to 24 keys for each of a
-pair's months, one per method and report month. Here it is one narrow row in a compacted log, of which a batch
-reads the buckets of its own pairs.
+Exact distinct counts need every pair's history. Spark's state store keeps it as bit masks of the pair's service
+months, one for on-time claims and one for the others, and as an entry per month that tells a new month from a
+repeated one. A batch looks up its own pairs there, and adds each to just the report months that its new service
+months reach for the first time. Nothing that earlier batches brought is scanned.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimgauge.columns import PAIR
-from claimgauge.functions.dates import is_on_time
-from claimgauge.functions.groups import own_group, scenarios_of
+from claimgauge.functions.dates import is_on_time, month_number
+from claimgauge.functions.groups import ALL_DATA, ON_TIME, scenarios_of
 from claimgauge.functions.measures import MONEY, total
-from claimgauge.months import Months
+from claimgauge.months import MONTHS_IN_YEAR, Months, month_ordinal
 from claimgauge.operators.eligibility import with_finalization
-from claimgauge.operators.joins import join_null_safe
-from claimgauge.operators.periods import period_totals, rolling_years, with_avg_bill
+from claimgauge.operators.joins import stack
+from claimgauge.operators.periods import with_avg_bill
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
-from claimgauge.sources.stored import Table
+from claimgauge.sources.stored import StoredTable, Table
 from claimgauge.sources.tables import Sources
-from claimgauge.streaming.log import BatchLog
-from claimgauge.streaming.runner import batch_parts, cached, start
+from claimgauge.streaming.relay import Relay, start_relay
+from claimgauge.streaming.runner import batch_parts, cached
+
+# Months are numbered consecutively. The masks of a block hold its 52 report months and the eleven months before.
+LEAD_IN = MONTHS_IN_YEAR - 1
+BLOCK_MONTHS = 63 - LEAD_IN
+MASKS = ("on_time_months", "late_months")
+MASK_KEY = ("service_type_id", *PAIR, "block")
 
-PAIR_BUCKETS = 4096
 PAIR_MONTHS = Table(
     "pair_months",
-    {
-        "service_type_id": "int",
-        "patient_id": "bigint",
-        "clinic_id": "bigint",
-        "service_month": "date",
-        "on_time": "boolean",
-        "loss": MONEY,
-    },
-    key=("service_type_id", *PAIR, "service_month", "on_time"),
+    {"service_type_id": "int", **dict.fromkeys(PAIR, "bigint"), "month": "int", "on_time": "boolean", "loss": MONEY},
+    key=("service_type_id", *PAIR, "month", "on_time"),
+)
+# The totals of every report month, closed or not, so that a later run date needs no recount.
+TOTALS = Table(
+    "rolling_totals",
+    {"scenario": "string", "month": "int", "service_type_id": "int", "pairs": "bigint", "loss": MONEY},
+    key=("scenario", "month", "service_type_id"),
+    in_place=True,
 )
 SERIES = Table(
     "rolling_avg_bill",
@@ -49,29 +58,48 @@ SERIES = Table(
         "loss": MONEY,
         "avg_bill": "double",
     },
-    key=("scenario", "report_month", "service_type_id"),
 )
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
-
-
-def _totals(pair_months: DataFrame, report_months: Months, *extra: tuple[str, Column]) -> DataFrame:
-    """Pairs and loss per method, report month and service type, and per any ``extra`` column's groups."""
-    by = ["on_time", "service_type_id", *[column for column, _ in extra]]
-    groups = [scenarios_of(F.col("on_time")), own_group("service_type_id"), *[each for _, each in extra]]
-    return period_totals(pair_months, rolling_years(report_months), by, regroup=groups)
+def pair_updates(pair_months: DataFrame) -> DataFrame:
+    """For a stream of ``PAIR_MONTHS`` in update mode, three kinds of rows in each batch.
 
-
-def series_change(earlier: DataFrame, arrived: DataFrame, report_months: Months) -> DataFrame:
-    """What a batch adds to the series: the totals of its pairs with it, less their totals without it."""
-    history = join_null_safe(earlier, arrived.select(*PAIR), PAIR, "left_semi")
-    rows = history.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    with_batch, without_batch = (F.struct(F.lit(sign).alias("sign")) for sign in (1, -1))
-    sides = F.when(F.col("is_new"), F.array(with_batch)).otherwise(F.array(with_batch, without_batch))
-    signed = [(F.col(name) * F.col("sign")).alias(name) for name in ("pairs", "loss")]
-    return _totals(rows, report_months, ("is_new", sides)).select(*SERIES.key, *signed)
+    These are the whole masks of its pairs, the months in them that are new (``is_new``), and its own money.
+    """
+    whole = _as_masks(pair_months).groupBy(*MASK_KEY).agg(*(F.bit_or(name).alias(name) for name in MASKS))
+    new = _as_masks(pair_months.select(*PAIR_MONTHS.key).dropDuplicates())
+    masks = [whole.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
+    return stack([*masks, pair_months.drop(*PAIR)])
+
+
+def totals_gained(updates: DataFrame) -> DataFrame:
+    """What one batch of :func:`pair_updates` adds to the ``TOTALS``."""
+
+    def merged(name: str, is_new: bool) -> Column:
+        return F.bit_or(F.when(F.col("is_new") == is_new, F.col(name)).otherwise(0))
+
+    def reached(scenario: str, *names: str) -> Column:
+        now = reduce(Column.bitwiseOR, (merged(name, False) for name in names))
+        before = reduce(Column.bitwiseOR, (merged(name, False).bitwiseXOR(merged(name, True)) for name in names))
+        return F.struct(F.lit(scenario).alias("scenario"), now.alias("now"), before.alias("before"))
+
+    methods = F.array(reached(ALL_DATA, *MASKS), reached(ON_TIME, "on_time_months")).alias("methods")
+    pairs = updates.dropna(subset="block").groupBy(*MASK_KEY).agg(methods).select(*MASK_KEY, F.inline("methods"))
+    gained = _report_months("now").bitwiseXOR(_report_months("before")).alias("gained")
+    patterns = pairs.groupBy("scenario", "service_type_id", "block", gained).agg(F.count("*").alias("pairs"))
+    counted = (
+        patterns.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_MONTHS - 1))))
+        .where(F.bit_get("gained", F.col("step") + LEAD_IN) == 1)
+        .withColumn("month", F.col("block") * BLOCK_MONTHS + F.col("step"))
+    )
+    money = (
+        updates.dropna(subset="month")
+        .groupBy("service_type_id", "month", "on_time")
+        .agg(total("loss").alias("loss"))
+        .select("*", F.inline(scenarios_of(F.col("on_time"))))
+        .withColumn("month", F.explode(F.sequence("month", F.col("month") + LEAD_IN)))
+    )
+    return TOTALS.conform(stack([counted, money]))
 
 
 def maintain_rolling_series(
@@ -81,34 +109,66 @@ def maintain_rolling_series(
     settings: Settings = DEFAULTS,
     *,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Relay:
     """Start a stream that publishes the exact series of both methods, per service type, after each batch.
 
-    Only the pairs that occur in a batch are counted again. The whole series is counted from the kept
-    pair months on the first batch, and on the first after a later run date has closed another month.
+    Started with a later run date, it publishes the newly closed months at once. The grace period cannot change.
     """
-    pair_months = BatchLog(PAIR_MONTHS, folder, _summed, F.pmod(F.xxhash64(*PAIR), PAIR_BUCKETS))
-    editions = batch_parts(SERIES, folder)
-    months = settings.report_months
+    editions, months = batch_parts(SERIES, folder), settings.report_months
+    method = f"grace_months={settings.grace_months}"
+    if any(_totals_after(turn, folder).stamp() not in (None, "", method) for turn in (0, 1)):
+        raise ValueError(f"{folder} holds a series with another grace period; this one needs a target of its own")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        on_time = is_on_time(settings.grace_months)
-        dated = with_finalization(batch, sources.registries).withColumn("on_time", on_time)
-        previous = editions.part(batch_id - 1)
-        with cached(_summed(dated)) as arrived:
-            pair_months.append(batch_id, arrived)
-            if previous.stamp() == repr(months):
-                change = series_change(pair_months.before(batch_id, near=arrived), arrived, months)
-                both = previous.read().drop("avg_bill").unionByName(change)
-                series = both.groupBy(*SERIES.key).agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
-            else:
-                series = _totals(pair_months.before(batch_id + 1), months)
-            editions.part(batch_id).overwrite(with_avg_bill(series), stamp=repr(months))
+    def prepare(batch: DataFrame) -> DataFrame:
+        dated = with_finalization(batch.dropna(subset="service_date"), sources.registries)
+        dated = dated.withColumns({"month": month_number("service_month"), "on_time": is_on_time(settings.grace_months)})
+        return dated.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
 
-    return start(claims.writeStream.foreachBatch(apply), SERIES.name, folder, every)
+    def publish(batch_id: int) -> None:
+        editions.part(batch_id).overwrite(_series(_totals_after(batch_id, folder).read(), months), stamp=repr(months))
+
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        with cached(updates):
+            earlier = [_totals_after(batch_id - 1, folder).read()] if batch_id else []
+            terms = stack([totals_gained(updates), *earlier]).groupBy(*TOTALS.key)
+            totals = terms.agg(F.sum("pairs").alias("pairs"), total("loss").alias("loss"))
+            _totals_after(batch_id, folder).overwrite(totals.coalesce(1), stamp=method)
+        publish(batch_id)
+
+    def keep_state(pair_months: DataFrame) -> DataStreamWriter:
+        return pair_updates(pair_months).writeStream.outputMode("update").foreachBatch(apply)
+
+    last = max(map(int, editions.finished()), default=None)
+    if last is not None and editions.part(last).stamp() != repr(months) and _totals_after(last, folder).is_finished():
+        publish(last)
+    return start_relay(claims, prepare, PAIR_MONTHS, keep_state, folder, every)
 
 
 def current_series(folder: SharedPath) -> DataFrame:
     """The series as published after the last finished batch."""
     editions = batch_parts(SERIES, folder)
     return editions.read(sorted(editions.finished(), key=int)[-1:]).drop("batch_id")
+
+
+def _totals_after(batch_id: int, folder: SharedPath) -> StoredTable:
+    """Two tables take turns, so a repeated batch still finds its input. The calendar and the types bound their rows."""
+    return replace(TOTALS, name=f"{TOTALS.name}_{batch_id % 2}").at(folder)
+
+
+def _as_masks(pair_months: DataFrame) -> DataFrame:
+    """Each row as one bit, in the one or two blocks whose report months cover its month."""
+    blocks = F.sequence(*(F.floor((F.col("month") + ahead) / BLOCK_MONTHS) for ahead in (0, LEAD_IN)))
+    bit = F.expr(f"shiftleft(1L, int(month - block * {BLOCK_MONTHS} + {LEAD_IN}))")
+    on_time, late = (F.when(F.col("on_time") == is_on_time, bit).otherwise(0) for is_on_time in (True, False))
+    return pair_months.withColumn("block", F.explode(blocks)).select(*MASK_KEY, on_time, late).toDF(*MASK_KEY, *MASKS)
+
+
+def _report_months(mask: str) -> Column:
+    """The bits of a mask of service months, each drawn out over the eleven months after it."""
+    return F.expr(" | ".join(f"shiftleft(`{mask}`, {ahead})" for ahead in range(MONTHS_IN_YEAR)))
+
+
+def _series(totals: DataFrame, months: Months) -> DataFrame:
+    step = F.col("month") - month_ordinal(months.first)
+    closed = totals.where(step.between(0, len(months) - 1))
+    return with_avg_bill(closed.withColumn("report_month", F.add_months(F.lit(months.first), step)))

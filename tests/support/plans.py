@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Operators that pair every row with every other, or call Python row by row.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -41,6 +42,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def rows_read_by_batch(spark: SparkSession) -> Iterator[Counter[int]]:
+    """After the block, the input rows of all stages that its streams ran, by the number of their batch."""
+    context, rows_read = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield rows_read
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            if batch := re.search(r"batch = (\d+)", stage.description().toString()):
+                rows_read[int(batch[1])] += stage.inputRecords()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution has left it after computing the rows."""
     rows.collect()

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from claimgauge import Inflation, Settings
 from claimgauge.commands import advance, merge_batches
 from claimgauge.crosscheck import statement
-from claimgauge.datasets.fact import FACT, monthly_fact, store_fact
+from claimgauge.datasets.fact import FACT, monthly_fact
 from claimgauge.datasets.history import refresh_history_backfill
-from claimgauge.datasets.merge import merge_late_batches
-from claimgauge.datasets.refresh import full_refresh
-from claimgauge.datasets.scenarios import SCENARIO_DATASET, scenario_dataset, scenarios
+from claimgauge.datasets.merge import merge_sources
+from claimgauge.datasets.refresh import all_datasets, full_refresh, rebuild_fact
+from claimgauge.datasets.scenarios import scenario_dataset
 from claimgauge.quality.claims import CHECKED_CLAIMS, claims_latest_version, claims_quarantine
 from claimgauge.reports.headline import avg_bill_by_slice
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS
@@ -65,7 +65,7 @@ def test_a_refresh_resumes_after_a_crash_and_rebuilds_for_new_input(spark, tmp_p
 
 @pytest.fixture
 def batches(spark, tmp_path, target, settings):
-    """Today's sources, and the earlier billing batches from which the stored fact was built."""
+    """Today's sources, beside a stored fact that was built from earlier billing batches."""
     claims = [
         claim(1, "2021-01-10"),
         claim(2, "2021-02-10", registry_id=2, patient_id=None),
@@ -76,14 +76,14 @@ def batches(spark, tmp_path, target, settings):
     before = [registry(1, "2021-03-20"), registry(2, None), registry(4, "2021-04-20")]
     after = [registry(1, "2021-03-25"), registry(2, "2021-06-01"), registry(3, "2021-03-21")]
     previous = Sources(spark, write_sources(tmp_path / "before", claims=claims, registries=before))
-    store_fact(previous, target, settings)
-    return Sources(spark, write_sources(tmp_path / "after", claims=claims, registries=after)), previous.registries
+    rebuild_fact(previous, target, settings)
+    return Sources(spark, write_sources(tmp_path / "after", claims=claims, registries=after))
 
 
 def test_a_merge_lists_and_applies_the_changes_once(batches, target, settings):
     january = target / FACT.name / "service_month=2021-01-01"
     untouched = data_files(january)
-    changes = merge_late_batches(*batches, target, settings)
+    changes = merge_sources(batches, target, settings)
     assert_rows(
         changes.select("service_month", "finalized_month", "change_type", "loss"),
         [
@@ -94,20 +94,20 @@ def test_a_merge_lists_and_applies_the_changes_once(batches, target, settings):
         ],
     )
     assert data_files(january) == untouched
-    assert_same_frames(FACT.at(target).read(), monthly_fact(batches[0], settings))
+    assert_same_frames(FACT.at(target).read(), monthly_fact(batches, settings))
 
     merged = data_files(target)
-    assert merge_late_batches(*batches, target, settings).count() == 0
+    assert merge_sources(batches, target, settings).count() == 0
     assert data_files(target) == merged
 
 
 def test_a_merge_that_was_cut_off_is_finished_by_the_next(batches, target, settings):
     with pytest.raises(ValueError, match="settings"):
-        merge_late_batches(*batches, target, replace(settings, history_start=date(2021, 1, 1)))
+        merge_sources(batches, target, replace(settings, history_start=date(2021, 1, 1)))
     with crashing_at(STAGED_PARTITIONS, written=True):
-        merge_late_batches(*batches, target, settings)
-    merge_late_batches(*batches, target, settings)
-    assert_same_frames(FACT.at(target).read(), monthly_fact(batches[0], settings))
+        merge_sources(batches, target, settings)
+    merge_sources(batches, target, settings)
+    assert_same_frames(FACT.at(target).read(), monthly_fact(batches, settings))
 
 
 def test_no_table_of_other_settings_or_an_older_fact_is_served(spark, tmp_path, target, settings):
@@ -118,7 +118,7 @@ def test_no_table_of_other_settings_or_an_older_fact_is_served(spark, tmp_path,
     assert_matches_sql(scenario_dataset(spark, first, settings), statement("scenario_dataset"), first)
 
     second = write_sources(tmp_path / "second", claims=[claim(1), claim(1)], patients=patients)
-    merge_batches(spark, second, settings, previous_source=first)
+    merge_batches(spark, second, settings)
     merged = data_files(target / FACT.name)
     assert_matches_sql(scenario_dataset(spark, second, settings), statement("scenario_dataset"), second)
 
@@ -132,8 +132,8 @@ def test_no_table_of_other_settings_or_an_older_fact_is_served(spark, tmp_path,
 def test_a_merge_takes_in_a_change_of_any_table(spark, tmp_path, odd_dir, target, settings):
     given, other = odd_tables(seed=1), odd_tables(seed=3)
     earlier = write_sources(tmp_path, **{name: [*other[name][:1], *rows[1:-1]] for name, rows in given.items()})
-    store_fact(Sources(spark, earlier), target, replace(settings, run_date=date(2023, 7, 1)))
-    merge_batches(spark, odd_dir, settings, previous_source=earlier)
+    rebuild_fact(Sources(spark, earlier), target, replace(settings, run_date=date(2023, 7, 1)))
+    merge_batches(spark, odd_dir, settings)
     assert_matches_sql(FACT.at(target).read(), statement("monthly_loss_fact"), odd_dir)
 
 
@@ -162,7 +162,7 @@ def test_advancing_takes_in_a_birthday_a_flag_and_a_tier(spark, tmp_path, target
         with crashing_at(crash, written=True):
             advance(spark, source, settings)
     advance(spark, source, settings)
-    for table in (FACT, *[scenario.table for scenario in scenarios(settings)], SCENARIO_DATASET):
+    for table in all_datasets(settings):
         assert_matches_sql(table.at(target).read(), statement(table.name), source)
     advanced = data_files(target)
     assert len(untouched) >= 3 and untouched <= advanced

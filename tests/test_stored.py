@@ -7,6 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from claimgauge.session import side_by_side
+from claimgauge.sources.files import SharedPath
+from claimgauge.sources.scratch import materialize, materialize_alone
 from claimgauge.sources.stored import STAGED_PARTITIONS, StoredTable, Table
 from tests.support.compare import assert_rows
 from tests.support.faults import Crash, crashing_at, data_files
@@ -82,3 +85,40 @@ def test_only_finished_parts_are_read(spark, target):
     spark.sql(FIRST).write.partitionBy("shelf").parquet(str(parts.part(3).path))
     assert parts.finished() == ["1", "2"]
     assert_rows(parts.read(), [(1, 3, "c", "old")])
+
+
+def test_pending_upserts_count_at_once_and_touch_no_partition_until_they_are_folded(spark, notes):
+    def row(name: str, note: str):
+        return spark.sql(f"VALUES (1, {name}, {note}) AS t(shelf, name, note)")
+
+    files, versions = data_files(notes.path), {notes.version()}
+    for change in (row("NULL", "'newer'"), row("'z'", "'new'"), row("NULL", "NULL"), row("NULL", "NULL")):
+        versions.add(notes.upsert_pending(change).version())
+    expected = [(1, "a", "old"), (1, None, None), (1, "z", "new"), (2, "b", "old"), (3, "c", "old")]
+    assert_rows(notes.read(), expected)
+    assert (data_files(notes.path), len(versions)) == (files, 5)
+
+    with crashing_at(STAGED_PARTITIONS, written=True):
+        notes.fold()
+    assert_rows(notes.read(), expected)
+    assert notes.upsert_pending(row("'z'", "'last'")).pending_upserts() == 1
+    expected[2] = (1, "z", "last")
+    assert_rows(spark.read.parquet(str(notes.fold().path)).select(*NOTES.schema), expected)
+
+
+def test_overwriting_ends_the_pending_upserts(spark, notes):
+    notes.upsert_pending(spark.sql(CHANGES))
+    assert_rows(notes.overwrite(spark.sql(FIRST)).read(), spark.sql(FIRST).collect())
+
+
+def test_results_on_the_way_are_freed_also_when_other_threads_made_them(spark):
+    on_the_way = []
+
+    def compute():
+        on_the_way.extend(side_by_side(spark, materialize, [spark.range(2), spark.range(3)]))
+        return on_the_way[0].union(on_the_way[1])
+
+    earlier = materialize(spark.range(1))
+    assert materialize_alone(spark, compute).count() == 5
+    assert not any(SharedPath(spark, file).exists() for rows in on_the_way for file in rows.inputFiles())
+    assert earlier.count() == materialize(earlier).count() == 1

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from claimgauge import Settings
 from claimgauge.commands import follow, merge_batches
 from claimgauge.crosscheck import statement
-from claimgauge.datasets.fact import FACT, monthly_fact
+from claimgauge.datasets.fact import FACT, loss_rows, monthly_fact
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS, Table
 from claimgauge.sources.tables import Sources
 from claimgauge.streaming.fact import maintain_fact
 from claimgauge.streaming.finalization import EVENT_SCHEMA
 from claimgauge.streaming.log import BatchLog
+from claimgauge.streaming.rolling import maintain_rolling_series
 from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames
 from tests.support.faults import crashing_at, data_files
 from tests.support.odd import odd_tables
-from tests.support.plans import rows_scanned
+from tests.support.plans import rows_read_by_batch, rows_scanned
 from tests.support.tables import HOLDINGS, claim, month, registry, write_rows, write_sources
 
 ODD = odd_tables(seed=2, claim_count=600)
@@ -48,9 +49,9 @@ class Inbox:
         for table in ODD.keys() - {"claims"}:
             self.deliver(table, ODD[table])
 
-    def catch_up(self, stream, **settings):
+    def catch_up(self, stream, leave_pending=False, **settings):
         chosen = Settings(target_dir=str(self.folder / "target"), **settings)
-        return follow(self.spark, self.source, chosen, stream=stream, files_per_batch=1)
+        return follow(self.spark, self.source, chosen, stream=stream, files_per_batch=1, leave_pending=leave_pending)
 
 
 @pytest.fixture
@@ -98,7 +99,7 @@ def test_a_late_claim_rewrites_part_of_its_month_and_a_merge_can_take_over(spark
     assert len(before - data_files(stored)) == 1 < len(before)
 
     later = Settings(run_date=date(2023, 9, 1), target_dir=str(stored.parent))
-    assert merge_batches(spark, inbox.source, later, previous_source=inbox.source).count() == 2
+    assert merge_batches(spark, inbox.source, later).count() == 2
     rebuilt = monthly_fact(Sources(spark, inbox.source), later)
     assert_same_frames(spark.read.parquet(str(stored)).select(*FACT.schema), rebuilt)
 
@@ -116,6 +117,64 @@ def test_the_streamed_series_survives_a_repeated_batch_and_a_later_run_date(inbo
     assert_matches_sql(inbox.catch_up("rolling"), statement("series_by_service_type"), inbox.source)
 
 
+def test_a_later_run_date_is_published_without_new_claims_and_the_grace_period_stays(inbox):
+    # The months lie on both sides of a border between two blocks of masks, and far outside the calendar.
+    days = [f"{year}-{number:02}-10" for year in (2021, 2022, 2023) for number in (1, 4, 5, 12)] + ["9999-12-31", None]
+    inbox.deliver("registries", [registry(1, "2022-05-20")])
+    inbox.deliver("claims", *thirds([claim(n, day, patient_id=n % 3) for n, day in enumerate(days[::-1] * 2)]))
+    inbox.catch_up("rolling", run_date=date(2021, 3, 1))
+    assert_matches_sql(inbox.catch_up("rolling"), statement("series_by_service_type"), inbox.source)
+    with pytest.raises(ValueError, match="grace period"):
+        inbox.catch_up("rolling", grace_months=2)
+
+
+@pytest.mark.parametrize("marker", [f"fact_records.next/{FINISHED}", f"pending=0/{FINISHED}"])
+def test_a_batch_that_is_repeated_in_either_leg_counts_once(spark, inbox, target, marker):
+    sources = Sources(spark, write_sources(inbox.folder / "lookups"))
+    inbox.deliver("claims", [claim(1), claim(1), claim(2, patient_id=2)], [claim(1), claim(3)])
+
+    def catch_up():
+        claims = arriving(spark, f"{inbox.source}/claims.parquet", SCHEMAS["claims"], files_per_batch=1)
+        maintain_fact(claims, sources, target, batches_per_fold=1).awaitTermination()
+
+    with crashing_at(marker, written=True):
+        catch_up()
+    catch_up()
+    folded = spark.read.parquet(str(target / FACT.name))
+    assert_rows(folded.select("patient_id", "services", "loss"), [(1, 2, 400), (2, 1, 100)])
+    assert not spark.streams.active
+
+
+def test_a_streamed_fact_is_not_served_once_a_lookup_is_edited(spark, inbox):
+    for table in SOURCE_SCHEMAS.keys() - {"claims"}:
+        inbox.deliver(table, {"holdings": HOLDINGS, "registries": [registry(1, None)]}.get(table, []))
+    inbox.deliver("claims", [claim(1), claim(2, holding_id=2)])
+    inbox.catch_up("fact", leave_pending=True)
+    settings = Settings(target_dir=str(inbox.folder / "target"))
+
+    def served():
+        rows = loss_rows(spark, inbox.source, settings)
+        return rows.agg(F.sum("loss")).first()[0], any(FACT.name in path for path in rows.inputFiles())
+
+    assert served() == (100, True)
+    inbox.deliver("holdings", [(2, False, False, "large")])
+    assert served() == (200, False)
+    merge_batches(spark, inbox.source, settings)
+    assert served() == (200, True)
+
+
+@pytest.mark.parametrize("maintain", [maintain_fact, maintain_rolling_series])
+def test_a_batch_scans_no_more_rows_for_all_that_came_before(spark, inbox, target, maintain):
+    sources, pairs = Sources(spark, write_sources(inbox.folder / "lookups")), 2000
+    for first in range(0, 5 * pairs // 2, pairs // 2):
+        inbox.deliver("claims", [claim(number, patient_id=number) for number in range(first, first + pairs)])
+    claims = arriving(spark, f"{inbox.source}/claims.parquet", SCHEMAS["claims"], files_per_batch=1)
+    with rows_read_by_batch(spark) as rows_read:
+        maintain(claims, sources, target).awaitTermination()
+    assert len(rows_read) == 5 and min(rows_read.values()) >= pairs
+    assert max(rows_read.values()) <= rows_read[1] + pairs // 10
+
+
 def test_a_log_of_many_batches_lies_in_few_folders_and_survives_repeats(spark, target):
     log = BatchLog(Table("seen", {"id": "bigint"}), target, lambda rows: rows, F.col("id") % 4)
     for batch_id in range(16):
