@@ -13,17 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from claimgauge.crosscheck import with_dependencies
-from claimgauge.sources.schemas import ALL_SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB in which the source tables that the folder has are views."""
+    """An in-memory DuckDB in which the folder's tables are views."""
     database = duckdb.connect()
     for path in Path(source_dir).glob("*.parquet"):
-        if path.stem in ALL_SCHEMAS:
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
