@@ -3,7 +3,8 @@
 A task does not merge word by word. It lays the distinct words of its partition end to end, lists for each
 mergeable pair all the positions that hold it, and applies the ranks that occur in ascending order. Each rank
 is applied to all its positions at once, and only the pairs beside them are listed anew. A partition of more
-than ``block_bytes`` of text is indexed in several blocks, which bounds memory and changes no result.
+than ``block_bytes`` of text is indexed in several blocks, which bounds memory and changes no result. A
+block never cuts a text, so a task's memory also follows its longest text.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ from pyspark.sql import functions as F
 
 from claimgauge.llm.batches import blocks, by_blocks, offsets_of, utf8_bytes
 from claimgauge.llm.expressions import text_or_empty, with_fields
+from claimgauge.llm.segments import distinct_segments, expand
 from claimgauge.llm.vocabulary import Vocabulary
 
 BLOCK_BYTES = 6 << 20
 GONE = -1
-# The first bytes, in UTF-8, of the white space beyond ASCII.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -145,7 +145,7 @@ def _texts(token_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def _token_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Texts are lists of segments, segments of words and words of tokens; each distinct one is worked on once."""
-    segments, segments_of_texts = _segments(texts, vocabulary)
+    segments, segments_of_texts = distinct_segments(texts, vocabulary.special_ids)
     # Arrow would keep the memory of its hash table, which the words and the index cannot use.
     pa.default_memory_pool().release_unused()
     split, word_numbers = vocabulary.splitter(), {}
@@ -165,31 +165,4 @@ def _token_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     tokens[offsets[1:] - 1] = vocabulary.byte_ids[1][content[offsets[1:] - 1]]
     tokens_of_words = pa.concat_arrays([specials, PairIndex(tokens, offsets, vocabulary.merges).merge_all()])
     words_of_segments = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(numbers))
-    return _expand(segments_of_texts, _expand(words_of_segments, tokens_of_words))
-
-
-def _segments(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct segments of the texts, and each text as a list of their numbers.
-
-    A segment starts at a space or line break that is followed by neither white space nor a special token. No word
-    pattern or normal form reaches across such a place, so segments can be encoded on their own.
-    """
-    content, offsets = utf8_bytes(texts)
-    gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-    after = content[gaps + 1]
-    unsafe = [*WIDE_SPACE_LEADS, *(special.encode()[0] for special in vocabulary.special_ids)]
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[gaps[(after > ord(" ")) & ~np.isin(after, unsafe)]] = True
-    # What follows a text's last byte belongs to the next text.
-    is_cut[offsets - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    encoded = segments.dictionary_encode()
-    return encoded.dictionary, pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), encoded.indices)
-
-
-def _expand(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
-    """Replace each number in the outer lists by the elements of the inner list that it names."""
-    chosen = inner.take(outer.values)
-    return pa.ListArray.from_arrays(chosen.offsets.take(outer.offsets), chosen.values)
+    return expand(segments_of_texts, expand(words_of_segments, tokens_of_words))
