@@ -27,12 +27,10 @@ from claimgauge.llm.shingles import component_roots, link_matrix, shingle_set, s
 from claimgauge.llm.tiles import TILE, in_tiles, part_of
 from claimgauge.operators.components import connected_components
 from claimgauge.operators.joins import look_up, stack
-from claimgauge.session import configured
+from claimgauge.session import FREE_SHUFFLES, configured
 from claimgauge.sources.scratch import materialize
 
 SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
-# Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
