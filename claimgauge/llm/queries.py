@@ -12,18 +12,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgauge.llm import bpe, mixing
+from claimgauge.llm import bpe, byte_bpe, mixing
+from claimgauge.llm.chat import format_messages, transcripts
 from claimgauge.llm.expressions import word_count
 from claimgauge.llm.language import fit_language_model, identify_languages
 from claimgauge.llm.near_duplicates import Likeness, near_duplicate_groups
+from claimgauge.llm.negatives import mine_hard_negatives
 from claimgauge.llm.neighbours import build_index, nearest_neighbours
 from claimgauge.llm.pii import BASE_KINDS, find_personal_data
 from claimgauge.llm.quality import fit_quality_model, score_quality
+from claimgauge.llm.repair import repair_conversations
 from claimgauge.llm.sharding import assign_shards
 from claimgauge.llm.vocabulary import Vocabulary, load_vocabulary
+from claimgauge.sources.files import SharedPath
 from claimgauge.sources.scratch import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 # The bytes that a stored document takes besides its text.
 RECORD_OVERHEAD = 16
@@ -35,7 +40,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary from the given folder, or from the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
+    return load_vocabulary(_tokenizer_file(tokenizer_dir, VOCABULARY_FILE))
 
 
 def production_rates(docs: DataFrame, size: Column) -> DataFrame:
@@ -43,6 +48,11 @@ def production_rates(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.repetition_rates(mixing.with_repeating_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS))
 
 
+def production_negatives(embeddings: DataFrame, anchor_every: int = 50) -> DataFrame:
+    """Three hard negatives for each of five positives of every row whose id is divisible by ``anchor_every``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them are held out from training, to judge the model by."""
     docs = read_table(spark, source_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
@@ -85,6 +95,13 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     )
 
 
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation as canonical JSON. Calls are checked against the table ``tools``, if the folder has one."""
+    tools = SharedPath(spark, source_dir) / "tools.parquet"
+    schemas = spark.read.schema("name string, parameters string").parquet(*[str(tools)] * tools.exists())
+    return transcripts(format_messages(read_table(spark, source_dir, "conversations"), schemas))
+
+
 def duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near duplicates: those that share 85% of their three-word shingles, and so on."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"), Likeness(shingle_words=3, percent=85))
@@ -124,6 +141,31 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Triples of an anchor, a positive and a hard negative, searched among all embeddings."""
+    return production_negatives(read_table(spark, source_dir, "embeddings"))
+
+
+def byte_token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of byte-level tokens and the digests of their packed ids and their decoded bytes."""
+    ranks = byte_bpe.load_ranks(_tokenizer_file(tokenizer_dir, RANKS_FILE))
+    return byte_bpe.round_trip(read_table(spark, source_dir, "documents"), ranks).select(
+        "doc_id",
+        (F.length("packed_ids") / byte_bpe.PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation with its faults, and with the turns that the cheapest repair leaves."""
+    return repair_conversations(read_table(spark, source_dir, "conversations"))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
