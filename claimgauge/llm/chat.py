@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimgauge.llm.expressions import let, text_or_empty
 from claimgauge.llm.json_schema import violations
-from claimgauge.llm.tiles import part_of
+from claimgauge.llm.positions import split_by_size, with_positions
 from claimgauge.operators.joins import join_null_safe, stack
 from claimgauge.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ LINK = ["conv_id", "call_id"]
 
 
 def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message, call and result: ``conv_id``, ``turn``, ``step``, ``role``, ``json`` and ``problems``.
+    """Each message, call and result: ``conv_id``, ``turn``, ``step``, ``role``, ``call_id``, ``json``, ``problems``.
 
     ``tools`` has each tool's ``name`` and its ``parameters`` as a JSON Schema; of repeated names the smallest
     schema counts. Sorting by turn and step gives the order, and a linked result takes its call's turn.
@@ -42,25 +42,30 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     role = F.col("role")
     turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role, text_or_empty("text").alias("text"))
     has_calls = role.eqNullSafe("assistant") & F.col("text").contains(OPEN)
-    calls = materialize(_calls(turns.where(has_calls)))
+    calls = materialize(_validated(_calls(turns.where(has_calls)), tools))
     results = _results(turns.where(role == "tool"))
-    links = materialize(_links(calls, results)).hint("shuffle_hash")
+    links = materialize(_links(calls, results))
     spoken = _spoken(turns.where(~role.eqNullSafe("tool")), has_calls)
-    return stack([spoken, _call_messages(calls, links, tools), _result_messages(results, links)])
+    return stack([spoken, _call_messages(calls, links), _result_messages(results, links)])
 
 
-def transcripts(messages: DataFrame, turns_per_part: int = 512, messages_per_piece: int = 4096) -> DataFrame:
+def transcripts(messages: DataFrame, messages_per_part: int = 4096) -> DataFrame:
     """Gather formatted messages into one ``json`` array per conversation, with its counts and ``problems``.
 
-    No row has to hold an endless conversation: it goes on in the next ``part`` every ``turns_per_part`` turns.
-    A part of more than ``messages_per_piece`` messages, as when turn numbers repeat, is dealt into several ``piece``.
+    No row has to hold an endless conversation: after ``messages_per_part`` messages, or one more if that keeps a
+    result with its call, it goes on in the next ``part``. The parts in order are the whole transcript. Where turn
+    numbers repeat, their messages are ordered by step, id and content.
     """
-    keys = ["conv_id", "part"]
-    parts = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
-    sizes = parts.groupBy(*keys).agg(F.ceil(F.count("*") / messages_per_piece).alias("pieces"))
-    parts = join_null_safe(parts, materialize(sizes.where(F.col("pieces") > 1)), keys, "left")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "step", "json")))["json"]
-    return parts.groupBy(*keys, F.coalesce(part_of("json", F.col("pieces")), F.lit(0)).alias("piece")).agg(
+    order = ["turn", "place", "call_id", "step", "json"]
+    placed = messages.withColumn("place", F.ceil(F.col("step") / 2)).select("conv_id", "problems", *order)
+    short, long = split_by_size(placed, "conv_id", messages_per_part)
+    parts = short.withColumn("part", F.lit(0).cast("long"))
+    if long is not None:
+        is_linked_result = (F.col("step") > 0) & (F.col("step") % 2 == 0)
+        part = F.floor((F.col("position") - is_linked_result.cast("int")) / messages_per_part)
+        parts = stack([parts, with_positions(long, "conv_id", order).withColumn("part", part)])
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))["json"]
+    return parts.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("step") % 2 == 1).alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
@@ -70,8 +75,9 @@ def transcripts(messages: DataFrame, turns_per_part: int = 512, messages_per_pie
 
 def _message(rows: DataFrame, turn: Column, step: Column, fields: dict[str, Column], problems: Column) -> DataFrame:
     json = F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "true"})
-    columns = {"turn": turn, "step": step, "role": fields["role"], "json": json, "problems": problems}
-    return rows.select("conv_id", *(column.alias(name) for name, column in columns.items()))
+    call_id = fields.get("id", F.lit(None).cast("string"))
+    message = rows.select("conv_id", turn, step, fields["role"], call_id, json, problems)
+    return message.toDF("conv_id", "turn", "step", "role", "call_id", "json", "problems")
 
 
 def _named(**tests: Column) -> Column:
@@ -120,26 +126,82 @@ def _calls(turns: DataFrame) -> DataFrame:
     return ordered.select("conv_id", "turn", (2 * F.col("place") + 1).alias("step"), "call.*")
 
 
+def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """Add whether each call's tool ``has_schema``, and the ``violations`` of it in the call's arguments."""
+    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    has_schema, arguments = F.isnotnull("schema"), F.try_parse_json("arguments")
+    can_be_checked = has_schema & F.isnull("malformed") & arguments.isNotNull()
+    found = F.when(can_be_checked, violations(arguments, F.try_parse_json("schema")))
+    joined = calls.join(materialize(schemas), "name", "left")
+    return joined.select(*calls.columns, has_schema.alias("has_schema"), found.alias("violations"))
+
+
 def _topological(calls: Column) -> Column:
-    """Kahn's algorithm on one turn's calls: wave by wave, those that wait for no other go next, as written."""
+    """One turn's calls in the order of :func:`_waves`, and then those that no wave reached, ``in_cycle``.
 
-    def next_wave(state: Column, _: Column) -> Column:
-        def release(waiting_ids: Column) -> Column:
-            def waits(call: Column) -> Column:
-                return F.exists(call["depends_on"], lambda need: F.array_position(waiting_ids, need) > 0)
+    A dependency on an id that the turn uses several times is one on its first call.
+    """
 
-            placed = F.concat(state["placed"], F.filter(state["waiting"], lambda call: ~waits(call)))
-            return F.struct(placed.alias("placed"), F.filter(state["waiting"], waits).alias("waiting"))
+    def needs(ids: Column) -> Column:
+        def numbers(call: Column) -> Column:
+            return F.array_remove(F.transform(call["depends_on"], lambda need: _index(ids, need)), -1)
 
-        return F.when(F.size(state["waiting"]) == 0, state).otherwise(let(state["waiting"]["call_id"], release))
+        return F.transform(calls, numbers)
 
-    def marked(some: Column, in_cycle: bool) -> Column:
-        return F.transform(some, lambda call: call.withField("in_cycle", F.lit(in_cycle)))
+    def arranged(placed: Column) -> Column:
+        order = F.array_union(placed, F.transform(calls, lambda _, number: number))
+        return F.transform(order, lambda number, place: calls[number].withField("in_cycle", place >= F.size(placed)))
 
-    start = F.struct(F.slice(calls, 1, 0).alias("placed"), calls.alias("waiting"))
-    return F.aggregate(
-        calls, start, next_wave, lambda state: F.concat(marked(state["placed"], False), marked(state["waiting"], True))
-    )
+    return let(let(let(calls["call_id"], needs), _waves), arranged)
+
+
+def _waves(needs: Column) -> Column:
+    """Kahn's algorithm on the numbers that each call needs: wave by wave, those that wait for no other, as written.
+
+    A wave looks only at the followers of the wave before it, and once a wave is empty nothing more is done.
+    """
+
+    def of_all(numbers: Column, lists: Column) -> Column:
+        return F.flatten(F.transform(numbers, lambda number: lists[number]))
+
+    def run(followers: Column) -> Column:
+        def next_wave(state: Column, _: Column) -> Column:
+            def released(candidates: Column) -> Column:
+                unmet = F.array_except(of_all(candidates, needs), state["placed"])
+                return F.sort_array(F.array_except(candidates, of_all(unmet, followers)))
+
+            wave = let(F.array_distinct(of_all(state["wave"], followers)), released)
+            return F.when(F.size(state["wave"]) == 0, state).otherwise(let(wave, lambda new: after(state["placed"], new)))
+
+        def after(placed: Column, wave: Column) -> Column:
+            return F.struct(F.concat(placed, wave).alias("placed"), wave.alias("wave"))
+
+        free = F.array_compact(F.transform(needs, lambda own, number: F.when(F.size(own) == 0, number)))
+        return F.aggregate(needs, after(F.array(), free), next_wave)["placed"]
+
+    return let(_followers(needs), run)
+
+
+def _followers(needs: Column) -> Column:
+    """For each call, the numbers of those that need it: its run among all edges, sorted by what is needed."""
+
+    def runs(edges: Column) -> Column:
+        def run_of(number: Column) -> Column:
+            first, from_end = _index(edges["needed"], number), _index(edges["backwards"], number)
+            return F.when(first >= 0, F.slice(edges["by"], first + 1, F.size(edges["by"]) - from_end - first))
+
+        return F.transform(needs, lambda _, number: F.coalesce(run_of(number), F.array()))
+
+    def as_columns(edges: Column) -> Column:
+        return F.struct(edges["by"].alias("by"), edges["need"].alias("needed"), F.reverse(edges["need"]).alias("backwards"))
+
+    pairs = F.transform(needs, lambda own, by: F.transform(own, lambda need: F.struct(need.alias("need"), by.alias("by"))))
+    return let(let(F.sort_array(F.flatten(pairs)), as_columns), runs)
+
+
+def _index(values: Column, value: Column) -> Column:
+    """The first place of a value, from 0; -1 if it is not there."""
+    return F.array_position(values, value).cast("int") - 1
 
 
 def _results(turns: DataFrame) -> DataFrame:
@@ -168,15 +230,13 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     return links.select(*LINK, "call_turn", "call_step", "tool", problems.alias("link_problems"))
 
 
-def _call_messages(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+def _call_messages(calls: DataFrame, links: DataFrame) -> DataFrame:
     # Turns keep their order, so a dependency on another turn is met if that turn is earlier.
     call = [*LINK, "turn", "step"]
     needs = calls.select("conv_id", F.struct(*call).alias("caller"), F.explode("depends_on").alias("call_id"))
     is_unmet = F.isnull("call_step") | (F.col("call_turn") > F.col("caller.turn"))
     unmet = join_null_safe(needs, links, LINK, "left").where(is_unmet).select("caller.*", F.lit(True).alias("is_unmet"))
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
     calls = join_null_safe(join_null_safe(calls, links, LINK, "left"), materialize(unmet.distinct()), call, "left")
-    calls = calls.join(materialize(schemas), "name", "left")
 
     is_sound, arguments = F.isnull("malformed"), F.try_parse_json("arguments")
     fields = {
@@ -190,12 +250,11 @@ def _call_messages(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     own = _named(
         malformed_call=~is_sound,
         malformed_arguments=arguments.isNull(),
-        unknown_tool=is_sound & F.isnull("schema"),
+        unknown_tool=is_sound & ~F.col("has_schema"),
         cyclic_dependency=F.col("in_cycle"),
         unmet_dependency=F.col("is_unmet"),
     )
-    invalid = F.when(is_sound & arguments.isNotNull(), violations(arguments, F.try_parse_json("schema")))
-    problems = F.concat(own, *(F.coalesce(found, F.array()) for found in (F.col("link_problems"), invalid)))
+    problems = F.concat(own, *(F.coalesce(found, F.array()) for found in ("link_problems", "violations")))
     return _message(calls, F.col("turn"), F.col("step"), fields, problems)
 
 

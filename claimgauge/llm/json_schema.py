@@ -1,11 +1,17 @@
 """Validating JSON values against JSON Schemas that are themselves data, with Spark's own functions alone.
 
-The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``required``,
-``properties``, ``additionalProperties`` and ``items`` are checked, at any depth. Others are ignored.
+The keywords in ``CHECKED`` are applied at any depth. A value is never passed unchecked: where it meets any other
+constraint it gets ``unsupported_keyword``, and where the schema itself is broken, ``malformed_schema``.
+
+An expression cannot call itself, so a value is walked level by level, as a list of *items* that each pair a part of
+it with a part of the schema. ``anyOf``, ``oneOf`` and ``not`` open a *choice*, whose options own the faults that are
+found below them. The choices are decided afterwards, from the innermost out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,74 +19,224 @@ from claimgauge.llm.expressions import let
 
 # The type of a JSON value by its first character; anything else starts a number.
 OPENERS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+ANYTHING = "object array string number boolean null"
+# The keywords that are checked, each with the types that it may hold.
+CHECKED = {
+    "type": "string array",
+    "const": ANYTHING,
+    "properties": "object",
+    **dict.fromkeys(("enum", "required", "allOf", "anyOf", "oneOf"), "array"),
+    **dict.fromkeys(("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"), "number"),
+    **dict.fromkeys(("minLength", "maxLength", "minItems", "maxItems"), "number"),
+    **dict.fromkeys(("pattern", "$ref"), "string"),
+    **dict.fromkeys(("additionalProperties", "items", "not"), "object boolean"),
+}
+# The keywords that constrain nothing.
+ANNOTATIONS = (
+    *("$schema", "$id", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly"),
+)
+CHOICES = ("anyOf", "oneOf", "not")
+# The owner of the faults that are reported.
+WHOLE = ""
+FAULT = "owner: string, text: string"
+CHOICE = f"name: string, keyword: string, options: int, {FAULT}"
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """The sorted ``path: keyword`` of everything in a variant that breaks a schema, also given as a variant."""
+    """The sorted ``path: keyword`` of everything in a variant that breaks a schema, also given as a variant.
+
+    A null schema is malformed. A ``$ref`` must point into the same schema, and a ``pattern`` is read as Java's.
+    """
+
+    def walk(whole: Column) -> Column:
+        def repeat(state: Column, marks: Column, step: Callable[[Column], Column]) -> Column:
+            times = F.sequence(F.lit(0), marks + 1)
+            return F.aggregate(times, state, lambda now, _: F.when(F.size(now["open"]) > 0, step(now)).otherwise(now))
+
+        # Each level of the value takes at most one step for each object of the schema.
+        depth = F.regexp_count(F.to_json(whole["value"]), F.lit(r"[\[{]"))
+        objects = F.coalesce(F.regexp_count(F.to_json(whole["schema"]), F.lit(r"\{")), F.lit(0))
+        start = _state(F.array(whole), _none(FAULT), _none(CHOICE), F.lit(0))
+        walked = repeat(start, depth, lambda state: repeat(state, objects, lambda now: _step(now, whole["schema"])))
+        faults = let(walked, lambda state: F.aggregate(F.reverse(state["choices"]), state["faults"], _decide))
+        return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: fault["owner"] == WHOLE)["text"]))
+
+    fields = {"path": F.lit("$"), "value": value, "schema": schema, "owner": F.lit(WHOLE), "refs": _no_refs()}
+    return let(_struct(**fields), walk)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
+def _none(fields: str) -> Column:
+    return F.array().cast(f"array<struct<{fields}>>")
+
+
+def _no_refs() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _state(items: Column, faults: Column, choices: Column, steps: Column) -> Column:
+    return _struct(open=items, faults=faults, choices=choices, steps=steps)
+
+
+def _changed(item: Column, **fields: Column) -> Column:
+    return _struct(**({name: item[name] for name in ("path", "value", "schema", "owner", "refs")} | fields))
+
+
+def _keyword(item: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(item["schema"], f"$['{name}']", kind)
+
+
+def _as(variant: Column, kind: str) -> Column:
+    return F.try_variant_get(variant, "$", kind)
+
+
+def _lookup(table: dict[str, str], key: Column) -> Column:
+    return F.str_to_map(F.lit(",".join(map("=".join, table.items()))), F.lit(","), F.lit("="))[key]
 
-    def check_level(state: Column, _: Column) -> Column:
-        return F.struct(
-            F.flatten(F.transform(state["open"], _members)).alias("open"),
-            F.concat(state["found"], F.flatten(F.transform(state["open"], _own_violations))).alias("found"),
-        )
 
-    # An expression cannot call itself, so the value is walked level by level; no schema is deeper than its braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    nothing = F.array().cast("array<string>")
-    start = F.struct(F.array(_item(F.lit("$"), value, schema)).alias("open"), nothing.alias("found"))
-    return F.aggregate(levels, start, check_level, lambda state: F.sort_array(state["found"]))
+def _kind(text: Column) -> Column:
+    return F.coalesce(_lookup(OPENERS, F.substring(text, 1, 1)), F.lit("number"))
 
 
-def _item(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _step(state: Column, root: Column) -> Column:
+    """Check all open items, and open the ones below them."""
 
+    def name(place: Column, keyword: str) -> Column:
+        return F.concat_ws(" ", state["steps"], place, F.lit(keyword))
 
-def _keyword(item: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(item["schema"], f"$.{name}", kind)
+    def below(item: Column, place: Column) -> Column:
+        def options(keyword: str) -> Column:
+            return F.transform(
+                _options(item, keyword),
+                lambda option, n: _changed(item, schema=option, owner=F.concat(name(place, keyword), n)),
+            )
 
+        followed = _changed(item, schema=_target(item, root), refs=F.array_append(item["refs"], _keyword(item, "$ref", "string")))
+        required = F.transform(_keyword(item, "allOf", "array<variant>"), lambda part: _changed(item, schema=part))
+        found = F.flatten(F.array_compact(F.array(_members(item), F.array(followed), required, *map(options, CHOICES))))
+        return F.filter(found, lambda each: each["schema"].isNotNull())
 
-def _value(item: Column, kind: str) -> Column:
-    return F.try_variant_get(item["value"], "$", kind)
+    def choices(item: Column, place: Column) -> Column:
+        def choice(keyword: str) -> Column:
+            count, text = F.array_size(_options(item, keyword)), F.concat(item["path"], F.lit(f": {keyword}"))
+            return _struct(name=name(place, keyword), keyword=F.lit(keyword), options=count, owner=item["owner"], text=text)
+
+        return F.filter(F.array(*map(choice, CHOICES)), lambda each: each["options"].isNotNull())
+
+    def faults(item: Column) -> Column:
+        def owned(endings: Column, owner: Column) -> Column:
+            return F.transform(F.array_compact(endings), lambda end: _struct(owner=owner, text=F.concat(item["path"], end)))
+
+        return F.concat(owned(_broken_rules(item), item["owner"]), owned(_flaws_of_schema(item, root), F.lit(WHOLE)))
+
+    opened, found, met = (F.flatten(F.transform(state["open"], each)) for each in (below, faults, choices))
+    return _state(opened, F.concat(state["faults"], found), F.concat(state["choices"], met), state["steps"] + 1)
+
+
+def _decide(faults: Column, choice: Column) -> Column:
+    """Add a choice's own fault, if the wrong number of its options are free of faults."""
+    options = F.transform(F.array_repeat(choice["name"], choice["options"]), lambda name, n: F.concat(name, n))
+    passed = F.size(F.array_except(options, faults["owner"]))
+    holds = F.when(choice["keyword"] == "anyOf", passed > 0).otherwise(passed == (choice["keyword"] == "oneOf").cast("int"))
+    return F.when(holds, faults).otherwise(F.array_append(faults, _struct(owner=choice["owner"], text=choice["text"])))
+
+
+def _options(item: Column, keyword: str) -> Column:
+    if keyword == "not":
+        return F.when(_keyword(item, keyword).isNotNull(), F.array(_keyword(item, keyword)))
+    return _keyword(item, keyword, "array<variant>")
+
+
+def _target(item: Column, root: Column) -> Column:
+    """What an item's ``$ref`` points to; null if that is nothing, or if it leads back without reaching a member."""
+
+    def descend(node: Column, step: Column) -> Column:
+        key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(_as(node, "map<string,variant>")[key], F.get(_as(node, "array<variant>"), key.try_cast("int")))
+
+    ref = _keyword(item, "$ref", "string")
+    is_new = ref.rlike("^#(/|$)") & ~F.array_contains(item["refs"], ref)
+    return F.when(is_new, F.aggregate(F.regexp_extract_all(ref, F.lit("/([^/]*)")), root, descend))
 
 
 def _members(item: Column) -> Column:
-    """The properties or elements of a value about which its schema says something."""
+    """The properties or elements of a value, each with the schema that applies to it."""
+
+    def member(path: Column, value: Column, schema: Column) -> Column:
+        return _changed(item, path=path, value=value, schema=schema, refs=_no_refs())
 
     def field(entry: Column) -> Column:
         declared = _keyword(item, "properties", "map<string,variant>")[entry["key"]]
-        schema = F.coalesce(declared, _keyword(item, "additionalProperties", "variant"))
-        return _item(F.concat(item["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        schema = F.coalesce(declared, _keyword(item, "additionalProperties"))
+        return member(F.concat(item["path"], F.lit("."), entry["key"]), entry["value"], schema)
 
     def element(value: Column, n: Column) -> Column:
-        return _item(F.format_string("%s[%d]", item["path"], n), value, _keyword(item, "items", "variant"))
+        return member(F.format_string("%s[%d]", item["path"], n), value, _keyword(item, "items"))
+
+    fields = F.transform(F.map_entries(_as(item["value"], "map<string,variant>")), field)
+    return F.coalesce(fields, F.transform(_as(item["value"], "array<variant>"), element))
 
-    fields = F.transform(F.map_entries(_value(item, "map<string,variant>")), field)
-    members = F.coalesce(fields, F.transform(_value(item, "array<variant>"), element), F.array())
-    return F.filter(members, lambda member: member["schema"].isNotNull())
 
+def _pattern(item: Column) -> Column:
+    """The item's ``pattern``, if it has one that compiles. Matching against any other would fail the whole job."""
+    pattern = _keyword(item, "pattern", "string")
+    return F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _flaws_of_schema(item: Column, root: Column) -> Column:
+    def flaw(entry: Column) -> Column:
+        name = entry["key"]
+        kinds = _lookup(CHECKED, name)
+        is_dead = F.when(name == "$ref", _target(item, root).isNull()).when(name == "pattern", _pattern(item).isNull())
+        return (
+            F.when(name.isin(*ANNOTATIONS), None)
+            .when(kinds.isNull(), F.concat(F.lit(": unsupported_keyword "), name))
+            .when(~kinds.contains(_kind(F.to_json(entry["value"]))) | is_dead, ": malformed_schema")
+        )
 
-def _own_violations(item: Column) -> Column:
-    def broken(text: Column) -> Column:
-        types = F.create_map(*(F.lit(part) for pair in OPENERS.items() for part in pair))
-        kind = F.coalesce(types[F.substring(text, 1, 1)], F.lit("number"))
-        number = F.when(kind == "number", _value(item, "double"))
-        length = F.when(kind == "string", F.length(_value(item, "string")))
+    is_boolean = _kind(F.to_json(item["schema"])) == "boolean"
+    by_keyword = F.transform(F.map_entries(_as(item["schema"], "map<string,variant>")), flaw)
+    return F.coalesce(by_keyword, F.array(F.when(~is_boolean, ": malformed_schema")))
+
+
+def _broken_rules(item: Column) -> Column:
+    value = item["value"]
+
+    def limit(name: str) -> Column:
+        return _keyword(item, name, "double")
+
+    def broken(seen: Column) -> Column:
+        text, kind, number, length, items = (seen[name] for name in ("text", "kind", "number", "length", "items"))
         allowed = F.coalesce(_keyword(item, "type", "array<string>"), F.array(_keyword(item, "type", "string")))
         is_whole = (number % 1).eqNullSafe(0)
         # A test is null where its keyword is absent or does not apply to the value.
         tests = {
-            "unexpected": F.to_json(item["schema"]) == "false",
+            "unexpected": ~_as(item["schema"], "boolean"),
             "type": ~F.exists(allowed, lambda name: (name == kind) | ((name == "integer") & is_whole)),
             "enum": ~F.exists(_keyword(item, "enum", "array<variant>"), lambda option: F.to_json(option) == text),
-            "minimum": number < _keyword(item, "minimum", "double"),
-            "maximum": number > _keyword(item, "maximum", "double"),
-            "minLength": length < _keyword(item, "minLength", "long"),
-            "maxLength": length > _keyword(item, "maxLength", "long"),
+            "const": F.to_json(_keyword(item, "const")) != text,
+            "pattern": F.when(kind == "string", ~F.regexp_like(_as(value, "string"), _pattern(item))),
+            "minimum": number < limit("minimum"),
+            "maximum": number > limit("maximum"),
+            "exclusiveMinimum": number <= limit("exclusiveMinimum"),
+            "exclusiveMaximum": number >= limit("exclusiveMaximum"),
+            "minLength": length < limit("minLength"),
+            "maxLength": length > limit("maxLength"),
+            "minItems": items < limit("minItems"),
+            "maxItems": items > limit("maxItems"),
         }
         return F.array(*(F.when(fails, F.lit(f": {name}")) for name, fails in tests.items()))
 
-    present = F.map_keys(_value(item, "map<string,variant>"))
+    def measured(text: Column) -> Column:
+        kind = _kind(text)
+        number, length = F.when(kind == "number", _as(value, "double")), F.when(kind == "string", F.length(_as(value, "string")))
+        return _struct(text=text, kind=kind, number=number, length=length, items=F.array_size(_as(value, "array<variant>")))
+
+    present = F.map_keys(_as(value, "map<string,variant>"))
     absent = F.array_except(_keyword(item, "required", "array<string>"), present)
     required = F.transform(absent, lambda name: F.concat(F.lit("."), name, F.lit(": required")))
-    endings = F.concat(let(F.to_json(item["value"]), broken), F.coalesce(required, F.array()))
-    return F.transform(F.filter(endings, lambda end: end.isNotNull()), lambda end: F.concat(item["path"], end))
+    return F.concat(let(let(F.to_json(value), measured), broken), F.coalesce(required, F.array()))

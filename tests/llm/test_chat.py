@@ -1,12 +1,16 @@
 """All conversations and tools here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimgauge.llm.chat import format_messages, transcripts
 from claimgauge.llm.json_schema import violations
+from claimgauge.llm.queries import chat_transcripts
+from claimgauge.session import configured
+from claimgauge.sources.scratch import materialize
 from tests.llm.support import runs_python, table, with_clashes
 
 TURNS = "conv_id string, turn long, role string, text string"
@@ -106,14 +110,77 @@ def test_arguments_are_validated_at_every_depth(spark):
     assert dict(found.collect()) == cases
 
 
-def test_a_hot_conversation_is_cut_into_bounded_rows(spark, tools):
+def test_references_choices_and_broken_schemas(spark):
+    node = {"properties": {"tag": {"const": "n"}, "next": {"anyOf": [{"$ref": "#/$defs/a~1node"}, {"type": "null"}]}}}
+    linked = {"$defs": {"a/node": node | {"type": "object"}}, "$ref": "#/$defs/a~1node", "title": "List"}
+    one_of = {"oneOf": [{"type": "integer"}, {"exclusiveMinimum": 2}], "not": {"anyOf": [{"const": 1}, {"const": 9.5}]}}
+    cases = [
+        (linked, {"tag": "n", "next": {"next": {"tag": "n", "next": None}}}, []),
+        (linked, {"tag": "x", "next": {"next": {"tag": "y"}}}, ["$.next: anyOf", "$.tag: const"]),
+        *((one_of, value, found) for value, found in {2: [], 2.5: [], 3: ["$: oneOf"], 1: ["$: not"]}.items()),
+        ({"items": {"pattern": "^a+$"}, "maxItems": 2}, ["aa", "ab", 3], ["$: maxItems", "$[1]: pattern"]),
+        ({"allOf": [{"minItems": 1}, {"$ref": "#/allOf/0"}, True]}, [], ["$: minItems"]),
+        ({"anyOf": [True, {"multipleOf": 2}]}, 3, ["$: unsupported_keyword multipleOf"]),
+        *((broken, "a", ["$: malformed_schema"]) for broken in ({"pattern": "("}, {"$ref": "#"}, {"$ref": "#/no"})),
+        *((broken, "a", ["$: malformed_schema"]) for broken in ({"minimum": "x"}, {"$ref": "other.json"}, [1], None)),
+    ]
+    rows = [(n, schema and json.dumps(schema), json.dumps(value)) for n, (schema, value, _) in enumerate(cases)]
+    values = table(spark, rows, "number int, schema string, value string")
+    found = values.select("number", violations(F.parse_json("value"), F.parse_json("schema")))
+    assert dict(found.collect()) == {n: case[-1] for n, case in enumerate(cases)}
+
+
+def plain_order(needs):
+    """The ids of one turn's calls wave by wave, and then those that wait for ever."""
+    order, waiting = [], dict(needs)
+    while wave := [name for name, own in waiting.items() if not waiting.keys() & own]:
+        order += wave
+        waiting = {name: own for name, own in waiting.items() if name not in wave}
+    return order + list(waiting), bool(waiting)
+
+
+def test_random_and_very_long_call_graphs_are_ordered_as_in_plain_python(spark, tools):
+    generator, graphs = random.Random(0), {}
+    for number in range(100):
+        names = generator.sample("abcdefghij", generator.randrange(1, 10))
+        graphs[str(number)] = {name: generator.sample(names, min(len(names), generator.choice([0, 0, 1, 2]))) for name in names}
+    expected = {name: plain_order(graph) for name, graph in graphs.items()}
+    names = [f"c{n}" for n in range(5000)]
+    graphs["chain"] = {name: names[n + 1 : n + 2] for n, name in enumerate(names)}
+    graphs["ring"] = {name: [names[n - 1]] for n, name in enumerate(names)}
+    expected |= {"chain": (names[::-1], False), "ring": (names, True)}
+
+    rows = [(name, 0, "assistant", "".join(call(own, *needs) for own, needs in graph.items())) for name, graph in graphs.items()]
+    gathered = transcripts(format_messages(table(spark, rows, TURNS), tools), 10_000).collect()
+    ids = {row.conv_id: [message["id"] for message in json.loads(row.json)[1:]] for row in gathered}
+    assert {row.conv_id: (ids[row.conv_id], "cyclic_dependency" in row.problems) for row in gathered} == expected
+
+
+def test_a_hot_conversation_is_cut_into_consecutive_bounded_parts(spark, tools):
     rows = [("long", turn, "user", str(turn)) for turn in range(100)]
+    rows += [("sparse", turn, "user", "hello") for turn in (0, 1000, 2000)]
     rows += [(None, None, "user", str(n % 150)) for n in range(300)]
-    parts = transcripts(format_messages(table(spark, rows, TURNS), tools), 30, 30).orderBy("part").collect()
-    assert sum(part.n_messages for part in parts) == 400
-    assert max(part.n_messages for part in parts) <= 60
-    said = [message["content"] for part in parts if part.conv_id for message in json.loads(part.json)]
-    assert said == [str(turn) for turn in range(100)]
+    rows += [("tools", n % 7, "assistant", call(f"a{n}") + call(f"b{n}")) for n in range(1000)]
+    rows += [("tools", 9, "tool", result(f"{kind}{n}")) for n in range(1000) for kind in "ab"]
+    messages = materialize(format_messages(table(spark, rows, TURNS), tools))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = transcripts(messages, 30).orderBy("part").collect()
+    joined = {}
+    for part in parts:
+        own = json.loads(part.json)
+        joined.setdefault(part.conv_id, []).extend(own)
+        assert len(own) == part.n_messages <= 31
+        assert all(own[n + 1]["id"] == message["id"] for n, message in enumerate(own) if message["role"] == "tool_call")
+    assert joined == {row.conv_id: json.loads(row.json) for row in transcripts(messages, 10_000).collect()}
+    assert [message["content"] for message in joined["long"]] == [str(turn) for turn in range(100)]
+    assert (len(joined["tools"]), len(joined[None]), sum(part.conv_id == "sparse" for part in parts)) == (5000, 300, 1)
+
+
+def test_a_stored_log_is_formatted_with_its_own_tools(spark, tmp_path):
+    log = table(spark, [("a", 0, "assistant", call("x")), ("a", 1, "tool", result("x"))], TURNS)
+    log.write.parquet(str(tmp_path / "conversations.parquet"))
+    table(spark, [("trip", "{broken")], "name string, parameters string").write.parquet(str(tmp_path / "tools.parquet"))
+    assert chat_transcripts(spark, str(tmp_path)).first().problems == ["$: malformed_schema"]
 
 
 def test_empty_tables(spark, tools):
