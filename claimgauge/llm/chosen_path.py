@@ -68,13 +68,13 @@ def candidate_edges(signatures: DataFrame, threshold: float, paths: ChosenPaths)
         members = _branch(branching, threshold, paths.levels_per_step)
         sizes = members.groupBy("path").count().where(F.col("count") > 1)
         shared = materialize(sizes.select("path", (F.col("count") <= paths.leaf_size).alias("is_small")))
-        placed = materialize(members.join(shared.hint("shuffle_hash"), "path"))
+        placed = materialize(members.join(shared.hint("merge"), "path"))
         leaves.append(placed.where("is_small"))
         crowded = placed.where(~F.col("is_small"))
         if not steps_left or crowded.isEmpty():
             break
         unfinished = crowded.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
-        branching = materialize(signatures.join(unfinished.hint("shuffle_hash"), "doc_id"))
+        branching = materialize(signatures.join(unfinished.hint("merge"), "doc_id"))
     crowds = look_up(crowded, crowded.groupBy("path").agg(F.min("doc_id").alias("root")), ["path"], "inner")
     compared = _compare_leaves(stack(leaves), signatures, paths.least_agreement(threshold))
     return compared.union(crowds.select("doc_id", "root"))

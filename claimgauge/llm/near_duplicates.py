@@ -11,7 +11,7 @@ No step lists the pairs of a group: each hands on at most one edge per document
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,15 @@ from xxhash import xxh3_128_digest
 from claimgauge.llm.batches import by_blocks
 from claimgauge.llm.chosen_path import ChosenPaths, candidate_edges
 from claimgauge.llm.expressions import spare_name, text_or_empty, with_fields
-from claimgauge.llm.overlap_bounds import within_reach
+from claimgauge.llm.id_filter import split_by_ids
+from claimgauge.llm.overlap_bounds import with_sets, within_reach
 from claimgauge.llm.shingles import component_roots, link_matrix, shingle_set, signature
 from claimgauge.llm.tiles import TILE, in_tiles, part_of
+from claimgauge.llm.variants import as_variants, link_variants
 from claimgauge.operators.components import connected_components
 from claimgauge.operators.joins import look_up, stack
 from claimgauge.session import FREE_SHUFFLES, configured
-from claimgauge.sources.scratch import materialize
+from claimgauge.sources.scratch import materialize, materialize_alone
 
 SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
@@ -37,14 +39,15 @@ SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature"
 class Likeness:
     """Two documents are linked if they share at least ``percent`` of all their shingles of ``shingle_words`` words.
 
-    One task compares about ``block_documents`` documents or ``block_shingles`` shingles with as many others.
-    Those two bound its memory and change no result.
+    One task compares about ``block_documents`` texts, ``block_variants`` variants or ``block_shingles`` shingles with
+    as many others. These change no result, and bound its memory but for its longest text, which is never cut.
     """
 
     shingle_words: int = 5
     percent: int = 80
     paths: ChosenPaths = ChosenPaths()
     block_documents: int = 512
+    block_variants: int = 1 << 15
     block_shingles: int = 1 << 20
 
 
@@ -65,12 +68,13 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, unchanged. Of rows with one id, the smallest text stays."""
     sketches = _sketches(docs, likeness)
-    dropped = _duplicates(docs, sketches, likeness).hint("shuffle_hash")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["node"], "left_anti")
+    dropped = _duplicates(docs, sketches, likeness).select(F.col("node").alias("doc_id"))
+    doubtful, sure = split_by_ids(docs, "doc_id", dropped)
+    kept = sure.unionByName(doubtful.join(dropped.hint("merge"), "doc_id", "left_anti"))
     repeated = materialize(sketches.dropna(subset="doc_id").groupBy("doc_id").count().where(F.col("count") > 1))
     if repeated.isEmpty():
         return kept
-    same_id, place = docs["doc_id"] == repeated["doc_id"], spare_name(docs, "place")
+    same_id, place = kept["doc_id"] == repeated["doc_id"], spare_name(docs, "place")
     in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
     firsts = kept.join(repeated, same_id, "left_semi").withColumn(place, in_order).where(F.col(place) == 1)
     return kept.join(repeated, same_id, "left_anti").union(firsts.drop(place))
@@ -93,7 +97,8 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _duplicates(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document that is not the first of its group, as ``node``, with the first as ``root``."""
-    with configured(docs.sparkSession, FREE_SHUFFLES):
+
+    def find() -> DataFrame:
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = [F.min(column).alias(column) for column in ("doc_id", "n_shingles", "signature")]
         distinct = materialize(linkable.groupBy("digest").agg(*firsts, F.count("*").alias("rows")))
@@ -107,13 +112,17 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
         links = _confirmed_links(materialize(clusters), _texts(docs), likeness)
         return connected_components(links.union(copies).toDF("node", "root"))
 
+    with configured(docs.sparkSession, FREE_SHUFFLES):
+        return materialize_alone(docs.sparkSession, find)
+
 
 def _confirmed_links(clusters: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges (``doc_id``, ``root``) that connect exactly what the true links within each cluster connect."""
     sizes = clusters.groupBy("cluster").agg(_blocks_needed(likeness).alias("blocks"))
-    # The members grow with the corpus, so they are not broadcast; hashing them spares a sort of all texts.
-    members = look_up(clusters, sizes, ["cluster"], "inner").hint("shuffle_hash")
-    members = materialize(texts.join(members, "doc_id").dropDuplicates(["doc_id", "text"]))
+    # The members grow with the corpus, so they are neither broadcast nor hashed.
+    members = look_up(clusters, sizes, ["cluster"], "inner").hint("merge")
+    candidates, _ = split_by_ids(texts, "doc_id", clusters.select("doc_id"))
+    members = materialize(candidates.join(members, "doc_id").dropDuplicates(["doc_id", "text"]))
     compared = _compare(members.withColumn("block", part_of("doc_id", F.col("blocks"))), ["block"], likeness)
     large = members.where(F.col("blocks") > 1)
     across = [] if large.isEmpty() else _links_across_blocks(large, compared, likeness)
@@ -125,24 +134,30 @@ def _links_across_blocks(members: DataFrame, compared: DataFrame, likeness: Like
 
     A few well-linked members, the *hubs*, join every block. That connects each crowd of near copies into one
     *part*, in linear time. The members outside the largest part are then compared with all others, in tiles.
-    Where they fill several blocks, those that cannot be linked are first ruled out by ``overlap_bounds``.
+    Where they fill several blocks, no text goes to a tile: ``overlap_bounds`` rules out those that cannot be linked,
+    and the rest are compared as ``variants``.
     """
     hubs = materialize(members.join(_hub_ids(members, compared), "doc_id", "left_semi"))
     sides = in_tiles(hubs.withColumn("is_hub", F.lit(True)), members, "doc_id", F.lit(1), F.col("blocks"))
     with_hubs = _compare(stack(sides), TILE, likeness)
 
     members = members.join(_parts(members, with_hubs), "doc_id")
-    grids = _grids(members, likeness)
-    tall = grids.where(F.col("rows") > 1)
+    grids, links = _grids(members, likeness), [with_hubs]
+    flat, tall = grids.where(F.col("rows") == 1), grids.where(F.col("rows") > 1)
+    if not flat.isEmpty():
+        links.append(_compare(_outside_against_all(members, flat), TILE, likeness))
     if not tall.isEmpty():
-        reachable = within_reach(members.join(tall, "cluster", "left_semi"), likeness.shingle_words, likeness.percent)
-        members = members.join(tall, "cluster", "left_anti").unionByName(reachable)
-        grids = _grids(members, likeness)
-    if grids.isEmpty():
-        return [with_hubs]
+        sets = with_sets(members.join(tall, "cluster", "left_semi"), likeness.shingle_words)
+        variants = as_variants(within_reach(sets, likeness.percent), likeness.percent)
+        variants = variants.withColumn("n_shingles", F.size("differences"))
+        grids = _grids(variants, replace(likeness, block_documents=likeness.block_variants))
+        links.append(link_variants(_outside_against_all(variants, grids), TILE, likeness.percent))
+    return links
+
+
+def _outside_against_all(members: DataFrame, grids: DataFrame) -> DataFrame:
     members = members.join(grids, "cluster")
-    sides = in_tiles(members.where("is_outside"), members, "doc_id", F.col("rows"), F.col("columns"))
-    return [with_hubs, _compare(stack(sides), TILE, likeness)]
+    return stack(in_tiles(members.where("is_outside"), members, "doc_id", F.col("rows"), F.col("columns")))
 
 
 def _hub_ids(members: DataFrame, compared: DataFrame) -> DataFrame:

@@ -20,13 +20,24 @@ from claimgauge.operators.lookups import sole_value
 from claimgauge.sources.scratch import materialize
 
 
-def within_reach(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """The members, unchanged, that may be linked with one of another part of their ``cluster``.
+def with_sets(members: DataFrame, width: int) -> DataFrame:
+    """Store the members with the ``shingles`` and the ``size`` of their sets in place of their ``text``."""
 
-    Each has a ``text`` and a ``part`` of ``part_rows`` members that are already connected. All but one part of
-    a cluster are marked ``is_outside``.
+    def sets_of(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text, width).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+    sets = members.withColumn("shingles", by_blocks(sets_of, F.col("text"), "array<long>"))
+    return materialize(sets.withColumn("size", F.size("shingles").cast("long")).drop("text"))
+
+
+def within_reach(sets: DataFrame, percent: int) -> DataFrame:
+    """The members of :func:`with_sets`, unchanged, that may be linked with one of another part of their ``cluster``.
+
+    Each is in a ``part`` of ``part_rows`` members that are already connected. All but one part of a cluster are
+    marked ``is_outside``. A link needs ``overlap * (100 + percent) >= percent * both sizes``.
     """
-    bounded = _with_reach(members, width, percent)
+    own_reach = F.expr(f"least(size, shared) * {100 + percent} DIV {percent} - size")
+    bounded = look_up(sets.drop("shingles"), _shared_counts(sets), ["part"], "inner").withColumn("reach", own_reach)
     outside_reach = F.when(F.col("is_outside"), F.col("reach")).alias("of_outside")
     offers = bounded.select("cluster", F.col("size").alias("reach"), F.col("reach").alias("of_any"), outside_reach)
     furthest = {name: F.max(name) for name in ("of_any", "of_outside")}
@@ -37,19 +48,7 @@ def within_reach(members: DataFrame, width: int, percent: int) -> DataFrame:
     offered = materialize(by_size.withColumns({name: reach.over(no_larger) for name, reach in furthest.items()}))
     of_partners = F.when(F.col("is_outside"), F.col("of_any")).otherwise(F.col("of_outside"))
     reachable = look_up(bounded, offered, ["cluster", "reach"], "inner").where(F.col("size") <= of_partners)
-    return materialize(reachable.select(*members.columns))
-
-
-def _with_reach(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Add each set's ``size`` and ``reach``: a link needs ``overlap * (100 + percent) >= percent * both sizes``."""
-
-    def sets_of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text, width).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
-
-    sets = members.withColumn("shingles", by_blocks(sets_of, F.col("text"), "array<long>"))
-    sets = materialize(sets.withColumn("size", F.size("shingles").cast("long")))
-    reach = F.expr(f"least(size, shared) * {100 + percent} DIV {percent} - size")
-    return look_up(sets.drop("shingles"), _shared_counts(sets), ["part"], "inner").withColumn("reach", reach)
+    return materialize(sets.join(reachable.select("doc_id"), "doc_id", "left_semi"))
 
 
 def _shared_counts(sets: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from claimgauge.llm import near_duplicates
 from claimgauge.llm.chosen_path import ChosenPaths
+from claimgauge.llm.id_filter import split_by_ids
 from claimgauge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from claimgauge.llm.queries import duplicate_components
 from claimgauge.llm.tiles import in_tiles
@@ -79,6 +80,32 @@ def test_pages_of_one_template_are_told_apart_without_comparing_them(spark, monk
     assert tiled[0] == len(texts) and sum(tiled[1:]) < 10
 
 
+def test_a_crowd_of_scattered_edits_is_compared_without_its_texts(spark, monkeypatch):
+    tiled = []
+
+    def note_and_tile(left, right, *grid):
+        tiled.append("text" in right.columns)
+        return in_tiles(left, right, *grid)
+
+    def variant(seed):
+        generator, words = random.Random(seed), prose(1, 200)
+        for place in generator.sample(range(5, 200, 13), 5):
+            words[place] = f"edit{generator.choice([0, seed, seed, seed])}"
+        return " ".join(words)
+
+    monkeypatch.setattr(near_duplicates, "in_tiles", note_and_tile)
+    texts = list(map(variant, range(300)))
+    found = near_duplicate_groups(documents(spark, texts), Likeness(3, 85, block_documents=32, block_variants=100))
+    expected = brute_force(texts, 3, 85)
+    assert 20 < sum(kept for *_, kept in expected) < 280
+    assert (list(map(tuple, in_order(found))), tiled) == (expected, [True, False])
+
+
+def test_the_filter_of_ids_loses_none_and_sets_most_others_aside(spark):
+    possible, others = split_by_ids(spark.range(-5000, 5000), "id", spark.range(-5000, 5000, 10))
+    assert possible.where("id % 10 = 0").count() == 1000 and 8990 <= others.count() == 10_000 - possible.count()
+
+
 def test_dropping_keeps_one_row_of_each_group_as_it_is(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     rows = [(7, text), (-3, text + " more"), (9, text), (4, other), (4, other), (None, text), (5, None), (6, None)]
