@@ -1,28 +1,37 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled text, block by block, and sums the counts in Spark. The
-matrix of log probabilities is broadcast. Each block of texts is scored as a sparse count matrix times it.
+matrix of log probabilities is broadcast. Each block of texts is scored as a sparse count matrix times it. A
+block never cuts a text, so a task's memory follows its longest text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import logging
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgauge.llm.batches import blocks, by_blocks, code_points
 from claimgauge.llm.expressions import spare_name, text_or_empty, with_fields
+from claimgauge.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
+PREDICTION = {"lang_pred": "string", "score": "double", "fit": "double", "unseen": "double"}
 SPACE = ord(" ")
 # Below this code point, everything but a to z is white space, digits or punctuation.
 FIRST_ACCENTED_LETTER = 0xC0
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
+# Fits are counted in steps of this size, so that a language has a few hundred counts at most.
+FIT_STEP = 0.125
 
 
 @dataclass(frozen=True)
@@ -30,49 +39,64 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
     longest_ngram: int
     bucket_bits: int
 
 
+@dataclass(frozen=True)
+class Acceptance:
+    """When a text counts as written in its likeliest language.
+
+    The posterior only weighs the known languages against each other, and is near 1 for almost any long text. So
+    the text's *fit*, its mean log probability per n-gram, must also be at most ``margin`` below the fit that all but
+    ``tail`` of the language's own rows reach. And at most ``max_unseen`` of its n-grams may be new to the model.
+    """
+
+    min_score: float = 0.5
+    tail: float = 0.1
+    margin: float = 2.5
+    max_unseen: float = 0.5
+
+
 def fit_language_model(
     docs: DataFrame,
     text: str = "text",
     label: str = "lang",
     longest_ngram: int = 3,
     bucket_bits: int = 18,
-    max_cells: int = 1 << 23,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Learn from all rows that have both a text and a label; repeated rows count each time.
 
-    The matrix has one cell per language and hash bucket. ``max_cells`` bounds what is collected and
-    broadcast: many languages get fewer buckets each. Without labelled rows the model knows no language.
+    The matrix, which is collected and broadcast, has one cell per language and hash bucket: by default a megabyte
+    for each language, whatever the corpus. Without labelled rows the model knows no language.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     labelled = labelled.select(F.col(label).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     documents = dict(sorted(labelled.groupBy("lang").count().collect()))
-    bits = max(1, min(bucket_bits, (max_cells // max(len(documents), 1)).bit_length() - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 texts, labels = batch["text"][block], batch["lang"][block].dictionary_encode()
-                rows, buckets, counts = count_ngrams(texts, labels.indices.to_numpy(), longest_ngram, bits)
+                rows, buckets, counts = count_ngrams(texts, labels.indices.to_numpy(), longest_ngram, bucket_bits)
                 yield pa.record_batch({"lang": labels.dictionary.take(rows), "bucket": buckets, "count": counts})
 
     partial = labelled.mapInArrow(count, "lang string, bucket long, count long")
     cells = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(documents), 1 << bits))
+    counts = np.zeros((len(documents), 1 << bucket_bits))
     rows = pc.index_in(cells["lang"], pa.array(documents, pa.string())).to_numpy()
     counts[rows, cells["bucket"].to_numpy()] = cells["count"].to_numpy()
 
     # A bucket that no language has seen is no evidence, or it would favour the language with the least text.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    totals, log_probabilities = smoothed.sum(axis=1), np.zeros(counts.shape, np.float32)
+    log_probabilities[:, seen] = np.log(smoothed / totals[:, None])
+    log_unseen = np.log(smoothing / totals)
     shares = np.array(list(documents.values()), float) / max(sum(documents.values()), 1)
-    return LanguageModel(tuple(documents), np.log(shares), log_probabilities, longest_ngram, bits)
+    return LanguageModel(tuple(documents), np.log(shares), log_probabilities, log_unseen, longest_ngram, bucket_bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -81,15 +105,46 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
     Ties go to the language that sorts first. Every row is kept.
     """
-    return with_fields(docs, _prediction(docs.sparkSession, model, text))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    return with_fields(docs, _prediction(docs.sparkSession, model, text, ("lang_pred", "score")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows, unchanged, whose language is determined with a score of at least ``min_score``."""
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    acceptance: Acceptance = Acceptance(),
+    text: str = "text",
+    label: str | None = None,
+) -> DataFrame:
+    """The rows whose text has a letter and is accepted as its likeliest language; repeated rows stay repeated.
+
+    A language's own rows are all that have it as their ``label`` and their prediction, or without a label column as
+    their prediction alone. A null label is filled with the prediction, and nothing else is changed. A model that
+    knows no language cannot judge any row, so all are kept, with a warning.
+    """
+    if not model.languages:
+        log.warning("no document has a language label, so none is rejected for its language")
+        return docs
     name = spare_name(docs, "prediction")
-    found = F.col(name)
-    judged = docs.withColumn(name, _prediction(docs.sparkSession, model, text))
-    return judged.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)).drop(name)
+    found, language = F.col(name), F.col(name)["lang_pred"]
+    judged = docs.withColumn(name, _prediction(docs.sparkSession, model, text, PREDICTION))
+    is_clear = (found["score"] >= acceptance.min_score) & (found["unseen"] <= acceptance.max_unseen)
+    judged = materialize(judged.where((language != UNDETERMINED) & is_clear))
+
+    own_rows = judged.where(F.col(label).cast("string") == language) if label else judged
+    usual = _usual_fits(own_rows.select(f"{name}.*"), acceptance.tail)
+    floors = F.from_json(F.lit(json.dumps(usual)), "map<string,double>")
+    kept = judged.where(F.coalesce(found["fit"] >= floors[language] - acceptance.margin, F.lit(True)))
+    return (kept.withColumn(label, F.coalesce(label, language)) if label else kept).drop(name)
+
+
+def _usual_fits(predictions: DataFrame, tail: float) -> dict[str, float]:
+    """For each language, the fit that all but ``tail`` of its rows reach, from exact counts."""
+    counts = predictions.groupBy("lang_pred", (F.floor(F.col("fit") / FIT_STEP) * FIT_STEP).alias("fit")).count()
+    language = Window.partitionBy("lang_pred")
+    shares = counts.withColumn("share", F.sum("count").over(language.orderBy("fit")) / F.sum("count").over(language))
+    return dict(shares.where(F.col("share") >= tail).groupBy("lang_pred").agg(F.min("fit")).collect())
 
 
 def count_ngrams(
@@ -118,20 +173,29 @@ def count_ngrams(
     return cells >> bits, cells & ((1 << bits) - 1), counts
 
 
-def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
-    if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+def _prediction(spark: SparkSession, model: LanguageModel, text: str, fields: Collection[str]) -> Column:
+    """A struct with some of the fields of ``PREDICTION``."""
     matrix = spark.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
+    names, log_priors, log_unseen = [*model.languages, UNDETERMINED], model.log_priors, model.log_unseen
     longest, bits = model.longest_ngram, model.bucket_bits
 
     def predict(texts: pa.Array) -> pa.Array:
         rows, buckets, counts = count_ngrams(texts, np.arange(len(texts)), longest, bits)
-        evidence = [np.bincount(rows, language[buckets] * counts, len(texts)) for language in matrix.value]
-        joint = np.column_stack(evidence) + log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = pa.array(names).take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1))
-        return pa.StructArray.from_arrays([best, pa.array(posterior * has_letter)], ["lang_pred", "score"])
 
-    return by_blocks(predict, text_or_empty(text), "lang_pred string, score double")
+        def per_text(weights: np.ndarray | int) -> np.ndarray:
+            return np.bincount(rows, weights * counts, len(texts))
+
+        evidence = np.column_stack([per_text(language[buckets]) for language in matrix.value])
+        joint = evidence + log_priors
+        best, ngrams = joint.argmax(axis=1), per_text(1)
+        unseen = per_text(matrix.value[0][buckets] == 0) / ngrams
+        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        found = {
+            "lang_pred": pa.array(names).take(np.where(has_letter, best, len(names) - 1)),
+            "score": has_letter / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1),
+            "fit": evidence[np.arange(len(texts)), best] / ngrams + unseen * log_unseen[best],
+            "unseen": unseen,
+        }
+        return pa.StructArray.from_arrays([found[field] for field in fields], list(fields))
+
+    return by_blocks(predict, text_or_empty(text), ", ".join(f"{field} {PREDICTION[field]}" for field in fields))

@@ -78,9 +78,33 @@ def test_ties_go_to_the_first_language(spark):
     assert identify_languages(documents(spark, ["same"]), model).first()[2:] == ("a", 0.5)
 
 
-def test_many_languages_stay_within_the_matrix_bound(spark):
+def test_many_languages_keep_their_buckets(spark):
     docs = table(spark, [(f"text {n}", f"lang{n}") for n in range(100)], "text string, lang string")
-    assert fit_language_model(docs, max_cells=10_000).log_probabilities.size <= 10_000
+    model = fit_language_model(docs)
+    assert (model.bucket_bits, model.log_probabilities.shape) == (18, (100, 1 << 18))
+
+
+def test_other_scripts_and_mashed_keys_go_and_clean_documents_get_their_language(spark, corpus):
+    # These texts are made up for the test. Half of them claim to be English.
+    strange = [
+        "Это обычный русский текст о погоде и природе, который написан для проверки.",
+        "Η γρήγορη καφέ αλεπού πηδά πάνω από τον τεμπέλη σκύλο",
+        "asdfghjkl qwertyuiop zxcvbnm sdkfjhsdkfjh woeiruwoeiru xcmvnxcmvn",
+        "vtkgnku hmpxnht qgxzvxi sxrmclp xzmwguo askvram wgiweog zulciny",
+    ]
+    rows = [(-1 - n, text, "en" if n % 2 else None) for n, text in enumerate(strange)]
+    partly_labelled = corpus.select("doc_id", "text", F.when(F.col("doc_id") % 2 == 0, F.col("lang")).alias("lang"))
+    docs = partly_labelled.union(table(spark, rows, "doc_id long, text string, lang string"))
+    kept = dict(keep_identified(docs, fit_language_model(docs), label="lang").drop("text").collect())
+    truth = dict(corpus.select("doc_id", "lang").collect())
+    assert kept.keys() <= truth.keys() and len(kept) >= 0.99 * len(truth)
+    assert sum(lang == truth[doc_id] for doc_id, lang in kept.items()) >= 0.99 * len(kept)
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark, caplog):
+    docs = table(spark, [("some words", None), (None, None)], "text string, lang string")
+    assert keep_identified(docs, fit_language_model(docs), label="lang").collect() == docs.collect()
+    assert "no document has a language label" in caplog.text
 
 
 def test_empty_tables(spark, model):
