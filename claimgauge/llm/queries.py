@@ -38,9 +38,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The vocabulary from the given folder, or from the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(_tokenizer_file(tokenizer_dir, VOCABULARY_FILE))
+    return load_vocabulary(tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
 
 
 def production_rates(docs: DataFrame, size: Column) -> DataFrame:
@@ -148,7 +152,7 @@ def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def byte_token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of byte-level tokens and the digests of their packed ids and their decoded bytes."""
-    ranks = byte_bpe.load_ranks(_tokenizer_file(tokenizer_dir, RANKS_FILE))
+    ranks = byte_bpe.load_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
     return byte_bpe.round_trip(read_table(spark, source_dir, "documents"), ranks).select(
         "doc_id",
         (F.length("packed_ids") / byte_bpe.PACKED_ID.itemsize).cast("long").alias("n_tokens"),
@@ -162,10 +166,6 @@ def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     return repair_conversations(read_table(spark, source_dir, "conversations"))
 
 
-def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ LATEST = "_LATEST"
 
 @dataclass(frozen=True)
 class StageResult:
-    """Where a finished stage's rows lie, how many they are, and the state of the input that they follow from."""
+    """Where a finished stage's rows lie, how many they are, and the input and settings that they follow from."""
 
     stage: str
     location: str
@@ -31,17 +31,21 @@ class StageResult:
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], source_dir: str, target_dir: str
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    source_dir: str,
+    target_dir: str,
+    settings: Mapping[str, object] | None = None,
 ) -> list[StageResult]:
     """Apply the stages to ``documents`` in turn, keeping each stored result that follows from its present input.
 
-    The documents count as changed if their file count, size or modification time is. A stage is known by its name
-    alone, so one whose code or settings change needs a new name or target. An empty result is stored like any other.
+    The documents count as changed if the name, size or time of any of their files is. A stage counts as changed if
+    its entry in ``settings`` reads otherwise. An empty result is stored like any other.
     """
     source = SharedPath(spark, source_dir) / "documents.parquet"
-    location, follows, results = str(source), f"{source} {source.summary()}", []
+    location, follows, results = str(source), source.state(), []
     for name, stage in stages:
-        folder = SharedPath(spark, target_dir) / name
+        folder, follows = SharedPath(spark, target_dir) / name, f"{follows} {(settings or {}).get(name)!r}"
         result = _latest(folder)
         if result is None or result.follows != follows:
             attempt = str(folder / uuid.uuid4().hex)

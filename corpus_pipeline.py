@@ -7,6 +7,7 @@ All but the last return the columns that they were given, extra ones included. E
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,33 @@ from pyspark.sql import functions as F
 
 from claimgauge.llm.bpe import round_trip
 from claimgauge.llm.expressions import word_count
-from claimgauge.llm.language import fit_language_model, keep_identified
+from claimgauge.llm.language import Acceptance, fit_language_model, keep_identified
 from claimgauge.llm.mixing import mix
-from claimgauge.llm.near_duplicates import drop_near_duplicates
+from claimgauge.llm.near_duplicates import Likeness, drop_near_duplicates
 from claimgauge.llm.pii import redact_personal_data
-from claimgauge.llm.queries import production_rates, production_vocabulary, read_table
-from claimgauge.llm.stages import run_stages
+from claimgauge.llm.queries import (
+    SOURCE_WEIGHTS,
+    VOCABULARY_FILE,
+    production_rates,
+    production_vocabulary,
+    read_table,
+    tokenizer_file,
+)
+from claimgauge.llm.stages import Stage, run_stages
 from claimgauge.session import build_session
-from claimgauge.sources.scratch import materialize
+from claimgauge.sources.scratch import materialize_alone
+
+ACCEPTANCE = Acceptance()
+LIKENESS = Likeness()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are null, have no letter or fit none clearly.
+    """Learn the languages that ``lang`` names, and drop texts that are null, have no letter or are unlike all of them.
 
-    A document needs no label of its own to stay. If no document has one, no language is known and none stays.
+    A document needs no label of its own to stay, and gets the predicted one. If no document has one, nothing can be
+    learned, and all stay as they are, with a warning.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), ACCEPTANCE, label="lang")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +49,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without words or without an id all stay, and a repeated row stays once.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, LIKENESS)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,11 +81,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared checkpoint folder and read back, and is freed once the next one is written.
+    """
+
+    def after(stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_alone(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
+
+
+def stage_settings() -> dict[str, object]:
+    """What each stage's result depends on besides its input."""
+    vocabulary = hashlib.sha256(tokenizer_file(VOCABULARY_FILE).read_bytes()).hexdigest()
+    return {"language_id": ACCEPTANCE, "near_dedup": LIKENESS, "source_mix": SOURCE_WEIGHTS, "bpe": vocabulary}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,7 +107,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("source", help="the folder that holds documents.parquet")
     parser.add_argument("target", help="a shared folder for the results of the stages")
     folders = parser.parse_args(arguments)
-    for result in run_stages(build_session(), STAGES, folders.source, folders.target):
+    for result in run_stages(build_session(), STAGES, folders.source, folders.target, stage_settings()):
         print(result.stage, result.rows, result.location, sep="\t")
 
 

@@ -12,10 +12,10 @@ FAILING = ("upper", lambda spark, docs, source: docs.withColumn("text", F.raise_
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_on(*stages, texts=None):
+    def run_on(*stages, texts=None, **settings):
         if texts is not None:
             documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
-        return run_stages(spark, stages, str(tmp_path), str(tmp_path / "target"))
+        return run_stages(spark, stages, str(tmp_path), str(tmp_path / "target"), settings)
 
     return run_on
 
@@ -46,3 +46,9 @@ def test_a_marker_that_was_cut_off_redoes_its_stage_and_those_after_it(spark, ru
     after = run(FILLED, UPPER)
     assert not {result.location for result in before} & {result.location for result in after}
     assert texts_of(spark, after[-1]) == ["A"]
+
+
+def test_changed_settings_redo_their_own_stage(run):
+    before = run(FILLED, UPPER, texts=["a"], upper=1)
+    after = run(FILLED, UPPER, upper=2)
+    assert before[0] == after[0] and before[1].location != after[1].location
