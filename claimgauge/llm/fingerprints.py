@@ -6,6 +6,7 @@ branches that differ leads to the edits.
 
 A paragraph is a line with the line breaks after it. A section ends at a blank line, and also after about
 every eighth paragraph, as that paragraph's hash decides. So an inserted paragraph moves no other border.
+Likewise a long sentence is cut into pieces where its own bytes decide, so no leaf is long, in any script.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ from claimgauge.operators.joins import join_null_safe
 from claimgauge.sources.scratch import materialize
 
 PARAGRAPH = r"[^\n]++\n*+|\n++"
-SENTENCE = r"[^.!?]++[.!?]*+\s*+|[.!?]++\s*+"
+# The full stops, exclamation marks and question marks of the major scripts, and the ellipsis.
+SENTENCE_ENDS = ".!?。．！？｡؟۔।॥։።။។…"
+SENTENCE = rf"[^{SENTENCE_ENDS}]++[{SENTENCE_ENDS}]*+\s*+|[{SENTENCE_ENDS}]++\s*+"
+# A piece is matched on the bytes of a sentence. It ends between two characters, at the first marked byte that follows
+# twelve unmarked ones, or failing that at its greatest length. Every sixteenth value of a byte is marked.
+SHORTEST_PIECE, LONGEST_PIECE = 64, 256
+MARKED = "".join(rf"\x{byte:02x}" for byte in range(3, 0x100, 16))
+MARKED_END = f".{{{SHORTEST_PIECE},{LONGEST_PIECE}}}?(?<=[{MARKED}])(?<=[^{MARKED}]{{12}}.)"
+PIECE = rf"(?s)(?:{MARKED_END}|.{{1,{LONGEST_PIECE}}})(?![\x80-\xbf])"
 LEVELS = ("section", "paragraph", "sentence")
 HASH_DIGITS = 32
 # An eighth of all hashes sort below this.
@@ -34,7 +43,7 @@ def merkle_tree(text: Column | str) -> Column:
         return F.struct(_hash("sentence", content).alias("hash"), F.length(content).alias("n_chars"))
 
     def paragraph(content: Column) -> Column:
-        return _parent("paragraph", F.transform(F.regexp_extract_all(content, F.lit(SENTENCE), 0), sentence))
+        return _parent("paragraph", F.transform(_sentences(content), sentence))
 
     def sections(contents: Column) -> Column:
         return let(F.transform(contents, paragraph), lambda paragraphs: _sections(paragraphs, contents))
@@ -50,7 +59,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
 def likeness(one: Column, other: Column) -> Column:
     """From 0 to 1, the share of two trees' text that lies in leaves which both have. Only equal roots give 1.
 
-    A leaf that is repeated counts once.
+    A leaf that is repeated is shared as often as both have it.
     """
 
     def weight(leaves: Column) -> Column:
@@ -112,6 +121,30 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return nodes.select("doc_id", "side", "start", (F.col("start") + F.col("node")["n_chars"]).alias("end"))
 
 
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """For rows with a ``tree``, an ``edited`` text and a ``next_tree``: how near the first is to the other two."""
+    tree, edited_tree = F.col("tree"), F.col("edited_tree")
+    return docs.withColumn("edited_tree", merkle_tree("edited")).select(
+        "doc_id",
+        tree["n_chars"].cast("long").alias("n_chars"),
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
+        tree["hash"].alias("fingerprint"),
+        edited_tree["hash"].alias("edited_fingerprint"),
+        likeness(tree, edited_tree).alias("near_edited"),
+        likeness(tree, F.col("next_tree")).alias("near_next"),
+        first_difference(tree, edited_tree).alias("first_edit"),
+    )
+
+
+def _sentences(paragraph: Column) -> Column:
+    def pieces(sentence: Column) -> Column:
+        as_bytes = F.regexp_extract_all(F.decode(sentence.cast("binary"), "ISO-8859-1"), F.lit(PIECE), 0)
+        cut = F.transform(as_bytes, lambda piece: F.encode(piece, "ISO-8859-1").cast("string"))
+        return F.when(F.octet_length(sentence) > SHORTEST_PIECE, cut).otherwise(F.array(sentence))
+
+    return F.flatten(F.transform(F.regexp_extract_all(paragraph, F.lit(SENTENCE), 0), pieces))
+
+
 def _hash(level: str, content: Column) -> Column:
     """The level's name is hashed too, so that no text can pass for a list of hashes."""
     return F.substring(F.sha2(F.concat(F.lit(f"{level}:"), content), 256), 1, HASH_DIGITS)
@@ -144,6 +177,15 @@ def _sections(paragraphs: Column, contents: Column) -> Column:
 
 
 def _leaves(tree: Column) -> Column:
-    """The distinct leaves as ``length:hash``. Spark intersects arrays of strings by hashing, but not of structs."""
+    """The leaves as ``length:hash``, each repeat with its number. Spark intersects strings by hashing, but no structs."""
+
+    def numbered(names: Column) -> Column:
+        starts = F.transform(names, lambda name, n: F.when(name != F.get(names, n - 1), n).otherwise(0))
+        repeats = F.transform(running(starts, F.greatest), lambda start, n: F.when(n > start, n - start))
+        return F.zip_with(names, repeats, lambda name, repeat: F.concat_ws(":", name, repeat))
+
+    def told_apart(names: Column) -> Column:
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(let(F.sort_array(names), numbered))
+
     sentences = F.flatten(F.flatten(tree["children"]["children"])["children"])
-    return F.array_distinct(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["n_chars"], leaf["hash"])))
+    return let(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["n_chars"], leaf["hash"])), told_apart)

@@ -1,3 +1,9 @@
+import hashlib
+import random
+import re
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from claimgauge.llm.fingerprints import first_difference, likeness, locate_edits, merkle_tree, with_fingerprints
@@ -24,6 +30,50 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     assert len(pairs) == len({text for text, _ in pairs}) == len({root for _, root in pairs})
 
 
+def plain_pieces(sentence):
+    content = sentence.encode()
+    while content:
+        ends = [end for end in range(1, min(len(content), 256) + 1) if not b"\x80" <= content[end : end + 1] <= b"\xbf"]
+        marks = [end for end in ends if end >= 64 and [byte % 16 == 3 for byte in content[end - 13 : end]] == [0] * 12 + [1]]
+        end = marks[0] if marks else ends[-1]
+        yield content[:end].decode()
+        content = content[end:]
+
+
+def plain_tree(text):
+    """The root and the leaves of a text."""
+
+    def digest(level, parts):
+        return hashlib.sha256(f"{level}:{''.join(parts)}".encode()).hexdigest()[:32]
+
+    sections, leaves = [[]], []
+    for paragraph in filter(None, re.findall("[^\n]*\n*", text)):
+        sentences = re.findall(r"[^.!?。]*[.!?。]*\s*", paragraph, re.ASCII)
+        pieces = [piece for sentence in sentences for piece in plain_pieces(sentence)]
+        leaves += pieces
+        sections[-1].append(digest("paragraph", (digest("sentence", piece) for piece in pieces)))
+        if paragraph.endswith("\n\n") or sections[-1][-1] < "2":
+            sections.append([])
+    return digest("document", (digest("section", hashes) for hashes in sections if hashes)), Counter(leaves)
+
+
+def test_roots_and_likeness_equal_plain_python_in_any_script(spark):
+    generator = random.Random(0)
+    unbroken = "".join(chr(0x4E00 + generator.randrange(3000)) for _ in range(3000))
+    prose = "。".join(unbroken[start : start + 15] for start in range(0, 3000, 15))
+    pairs = [(text, text[:1000] + "改" + text[1001:]) for text in (prose, unbroken)]
+    pairs += [(unbroken, "改改" + unbroken), ("spam " * 2000, "spam " * 1500 + TEXT[:2500])]
+    pairs += [(text or "", TEXT[:300] + (text or "")) for text in (*ODD_TEXTS, TEXT)]
+    nearness = [near for near, _ in compared(spark, pairs)]
+    assert min(nearness[:3]) > 0.9 and 0.7 < nearness[3] < 0.75
+
+    roots = in_order(with_fingerprints(documents(spark, [one for one, _ in pairs])).drop("tree"))
+    for (one, other), near, row in zip(pairs, nearness, roots, strict=True):
+        (root, leaves), (_, other_leaves) = plain_tree(one), plain_tree(other)
+        shared = sum(map(len, (leaves & other_leaves).elements()))
+        assert (row.fingerprint, near) == (root, pytest.approx(2 * shared / (len(one) + len(other) + 1)))
+
+
 def test_an_insertion_changes_only_the_sections_around_it(spark):
     rows = in_order(with_fingerprints(documents(spark, [TEXT, "".join([*LINES[:3], "New.\n", *LINES[3:]])])))
     before, after = ({section.hash for section in row.tree.children} for row in rows)
