@@ -85,7 +85,8 @@ def _on_executors(
 def _token_lists(tree: MergeTree, texts: pa.Array) -> pa.ListArray:
     segments, segments_of_texts = distinct_segments(texts)
     find_words, as_words = regex.compile(SPACED_WORDS).findall, pa.list_(pa.binary())
-    split = [pa.array(map(find_words, segments[block].to_numpy(zero_copy_only=False)), as_words) for block in blocks(segments)]
+    some_at_a_time = (segments[block].to_numpy(zero_copy_only=False) for block in blocks(segments))
+    split = [pa.array(map(find_words, some), as_words) for some in some_at_a_time]
     words = pa.chunked_array(split, as_words).combine_chunks()
     tokens = tree.encode_words(words.values)
     return expand(segments_of_texts, pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values))

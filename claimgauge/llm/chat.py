@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgauge.llm.expressions import let, text_or_empty
+from claimgauge.llm.expressions import let, struct_of, text_or_empty
 from claimgauge.llm.json_schema import violations
 from claimgauge.llm.positions import split_by_size, with_positions
 from claimgauge.operators.joins import join_null_safe, stack
@@ -171,10 +171,11 @@ def _waves(needs: Column) -> Column:
                 return F.sort_array(F.array_except(candidates, of_all(unmet, followers)))
 
             wave = let(F.array_distinct(of_all(state["wave"], followers)), released)
-            return F.when(F.size(state["wave"]) == 0, state).otherwise(let(wave, lambda new: after(state["placed"], new)))
+            advanced = let(wave, lambda new: after(state["placed"], new))
+            return F.when(F.size(state["wave"]) > 0, advanced).otherwise(state)
 
         def after(placed: Column, wave: Column) -> Column:
-            return F.struct(F.concat(placed, wave).alias("placed"), wave.alias("wave"))
+            return struct_of(placed=F.concat(placed, wave), wave=wave)
 
         free = F.array_compact(F.transform(needs, lambda own, number: F.when(F.size(own) == 0, number)))
         return F.aggregate(needs, after(F.array(), free), next_wave)["placed"]
@@ -193,9 +194,9 @@ def _followers(needs: Column) -> Column:
         return F.transform(needs, lambda _, number: F.coalesce(run_of(number), F.array()))
 
     def as_columns(edges: Column) -> Column:
-        return F.struct(edges["by"].alias("by"), edges["need"].alias("needed"), F.reverse(edges["need"]).alias("backwards"))
+        return struct_of(by=edges["by"], needed=edges["need"], backwards=F.reverse(edges["need"]))
 
-    pairs = F.transform(needs, lambda own, by: F.transform(own, lambda need: F.struct(need.alias("need"), by.alias("by"))))
+    pairs = F.transform(needs, lambda own, by: F.transform(own, lambda need: struct_of(need=need, by=by)))
     return let(let(F.sort_array(F.flatten(pairs)), as_columns), runs)
 
 

@@ -8,7 +8,7 @@ state on exit. A row is its role's initial or ``OTHER``, in upper case if it is
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import inf
 from typing import NamedTuple
 
@@ -33,18 +33,17 @@ class Edge(NamedTuple):
     head: Node
 
 
-def least_cheapest_path(source: Node, target: Node, edges_at: Callable[[int], Iterable[Edge]]) -> list[Edge] | None:
+def least_cheapest_path(source: Node, target: Node, layers: Sequence[Sequence[Edge]]) -> list[Edge] | None:
     """Of the cheapest paths, the one whose labels are least; None if there is no path.
 
-    ``edges_at`` gives the edges that leave a layer, each for the same layer or the next.
+    ``layers`` has the edges that leave each layer, for the same layer or the next.
     """
 
     def leaving(node: Node) -> Iterator[Edge]:
-        return (edge for edge in edges_at(node[0]) if edge.tail == node)
+        return (edge for edge in layers[node[0]] if edge.tail == node)
 
     def entering(node: Node) -> Iterator[Edge]:
-        layers = range(max(node[0] - 1, 0), node[0] + 1)
-        return (edge for layer in layers for edge in edges_at(layer) if edge.head == node)
+        return (edge for layer in layers[max(node[0] - 1, 0) : node[0] + 1] for edge in layer if edge.head == node)
 
     spent, remaining = distances = {source: 0}, {target: 0}
     heaps, best = ([(0, source)], [(0, target)]), inf
@@ -85,18 +84,22 @@ def cheapest_edits(problem: str) -> list[Edge] | None:
     layers = [[*_insertions(place), *_row_edits(place, row)] for place, row in enumerate(rows)]
     endings = [Edge("", 0, (len(rows), state), (len(rows), END)) for state in FINAL_STATES]
     layers.append([*_insertions(len(rows)), *endings] if leave == END else [])
-    return least_cheapest_path((0, entry), (len(rows), leave), layers.__getitem__)
+    return least_cheapest_path((0, entry), (len(rows), leave), layers)
 
 
 def audit_of(edits: Iterable[Edge]) -> str:
     return "".join(edit.label for edit in edits)
 
 
+def cost_of(edits: Iterable[Edge]) -> int:
+    return sum(edit.cost for edit in edits)
+
+
 def crossings_of(problem: str) -> list[tuple[str, str, int]]:
     """For a part whose states may be ``ANY``: the entry, exit and cost of each way through it, by their audits."""
     entries, exits = (FOLLOWERS if state == ANY else state for state in (problem[0], problem[-1]))
     ways = {(entry, leave): cheapest_edits(entry + problem[1:-1] + leave) for entry in entries for leave in exits}
-    found = sorted((audit_of(edits), *states, sum(edit.cost for edit in edits)) for states, edits in ways.items() if edits)
+    found = sorted((audit_of(edits), *states, cost_of(edits)) for states, edits in ways.items() if edits)
     return [way[1:] for way in found]
 
 
@@ -110,7 +113,8 @@ def cheapest_borders(parts: Sequence[Sequence[tuple[str, str, int]]]) -> list[tu
         [Edge(label, cost, (place, entry), (place + 1, leave)) for label, (entry, leave, cost) in enumerate(crossings)]
         for place, crossings in enumerate([*parts, []])
     ]
-    return [(edge.tail[1], edge.head[1]) for edge in least_cheapest_path((0, START), (len(parts), END), layers.__getitem__)]
+    path = least_cheapest_path((0, START), (len(parts), END), layers)
+    return [(edge.tail[1], edge.head[1]) for edge in path]
 
 
 def _insertions(place: int) -> list[Edge]:

@@ -26,6 +26,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def struct_of(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
 def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 

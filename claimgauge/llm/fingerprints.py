@@ -177,7 +177,7 @@ def _sections(paragraphs: Column, contents: Column) -> Column:
 
 
 def _leaves(tree: Column) -> Column:
-    """The leaves as ``length:hash``, each repeat with its number. Spark intersects strings by hashing, but no structs."""
+    """The leaves as ``length:hash``, each repeat with its number. Spark intersects only strings by hashing."""
 
     def numbered(names: Column) -> Column:
         starts = F.transform(names, lambda name, n: F.when(name != F.get(names, n - 1), n).otherwise(0))
@@ -185,7 +185,8 @@ def _leaves(tree: Column) -> Column:
         return F.zip_with(names, repeats, lambda name, repeat: F.concat_ws(":", name, repeat))
 
     def told_apart(names: Column) -> Column:
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(let(F.sort_array(names), numbered))
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(has_repeats, let(F.sort_array(names), numbered)).otherwise(names)
 
     sentences = F.flatten(F.flatten(tree["children"]["children"])["children"])
     return let(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["n_chars"], leaf["hash"])), told_apart)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimgauge.llm.expressions import let
+from claimgauge.llm.expressions import let, struct_of
 
 # The type of a JSON value by its first character; anything else starts a number.
 OPENERS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -63,11 +63,7 @@ def violations(value: Column, schema: Column) -> Column:
         return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: fault["owner"] == WHOLE)["text"]))
 
     fields = {"path": F.lit("$"), "value": value, "schema": schema, "owner": F.lit(WHOLE), "refs": _no_refs()}
-    return let(_struct(**fields), walk)
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(column.alias(name) for name, column in fields.items()))
+    return let(struct_of(**fields), walk)
 
 
 def _none(fields: str) -> Column:
@@ -79,11 +75,11 @@ def _no_refs() -> Column:
 
 
 def _state(items: Column, faults: Column, choices: Column, steps: Column) -> Column:
-    return _struct(open=items, faults=faults, choices=choices, steps=steps)
+    return struct_of(open=items, faults=faults, choices=choices, steps=steps)
 
 
 def _changed(item: Column, **fields: Column) -> Column:
-    return _struct(**({name: item[name] for name in ("path", "value", "schema", "owner", "refs")} | fields))
+    return struct_of(**({name: item[name] for name in ("path", "value", "schema", "owner", "refs")} | fields))
 
 
 def _keyword(item: Column, name: str, kind: str = "variant") -> Column:
@@ -115,21 +111,24 @@ def _step(state: Column, root: Column) -> Column:
                 lambda option, n: _changed(item, schema=option, owner=F.concat(name(place, keyword), n)),
             )
 
-        followed = _changed(item, schema=_target(item, root), refs=F.array_append(item["refs"], _keyword(item, "$ref", "string")))
+        refs = F.array_append(item["refs"], _keyword(item, "$ref", "string"))
+        followed = _changed(item, schema=_target(item, root), refs=refs)
         required = F.transform(_keyword(item, "allOf", "array<variant>"), lambda part: _changed(item, schema=part))
         found = F.flatten(F.array_compact(F.array(_members(item), F.array(followed), required, *map(options, CHOICES))))
         return F.filter(found, lambda each: each["schema"].isNotNull())
 
     def choices(item: Column, place: Column) -> Column:
         def choice(keyword: str) -> Column:
-            count, text = F.array_size(_options(item, keyword)), F.concat(item["path"], F.lit(f": {keyword}"))
-            return _struct(name=name(place, keyword), keyword=F.lit(keyword), options=count, owner=item["owner"], text=text)
+            count = F.array_size(_options(item, keyword))
+            fault = {"owner": item["owner"], "text": F.concat(item["path"], F.lit(f": {keyword}"))}
+            return struct_of(name=name(place, keyword), keyword=F.lit(keyword), options=count, **fault)
 
         return F.filter(F.array(*map(choice, CHOICES)), lambda each: each["options"].isNotNull())
 
     def faults(item: Column) -> Column:
         def owned(endings: Column, owner: Column) -> Column:
-            return F.transform(F.array_compact(endings), lambda end: _struct(owner=owner, text=F.concat(item["path"], end)))
+            texts = F.transform(F.array_compact(endings), lambda ending: F.concat(item["path"], ending))
+            return F.transform(texts, lambda text: struct_of(owner=owner, text=text))
 
         return F.concat(owned(_broken_rules(item), item["owner"]), owned(_flaws_of_schema(item, root), F.lit(WHOLE)))
 
@@ -141,8 +140,9 @@ def _decide(faults: Column, choice: Column) -> Column:
     """Add a choice's own fault, if the wrong number of its options are free of faults."""
     options = F.transform(F.array_repeat(choice["name"], choice["options"]), lambda name, n: F.concat(name, n))
     passed = F.size(F.array_except(options, faults["owner"]))
-    holds = F.when(choice["keyword"] == "anyOf", passed > 0).otherwise(passed == (choice["keyword"] == "oneOf").cast("int"))
-    return F.when(holds, faults).otherwise(F.array_append(faults, _struct(owner=choice["owner"], text=choice["text"])))
+    keyword = choice["keyword"]
+    holds = F.when(keyword == "anyOf", passed > 0).otherwise(passed == F.when(keyword == "oneOf", 1).otherwise(0))
+    return F.when(holds, faults).otherwise(F.array_append(faults, struct_of(owner=choice["owner"], text=choice["text"])))
 
 
 def _options(item: Column, keyword: str) -> Column:
@@ -156,7 +156,8 @@ def _target(item: Column, root: Column) -> Column:
 
     def descend(node: Column, step: Column) -> Column:
         key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
-        return F.coalesce(_as(node, "map<string,variant>")[key], F.get(_as(node, "array<variant>"), key.try_cast("int")))
+        element = F.get(_as(node, "array<variant>"), key.try_cast("int"))
+        return F.coalesce(_as(node, "map<string,variant>")[key], element)
 
     ref = _keyword(item, "$ref", "string")
     is_new = ref.rlike("^#(/|$)") & ~F.array_contains(item["refs"], ref)
@@ -233,8 +234,10 @@ def _broken_rules(item: Column) -> Column:
 
     def measured(text: Column) -> Column:
         kind = _kind(text)
-        number, length = F.when(kind == "number", _as(value, "double")), F.when(kind == "string", F.length(_as(value, "string")))
-        return _struct(text=text, kind=kind, number=number, length=length, items=F.array_size(_as(value, "array<variant>")))
+        number = F.when(kind == "number", _as(value, "double"))
+        length = F.when(kind == "string", F.length(_as(value, "string")))
+        items = F.when(kind == "array", F.size(_as(value, "array<variant>")))
+        return struct_of(text=text, kind=kind, number=number, length=length, items=items)
 
     present = F.map_keys(_as(value, "map<string,variant>"))
     absent = F.array_except(_keyword(item, "required", "array<string>"), present)

@@ -46,7 +46,8 @@ class MergeTree:
     def __init__(self, pieces: pa.BinaryArray, merges: np.ndarray) -> None:
         self.pieces = pieces
         self.byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(0x100)]), pieces).to_numpy()
-        self.pairs, self.pair_ranks = pd.Index(_pair_keys(merges[:, 0], merges[:, 1])), np.append(merges[:, 2], NO_MERGE)
+        self.pairs = pd.Index(_pair_keys(merges[:, 0], merges[:, 1]))
+        self.pair_ranks = np.append(merges[:, 2], NO_MERGE)
 
     def encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """The tokens of each word. One that is a token stays one, even if no series of merges leads to it."""

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimgauge.llm.expressions import struct_of
 from claimgauge.llm.multi_index import Layout, build_multi_index
 from claimgauge.llm.window_search import Wanted, best_in_windows
 from claimgauge.session import FREE_SHUFFLES, configured
@@ -69,7 +70,7 @@ def _integer_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataF
     # This is null, infinite or not a number if any component is.
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda so_far, value: so_far + F.pow(F.abs(value) + 1, 2))
     usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & (squared_length < SCORE_LIMIT))
-    row = F.struct(F.col("label").cast("long").alias("label"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    row = struct_of(label=F.col("label").cast("long"), vector=F.transform(scaled, lambda value: F.floor(value)))
     by_id = usable.select(F.col("vec_id").cast("long").alias("vec_id"), row.alias("row"), is_anchor.alias("is_anchor"))
     merged = by_id.groupBy("vec_id").agg(F.min("row").alias("row"), F.bool_or("is_anchor").alias("is_anchor"))
     return merged.select("vec_id", "row.*", "is_anchor")
@@ -81,16 +82,18 @@ def _without_surplus_copies(rows: DataFrame, mining: Mining) -> DataFrame:
     Each task passes on only its own first few, so a crowd of copies is never gathered.
     """
     place = F.row_number().over(Window.partitionBy("label", "vector").orderBy("vec_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= max(mining.positives + 1, mining.negatives)).drop("place")
+    needed = max(mining.positives + 1, mining.negatives)
+    return rows.withColumn("place", place).where(F.col("place") <= needed).drop("place")
 
 
 def _negative_windows(positives: DataFrame, mining: Mining) -> DataFrame:
     """Each anchor's ``windows``, one for each score that its positives have."""
     exact = "CAST(score AS decimal(19))"
-    low, high = F.expr(f"({exact} * {mining.low_percent} + 99) DIV 100"), F.expr(f"{exact} * {mining.high_percent} DIV 100")
+    low = F.expr(f"({exact} * {mining.low_percent} + 99) DIV 100")
+    high = F.expr(f"{exact} * {mining.high_percent} DIV 100")
     scoring = positives.where((F.col("score") >= 0) & (low <= high)).groupBy(F.col("request_id").alias("vec_id"))
     return scoring.agg(F.collect_set(_window(F.col("score"), low, high)).alias("windows"))
 
 
 def _window(key: Column, low: Column, high: Column) -> Column:
-    return F.struct(key.cast("long").alias("key"), low.alias("low"), high.alias("high"))
+    return struct_of(key=key.cast("long"), low=low, high=high)

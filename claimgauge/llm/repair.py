@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType
 
 from claimgauge.llm import edit_lattice as lattice
 from claimgauge.llm.batches import by_blocks
-from claimgauge.llm.expressions import let, text_or_empty, with_fields
+from claimgauge.llm.expressions import let, struct_of, text_or_empty, with_fields
 from claimgauge.llm.positions import split_by_size, with_positions
 from claimgauge.operators.joins import join_null_safe, stack
 from claimgauge.sources.scratch import materialize
@@ -61,7 +61,7 @@ def repair_conversations(turns: DataFrame, rows_per_part: int = 512) -> DataFram
 
     def written(step: Column) -> Column:
         row = F.get("rows", step["row"])
-        return F.struct(F.coalesce(step["role"], row["role"]).alias("role"), F.coalesce(row["text"], F.lit("")).alias("text"))
+        return struct_of(role=F.coalesce(step["role"], row["role"]), text=F.coalesce(row["text"], F.lit("")))
 
     returns = "cost long, audit string, steps array<struct<row: int, role: string>>"
     return with_fields(parts, _per_problem(_solve, F.concat("entry", "shape", "exit"), returns)).select(
@@ -104,7 +104,8 @@ def _report(conv_id: object, entries: Iterator[dict]) -> dict:
         if part["lines"]:
             digest.update((separator + part["lines"]).encode())
             separator = "\n"
-    return {"conv_id": conv_id, **counts, "audit": "".join(audits), "repaired_sha256": known_digest or digest.hexdigest()}
+    repaired = known_digest or digest.hexdigest()
+    return {"conv_id": conv_id, **counts, "audit": "".join(audits), "repaired_sha256": repaired}
 
 
 def _in_order(is_repeat: Column, where: Column | bool = True) -> Column:
@@ -141,7 +142,8 @@ def _with_borders(parts: DataFrame) -> DataFrame:
         return pa.array([lattice.cheapest_borders(whole) for whole in listed], pa.list_(states))
 
     borders = by_blocks(choose, F.col("crossings"), "array<struct<entry: string, exit: string>>")
-    chosen = conversations.withColumn("borders", borders).select("conv_id", F.posexplode("borders").alias("part", "states"))
+    chosen = conversations.withColumn("borders", borders)
+    chosen = chosen.select("conv_id", F.posexplode("borders").alias("part", "states"))
     return join_null_safe(parts, materialize(chosen.select("conv_id", "part", "states.*")), ["conv_id", "part"])
 
 
@@ -194,17 +196,17 @@ def _per_problem(solve: Callable[[str], object], problems: Column, returns: str)
 
     def solve_block(block: pa.Array) -> pa.Array:
         distinct = block.dictionary_encode()
-        return pa.array([solve(problem) for problem in distinct.dictionary.to_pylist()], result_type).take(distinct.indices)
+        return pa.array(map(solve, distinct.dictionary.to_pylist()), result_type).take(distinct.indices)
 
     return by_blocks(solve_block, problems, returns)
 
 
 def _solve(problem: str) -> tuple[int, str, list[tuple[int | None, str | None]]]:
     """The cost, the audit, and for each repaired turn the row that it comes from and its new role, if it has them."""
-    edits = lattice.cheapest_edits(problem)
-    steps = [
-        (None if edit.label == lattice.INSERT else edit.tail[0], None if edit.label == lattice.KEEP else ROLES[edit.head[1]])
-        for edit in edits
-        if edit.label in (lattice.KEEP, lattice.REROLE, lattice.INSERT)
-    ]
-    return sum(edit.cost for edit in edits), lattice.audit_of(edits), steps
+    edits, steps = lattice.cheapest_edits(problem), []
+    for label, _, (row, _), (_, state) in edits:
+        if label == lattice.KEEP:
+            steps.append((row, None))
+        elif label in (lattice.REROLE, lattice.INSERT):
+            steps.append((row if label == lattice.REROLE else None, ROLES[state]))
+    return lattice.cost_of(edits), lattice.audit_of(edits), steps

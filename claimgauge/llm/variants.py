@@ -36,8 +36,8 @@ def as_variants(sets: DataFrame, percent: int) -> DataFrame:
     described = look_up(described, materialize(common.agg(F.collect_list("shingle").alias("common"))), ["cluster"])
 
     own, usual = F.array_except("shingles", F.coalesce("private", F.array())), F.coalesce("common", F.array())
-    described = described.withColumn("own", own)
-    described = described.withColumn("differences", F.concat(F.array_except("own", usual), F.array_except(usual, "own")))
+    differences = F.concat(F.array_except("own", usual), F.array_except(usual, "own"))
+    described = described.withColumn("own", own).withColumn("differences", differences)
     distance = F.col("size") - F.size("own") + F.size("differences")
     need = (100 + percent) * distance - (100 - percent) * F.col("size")
     return materialize(described.withColumn("need", need).drop("shingles", "own", "private", "common"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class Wanted:
 
 
 def best_in_windows(index: MultiIndex, requests: DataFrame, wanted: Wanted) -> DataFrame:
-    """Per ``request_id`` and window ``key``, the first rows by falling ``score`` and rising ``vec_id``, with ``rank``."""
+    """Per ``request_id`` and window ``key``, the ``rank`` of the best rows: by ``score``, then by ``vec_id``."""
     nearest = materialize(requests.withColumn("shards", _shards_to_visit(index, at_most=1)))
     found = materialize(_ranked(_visit(index, nearest, wanted), wanted.count))
     if len(index.shard_starts) < 2:
@@ -64,7 +65,8 @@ class Shard:
         order = np.argsort(rows["cell"].to_numpy())
         cells, starts = np.unique(rows["cell"].to_numpy()[order], return_index=True)
         (self.firsts, down), (self.seconds, across) = (np.unique_inverse(codes) for codes in codebooks.codes(cells))
-        self.members = dict(zip(zip(down.tolist(), across.tolist(), strict=True), np.split(order, starts[1:]), strict=True))
+        grid_places = zip(down.tolist(), across.tolist(), strict=True)
+        self.members = dict(zip(grid_places, np.split(order, starts[1:]), strict=True))
         self.rows_visited = 0
 
     def search(self, request: dict, query: np.ndarray, wanted: Wanted) -> Iterator[tuple[int, int, int, int]]:
@@ -129,7 +131,8 @@ def _visit(index: MultiIndex, requests: DataFrame, wanted: Wanted) -> DataFrame:
     codebooks = index.codebooks
     visits = requests.withColumn("shard", F.explode("shards")).drop("shards")
     visitors = dict(visits.groupBy("shard").count().collect())
-    request_parts = long_array([-(-visitors.get(shard, 0) // index.task_rows) for shard in range(len(index.shard_starts))])
+    shards = range(len(index.shard_starts))
+    request_parts = long_array([ceil(visitors.get(shard, 0) / index.task_rows) for shard in shards])
     parts = (F.get(request_parts, "shard"), F.get(long_array(index.shard_parts.tolist()), "shard"))
     sides = in_tiles(visits, index.rows.where(parts[0] > 0), "vec_id", *parts)
 

@@ -30,7 +30,8 @@ def best_repair(rows, faults):
     def with_insertions(repairs):
         for added in ("", "u", "a", "ua", "au"):
             for cost, audit, roles, lines in repairs:
-                yield cost + 3 * len(added), audit + "I" * len(added), roles + added, lines + [f"{NAMES[r]}:" for r in added]
+                empty_turns = [f"{NAMES[initial]}:" for initial in added]
+                yield cost + 3 * len(added), audit + "I" * len(added), roles + added, lines + empty_turns
 
     repairs = [(0, "", "", [])]
     for (_, role, text), fault in zip(rows, faults, strict=True):

@@ -57,7 +57,8 @@ def test_joining_is_a_monoid_even_for_ranks_in_any_order():
         words = pa.array(map(b"".join, zip(*runs, strict=True)))
         whole = tree.reduce(words).to_pylist()
         assert joined(tree, joined(tree, one, two), three) == joined(tree, one, joined(tree, two, three)) == whole
-        assert tree.encode_words(words).to_pylist() == [library.encode_ordinary(word.as_py().decode()) for word in words]
+        expected = [library.encode_ordinary(word.decode()) for word in words.to_pylist()]
+        assert tree.encode_words(words).to_pylist() == expected
 
 
 def test_digests_of_the_corpus(spark, corpus, corpus_dir):

@@ -143,14 +143,15 @@ def test_random_and_very_long_call_graphs_are_ordered_as_in_plain_python(spark,
     generator, graphs = random.Random(0), {}
     for number in range(100):
         names = generator.sample("abcdefghij", generator.randrange(1, 10))
-        graphs[str(number)] = {name: generator.sample(names, min(len(names), generator.choice([0, 0, 1, 2]))) for name in names}
+        graphs[str(number)] = {name: generator.choices(names, k=generator.choice([0, 0, 1, 2])) for name in names}
     expected = {name: plain_order(graph) for name, graph in graphs.items()}
     names = [f"c{n}" for n in range(5000)]
     graphs["chain"] = {name: names[n + 1 : n + 2] for n, name in enumerate(names)}
     graphs["ring"] = {name: [names[n - 1]] for n, name in enumerate(names)}
     expected |= {"chain": (names[::-1], False), "ring": (names, True)}
 
-    rows = [(name, 0, "assistant", "".join(call(own, *needs) for own, needs in graph.items())) for name, graph in graphs.items()]
+    said = {name: "".join(call(own, *needs) for own, needs in graph.items()) for name, graph in graphs.items()}
+    rows = [(name, 0, "assistant", text) for name, text in said.items()]
     gathered = transcripts(format_messages(table(spark, rows, TURNS), tools), 10_000).collect()
     ids = {row.conv_id: [message["id"] for message in json.loads(row.json)[1:]] for row in gathered}
     assert {row.conv_id: (ids[row.conv_id], "cyclic_dependency" in row.problems) for row in gathered} == expected

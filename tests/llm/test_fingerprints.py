@@ -34,7 +34,8 @@ def plain_pieces(sentence):
     content = sentence.encode()
     while content:
         ends = [end for end in range(1, min(len(content), 256) + 1) if not b"\x80" <= content[end : end + 1] <= b"\xbf"]
-        marks = [end for end in ends if end >= 64 and [byte % 16 == 3 for byte in content[end - 13 : end]] == [0] * 12 + [1]]
+        is_marked = [byte % 16 == 3 for byte in content[:256]]
+        marks = [end for end in ends if end >= 64 and is_marked[end - 13 : end] == [False] * 12 + [True]]
         end = marks[0] if marks else ends[-1]
         yield content[:end].decode()
         content = content[end:]

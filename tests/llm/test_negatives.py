@@ -53,7 +53,7 @@ def test_a_search_among_clusters_stops_after_a_few_cells(spark):
     generator = np.random.default_rng(1)
     centres = generator.normal(size=(12, 16)) * 100
     vectors = (np.repeat(centres, 400, axis=0) + generator.normal(size=(4800, 16)) * 3).astype(int)
-    rows = table(spark, [(n, 0, vector) for n, vector in enumerate(vectors.tolist())], "vec_id long, label long, vector array<long>")
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, vector array<long>").withColumn("label", F.lit(0))
     index = build_multi_index(rows, Layout(cell_rows=2))
     indexed = index.rows.toArrow()
     shard = Shard(indexed, index.codebooks, as_matrix(indexed["vector"].combine_chunks(), 16))

@@ -26,7 +26,7 @@ def test_every_short_problem_has_the_least_of_its_cheapest_audits():
 
 
 def test_a_worked_repair(spark):
-    said = [("system", "Be brief."), ("assistant", "Hello?"), ("assistant", "Hi."), ("assistant", "Hi."), ("user", "Bye!")]
+    said = [("system", "Be brief."), ("assistant", "Hello?"), *[("assistant", "Hi.")] * 2, ("user", "Bye!")]
     (part,) = repair_conversations(table(spark, [(1, 2 * n, *row) for n, row in enumerate(said)], TURNS)).collect()
     assert (part.gaps, part.duplicate, part.illegal, part.cost, part.audit) == (4, 1, 3, 10, "KRKDKI")
     assert part.turns == [said[0], ("user", "Hello?"), said[2], said[4], ("assistant", "")]
