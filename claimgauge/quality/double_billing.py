@@ -44,7 +44,8 @@ def repeated_billings(claims: DataFrame, links: DataFrame) -> DataFrame:
     original = F.col("original")
     is_repeat = (F.col("record_id") != original["record_id"]) & (F.col("registry_id") != original["registry_id"])
     of_original = [original[name].alias(f"original_{name}") for name in ("record_id", "registry_id", "loss")]
-    return look_up(described, originals, group, "inner").where(is_repeat).select(*BILLING, "service_count", *of_original)
+    repeats = look_up(described, originals, group, "inner").where(is_repeat)
+    return repeats.select(*BILLING, "service_count", *of_original)
 
 
 def double_billing_audit(spark: SparkSession, source_dir: str) -> DataFrame:

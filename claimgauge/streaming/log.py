@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.stored import StoredParts, Table

@@ -121,7 +121,8 @@ def maintain_rolling_series(
 
     def prepare(batch: DataFrame) -> DataFrame:
         dated = with_finalization(batch.dropna(subset="service_date"), sources.registries)
-        dated = dated.withColumns({"month": month_number("service_month"), "on_time": is_on_time(settings.grace_months)})
+        on_time = is_on_time(settings.grace_months)
+        dated = dated.withColumns({"month": month_number("service_month"), "on_time": on_time})
         return dated.groupBy(*PAIR_MONTHS.key).agg(total("loss").alias("loss"))
 
     def publish(batch_id: int) -> None:
@@ -159,7 +160,7 @@ def _as_masks(pair_months: DataFrame) -> DataFrame:
     """Each row as one bit, in the one or two blocks whose report months cover its month."""
     blocks = F.sequence(*(F.floor((F.col("month") + ahead) / BLOCK_MONTHS) for ahead in (0, LEAD_IN)))
     bit = F.expr(f"shiftleft(1L, int(month - block * {BLOCK_MONTHS} + {LEAD_IN}))")
-    on_time, late = (F.when(F.col("on_time") == is_on_time, bit).otherwise(0) for is_on_time in (True, False))
+    on_time, late = (F.when(F.col("on_time") == flag, bit).otherwise(0) for flag in (True, False))
     return pair_months.withColumn("block", F.explode(blocks)).select(*MASK_KEY, on_time, late).toDF(*MASK_KEY, *MASKS)
 
 

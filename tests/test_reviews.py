@@ -45,8 +45,10 @@ def test_patients_who_move_together_leave_the_change_without_error(spark, tmp_pa
     """The run date lies so late that the report months fill two blocks of bits."""
     years = {"2025-03-10": (100, 300), "2026-03-10": (150, 350), "2027-03-10": (90,)}
     claims = [claim(0, day, loss, patient_id=n) for day, losses in years.items() for n, loss in enumerate(losses)]
-    errors = avg_bill_standard_errors(spark, write_sources(tmp_path, claims=claims), Settings(run_date=date(2028, 1, 1)))
-    assert not any("slice_name" in line and "patient_id" in line for line in planned(errors).splitlines() if "Exchange" in line)
+    source = write_sources(tmp_path, claims=claims)
+    errors = avg_bill_standard_errors(spark, source, Settings(run_date=date(2028, 1, 1)))
+    exchanges = [line for line in planned(errors).splitlines() if "Exchange" in line]
+    assert not any("slice_name" in line and "patient_id" in line for line in exchanges)
     decembers = errors.where("scenario = 'all_data' AND slice_name = 'total'").where(F.month("report_month") == 12)
     assert_rows(
         decembers.select("report_month", "avg_bill", "bill_se", "yearly_change", "change_se"),

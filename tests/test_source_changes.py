@@ -77,7 +77,7 @@ def test_advancing_takes_in_what_no_log_or_batch_time_shows(spark, tmp_path, tar
     assert data_files(target) == advanced
 
 
-def test_a_refresh_rewrites_nothing_until_a_row_changes_even_behind_the_same_file_time(spark, tmp_path, target, settings):
+def test_a_refresh_goes_by_the_rows_and_not_by_the_files(spark, tmp_path, target, settings):
     def changed_rows(**options):
         report = refresh_changed(spark, source, settings, **options)
         return {name: counts for name, *counts in rows_of(report, "table_name", "added_rows", "removed_rows")}
@@ -161,14 +161,19 @@ def test_each_table_touches_just_the_claims_that_see_its_change(spark, tmp_path,
         "group_clusters": ("10", "Эконом"),
         "service_tree": (11, [1, None, 353]),
     }
-    unseen = {"registries": registry(15, "2021-03-31"), "patients": (15, "Орёл", 0, None), "group_clusters": ("15", "VIP+")}
+    unseen = {
+        "registries": registry(15, "2021-03-31"),
+        "patients": (15, "Орёл", 0, None),
+        "group_clusters": ("15", "VIP+"),
+    }
     after = {name: list(rows) for name, rows in before.items()}
     for place, (name, row) in enumerate(seen.items()):
         after[name][place], after[name][15] = row, unseen.get(name, before[name][15])
 
     earlier = Sources(spark, write_sources(tmp_path / "before", **before))
     known = keep_copies(earlier, target, origins_of(earlier))
-    changes = compare_sources(Sources(spark, write_sources(tmp_path / "after", **after)), target, known, trust_files=True)
+    sources = Sources(spark, write_sources(tmp_path / "after", **after))
+    changes = compare_sources(sources, target, known, trust_files=True)
     touched = touched_by_changed_rows(changes, replace(settings, run_date=JUNE), settings)
     assert (changes.tables.keys(), changes.uncompared) == (seen.keys(), ())
     assert {patient for (patient,) in rows_of(touched, "patient_id")} == set(range(13))
@@ -188,12 +193,11 @@ def test_a_copy_grows_by_its_changes_and_starts_over_when_it_is_long(spark, tmp_
 
 
 def test_only_blocks_that_differ_are_shuffled_and_nulls_keep_their_places(spark):
-    columns = "id, one, other, path"
     same = spark.range(5000).selectExpr("id", "1 AS one", "1 AS other", "array(1) AS path")
-    old = spark.sql(f"VALUES (7L, 1, NULL, array(1)), (3000L, 1, 1, array(1, NULL)), (NULL, 1, 1, NULL) AS t({columns})")
-    new = spark.sql(f"VALUES (7L, NULL, 1, array(1)), (3000L, 1, 1, array(NULL, 1)), (NULL, 1, 1, array()) AS t({columns})")
+    old = spark.sql("VALUES (7L, 1, NULL, array(1)), (3000L, 1, 1, array(1, NULL)), (NULL, 1, 1, NULL)")
+    new = spark.sql("VALUES (7L, NULL, 1, array(1)), (3000L, 1, 1, array(NULL, 1)), (NULL, 1, 1, array())")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        changes = netted_by_blocks(signed(same.union(old), new.union(same)), F.shiftright("id", 10))
+        changes = netted_by_blocks(signed(same.union(old), same.union(new)), F.shiftright("id", 10))
         assert "BroadcastHashJoin" in planned(changes)
         assert sorted(rows_of(changes), key=str) == sorted(rows_of(signed(old, new)), key=str)
 
@@ -210,15 +214,13 @@ def test_a_file_that_is_overwritten_inside_a_folder_changes_its_state(spark, tmp
 
 def test_rolling_tallies_equal_those_of_the_expanded_rows_and_shuffle_none_of_them(spark, settings):
     def fact(seed):
-        random = Random(seed)
-        rows = {
-            (random.randrange(3), random.choice([7, "NULL"]), random.randrange(44), random.randrange(3)): random.randrange(2)
-            for _ in range(25)
-        }
+        pick = Random(seed).randrange
+        rows = {(pick(3), (7, "NULL")[pick(2)], pick(44), pick(3)): pick(2) for _ in range(25)}
         values = ", ".join(f"({', '.join(map(str, key))}, {loss})" for key, loss in rows.items())
         given = spark.sql(f"VALUES {values} AS t(patient_id, clinic_id, served, delay, loss)")
         service_month = F.add_months(F.lit(date(2020, 1, 1)), "served")
-        dated = given.withColumns({"service_month": service_month, "finalized_month": F.add_months(service_month, "delay")})
+        months = {"service_month": service_month, "finalized_month": F.add_months(service_month, "delay")}
+        dated = given.withColumns(months)
         return FACT.conform(dated.withColumns({name: F.lit(1) for name in FACT.schema if name not in dated.columns}))
 
     # A row that only moves by a month leaves most report months as they were.
