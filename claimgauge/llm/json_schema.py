@@ -142,7 +142,8 @@ def _decide(faults: Column, choice: Column) -> Column:
     passed = F.size(F.array_except(options, faults["owner"]))
     keyword = choice["keyword"]
     holds = F.when(keyword == "anyOf", passed > 0).otherwise(passed == F.when(keyword == "oneOf", 1).otherwise(0))
-    return F.when(holds, faults).otherwise(F.array_append(faults, struct_of(owner=choice["owner"], text=choice["text"])))
+    own_fault = struct_of(owner=choice["owner"], text=choice["text"])
+    return F.when(holds, faults).otherwise(F.array_append(faults, own_fault))
 
 
 def _options(item: Column, keyword: str) -> Column:
