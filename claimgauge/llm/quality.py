@@ -1,7 +1,8 @@
 """A quality classifier: an additive model over measures of each text's shape.
 
 Spark computes the features of whole texts. The model is fitted on a bounded sample of labelled rows and is a few
-kilobytes of lookup tables, which score every row without a shuffle.
+kilobytes of lookup tables, which score every row without a shuffle. A text is never cut, so a task's memory follows
+its longest one.
 """
 
 from __future__ import annotations

@@ -49,6 +49,12 @@ def test_decoding_skips_what_is_no_token(spark):
     assert [row.decoded for row in in_order(decode(rows, production_vocabulary()))] == ["", "", '! "']
 
 
+def test_repeated_rows_are_each_encoded(spark):
+    docs = table(spark, [(0, "the same words")] * 2, "doc_id long, text string")
+    one, other = encode(docs.coalesce(1), production_vocabulary()).collect()
+    assert one == other and len(one.token_ids) == 3
+
+
 def test_empty_table(spark):
     assert encode(documents(spark, []), production_vocabulary()).collect() == []
 

@@ -117,5 +117,10 @@ def test_redaction_removes_exactly_the_spans(spark):
         assert redacted.spans == "extra"
 
 
+def test_repeated_rows_are_each_redacted(spark):
+    docs = documents(spark, ["write to nobody@example.org"])
+    assert redact_personal_data(docs.union(docs)).collect() == [(0, "write to [EMAIL]")] * 2
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []

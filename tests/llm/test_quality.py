@@ -36,6 +36,51 @@ def test_pair_tables_learn_what_single_features_cannot():
     assert accuracy[0] < 0.9 < 0.95 < accuracy[1]
 
 
+def best_cut(rows, feature):
+    """The best two sides of rows (features, gradient), by trying every value."""
+    cuts = sorted({features[feature] for features, _ in rows})[1:]
+    splits = [[[row for row in rows if (row[0][feature] < cut) == low] for low in (True, False)] for cut in cuts]
+    return max(splits, key=gain, default=[rows])
+
+
+def newton_step(rows):
+    return sum(gradient for _, gradient in rows) / (len(rows) / 4 + 1)
+
+
+def gain(leaves):
+    return sum(newton_step(rows) * sum(gradient for _, gradient in rows) for rows in leaves)
+
+
+def test_the_first_trees_are_those_of_an_exhaustive_search():
+    generator = np.random.default_rng(1)
+    features = generator.integers(0, 6, (600, 2)).astype(float)
+    liking = np.sin(features[:, 0] * 1.3) * (features[:, 1] - 1.4) + generator.normal(size=600)
+    labels = (liking > np.median(liking)).astype(float)
+    rows = list(zip(features.tolist(), labels - 0.5, strict=True))
+
+    def pair_leaves(first, cut):
+        sides = ([row for row in rows if (row[0][first] < cut) == low] for low in (True, False))
+        return [leaf for side in sides for leaf in best_cut(side, 1 - first)]
+
+    single = [leaf for side in best_cut(rows, 0) for leaf in best_cut(side, 0)]
+    paired = max((pair_leaves(first, cut) for first in (0, 1) for cut in range(1, 6)), key=gain)
+    for leaves, width, cycles in ((single, 1, 1), (paired, 2, 0)):
+        boosting = Boosting(cycles=cycles, pair_cycles=1, learning_rate=1)
+        model = fit_additive_model(features[:, :width], labels, boosting)
+        for leaf in leaves:
+            chances = model.probabilities(np.array([row[0][:width] for row in leaf]))
+            assert chances == pytest.approx(1 / (1 + np.exp(-newton_step(leaf))))
+
+
+def test_scores_equal_those_looked_up_row_by_row():
+    features = np.random.default_rng(2).normal(size=(300, 3))
+    model = fit_additive_model(features, (features[:, 0] * features[:, 1] > features[:, 2]).astype(float))
+    for row, chance in zip(features, model.probabilities(features), strict=True):
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(row, model.bin_edges, strict=True)]
+        log_odds = model.intercept + sum(cells[*(bins[n] for n in term)] for term, cells in model.tables.items())
+        assert chance == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = pa.array(["Aa bb Aa bb.\n12 #\n12 #", *(text or "" for text in ODD_TEXTS)])
     together = text_features(texts)

@@ -1,7 +1,7 @@
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import functions as F
 
@@ -55,6 +55,20 @@ def test_only_a_hot_group_is_parted_and_the_pieces_change_nothing(spark):
     assert in_pieces.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
 
 
+def test_without_tolerance_the_shards_are_those_of_a_sort_with_prefix_sums(spark):
+    """Each ideal border falls between two of the largest rows, so no other border is near enough."""
+    ids = spark.range(1200).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    by_key = sorted(ids.withColumn("key", F.xxhash64("text")).collect(), key=lambda row: row.key % (1 << 64))
+    sizes = [(3, 1, 1, 3)[place % 4] for place in range(len(by_key))]
+    expected, slots = {}, defaultdict(count)
+    for row, below in zip(by_key, accumulate(sizes[:-1], initial=0), strict=True):
+        shard = below * 6 // sum(sizes)
+        expected[row.doc_id] = (shard, next(slots[shard]))
+    rows = table(spark, sorted((row.doc_id, size, row.text) for row, size in zip(by_key, sizes, strict=True)), SCHEMA)
+    placed = assign_shards(rows, 6, F.col("size"), F.col("text"), F.col("doc_id"), tolerance=0).collect()
+    assert {row.doc_id: (row.shard, row.slot) for row in placed} == expected
+
+
 def test_few_odd_rows_and_clashing_columns(spark):
     rows = table(spark, [(None, None, None), (1, 5, ""), (1, 5, ""), (2, 10**12, "x")], SCHEMA)
     placed = sharded(with_clashes(rows, "shard", "_key", "_piece", "key"), 10).collect()
