@@ -66,9 +66,9 @@ class SharedPath:
         count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
         return f"{count} files {digest}"
 
-    def any_data_file(self) -> SharedPath | None:
-        """One of the Parquet files in this folder, if it has any."""
-        system, pattern = (self / DATA_FILES)._resolve()
+    def any_entry(self) -> SharedPath | None:
+        """One of the files or folders in this folder that Spark's readers see, if there are any."""
+        system, pattern = (self / "[^_.]*")._resolve()
         found = system.globStatus(pattern)
         return self / found[0].getPath().getName() if found else None
 

@@ -46,10 +46,10 @@ class Table:
     """What a stored table is called, what it holds, and how it is laid out.
 
     With ``rebalance``, rows are shuffled into files of a good size, and a large partition is split
-    over several tasks. Turn it off where each task holds only a few partitions anyway; a small input is still
-    shuffled, since each task then reads many partitions and would write a tiny file to all. A table whose
-    earlier rows nobody reads while it is replaced may be written ``in_place``. With ``bucket_by``, each
-    partition is cut into subfolders by a hash of those columns, so that a small upsert rewrites only a part of it.
+    over several tasks. Turn it off where each task holds only a few partitions anyway. If that is so only for large
+    inputs, ``rebalance_small`` spares small ones their many tiny files. A table whose earlier rows nobody reads while
+    it is replaced may be written ``in_place``. With ``bucket_by``, each partition is cut into subfolders by a hash of
+    those columns, so that a small upsert rewrites only a part of it.
     """
 
     name: str
@@ -59,6 +59,7 @@ class Table:
     rebalance: bool = True
     in_place: bool = False
     bucket_by: tuple[str, ...] = ()
+    rebalance_small: bool = False
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
@@ -89,7 +90,7 @@ class Table:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, dealt out to tasks as they should be written."""
         rows = self.with_bucket(self.conform(rows))
-        if self.partition_by and (self.rebalance or fits_broadcast(rows)):
+        if self.partition_by and (self.rebalance or (self.rebalance_small and fits_broadcast(rows))):
             return rows.hint("rebalance", *self.folder_columns)
         return rows
 
@@ -144,7 +145,7 @@ class StoredTable:
         """
         self.restamp("")
         # Spark gives every file a new name, so a partition that still has one of these was not replaced.
-        earlier_files = {partition: (self.path / partition).any_data_file() for partition in partitions}
+        earlier_files = {partition: (self.path / partition).any_entry() for partition in partitions}
         self._write(self.table.arrange(rows), "dynamic")
         for partition, earlier_file in earlier_files.items():
             if earlier_file and earlier_file.exists():
@@ -170,6 +171,8 @@ class StoredTable:
         They are written beside the table, and count for :meth:`read` at once. Other readers see them after the
         next :meth:`fold`. Repeating the last such upsert changes no row.
         """
+        if not self.is_finished():
+            raise FileNotFoundError(f"{self.path} is missing or was not written to the end")
         self.finish_upsert()
         self._pending_parts().part(self.pending_upserts()).overwrite(changes, stamp=self._folded_version())
         return self

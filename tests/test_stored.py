@@ -76,6 +76,11 @@ def test_a_staged_upsert_is_read_whole_without_knowing_the_buckets(spark, target
     assert_rows(NOTES.at(target).read(), CHANGED)
 
 
+def test_overwriting_without_buckets_empties_the_bucketed_partitions_that_are_left(spark, target):
+    replace(NOTES, bucket_by=("name",)).at(target).overwrite(spark.sql(FIRST))
+    assert_rows(NOTES.at(target).overwrite(spark.sql(FIRST).where("shelf = 3")).read(), [(3, "c", "old")])
+
+
 def test_only_finished_parts_are_read(spark, target):
     parts = NOTES.parts_at(target, "edition", "int")
     assert parts.read().count() == 0

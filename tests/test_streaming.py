@@ -13,6 +13,7 @@ from claimgauge import Settings
 from claimgauge.commands import follow, merge_batches
 from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import FACT, loss_rows, monthly_fact
+from claimgauge.datasets.refresh import rebuild_fact
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS, Table
 from claimgauge.sources.tables import Sources
@@ -163,6 +164,17 @@ def test_a_streamed_fact_is_not_served_once_a_lookup_is_edited(spark, inbox):
     assert served() == (200, True)
 
 
+def test_a_rebuild_does_not_wait_for_a_stream_that_is_behind(spark, inbox, target):
+    for table in SOURCE_SCHEMAS.keys() - {"claims"}:
+        inbox.deliver(table, {"holdings": HOLDINGS, "registries": [registry(1, None)]}.get(table, []))
+    inbox.deliver("claims", [claim(1)])
+    inbox.catch_up("fact")
+    inbox.deliver("claims", [claim(2, loss=900)])
+    assert_rows(rebuild_fact(Sources(spark, inbox.source), target, Settings()).read().select("loss"), [(1000,)])
+    with pytest.raises(ValueError, match="target of its own"):
+        inbox.catch_up("fact")
+
+
 @pytest.mark.parametrize("maintain", [maintain_fact, maintain_rolling_series])
 def test_a_batch_scans_no_more_rows_for_all_that_came_before(spark, inbox, target, maintain):
     sources, pairs = Sources(spark, write_sources(inbox.folder / "lookups")), 2000
