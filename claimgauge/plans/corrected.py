@@ -14,7 +14,7 @@ from claimgauge.functions.measures import or_zero, ratio
 from claimgauge.months import MONTHS_IN_YEAR, Months, shift_month
 from claimgauge.operators.joins import join_null_safe
 from claimgauge.operators.periods import period_totals, rolling_years, with_avg_bill
-from claimgauge.plans.method import in_rolling_year, inflation_factor, plan_periods, project
+from claimgauge.plans.method import inflation_factor, plan_periods, project
 from claimgauge.settings import DEFAULTS, Inflation, Settings
 from claimgauge.sources.stored import Table, target_folder
 
@@ -41,7 +41,7 @@ def corrected_plans(
     sum of the segments' plans, found without listing them: a pair simply counts once in each of its segments.
     """
     pair = [column for column in PAIR_IN_SEGMENT if column not in by]
-    parts = period_totals(on_time, plan_periods(starts, in_rolling_year), by, measures=measures, pair=pair)
+    parts = period_totals(on_time, plan_periods(starts), by, measures=measures, pair=pair)
     filled = parts.withColumns({f"base_{name}": or_zero(f"base_{name}") for name in measures})
     return project(filled, inflation_factor(inflation), measures)
 

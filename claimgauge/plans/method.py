@@ -7,7 +7,7 @@ plus k/12 of the whole base year. Only money is inflated, and no model is fitted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -20,32 +20,15 @@ from claimgauge.months import MONTHS_IN_YEAR, Months
 from claimgauge.operators.periods import Period
 from claimgauge.settings import Inflation
 
-# Decides whether a base month (first argument) is retained in a plan month (second argument).
-Retention = Callable[[date, date], bool]
 
-
-def in_rolling_year(base_month: date, plan_month: date) -> bool:
-    """Retain what a true rolling year holds."""
-    return base_month in Months.year_ending(plan_month)
-
-
-def later_in_calendar(base_month: date, plan_month: date) -> bool:
-    """Retain by the month's number alone, as the published plans do.
-
-    For a January start this is the rolling year. For a July start the planned "year" is six months
-    long until December and eighteen months long afterwards.
-    """
-    return base_month.month > plan_month.month
-
-
-def plan_periods(starts: Iterable[date], retains: Retention) -> list[Period]:
-    """The twelve months of each plan, numbered by ``horizon``, with their retained and base months."""
+def plan_periods(starts: Iterable[date]) -> list[Period]:
+    """The twelve months of each plan, numbered by ``horizon``, with the base months and those in their year."""
     periods = []
     for start in starts:
         base, year = Months.year_before(start), Months.year_starting(start)
         for horizon, month in enumerate(year, 1):
             labels = {"plan_start": year.first, "report_month": month, "horizon": horizon}
-            retained = [base_month for base_month in base if retains(base_month, month)]
+            retained = [base_month for base_month in base if base_month in Months.year_ending(month)]
             periods.append(Period(labels, {"retained_": retained, "base_": base}))
     return periods
 

@@ -12,15 +12,16 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from claimgauge.columns import MEASURES, SEGMENT, SEGMENT_LABELS
+from claimgauge.columns import MEASURES, PAIR_IN_SEGMENT, SEGMENT, SEGMENT_LABELS
 from claimgauge.datasets.fact import loss_rows, store_derived
 from claimgauge.functions.dates import is_on_time
-from claimgauge.functions.measures import ratio
-from claimgauge.months import Months
+from claimgauge.functions.measures import money, or_zero, ratio, total
+from claimgauge.months import MONTHS_IN_YEAR, Months
 from claimgauge.operators.periods import Period, period_totals
-from claimgauge.plans.method import inflation_factor, later_in_calendar, plan_periods, project
+from claimgauge.plans.method import inflation_factor, project
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.stored import Table
 from claimgauge.sources.tables import Sources
@@ -45,21 +46,57 @@ JANUARY_PLAN = Table(
 JULY_PLAN = replace(JANUARY_PLAN, name="plan_july")
 
 
-def baselines(
-    on_time: DataFrame, starts: Sequence[date], measures: Sequence[str] = MEASURES, prefix: str = ""
-) -> DataFrame:
+def baselines(on_time: DataFrame, starts: Sequence[date]) -> DataFrame:
     """The pairs and money of each segment in the base year of each ``plan_start``."""
-    base_years = [Period({"plan_start": start}, {prefix: Months.year_before(start)}) for start in starts]
-    return period_totals(on_time, base_years, SEGMENT, measures=measures)
+    base_years = [Period({"plan_start": start}, {"": Months.year_before(start)}) for start in starts]
+    return period_totals(on_time, base_years, SEGMENT, measures=MEASURES)
+
+
+def base_months(on_time: DataFrame, starts: Sequence[date], measures: Sequence[str]) -> DataFrame:
+    """Per ``plan_start``, segment, labels and calendar ``month``: money, and two counts of pairs that add up.
+
+    ``last_pairs`` counts a pair in the highest month that it has under these labels, and ``segment_pairs`` counts it
+    once in its whole segment. The rows are read once and shuffled once, by pair. They should be the fact's rows or
+    sums of them, so that a pair has few however many claims it has.
+    """
+    years = [Months.year_before(start) for start in starts]
+    plans = [F.when(year.cover("service_month"), F.lit(start)) for year, start in zip(years, starts, strict=True)]
+    needed = Months(min(year.first for year in years), max(year.last for year in years))
+    rows = on_time.where(needed.cover("service_month")).repartition(*PAIR_IN_SEGMENT)
+    rows = rows.withColumn("plan_start", F.explode(F.array(*plans))).where(F.isnotnull("plan_start"))
+
+    labels = F.struct(*SEGMENT_LABELS)
+    in_order = Window.partitionBy(*PAIR_IN_SEGMENT, "plan_start").orderBy(*SEGMENT_LABELS, F.desc("month"))
+    rows = rows.withColumn("month", F.month("service_month")).withColumn("labels_before", F.lag(labels).over(in_order))
+    return rows.groupBy("plan_start", *SEGMENT, *SEGMENT_LABELS, "month").agg(
+        F.count_if(~F.equal_null("labels_before", labels)).alias("last_pairs"),
+        F.count_if(F.isnull("labels_before")).alias("segment_pairs"),
+        *(total(name).alias(name) for name in measures),
+    )
 
 
 def plan_parts(on_time: DataFrame, starts: Sequence[date], measures: Sequence[str]) -> DataFrame:
-    """Per plan month, segment and labels: the retained totals, and the base totals of the whole segment."""
-    periods = plan_periods(starts, later_in_calendar)
-    labelled = period_totals(on_time, periods, SEGMENT + SEGMENT_LABELS, measures=measures)
-    retained = labelled.drop("base_pairs", *[f"base_{name}" for name in measures])
-    # Plain equality is deliberate: it leaves a segment with a null key without a base.
-    return retained.join(baselines(on_time, starts, measures, "base_"), ["plan_start", *SEGMENT], "left")
+    """Per plan month, segment and labels: the retained totals, and the base totals of the whole segment.
+
+    A base month is retained if its calendar number is higher than the plan month's. For a January start this is the
+    rolling year. For a July start the planned "year" is six months long until December and eighteen afterwards.
+    """
+    segment = ["plan_start", *SEGMENT]
+    months = base_months(on_time, starts, measures).repartition(*segment)
+    placed = months.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(MONTHS_IN_YEAR))))
+    placed = placed.withColumn("report_month", F.add_months("plan_start", F.col("horizon") - 1))
+    is_retained = F.col("month") > F.month("report_month")
+    labelled = placed.groupBy(*segment, *SEGMENT_LABELS, "report_month", "horizon").agg(
+        or_zero(F.sum(F.when(is_retained, F.col("last_pairs")))).alias("retained_pairs"),
+        *(total(F.when(is_retained, F.col(name))).alias(f"retained_{name}") for name in measures),
+        F.sum("segment_pairs").alias("base_pairs"),
+        *(total(name).alias(f"base_{name}") for name in measures),
+    )
+    all_labels = Window.partitionBy(*segment, "report_month")
+    base = {"base_pairs": F.sum("base_pairs").over(all_labels)}
+    base |= {f"base_{name}": money(F.sum(f"base_{name}").over(all_labels)) for name in measures}
+    has_keys = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in SEGMENT))
+    return labelled.withColumns({name: F.when(has_keys, value) for name, value in base.items()})
 
 
 def published_plan(fact: DataFrame, start: date, settings: Settings) -> DataFrame:
