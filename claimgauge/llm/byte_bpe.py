@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from claimgauge.llm.expressions import text_or_empty, with_fields
 from claimgauge.llm.merge_tree import MergeTree, merges_of, pieces_of
 from claimgauge.llm.segments import distinct_segments, expand
 from claimgauge.llm.vocabulary import SPACED_WORDS, UnsupportedVocabulary
+from claimgauge.llm.word_split import word_finder
 
 BLOCK_BYTES = 6 << 20
 PACKED_ID = np.dtype("<u4")
@@ -42,8 +42,8 @@ def load_ranks(path: str | Path) -> Ranks:
 def encode(docs: DataFrame, ranks: Ranks, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole text. A null or empty text has none, and every row is kept.
 
-    There are no special tokens: where a text spells one out, that is ordinary text. Letters and digits that are
-    newer than tiktoken's Unicode tables may be split into words otherwise than there.
+    There are no special tokens: where a text spells one out, that is ordinary text. Letters and digits are those of
+    Unicode 16, as in tiktoken.
     """
     token_lists = _on_executors(_token_lists, docs, ranks)
     return docs.withColumn("token_ids", by_blocks(token_lists, text_or_empty(text), "array<int>", block_bytes))
@@ -84,7 +84,7 @@ def _on_executors(
 
 def _token_lists(tree: MergeTree, texts: pa.Array) -> pa.ListArray:
     segments, segments_of_texts = distinct_segments(texts)
-    find_words, as_words = regex.compile(SPACED_WORDS).findall, pa.list_(pa.binary())
+    find_words, as_words = word_finder(SPACED_WORDS), pa.list_(pa.binary())
     some_at_a_time = (segments[block].to_numpy(zero_copy_only=False) for block in blocks(segments))
     split = [pa.array(map(find_words, some), as_words) for some in some_at_a_time]
     words = pa.chunked_array(split, as_words).combine_chunks()

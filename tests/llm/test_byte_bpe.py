@@ -12,6 +12,7 @@ from claimgauge.llm.byte_bpe import decode, encode, load_ranks, round_trip
 from claimgauge.llm.merge_tree import MergeTree, merges_of, pieces_of
 from claimgauge.llm.queries import RANKS_FILE, byte_token_digests
 from claimgauge.llm.vocabulary import SPACED_WORDS, UnsupportedVocabulary
+from claimgauge.llm.word_split import word_finder
 from tests.llm.support import ODD_TEXTS, documents, in_order, table, with_clashes
 
 
@@ -39,6 +40,21 @@ def test_odd_and_repeated_texts_match_tiktoken_and_come_back_whole(spark, name):
         assert row.decoded == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]"])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    every = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    assert not set(word_finder(kind)(every)) ^ set(bytes(library.encode_ordinary(every)).decode())
+
+
+def test_letters_newer_than_tiktoken_part_words_as_they_do_there(spark):
+    ranks = ranks_of()
+    texts = [f"a{chr(code)}'s 1{chr(code)}! {chr(code)}" for code in (*range(0xA7C0, 0xA800), *range(0x323A0, 0x323C0))]
+    rows = in_order(encode(documents(spark, texts), ranks))
+    assert [row.token_ids for row in rows] == list(map(library_of(ranks).encode_ordinary, texts))
+
+
 def joined(tree, lefts, rights):
     halves = [half for pair in zip(lefts, rights, strict=True) for half in pair]
     return tree.join(pa.array(halves, pa.list_(pa.int32()))).to_pylist()
