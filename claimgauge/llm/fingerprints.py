@@ -12,6 +12,8 @@ Likewise a long sentence is cut into pieces where its own bytes decide, so no le
 from __future__ import annotations
 
 import operator
+import sys
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,13 @@ from claimgauge.sources.scratch import materialize
 PARAGRAPH = r"[^\n]++\n*+|\n++"
 # The full stops, exclamation marks and question marks of the major scripts, and the ellipsis.
 SENTENCE_ENDS = ".!?。．！？｡؟۔।॥։።။។…"
-SENTENCE = rf"[^{SENTENCE_ENDS}]++[{SENTENCE_ENDS}]*+\s*+|[{SENTENCE_ENDS}]++\s*+"
+# A run of any other characters. Java tests the members of a class one by one unless they are single bytes, which makes
+# the negated class eight times slower than these: one for ASCII, and one for each range between the wider ends.
+ASCII_RUN = "".join(rf"\x{code:02x}" for code in range(0x80) if chr(code) not in SENTENCE_ENDS)
+WIDE_ENDS = (0x7F, *sorted(ord(end) for end in SENTENCE_ENDS if not end.isascii()), sys.maxunicode + 1)
+WIDE_RUNS = [rf"\x{{{low + 1:x}}}-\x{{{high - 1:x}}}" for low, high in pairwise(WIDE_ENDS) if high - low > 1]
+RUN = "|".join(f"[{members}]+" for members in (ASCII_RUN, *WIDE_RUNS))
+SENTENCE = rf"(?:{RUN})++[{SENTENCE_ENDS}]*+\s*+|[{SENTENCE_ENDS}]++\s*+"
 # A piece is matched on the bytes of a sentence. It ends between two characters, at the first marked byte that follows
 # twelve unmarked ones, or failing that at its greatest length. Every sixteenth value of a byte is marked.
 SHORTEST_PIECE, LONGEST_PIECE = 64, 256

@@ -6,7 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from claimgauge.llm.fingerprints import first_difference, likeness, locate_edits, merkle_tree, with_fingerprints
+from claimgauge.llm.fingerprints import (
+    SENTENCE,
+    SENTENCE_ENDS,
+    first_difference,
+    likeness,
+    locate_edits,
+    merkle_tree,
+    with_fingerprints,
+)
 from tests.llm.support import ODD_TEXTS, documents, in_order, runs_python, table, with_clashes
 
 LINES = [f"Line {n} starts. It ends with {n}!\n" for n in range(200)]
@@ -30,6 +38,15 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     assert len(pairs) == len({text for text, _ in pairs}) == len({root for _, root in pairs})
 
 
+def test_every_character_either_ends_a_sentence_or_is_part_of_one(spark):
+    every = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    texts = [every, every[::-1], "aя中😀" * 100_000]
+    rows = in_order(documents(spark, texts).select("doc_id", F.regexp_extract_all("text", F.lit(SENTENCE), 0)))
+    plain = re.compile(rf"[^{SENTENCE_ENDS}]*[{SENTENCE_ENDS}]*\s*", re.ASCII)
+    for text, (_, sentences) in zip(texts, rows, strict=True):
+        assert list(map(len, sentences)) == [len(sentence) for sentence in plain.findall(text) if sentence]
+
+
 def plain_pieces(sentence):
     content = sentence.encode()
     while content:
