@@ -32,8 +32,8 @@ GONE = -1
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole text. A null or empty text has none, and every row is kept.
 
-    A special token that is spelled out in a text gets its id; none is added. Characters that are newer than
-    Python's Unicode tables may be classed or lower-cased otherwise than by the tokenizers library.
+    A special token that is spelled out in a text gets its id; none is added. Characters are classed, composed
+    and lower-cased by the Unicode versions that the tokenizers library has for each.
     """
     compute = _on_executors(_token_lists, docs, vocabulary)
     return docs.withColumn("token_ids", by_blocks(compute, text_or_empty(text), "array<int>", block_bytes))

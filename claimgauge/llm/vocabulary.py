@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 
+from claimgauge.llm.normal_forms import normalizer
+from claimgauge.llm.word_split import word_finder
+
 # The format writes these bytes as the characters of the same number, and the others from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The two word patterns of the format's public vocabularies: with a leading space, and without white space.
@@ -46,8 +47,7 @@ class Vocabulary:
 
     def splitter(self) -> Callable[[str], list[str | int]]:
         """A function that cuts a text into normalized words and the ids of the special tokens in it."""
-        steps = [_lower if form == "Lowercase" else partial(unicodedata.normalize, form) for form in self.normal_forms]
-        find_words = regex.compile(self.word_pattern).findall
+        steps, find_words = [normalizer(form) for form in self.normal_forms], word_finder(self.word_pattern)
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         around_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         openers = {special[0] for special in longest_first}
@@ -98,11 +98,6 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     return Vocabulary(special_ids, forms, pattern, byte_ids, _merges(model), in_order, b"" if decoders else b" ")
 
 
-def _lower(text: str) -> str:
-    """Lower-case letter by letter; ``str.lower`` alone would give a sigma at a word's end its final form."""
-    return text.replace("Σ", "σ").lower()
-
-
 def _byte_alphabet() -> list[str]:
     stand_ins = iter(range(0x100, 0x200))
     return [chr(byte if byte in VISIBLE_BYTES else next(stand_ins)) for byte in range(0x100)]

@@ -1,4 +1,4 @@
-"""Splitting text into words by the Unicode version that tiktoken has, although the regex module knows later ones."""
+"""Splitting text into words by Unicode 16, as tiktoken and the tokenizers library do; the regex module is newer."""
 
 from __future__ import annotations
 

@@ -2,14 +2,17 @@ import hashlib
 import json
 import os
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from claimgauge.llm.bpe import decode, encode
+from claimgauge.llm.normal_forms import normalizer
 from claimgauge.llm.queries import VOCABULARY_FILE, production_vocabulary, token_digests
-from claimgauge.llm.vocabulary import UnsupportedVocabulary, load_vocabulary
+from claimgauge.llm.vocabulary import NORMAL_FORMS, UnsupportedVocabulary, load_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, in_order, table, with_clashes
 
 
@@ -36,6 +39,25 @@ def test_odd_texts_match_the_tokenizers_library(spark, name):
         assert name == VOCABULARY_FILE or row.decoded == (row.text or "")
 
 
+@pytest.mark.parametrize("form", NORMAL_FORMS)
+def test_every_character_is_normalized_as_by_the_tokenizers_library(form):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if code != 0x0A and not 0xD800 <= code < 0xE000]
+    decomposed = [unicodedata.normalize("NFD", each) for each in characters if unicodedata.decomposition(each)]
+    among_marks = [f"a\u0345{each}\u0334\u0301" for each in characters if unicodedata.combining(each)]
+    text = "\n".join([*characters, *decomposed, *among_marks])
+    ours, theirs = (normalize(text) for normalize in (normalizer(form), getattr(normalizers, form)().normalize_str))
+    assert [pair for pair in zip(ours.split("\n"), theirs.split("\n"), strict=True) if pair[0] != pair[1]] == []
+
+
+@pytest.mark.parametrize("name", [VOCABULARY_FILE, "byte_bpe_50k.json"])
+def test_recent_characters_match_the_tokenizers_library(spark, name):
+    library, generator = Tokenizer.from_file(vocabulary_path(name)), random.Random(0)
+    pieces = "aE1 .'s\u0301\u0334\u07fd\u088f\u1c89\ua7ce\U00011935\U00011930\U00011de0\U00016ea0\U000323b0"
+    texts = ["".join(generator.choices(pieces, k=12)) for _ in range(500)]
+    for row in encode(documents(spark, texts), load_vocabulary(vocabulary_path(name))).collect():
+        assert row.token_ids == library.encode(row.text, add_special_tokens=False).ids, ascii(row.text)
+
+
 def test_digests_of_the_corpus(spark, corpus, corpus_dir):
     library = Tokenizer.from_file(vocabulary_path(VOCABULARY_FILE))
     for row, doc in zip(in_order(token_digests(spark, corpus_dir)), in_order(corpus), strict=True):
