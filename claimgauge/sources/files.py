@@ -40,8 +40,12 @@ class SharedPath:
     def matching(self, pattern: str) -> list[str]:
         """What a glob pattern finds below this folder, as paths relative to it."""
         system, wanted = (self / pattern)._resolve()
-        found = (status.getPath().toString().split("/") for status in system.globStatus(wanted) or ())
-        return sorted("/".join(names[-1 - pattern.count("/") :]) for names in found)
+        found = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(wanted))
+        if not found:
+            return []
+        # Fetched as one text, since each entry of an array would take its own calls to the JVM.
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.split("\0"))
 
     def summary(self) -> tuple[int, int, int]:
         """The number of files at or below the path, their bytes, and its modification time; zeros if it is missing."""
@@ -66,12 +70,6 @@ class SharedPath:
         count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
         return f"{count} files {digest}"
 
-    def any_entry(self) -> SharedPath | None:
-        """One of the files or folders in this folder that Spark's readers see, if there are any."""
-        system, pattern = (self / "[^_.]*")._resolve()
-        found = system.globStatus(pattern)
-        return self / found[0].getPath().getName() if found else None
-
     def move_data_files(self, folder: SharedPath) -> None:
         """Move this folder's Parquet files, under their names, into another. Repeating it moves what is left."""
         for name in self.matching(DATA_FILES):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from claimgauge.sources.scratch import scratch_folder
 FINISHED = "_FINISHED"
 STAGED_PARTITIONS = "_STAGED_PARTITIONS"
 PENDING = "pending"
+VISIBLE = "[^_.]*"
 
 IDS_PER_BLOCK = 1 << 16
 ID_BUCKETS = 1024
@@ -32,6 +34,11 @@ def target_folder(spark: SparkSession, settings: Settings) -> SharedPath:
     return SharedPath(spark, str(settings.target_dir)) if settings.target_dir else scratch_folder(spark)
 
 
+def combined_version(versions: Iterable[str]) -> str:
+    """A short name that changes with any of the given ones."""
+    return hashlib.blake2b("\n".join(versions).encode(), digest_size=16).hexdigest()
+
+
 def id_bucket(column: str) -> Column:
     """A partition for a table that is keyed by an id.
 
@@ -70,6 +77,10 @@ class Table:
         names = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.folder_columns]
         return F.concat_ws("/", *names)
 
+    def within(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The rows that lie in some folders. A scan of the table skips the others."""
+        return rows.where(self.folder_name().isin(folders))
+
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         if not self.bucket_by:
             return rows
@@ -116,6 +127,21 @@ class StoredTable:
         pending = self.pending_upserts()
         return f"{self._folded_version()}+{pending}" if pending else self._folded_version()
 
+    def partition_versions(self) -> dict[str, str]:
+        """The same for each partition, with all its buckets. Of the table's rows, only pending ones are read.
+
+        Spark gives every file a new name, so a partition is named after its files and its last pending upsert.
+        One that waits for staged rows equals no earlier version.
+        """
+        partitions, depth = _pattern(self.table.partition_by), len(self.table.partition_by)
+        entries = self.path.matching(f"{partitions}/{VISIBLE}")
+        if any(f"/{HASH_BUCKET}=" in entry for entry in entries):
+            entries += self.path.matching(f"{partitions}/{HASH_BUCKET}=*/{VISIBLE}")
+        entries += [f"{folder}/{uuid.uuid4().hex}" for folder in self._staged_partitions()]
+        entries += [f"{name}/{self._folded_version()}+{last}" for name, last in self._last_pending().items()]
+        by_partition = groupby(sorted(entries), lambda entry: "/".join(entry.split("/")[:depth]))
+        return {name: combined_version(own) for name, own in by_partition}
+
     def restamp(self, stamp: str) -> None:
         """Note that the rows, as they are, follow from other inputs."""
         (self.path / FINISHED).write_text(f"{self._folded_version()}\n{stamp}")
@@ -130,8 +156,7 @@ class StoredTable:
         if self.table.in_place or not self.is_finished() or self._staged_partitions():
             self._write(self.table.arrange(rows), "static")
         elif self.table.partition_by:
-            pattern = "/".join(f"{column}=*" for column in self.table.folder_columns)
-            return self.replace_partitions(rows, self.path.matching(pattern), stamp=stamp)
+            return self.replace_partitions(rows, self.path.matching(_pattern(self.table.folder_columns)), stamp=stamp)
         else:
             staged = StoredTable(replace(self.table, in_place=True), self._staging_path())
             self._write(staged.overwrite(rows).read(), "static")
@@ -144,12 +169,13 @@ class StoredTable:
         stamp is cleared meanwhile, so a table whose swap was cut off is never taken for current.
         """
         self.restamp("")
+        entries = f"{_pattern(self.table.folder_columns)}/{VISIBLE}"
         # Spark gives every file a new name, so a partition that still has one of these was not replaced.
-        earlier_files = {partition: (self.path / partition).any_entry() for partition in partitions}
+        earlier = set(self.path.matching(entries))
         self._write(self.table.arrange(rows), "dynamic")
-        for partition, earlier_file in earlier_files.items():
-            if earlier_file and earlier_file.exists():
-                self._empty(partition)
+        not_replaced = {entry.rpartition("/")[0] for entry in earlier.intersection(self.path.matching(entries))}
+        for partition in not_replaced.intersection(partitions):
+            self._empty(partition)
         return self._finish(stamp)
 
     def upsert(self, changes: DataFrame, *, deleted: Column | None = None) -> StoredTable:
@@ -225,7 +251,16 @@ class StoredTable:
         if not (pending := self.pending_upserts()):
             return None
         latest = [F.max_by(name, PENDING).alias(name) for name in self.table.schema if name not in self.table.key]
-        return self.table.conform(self._pending_parts().read(range(pending)).groupBy(*self.table.key).agg(*latest))
+        by_key = self._pending_parts().read(range(pending)).groupBy(*self.table.key)
+        return self.table.conform(by_key.agg(F.max(PENDING), *latest))
+
+    def _last_pending(self) -> dict[str, int]:
+        """The number of the last pending upsert that has rows in each partition."""
+        if not (pending := self.pending_upserts()):
+            return {}
+        last = self._pending_parts().read(range(pending)).groupBy(*self.table.partition_by)
+        name = replace(self.table, bucket_by=()).folder_name()
+        return dict(last.agg(F.max(PENDING).alias(PENDING)).select(name, PENDING).collect())
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return join_null_safe(rows, changes.select(*self.table.key), self.table.key, "left_anti")
@@ -265,7 +300,7 @@ class StoredTable:
 
     def _scan_except(self, partitions: Sequence[str]) -> DataFrame:
         """The other partitions. The names tell the layout, which may have buckets that this reader does not know."""
-        pattern = "/".join(f"{folder.partition('=')[0]}=*" for folder in partitions[0].split("/"))
+        pattern = _pattern(folder.partition("=")[0] for folder in partitions[0].split("/"))
         others = sorted(set(self.path.matching(pattern)) - set(partitions))
         return _scan_folders(self.path, [self.path / partition for partition in others], self.table.schema)
 
@@ -300,6 +335,10 @@ class StoredParts:
         return _scan_folders(self.path, folders, {self.column: self.data_type, **self.table.schema})
 
 
+def _pattern(columns: Iterable[str]) -> str:
+    return "/".join(f"{column}=*" for column in columns)
+
+
 def _beside(table: SharedPath) -> SharedPath:
     """Where new rows are staged: not in the table, where a reader that lists files recursively would find them."""
     return SharedPath(table.spark, f"{table}.staged")
