@@ -11,7 +11,7 @@ from claimgauge.operators.eligibility import with_service_month
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.schemas import SOURCE_SCHEMAS, ddl
 from claimgauge.sources.stored import Table
-from claimgauge.streaming.runner import batch_parts, start
+from claimgauge.streaming.runner import ANY_AGE, batch_parts, start
 
 # UTF-8 with a header and doubled quotes. A bare empty field is null, and a quoted one is empty text.
 EXPORT_FORMAT = {
@@ -37,6 +37,7 @@ EXPORTED_CLAIMS = Table(
 def _parse_new_files(exports: SharedPath) -> DataFrame:
     reader = exports.spark.readStream.schema(ddl({**SOURCE_SCHEMAS["claims"], "line": "string"})).options(
         **EXPORT_FORMAT,
+        maxFileAge=ANY_AGE,
         multiLine=True,
         enforceSchema=False,
         columnNameOfCorruptRecord="line",

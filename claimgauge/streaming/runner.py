@@ -14,6 +14,8 @@ from claimgauge.sources.schemas import Schema, ddl
 from claimgauge.sources.stored import StoredParts, Table
 
 FILES_PER_BATCH = 1000
+# By default Spark passes over a file that is a week older than the newest, as a late copy that kept its time may be.
+ANY_AGE = "36500d"
 
 # State is never evicted, so it belongs on disk and not on the executors' heap.
 STATE_STORE_CONF = {
@@ -26,8 +28,9 @@ STATE_STORE_CONF = {
 
 
 def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that are delivered to a folder, as a stream."""
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that are delivered to a folder, whatever their modification times, as a stream."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return reader.schema(ddl(schema)).parquet(folder)
 
 
 def start(writer: DataStreamWriter, name: str, folder: SharedPath, every: str | None) -> StreamingQuery:
