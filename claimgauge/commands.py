@@ -16,6 +16,7 @@ from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import target_folder
 from claimgauge.sources.tables import Sources
 from claimgauge.streaming.alerts import open_alerts, watch_overruns
+from claimgauge.streaming.datasets import maintain_datasets, publish_streamed
 from claimgauge.streaming.dedup import land_claims, landed_claims
 from claimgauge.streaming.fact import maintain_fact
 from claimgauge.streaming.finalization import EVENT_SCHEMA, registry_finalization, track_finalization
@@ -66,7 +67,7 @@ def follow(
     source_dir: str,
     settings: Settings,
     *,
-    stream: Literal["fact", "rolling", "dedup", "routing", "finalization", "alerts"],
+    stream: Literal["fact", "datasets", "rolling", "dedup", "routing", "finalization", "alerts"],
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     leave_pending: bool = False,
@@ -88,6 +89,9 @@ def follow(
             maintain_fact(feed("claims"), sources, folder, settings, every=every).awaitTermination()
             fact = STREAMED_FACT.at(folder)
             return (fact if leave_pending else fact.fold()).read()
+        case "datasets":
+            maintain_datasets(feed("claims"), sources, folder, settings, every=every).awaitTermination()
+            return publish_streamed(folder, settings).read()
         case "rolling":
             maintain_rolling_series(feed("claims"), sources, folder, settings, every=every).awaitTermination()
             return current_series(folder)

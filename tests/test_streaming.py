@@ -14,13 +14,15 @@ from claimgauge.commands import follow, merge_batches
 from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import FACT, loss_rows, monthly_fact
 from claimgauge.datasets.refresh import rebuild_fact
+from claimgauge.datasets.scenarios import SCENARIO_DATASET
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.stored import FINISHED, STAGED_PARTITIONS, Table
 from claimgauge.sources.tables import Sources
-from claimgauge.streaming.fact import maintain_fact
+from claimgauge.streaming.datasets import maintain_datasets
+from claimgauge.streaming.fact import FACT_RECORDS, maintain_fact
 from claimgauge.streaming.finalization import EVENT_SCHEMA
 from claimgauge.streaming.log import BatchLog
-from claimgauge.streaming.rolling import maintain_rolling_series
+from claimgauge.streaming.rolling import PAIR_MONTHS, maintain_rolling_series
 from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_frames
 from tests.support.faults import crashing_at, data_files
@@ -185,6 +187,35 @@ def test_a_batch_scans_no_more_rows_for_all_that_came_before(spark, inbox, targe
         maintain(claims, sources, target).awaitTermination()
     assert len(rows_read) == 5 and min(rows_read.values()) >= pairs
     assert max(rows_read.values()) <= rows_read[1] + pairs // 10
+    # The files of one write share the part of their names that follows the task's number.
+    listed = data_files(target / (FACT_RECORDS if maintain is maintain_fact else PAIR_MONTHS).name)
+    assert 1 <= len({path.name.split("-", 2)[2] for path in listed}) <= 2
+
+
+def test_a_file_that_arrives_with_an_old_time_is_not_passed_over(inbox):
+    inbox.deliver("claims", [claim(1)])
+    os.utime(f"{inbox.source}/claims.parquet/1.parquet")
+    inbox.catch_up("dedup")
+    inbox.deliver("claims", [claim(2)])
+    assert_rows(inbox.catch_up("dedup").select("record_id"), [(1,), (2,)])
+
+
+def test_the_streamed_datasets_keep_old_months_and_survive_a_broken_publication(spark, inbox, target):
+    for table in SOURCE_SCHEMAS.keys() - {"claims"}:
+        inbox.deliver(table, {"holdings": HOLDINGS, "registries": [registry(1, "2021-03-20")]}.get(table, []))
+
+    def run_stream():
+        claims = arriving(spark, f"{inbox.source}/claims.parquet", SCHEMAS["claims"])
+        maintain_datasets(claims, Sources(spark, inbox.source), target, batches_per_fold=1).awaitTermination()
+
+    inbox.deliver("claims", [claim(1)])
+    run_stream()
+    published = data_files(target / SCENARIO_DATASET.name)
+    inbox.deliver("claims", [claim(2, "2023-05-10")])
+    with crashing_at(f"rolling_all_data/{FINISHED}", written=True):
+        run_stream()
+    assert_matches_sql(inbox.catch_up("datasets"), statement(SCENARIO_DATASET.name), inbox.source)
+    assert published < data_files(target / SCENARIO_DATASET.name)
 
 
 def test_a_log_of_many_batches_lies_in_few_folders_and_survives_repeats(spark, target):
