@@ -26,9 +26,12 @@ from claimgauge.columns import PAIR
 from claimgauge.functions.dates import month_number
 from claimgauge.functions.measures import money_or_zero, or_zero, ratio, total
 from claimgauge.months import Months, month_ordinal
+from claimgauge.operators.spread import spread
 
 # Periods are taken in blocks, so that the bits of one block fit in a positive bigint.
 BLOCK_SIZE = 63
+# Tasks are sized for a row that counts in this many groups, as one does in all subsets of four slices.
+GROUPS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def period_totals(
     entries = _entries(rows, periods, by, measures, pair, only).groupBy(*by, *entry).agg(*merged)
     if regroup:
         # With all of a pair's entries in one partition, the copies are merged without another shuffle.
-        entries, by = _copy_into_groups(entries.repartition(*entry), by, regroup)
+        entries, by = _copy_into_groups(spread(entries, entry, GROUPS_PER_ROW), by, regroup)
         entries = entries.groupBy(*by, *entry).agg(*merged)
 
     pairs = F.count_if(F.col("_month").isNull()).alias("pairs")
