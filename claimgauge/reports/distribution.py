@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from claimgauge.columns import PAIR
 from claimgauge.functions.measures import money, or_zero, ratio, total, total_or_zero
-from claimgauge.months import Months
+from claimgauge.months import MONTHS_IN_YEAR, Months
 from claimgauge.operators.eligibility import with_service_month, with_service_year
 from claimgauge.operators.joins import join_null_safe
 from claimgauge.operators.ranks import at_percent, order_statistics
 from claimgauge.operators.rolling import covered_months, with_report_months
+from claimgauge.operators.spread import spread
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.scratch import materialize
 from claimgauge.sources.tables import Sources
@@ -32,7 +33,7 @@ def rolling_bills(claims: DataFrame, report_months: Months) -> DataFrame:
     covered = with_service_month(claims.where(covered_months(report_months).cover("service_date")))
     monthly = covered.groupBy(*pair, "service_month").agg(total("loss").alias("loss"))
     # With a pair's months in one partition, their twelve copies are summed without being shuffled.
-    copies = with_report_months(monthly.repartition(*pair), report_months)
+    copies = with_report_months(spread(monthly, pair, MONTHS_IN_YEAR), report_months)
     return copies.groupBy(*pair, "report_month").agg(total_or_zero("loss").alias("bill"))
 
 
