@@ -13,7 +13,7 @@ from claimgauge.functions.classify import first_match
 from claimgauge.functions.dates import finalized_at
 from claimgauge.functions.measures import MONEY, money, or_zero, total, total_or_zero
 from claimgauge.operators.eligibility import claim_conditions, with_service_month
-from claimgauge.operators.joins import join_null_safe, look_up
+from claimgauge.operators.joins import fits_broadcast, join_null_safe, look_up
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.schemas import AMOUNT, SOURCE_SCHEMAS
 from claimgauge.sources.scratch import materialize
@@ -67,8 +67,11 @@ def check_claims(claims: DataFrame, registries: DataFrame, run_date: date) -> Da
         "amount_grew": largest_net > F.abs("loss"),
     }
     reasons = F.concat_ws(",", *[F.when(condition, name) for name, condition in broken.items()])
+    ids = registries.select("registry_id")
+    # A task then holds its share of the bare ids, instead of sorting its claims with all their columns.
+    known = ids if fits_broadcast(ids) else ids.hint("shuffle_hash")
     return (
-        _with_match(claims, registries.select("registry_id"), "registry_id", "has_registry")
+        _with_match(claims, known, "registry_id", "has_registry")
         .select(*claims.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
         .withColumn("status", F.when(F.isnull("reasons"), VALID).otherwise(QUARANTINED))
     )
