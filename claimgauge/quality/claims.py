@@ -14,6 +14,7 @@ from claimgauge.functions.dates import finalized_at
 from claimgauge.functions.measures import MONEY, money, or_zero, total, total_or_zero
 from claimgauge.operators.eligibility import claim_conditions, with_service_month
 from claimgauge.operators.joins import fits_broadcast, join_null_safe, look_up
+from claimgauge.session import configured
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.schemas import AMOUNT, SOURCE_SCHEMAS
 from claimgauge.sources.scratch import materialize
@@ -22,6 +23,10 @@ from claimgauge.sources.tables import Sources
 
 VALID, QUARANTINED = "valid", "quarantined"
 
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Versions are narrow and nearly all distinct: sorted and hashed, they take about ten times their shuffled bytes.
+VERSION_TASK_BYTES = "8m"
+
 CHECKED_CLAIMS = Table(
     "checked_claims",
     {**SOURCE_SCHEMAS["claims"], "reasons": "string", "status": "string"},
@@ -189,10 +194,11 @@ def claims_latest_version(spark: SparkSession, source_dir: str, settings: Settin
     sources = Sources(spark, source_dir)
     versions = latest_versions(sources.claims, sources.registries).withColumn("bucket", id_bucket("record_id"))
     stored = CURRENT_CLAIMS.at(target_folder(spark, settings))
-    if stored.is_finished():
-        stored.finish_upsert()
-        versions = materialize(join_null_safe(versions, stored.read(), versions.columns, "left_anti"))
-    return stored.upsert(versions).read().drop("bucket")
+    with configured(spark, {TASK_BYTES: VERSION_TASK_BYTES}):
+        if stored.is_finished():
+            stored.finish_upsert()
+            versions = materialize(join_null_safe(versions, stored.read(), versions.columns, "left_anti"))
+        return stored.upsert(versions).read().drop("bucket")
 
 
 def label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

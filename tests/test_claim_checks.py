@@ -14,3 +14,17 @@ def test_claims_are_quarantined_without_being_sorted(spark, tmp_path):
         quarantined = claims.claims_quarantine(spark, source)
     assert [(row.record_id, row.reasons) for row in quarantined.collect()] == [(2, "no_registry")]
     assert plans and not any("Sort" in plan for plan in plans)
+
+
+def test_versions_are_reduced_in_small_tasks(spark, tmp_path, monkeypatch):
+    sizes, arrange = [], claims.Table.arrange
+
+    def note_and_arrange(table, rows):
+        sizes.append(spark.conf.get(claims.TASK_BYTES))
+        return arrange(table, rows)
+
+    monkeypatch.setattr(claims.Table, "arrange", note_and_arrange)
+    with configured(spark, {claims.TASK_BYTES: "256m"}):
+        current = claims.claims_latest_version(spark, write_sources(tmp_path, claims=[claim(1), claim(1, loss=120)]))
+        assert (sizes, spark.conf.get(claims.TASK_BYTES)) == (["8m"], "256m")
+    assert [(row.loss, row.versions) for row in current.collect()] == [(120, 2)]
