@@ -18,13 +18,16 @@ from claimgauge.functions.groups import SLICE_KEYS, scenarios_of, slices_of
 from claimgauge.functions.measures import or_zero
 from claimgauge.months import MONTHS_IN_YEAR, Months, month_ordinal
 from claimgauge.operators.joins import join_null_safe
-from claimgauge.operators.periods import BLOCK_SIZE, with_avg_bill
+from claimgauge.operators.periods import BLOCK_SIZE, GROUPS_PER_ROW, with_avg_bill
 from claimgauge.operators.rolling import covered_months
+from claimgauge.operators.spread import spread
 from claimgauge.reports.headline import SERIES_KEYS, rolling_by_slice
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.scratch import materialize
 
 GROUP = ("scenario", *SLICE_KEYS)
+# The sums of this many months take as much memory as a narrow row of an aggregate.
+MONTHS_PER_ROW = 8
 
 
 def patient_series(losses: DataFrame, months: Months, grace_months: int) -> DataFrame:
@@ -36,7 +39,8 @@ def patient_series(losses: DataFrame, months: Months, grace_months: int) -> Data
     steps = range(len(months))
     served = (month_number("service_month") - month_ordinal(months.first)).alias("served")
     summed = losses.groupBy(*PAIR, *SLICES, is_on_time(grace_months).alias("on_time"), served)
-    rows = summed.agg(or_zero(F.sum("loss")).cast("double").alias("loss")).repartition("patient_id")
+    rows = summed.agg(or_zero(F.sum("loss")).cast("double").alias("loss"))
+    rows = spread(rows, ["patient_id"], GROUPS_PER_ROW * (1 + len(months) // MONTHS_PER_ROW))
 
     def counts_in(step: int) -> str:
         return f"served > {step - MONTHS_IN_YEAR} AND served <= {step}"

@@ -14,6 +14,7 @@ from tests.support.tables import claim, write_sources
 # Each job, with the first key of the shuffle after which it copies its rows.
 COPYING = {
     "avg_bill_by_slice": "_block",
+    "avg_bill_standard_errors": "patient_id",
     "pair_bill_quantiles": "service_type_id",
 }
 
