@@ -6,12 +6,16 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimgauge import Settings
+from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import monthly_loss_fact
+from claimgauge.datasets.scenarios import scenario_dataset
 from claimgauge.session import configured
 from claimgauge.sources.scratch import materialize
 from claimgauge.sources.stored import Table
+from tests.support.compare import assert_matches_sql
 from tests.support.faults import data_files
 from tests.support.stages import Stage, finished_stages
 from tests.support.tables import claim, write_sources
@@ -19,6 +23,13 @@ from tests.support.tables import claim, write_sources
 SHELVES = Table("shelves", {"id": "bigint", "shelf": "int"}, ("shelf",), rebalance=False)
 
 
+@pytest.fixture
+def spring_claims(tmp_path):
+    """Sources in which three clients have claims of many amounts in three months."""
+    claims = [claim(n, f"2023-0{4 + n // 20}-10", n * 37 % 60, holding_id=n % 3, patient_id=n) for n in range(60)]
+    return write_sources(tmp_path, claims=claims, holdings=[(number, False, False, "small") for number in range(3)])
+
+
 def test_a_task_fills_twelve_partitions_without_sorting_its_rows(spark, target):
     with finished_stages(spark) as stages:
         stored = SHELVES.at(target).overwrite(spark.range(0, 1200, 1, 1).selectExpr("id", "id % 12 AS shelf"))
@@ -57,3 +68,13 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.close()
         assert spark.conf.get(key) == "7"
     assert spark.conf.get(key) == own
+
+
+def test_a_published_month_has_each_client_in_one_file_and_its_amounts_in_order(spark, spring_claims, target):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = scenario_dataset(spark, spring_claims, Settings(target_dir=str(target)))
+    assert_matches_sql(rows, statement("scenario_dataset"), spring_claims)
+    for table in ("rolling_all_data", "rolling_on_time", "scenario_dataset/scenario=all_data"):
+        files = [pq.ParquetFile(file).read() for file in data_files(target / table / "report_month=2023-06-01")]
+        assert sorted(holding for file in files for holding in set(file["holding_id"].to_pylist())) == [0, 1, 2]
+        assert all(file["loss"].to_pylist() == sorted(file["loss"].to_pylist()) for file in files)
