@@ -17,7 +17,7 @@ from claimgauge.datasets.scenarios import SCENARIO_DATASET, scenario_dataset
 from claimgauge.sources.lineage import LINEAGE, Lineage
 from claimgauge.sources.stored import STAGED_PARTITIONS, Table
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support.faults import crashing_at, data_files
+from tests.support.faults import Crash, crashing_at, data_files
 from tests.support.plans import rows_scanned
 from tests.support.tables import claim, month, write_sources
 
@@ -69,6 +69,29 @@ def test_only_partitions_with_other_inputs_are_written_and_those_without_any_are
     assert rows_scanned(NOTES.within(stored.read(), ["shelf=1"])) == 1
 
 
+def test_outer_folders_are_replaced_in_turn_and_the_table_is_not_current_in_between(spark, target):
+    table = Table("rooms", {"room": "int", **NOTES.schema}, ("room", "shelf"))
+    rooms, asked = [[f"room={room}/shelf={shelf}" for shelf in (0, 1)] for room in (0, 1)], []
+
+    def catch_up(name, failing=None):
+        def rows_of(partitions):
+            asked.append(partitions)
+            if partitions == failing:
+                raise Crash
+            rows = spark.range(4).selectExpr("id DIV 2 AS room", "id % 2 AS shelf", f"'{name}' AS name")
+            return table.within(rows, partitions)
+
+        asked.clear()
+        return Lineage(table.at(target), dict.fromkeys(rooms[0] + rooms[1], name), name).catch_up(rows_of)
+
+    stored = catch_up("old")
+    with pytest.raises(Crash):
+        catch_up("new", failing=rooms[1])
+    assert (asked, stored.stamp()) == (rooms, "")
+    assert_rows(catch_up("new").read(), [(room, shelf, "new") for room in (0, 1) for shelf in (0, 1)])
+    assert stored.stamp() == "new"
+
+
 def test_a_lost_file_a_foreign_write_and_a_broken_note_all_make_partitions_stale(spark, lineage):
     data_files(lineage.stored.path / "shelf=2").pop().unlink()
     assert (lineage.stale(), lineage.is_intact()) == (["shelf=2"], False)
