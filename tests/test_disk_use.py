@@ -11,10 +11,12 @@ import pytest
 from claimgauge import Settings
 from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import monthly_loss_fact
+from claimgauge.datasets.incremental import refresh_changed_datasets
 from claimgauge.datasets.scenarios import scenario_dataset
 from claimgauge.session import configured
 from claimgauge.sources.scratch import materialize
-from claimgauge.sources.stored import Table
+from claimgauge.sources.stored import StoredTable, Table
+from claimgauge.sources.tables import Sources
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import data_files
 from tests.support.stages import Stage, finished_stages
@@ -78,3 +80,18 @@ def test_a_published_month_has_each_client_in_one_file_and_its_amounts_in_order(
         files = [pq.ParquetFile(file).read() for file in data_files(target / table / "report_month=2023-06-01")]
         assert sorted(holding for file in files for holding in set(file["holding_id"].to_pylist())) == [0, 1, 2]
         assert all(file["loss"].to_pylist() == sorted(file["loss"].to_pylist()) for file in files)
+
+
+def test_a_refresh_writes_one_rolling_table_at_a_time(spark, tmp_path, target, monkeypatch):
+    events, write = [], StoredTable._write
+
+    def note_and_write(stored, rows, mode):
+        events.append((stored.table.name, "begun"))
+        write(stored, rows, mode)
+        events.append((stored.table.name, "ended"))
+
+    monkeypatch.setattr(StoredTable, "_write", note_and_write)
+    for loss in (100, 200):
+        source = write_sources(tmp_path, claims=[claim(1, "2023-05-10", loss)])
+        refresh_changed_datasets(Sources(spark, source), target, Settings())
+    assert [event for name, event in events if name.startswith("rolling")] == ["begun", "ended"] * 4
