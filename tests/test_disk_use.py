@@ -14,13 +14,16 @@ from claimgauge.datasets.fact import monthly_loss_fact
 from claimgauge.datasets.incremental import refresh_changed_datasets
 from claimgauge.datasets.scenarios import scenario_dataset
 from claimgauge.session import configured
+from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.scratch import materialize
 from claimgauge.sources.stored import StoredTable, Table
 from claimgauge.sources.tables import Sources
+from claimgauge.streaming.fact import maintain_fact
+from claimgauge.streaming.runner import arriving
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import data_files
 from tests.support.stages import Stage, finished_stages
-from tests.support.tables import claim, write_sources
+from tests.support.tables import claim, write_rows, write_sources
 
 SHELVES = Table("shelves", {"id": "bigint", "shelf": "int"}, ("shelf",), rebalance=False)
 
@@ -95,3 +98,25 @@ def test_a_refresh_writes_one_rolling_table_at_a_time(spark, tmp_path, target, m
         source = write_sources(tmp_path, claims=[claim(1, "2023-05-10", loss)])
         refresh_changed_datasets(Sources(spark, source), target, Settings())
     assert [event for name, event in events if name.startswith("rolling")] == ["begun", "ended"] * 4
+
+
+def test_a_streamed_batch_leaves_no_shuffle_files_of_its_state(spark, tmp_path, target, monkeypatch):
+    shuffles, upsert = set(), StoredTable.upsert_pending
+
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*")}
+
+    def note_and_upsert(stored, changes):
+        before = shuffle_files()
+        upsert(stored, changes)
+        shuffles.update(shuffle_files() - before)
+        return stored
+
+    monkeypatch.setattr(StoredTable, "upsert_pending", note_and_upsert)
+    for number in (1, 2):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", SOURCE_SCHEMAS["claims"], [claim(number)])
+    claims = arriving(spark, str(tmp_path / "inbox"), SOURCE_SCHEMAS["claims"], files_per_batch=1)
+    stream = maintain_fact(claims, Sources(spark, write_sources(tmp_path / "lookups")), target)
+    stream.awaitTermination()
+    assert shuffles and shuffles.isdisjoint(shuffle_files())
