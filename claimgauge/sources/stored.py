@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import count, groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgauge.operators.joins import fits_broadcast, join_null_safe
@@ -97,9 +97,9 @@ class Table:
         """The table as a series of parts, one for each value of an extra column."""
         return StoredParts(self, folder / self.name, column, data_type)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in its order and types."""
-        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()])
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types, and then any ``extra`` ones."""
+        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()], *extra)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows, dealt out to tasks as they should be written."""
@@ -108,6 +108,19 @@ class Table:
             rows = rows.hint("rebalance", *self.folder_columns)
         return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
+    def merged(self, current: DataFrame, changes: DataFrame, turn: Column, wanted: Column) -> DataFrame:
+        """The rows after some changes. That of a key's last ``turn``, from 0, replaces it if ``wanted``, or removes it.
+
+        One shuffle both matches the keys and deals the rows out as they should be written: by ranges of folders and
+        keys, so that a task fills few folders and a large folder is split.
+        """
+        before = current.withColumns({"_turn": F.lit(-1), "_wanted": F.lit(True)})
+        after = self.conform(changes.withColumns({"_turn": turn, "_wanted": wanted}), "_turn", "_wanted")
+        order = dict.fromkeys([*self.folder_columns, *(name for name in self.sort_by if name in self.key), *self.key])
+        rows = self.with_bucket(before.unionByName(after)).repartitionByRange(*order)
+        is_last = F.col("_turn") == F.max("_turn").over(Window.partitionBy(*order))
+        return rows.withColumn("_wanted", F.col("_wanted") & is_last).where("_wanted").select(*self.schema)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -189,10 +202,10 @@ class StoredTable:
         them is touched, so an upsert that was cut off can be finished; repeating one changes nothing.
         The table needs partition columns that follow from the key and are never null. It keeps its stamp.
         """
-        wanted = self.table.conform(changes if deleted is None else changes.where(~deleted))
+        wanted = F.lit(True) if deleted is None else ~deleted
         if not self.is_finished():
-            return self.overwrite(wanted)
-        return self.fold()._rewrite(changes, wanted)
+            return self.overwrite(changes.where(wanted))
+        return self.fold()._rewrite(changes, F.lit(0), wanted)
 
     def upsert_pending(self, changes: DataFrame) -> StoredTable:
         """Replace or add rows by key in a finished table, at a cost that is set by these rows alone.
@@ -216,7 +229,7 @@ class StoredTable:
         self.finish_upsert()
         pending = self._pending_rows()
         if pending is not None:
-            self._rewrite(self._pending_parts().read(range(self.pending_upserts())), pending)._finish(self.stamp())
+            self._rewrite(pending, F.lit(0), F.lit(True))._finish(self.stamp())
         return self
 
     def finish_upsert(self) -> None:
@@ -268,13 +281,12 @@ class StoredTable:
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return join_null_safe(rows, changes.select(*self.table.key), self.table.key, "left_anti")
 
-    def _rewrite(self, changes: DataFrame, wanted: DataFrame) -> StoredTable:
-        """Let the ``wanted`` rows take the place of those that have the keys of ``changes``."""
+    def _rewrite(self, changes: DataFrame, turn: Column, wanted: Column) -> StoredTable:
+        """Rewrite the partitions that have changes, as :meth:`Table.merged` gives them."""
         if touched := self._partitions_of(changes):
             folders = [self.path / partition for partition in touched]
             current = _scan_folders(self.path, [folder for folder in folders if folder.exists()], self.table.schema)
-            merged = replace(self.table, rebalance=True).arrange(self._without(current, changes).unionByName(wanted))
-            write_parquet(merged, self._staging_path(), "overwrite")
+            write_parquet(self.table.merged(current, changes, turn, wanted), self._staging_path(), "overwrite")
             (self.path / STAGED_PARTITIONS).write_text(json.dumps(touched))
             self.finish_upsert()
         return self

@@ -7,12 +7,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from claimgauge.session import side_by_side
+from claimgauge.session import configured, side_by_side
 from claimgauge.sources.files import SharedPath
 from claimgauge.sources.scratch import materialize, materialize_alone
 from claimgauge.sources.stored import STAGED_PARTITIONS, StoredTable, Table
 from tests.support.compare import assert_rows
 from tests.support.faults import Crash, crashing_at, data_files
+from tests.support.plans import written_plans
 
 NOTES = Table("notes", {"shelf": "int", "name": "string", "note": "string"}, ("shelf",), key=("shelf", "name"))
 FIRST = "VALUES (1, 'a', 'old'), (1, NULL, 'old'), (2, 'b', 'old'), (3, 'c', 'old') AS t(shelf, name, note)"
@@ -56,6 +57,13 @@ def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, no
     assert_rows(spark.read.parquet(str(notes.path)).select(*NOTES.schema), CHANGED)
 
 
+def test_a_large_upsert_shuffles_the_stored_rows_once(spark, notes):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        notes.upsert(spark.sql(CHANGES), deleted=F.isnull("note"))
+    assert "".join(plans).count("Exchange") == 1
+    assert_rows(notes.read(), CHANGED)
+
+
 def test_an_upsert_that_loses_a_partition_halfway_is_readable_and_finished_by_the_next(spark, notes, monkeypatch):
     def lose_partition(stored, rows, _mode):
         rows.drop("shelf").limit(0).write.parquet(str(stored.path / "shelf=1"), mode="overwrite")
