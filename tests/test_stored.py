@@ -119,6 +119,15 @@ def test_pending_upserts_count_at_once_and_touch_no_partition_until_they_are_fol
     assert_rows(spark.read.parquet(str(notes.fold().path)).select(*NOTES.schema), expected)
 
 
+def test_a_fold_takes_each_keys_last_upsert_in_one_shuffle(spark, notes):
+    for note in ("'first'", "'second'", "NULL"):
+        notes.upsert_pending(spark.sql(f"VALUES (1, NULL, {note}) AS t(shelf, name, note)"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        notes.fold()
+    assert "".join(plans).count("Exchange") == 1
+    assert_rows(notes.read(), [(1, "a", "old"), (1, None, None), (2, "b", "old"), (3, "c", "old")])
+
+
 def test_overwriting_ends_the_pending_upserts(spark, notes):
     notes.upsert_pending(spark.sql(CHANGES))
     assert_rows(notes.overwrite(spark.sql(FIRST)).read(), spark.sql(FIRST).collect())
