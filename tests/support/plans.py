@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Operators that pair every row with every other, or call Python row by row.
@@ -35,6 +36,27 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def shuffled_columns() -> Iterator[list[list[set[str]]]]:
+    """For each write of the block, the columns that each of its planned shuffles carries."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def shuffles(step: JavaObject) -> Iterator[set[str]]:
+        if step.nodeName() == "Exchange":
+            yield set(step.schema().fieldNames())
+        for number in range(step.children().size()):
+            yield from shuffles(step.children().apply(number))
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        writes.append(list(shuffles(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield writes
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows a filtered scan takes from its files, after skipping what it can."""
     rows.collect()
