@@ -13,6 +13,7 @@ from claimgauge.crosscheck import statement
 from claimgauge.datasets.fact import monthly_loss_fact
 from claimgauge.datasets.incremental import refresh_changed_datasets
 from claimgauge.datasets.scenarios import scenario_dataset
+from claimgauge.jobs import all_jobs
 from claimgauge.session import configured
 from claimgauge.sources.schemas import SOURCE_SCHEMAS
 from claimgauge.sources.scratch import materialize
@@ -85,6 +86,15 @@ def test_a_published_month_has_each_client_in_one_file_and_its_amounts_in_order(
         assert all(file["loss"].to_pylist() == sorted(file["loss"].to_pylist()) for file in files)
 
 
+@pytest.mark.parametrize("name", ["rolling_all_data"])
+def test_a_rolling_table_that_is_stored_alone_has_its_amounts_in_order(spark, spring_claims, target, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = all_jobs()[name](spark, spring_claims, Settings(target_dir=str(target)))
+    assert_matches_sql(rows, statement(name), spring_claims)
+    losses = [pq.ParquetFile(file).read()["loss"].to_pylist() for file in data_files(target / name)]
+    assert losses and all(own == sorted(own) for own in losses)
+
+
 def test_a_refresh_writes_one_rolling_table_at_a_time(spark, tmp_path, target, monkeypatch):
     events, write = [], StoredTable._write
 
