@@ -86,7 +86,7 @@ def test_a_published_month_has_each_client_in_one_file_and_its_amounts_in_order(
         assert all(file["loss"].to_pylist() == sorted(file["loss"].to_pylist()) for file in files)
 
 
-@pytest.mark.parametrize("name", ["rolling_all_data"])
+@pytest.mark.parametrize("name", ["rolling_all_data", "rolling_on_time"])
 def test_a_rolling_table_that_is_stored_alone_has_its_amounts_in_order(spark, spring_claims, target, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = all_jobs()[name](spark, spring_claims, Settings(target_dir=str(target)))
