@@ -98,6 +98,8 @@ def _with_large_lookups(sources: Sources, settings: Settings, *, wide: bool) ->
         claims = with_laboratory(with_service_month(carried), sources, settings.rules, dated)
     else:
         claims = with_laboratory(dated, sources, settings.rules)
+    # Wide rows repay the sort of a merge join: in order of client, they compress better in the next shuffle.
+    insured = insured if wide else hash_if_small(insured, ids, carried)
     return join_null_safe(claims, broadcast_if_small(insured, ids), INSURED)
 
 

@@ -15,7 +15,7 @@ from claimgauge.functions.measures import money, or_zero, ratio, total_or_zero
 from claimgauge.months import month_before
 from claimgauge.operators.changes import State, touched_by_changes
 from claimgauge.operators.enrichment import narrowed_to, sliced_claims
-from claimgauge.operators.joins import join_null_safe, stack
+from claimgauge.operators.joins import hash_if_small, join_null_safe, stack
 from claimgauge.reports.headline import SERIES_KEYS, rolling_by_slice
 from claimgauge.session import side_by_side
 from claimgauge.settings import DEFAULTS, Settings
@@ -51,6 +51,7 @@ def series_by_step(states: Sequence[State], published: Settings) -> DataFrame:
     spark = sources.spark
     changes = side_by_side(spark, lambda step: touched_by_changes(*step), list(pairwise(states)))
     touched = materialize(stack(changes).select(*PAIR).distinct())
+    touched = hash_if_small(touched, touched, sources.claims)
     moving = materialize(join_null_safe(sources.claims, touched, PAIR, "left_semi"))
     steady = join_null_safe(sources.claims, touched, PAIR, "left_anti")
     columns = [*PAIR, *SLICES, "service_month", "finalized_month", "loss"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from claimgauge.crosscheck import statement
@@ -54,3 +56,15 @@ def test_a_lookup_is_hashed_only_if_it_is_the_small_side_and_fits_the_partitions
     assert not is_hashed(1000)
     monkeypatch.setattr(joins, "HASHED_BYTES", 100)
     assert not is_hashed(10_000)
+
+
+def claims_are_sorted(plan: str) -> bool:
+    """Whether a join by batch, record or insured person sorts its sides."""
+    keys = r"registry_id#|coalesce\((record_id|holding_id|patient_id)#"
+    return bool(re.search(rf"SortMergeJoin \[({keys})", plan))
+
+
+@pytest.mark.parametrize("name", ["restatement_by_cause"])
+def test_a_report_does_not_hold_the_claims_in_memory_to_sort_them(spark, billed, name):
+    plan = planned(all_jobs()[name](spark, billed))
+    assert "ShuffledHashJoin" in plan and not claims_are_sorted(plan)
