@@ -221,5 +221,5 @@ def fact_without_fanout(spark: SparkSession, source_dir: str, settings: Settings
     Of several region groups or price tiers the smallest name is taken, so the fact's money equals that
     of the eligible claims.
     """
-    claims = sliced_claims(Sources(spark, source_dir).checked(), settings, unique_lookups=True)
+    claims = sliced_claims(Sources(spark, source_dir).checked(), settings, unique_lookups=True, wide=True)
     return CORRECTED_FACT.at(target_folder(spark, settings)).overwrite(summarize_claims(claims)).read()

@@ -38,7 +38,7 @@ def billed(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("name", ["monthly_loss_fact"])
+@pytest.mark.parametrize("name", ["monthly_loss_fact", "fact_without_fanout"])
 def test_whole_claims_meet_their_batches_and_links_in_one_shuffle(spark, billed, name):
     with shuffled_columns() as shuffles:
         rows = all_jobs()[name](spark, billed)
