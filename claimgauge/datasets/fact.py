@@ -15,6 +15,7 @@ from claimgauge.columns import MEASURES, PAIR
 from claimgauge.functions.bitsets import id_block, id_mask
 from claimgauge.functions.measures import MONEY, total
 from claimgauge.operators.enrichment import sliced_claims, unsliced_claims
+from claimgauge.operators.spread import task_count
 from claimgauge.session import configured
 from claimgauge.settings import DEFAULTS, Settings
 from claimgauge.sources.files import SharedPath
@@ -56,6 +57,8 @@ STREAMED_FACT = replace(FACT, bucket_by=PAIR, rebalance=True)
 
 # A month is cut into one bucket for this many shuffle partitions; a few years of months then fill them all.
 PARTITIONS_PER_BUCKET = 16
+# Summing a claim by all the fact's keys takes as much memory as this many narrow rows.
+ROWS_PER_CLAIM = 5
 # Fact rows take ten times their stored size in memory. A task that reads this much can sort them without spilling.
 BYTES_PER_TASK = 16 << 20
 
@@ -110,15 +113,16 @@ class FactStamp:
 def summarize_claims(claims: DataFrame) -> DataFrame:
     """Sum sliced claims into fact rows. ``services`` counts a record once however often it occurs.
 
-    A plain distinct count would shuffle one wide row per record. The records of a visit have neighbouring
-    ids, so keeping them as bits lets about half of the rows be merged before the shuffle. The second
-    shuffle deals the rows by month and pair, which is also how they are written.
+    The only shuffle deals the claims by month and pair, which is also how the rows are written. A plain distinct
+    count would then hold one wide row per record. The records of a visit have neighbouring ids, so they are kept
+    as bits instead.
     """
-    sums = [total(name).alias(name) for name in MEASURES]
-    blocks = claims.groupBy(*FACT.key, id_block("record_id")).agg(id_mask("record_id"), *sums)
-    buckets = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET + 1
-    dealt = blocks.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), buckets)).repartition("service_month", "bucket")
-    return dealt.groupBy(*FACT.key, "bucket").agg(F.sum(F.bit_count("mask")).alias("services"), *sums).drop("bucket")
+    sums, tasks = [total(name).alias(name) for name in MEASURES], task_count(claims, ROWS_PER_CLAIM)
+    partitions = max(tasks, int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.xxhash64(*PAIR), partitions // PARTITIONS_PER_BUCKET + 1)
+    dealt = claims.withColumn("bucket", bucket).repartition(tasks, "service_month", "bucket")
+    blocks = dealt.groupBy(*FACT.key, "bucket", id_block("record_id")).agg(id_mask("record_id"), *sums)
+    return blocks.groupBy(*FACT.key, "bucket").agg(F.sum(F.bit_count("mask")).alias("services"), *sums).drop("bucket")
 
 
 def monthly_fact(sources: Sources, settings: Settings) -> DataFrame:

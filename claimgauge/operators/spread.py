@@ -18,11 +18,16 @@ def spread(rows: DataFrame, keys: Sequence[str], copies: int) -> DataFrame:
     Adaptive execution sizes tasks by their shuffled bytes, and cannot know what they will make of them. So the number
     is fixed here, in proportion to the largest table that the rows come from. No result depends on it.
     """
+    return rows.repartition(task_count(rows, copies), *keys)
+
+
+def task_count(rows: DataFrame, copies: int) -> int:
+    """The number of tasks that :func:`spread` deals the rows out to."""
     spark, count = rows.sparkSession, _largest_input(rows)
     if count is None:
-        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(math.ceil(count * copies / COPIES_PER_TASK), MAX_TASKS)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(tasks, spark.sparkContext.defaultParallelism)
 
 
 def _largest_input(rows: DataFrame) -> int | None:

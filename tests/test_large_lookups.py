@@ -47,6 +47,13 @@ def test_whole_claims_meet_their_batches_and_links_in_one_shuffle(spark, billed,
     assert_matches_sql(rows, statement(name), billed)
 
 
+def test_sliced_claims_are_shuffled_once_to_be_summed_and_stored(spark, odd_dir):
+    with shuffled_columns() as shuffles:
+        rows = all_jobs()["plan_july"](spark, odd_dir)
+    assert sum({"price_category", "age_band"} <= columns for columns in shuffles[0]) == 1
+    assert_matches_sql(rows, statement("plan_july"), odd_dir)
+
+
 def test_a_lookup_is_hashed_only_if_it_is_the_small_side_and_fits_the_partitions(spark, monkeypatch):
     def is_hashed(row_count: int) -> bool:
         rows, lookup = spark.range(row_count), spark.range(1000)

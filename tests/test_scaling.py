@@ -67,7 +67,7 @@ def test_wide_shuffles_are_few(spark, odd_dir):
         monthly_loss_fact(spark, odd_dir)
         frequent = planned(approx_frequent_services(spark, odd_dir))
     fact, counts = plans
-    assert sum("service_month" in exchange for exchange in exchanges(fact)) == 2
+    assert sum("service_month" in exchange for exchange in exchanges(fact)) == 1
     assert (counts + frequent).count("Join") == 1
     assert sum("patient_id" in exchange for exchange in exchanges(planned(avg_bill_rolling(spark, odd_dir)))) == 1
 
