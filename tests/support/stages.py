@@ -14,6 +14,7 @@ class Stage(NamedTuple):
 
     memory: int
     rows_written: int
+    rows_shuffled: int = 0
 
 
 @contextmanager
@@ -26,4 +27,4 @@ def finished_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
-            stages.append(Stage(stage.peakExecutionMemory(), stage.outputRecords()))
+            stages.append(Stage(stage.peakExecutionMemory(), stage.outputRecords(), stage.shuffleWriteRecords()))
